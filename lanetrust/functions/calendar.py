@@ -11,7 +11,7 @@ _UTC_DATE = "date_from_unix_date(CAST(floor(unix_seconds({}) / 86400) AS INT))"
 _UTC_HOUR = "CAST(pmod(unix_seconds({}), 86400) DIV 3600 AS INT)"
 _UTC_MIDNIGHT = "timestamp_seconds(unix_date({}) * 86400L)"
 _CLOCK_HOURS = "(unix_date({}) * 24L + {})"
-_MONTH_KEY = "concat(lpad(year({0}), 4, '0'), '_', lpad(month({0}), 2, '0'))"
+_MONTH_KEY = "coalesce(overlay(lpad(year({0}) * 100 + month({0}), 6, '0'), '_', 5, 0), '')"
 _MONTH_START = "try_cast(replace({}, '_', '-') AS DATE)"
 
 
@@ -88,6 +88,7 @@ def is_whole_hour(instant: str) -> Column:
 
 
 def month_key_of(day: str) -> Column:
+    """A date's month. It is never null, so a join on it does not compute it twice to check that."""
     return F.expr(_MONTH_KEY.format(day))
 
 

@@ -42,11 +42,6 @@ def rate(part: Column, whole: Column) -> Column:
     return _quotient(part, whole).cast("decimal(12,6)")
 
 
-def count_non_null(*columns: str) -> Column:
-    """How many of a row's given columns hold a value."""
-    return F.expr(" + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in columns))
-
-
 def correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's coefficient over the rows that have both values.
 

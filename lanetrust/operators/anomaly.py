@@ -74,16 +74,26 @@ def latest_runs(features: DataFrame) -> DataFrame:
     )
 
 
-def of_runs(features: DataFrame, runs: DataFrame) -> DataFrame:
-    """The features that the given runs, one for each month, stored."""
-    key = ["month_key", "run_id"]
-    chosen = features.join(F.broadcast(runs.select(key)), key, "semi")
-    return chosen.select("det_id15", "ts_utc", *key, *FEATURES)
+def scorable(features: DataFrame, runs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """The features of the runs, one for each month; given ``facts``, of the hours that have one.
 
-
-def with_facts(features: DataFrame, facts: DataFrame) -> DataFrame:
-    """The features of the detector-hours that have facts."""
-    return features.join(facts, ["det_id15", "ts_utc"], "semi")
+    Facts are matched by detector and month, against the list of its at most 745 hours. That is the
+    partitioning which scoring needs, so the features are shuffled just once, and without the run
+    id, which follows from the month.
+    """
+    run_of_month = F.broadcast(runs.select("month_key", "run_id"))
+    rows = features.join(run_of_month, ["month_key", "run_id"], "semi")
+    if facts is not None:
+        group = list(LEVELS["detector"])
+        hours = facts.groupBy(group).agg(F.expr("collect_set(ts_utc) AS hours"))
+        rows = (
+            rows.drop("run_id")
+            .repartition(*group)
+            .join(hours, group)
+            .where("array_contains(hours, ts_utc)")
+            .join(run_of_month, "month_key", "left")
+        )
+    return rows.selectExpr("det_id15", "ts_utc", "month_key", "run_id", *FEATURES)
 
 
 def per_feature(**columns: str) -> str:
@@ -101,11 +111,6 @@ def _measurable(rows: DataFrame, zone: str) -> DataFrame:
     return rows.withColumns({"hour_local": calendar.local_hour("ts_utc", zone), **as_doubles})
 
 
-def _history(rows: DataFrame, zone: str) -> DataFrame:
-    """The rows, shuffled once for all levels."""
-    return _measurable(rows.repartition(*DETECTOR_LEVELS["detector"]), zone)
-
-
 def _baseline(level: str, median: str, mad: str, model: AnomalyModel) -> str:
     scale = f"greatest({MAD_TO_SIGMA}D * {mad}, {model.min_scale}D)"
     return f"struct('{level}' AS level, {median} AS median, {scale} AS scale)"
@@ -113,9 +118,13 @@ def _baseline(level: str, median: str, mad: str, model: AnomalyModel) -> str:
 
 def _with_detector_fit(history: DataFrame, level: str, model: AnomalyModel) -> DataFrame:
     """Add ``<level>_rows`` and, for each feature, the baseline ``<level>_<feature>`` or null."""
-    group = f"OVER (PARTITION BY {', '.join(DETECTOR_LEVELS[level])})"
-    medians = (f"median(x_{name}) {group} AS median_{name}" for name in FEATURES)
-    mads = (f"median(abs(x_{name} - median_{name})) {group} AS mad_{name}" for name in FEATURES)
+    # Each window spans its whole group. Ordering it by hour lets one sort serve both levels.
+    group = f"""OVER (PARTITION BY {", ".join(LEVELS[level])} ORDER BY hour_local
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    medians = (f"percentile(x_{name}, 0.5) {group} AS median_{name}" for name in FEATURES)
+    mads = (
+        f"percentile(abs(x_{name} - median_{name}), 0.5) {group} AS mad_{name}" for name in FEATURES
+    )
     baselines = (
         f"""CASE WHEN {level}_rows >= {model.min_samples} AND median_{name} IS NOT NULL
             THEN {_baseline(level, f"median_{name}", f"mad_{name}", model)}
@@ -150,7 +159,7 @@ def fit_baselines(
     rows: DataFrame, model: AnomalyModel = AnomalyModel(), zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """The model as a table: ``median`` and ``scale`` per month, level, group and feature."""
-    history = _history(rows, zone)
+    history = _measurable(rows, zone)
     fits = [
         _with_detector_fit(history, level, model)
         .where(f"{level}_rows >= {model.min_samples}")
@@ -175,8 +184,8 @@ def with_own_baselines(
     rows: DataFrame, model: AnomalyModel = AnomalyModel(), zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Put beside each row the baselines of the groups that it is itself part of."""
-    history = fitted = _history(rows, zone)
-    for level in DETECTOR_LEVELS:
+    history = fitted = _measurable(rows, zone)
+    for level in reversed(DETECTOR_LEVELS):
         fitted = _with_detector_fit(fitted, level, model)
     one_row_per_month = _side_by_side(_global_fit(history, model), "global")
     return fitted.join(F.broadcast(one_row_per_month), "month_key", "left")

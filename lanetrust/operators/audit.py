@@ -1,7 +1,7 @@
 """Count what a relational database would have refused. Parquet itself enforces nothing."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +27,17 @@ class Constraints:
 def _table_violations(
     rows: DataFrame, rules: Constraints, read: Callable[[Table], DataFrame]
 ) -> DataFrame:
-    """All of a table's rules from one scan. Rows are counted per key before any join."""
+    """A table's rules from one scan, if its foreign keys are part of its unique key.
+
+    Rows are counted per key before any join, so a frequent key is joined once.
+    """
+    if rules.unique and not set(rules.foreign_keys) <= set(rules.unique):
+        apart = (Constraints(unique=rules.unique), replace(rules, unique=()))
+        return union_all(_table_violations(rows, part, read) for part in apart)
     broken = {name: f"NOT ({condition})" for name, condition in rules.checks.items()}
     if rules.not_null:
         broken["not_null"] = " OR ".join(f"{column} IS NULL" for column in rules.not_null)
-    counts = rows.groupBy(*dict.fromkeys([*rules.unique, *rules.foreign_keys])).agg(
+    counts = rows.groupBy(*(rules.unique or rules.foreign_keys)).agg(
         F.count("*").alias("_rows"),
         *(F.expr(f"count_if({condition}) AS _{name}") for name, condition in broken.items()),
     )
@@ -42,7 +48,7 @@ def _table_violations(
         names.append("unique")
     if rules.foreign_keys:
         counts = counts.groupBy(*rules.foreign_keys).agg(
-            *(F.sum(f"_{name}").alias(f"_{name}") for name in ("rows", *names))
+            *(F.expr(f"sum(_{name}) AS _{name}") for name in ("rows", *names))
         )
         for column, (parent, key) in rules.foreign_keys.items():
             known = read(parent).selectExpr(f"{key} AS {column}", f"TRUE AS _has_{column}")

@@ -27,8 +27,8 @@ DIMENSION_OF = {
 
 def _latest(master: DataFrame, key: str, *preferences: str) -> DataFrame:
     """The newest snapshot's row per key. Ties end at the smallest row, whatever the row order."""
-    ties = (F.expr(column).asc_nulls_last() for column in (*preferences, *DETECTOR_MASTER.columns))
-    order = [F.desc_nulls_last("snapshot_date"), F.desc("ingested_at"), *ties]
+    ties = (f"{column} NULLS LAST" for column in (*preferences, *DETECTOR_MASTER.columns))
+    order = ["snapshot_date DESC NULLS LAST", "ingested_at DESC", *ties]
     return first_per_group(master.where(F.isnotnull(key)), [key], order).withColumnsRenamed(
         {"laenge_wgs84": "lon_wgs84", "breite_wgs84": "lat_wgs84"}
     )

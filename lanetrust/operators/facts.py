@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetrust.functions import calendar
-from lanetrust.functions.numbers import count_non_null
 from lanetrust.layouts import (
     DETECTOR,
     NEW,
@@ -25,7 +24,7 @@ from lanetrust.layouts import (
 )
 from lanetrust.months import LOCAL_ZONE
 from lanetrust.operators.ranking import first_per_group
-from lanetrust.operators.readings import reading_instant
+from lanetrust.operators.readings import completeness, reading_instant
 
 HOUR_KEY = ("entity_id", "entity_type", "ts_utc", "month_key")
 SOURCE_QUALITY = (*OLD_DETECTORS.quality.values(), *NEW_DETECTORS.quality.values())
@@ -56,15 +55,18 @@ def cross_section_readings(
 
 def _on_utc_hours(staged: DataFrame, kind: Kind, zone: str) -> DataFrame:
     renames = {**dict(zip(kind.traffic, TRAFFIC, strict=True)), **kind.quality}
-    return staged.select(
-        F.lit(kind.entity_type).alias("entity_type"),
+    instants = {
+        "ts_utc": reading_instant(kind, zone),
+        "clock_hour": calendar.clock_hours(kind.date, kind.hour),
+    }
+    return staged.withColumns(instants).selectExpr(
+        f"'{kind.entity_type}' AS entity_type",
         "entity_id",
-        reading_instant(kind, zone).alias("ts_utc"),
         "month_key",
-        F.lit(kind.layout).alias("source_layout"),
-        *(F.col(source).alias(name) for source, name in renames.items()),
-        count_non_null(*kind.measures).alias("n_measures"),
-        calendar.clock_hours(kind.date, kind.hour).alias("clock_hour"),
+        f"'{kind.layout}' AS source_layout",
+        *(f"{source} AS {name}" for source, name in renames.items()),
+        f"{completeness(kind)} AS n_measures",
+        *instants,
     )
 
 
@@ -77,7 +79,7 @@ def one_per_hour(readings: DataFrame) -> DataFrame:
     return first_per_group(
         readings.repartition("entity_id"),
         [*HOUR_KEY, "source_layout"],
-        [F.desc("n_measures"), F.desc("clock_hour")],
+        ["n_measures DESC", "clock_hour DESC"],
     ).drop("n_measures", "clock_hour")
 
 

@@ -58,10 +58,12 @@ def definitions(spark: SparkSession, indicators: Sequence[Indicator] = INDICATOR
 
 
 def indicator_values(hours: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
-    """One row per hour and indicator, with ``kpi_id``, ``kpi_name`` and ``value``; nulls stay."""
+    """One row per hour and indicator, with ``kpi_id``, ``kpi_name`` and ``value``; nulls stay.
+
+    Values remain integers, which are far cheaper than decimals, until a table's type is applied.
+    """
     if not indicators:
         raise ValueError("there is no indicator to compute")
     entries = ", ".join(f"{item.kpi_id}, '{item.name}', {item.column}" for item in indicators)
-    return hours.selectExpr(
-        "*", f"stack({len(indicators)}, {entries}) AS (kpi_id, kpi_name, measured)"
-    ).selectExpr(*hours.columns, "kpi_id", "kpi_name", "CAST(measured AS DECIMAL(18,6)) AS value")
+    values = f"stack({len(indicators)}, {entries}) AS (kpi_id, kpi_name, value)"
+    return hours.selectExpr("*", values)

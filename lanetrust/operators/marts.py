@@ -9,7 +9,7 @@ from lanetrust.functions.numbers import mean_score, rate
 from lanetrust.layouts import DETECTOR
 from lanetrust.operators.anomaly import NO_SPREAD_SCORE
 from lanetrust.operators.confidence import COMPONENTS
-from lanetrust.tables import ANOMALY_MONTHLY, ANOMALY_SUMMARY, KPI_HOURLY_MART, KPI_VALUES
+from lanetrust.tables import ANOMALY_MONTHLY, ANOMALY_SUMMARY, KPI_DAILY_MART, KPI_VALUES
 
 GLOBAL, GLOBAL_ID = "global", 0
 
@@ -18,9 +18,11 @@ _NAME_PARTS = ("kpi_family", "vehicle_class", "grain")
 
 def kpi_names(definitions: DataFrame) -> DataFrame:
     """Each indicator's display name, in which flow is called volume, and that name's parts."""
-    shown = F.regexp_replace("kpi_name", "^flow_", "volume_")
-    parts = {name: F.get(F.split(shown, "_"), place) for place, name in enumerate(_NAME_PARTS)}
-    return definitions.withColumns({"kpi_name_raw": F.col("kpi_name"), "kpi_name": shown, **parts})
+    shown = "regexp_replace(kpi_name, '^flow_', 'volume_')"
+    parts = (f"split_part({shown}, '_', {n}) AS {name}" for n, name in enumerate(_NAME_PARTS, 1))
+    return definitions.selectExpr(
+        "kpi_id", "kpi_name AS kpi_name_raw", f"{shown} AS kpi_name", *parts
+    )
 
 
 def with_stored_confidence(values: DataFrame, confidence: DataFrame) -> DataFrame:
@@ -36,8 +38,7 @@ def with_names(values: DataFrame, definitions: DataFrame) -> DataFrame:
 
 def kpi_hourly(scored: DataFrame, definitions: DataFrame) -> DataFrame:
     """Scored values with names and the UTC calendar."""
-    named = with_names(scored, definitions)
-    return KPI_HOURLY_MART.conform(named.withColumns(calendar.utc_calendar("ts_utc")))
+    return with_names(scored, definitions).withColumns(calendar.utc_calendar("ts_utc"))
 
 
 def mean_value() -> Column:
@@ -45,17 +46,19 @@ def mean_value() -> Column:
     return F.expr("avg(CAST(value AS DOUBLE))")
 
 
-def kpi_daily(hourly: DataFrame) -> DataFrame:
+def kpi_daily(scored: DataFrame, definitions: DataFrame) -> DataFrame:
     """Per indicator, entity and UTC day: the mean value, and the mean and lowest confidence."""
-    return (
-        hourly.groupBy("kpi_id", "entity_type", "entity_id", "d_utc", "kpi_name", *_NAME_PARTS)
-        .agg(
-            mean_value().alias("value_avg"),
-            mean_score("confidence_score").alias("confidence_score_avg"),
-            F.min("confidence_score").alias("confidence_score_min"),
-        )
-        .withColumn("confidence_label_daily", AVERAGE_BANDS.label(F.col("confidence_score_avg")))
+    confidence = mean_score("confidence_score")
+    days = scored.groupBy(
+        "kpi_id", "entity_type", "entity_id", calendar.utc_date("ts_utc").alias("d_utc")
+    ).agg(
+        mean_value().alias("value_avg"),
+        confidence.alias("confidence_score_avg"),
+        F.expr("min(confidence_score) AS confidence_score_min"),
+        AVERAGE_BANDS.label(confidence).alias("confidence_label_daily"),
     )
+    named = with_names(days, definitions)
+    return named.selectExpr(*(name for name in KPI_DAILY_MART.columns if name in named.columns))
 
 
 def global_rollup(hourly: DataFrame) -> DataFrame:

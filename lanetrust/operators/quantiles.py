@@ -28,11 +28,11 @@ def _ranked(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
-def _position(quantile: float) -> str:
+def _position(quantile: float, size: str = "n_values") -> str:
     """The quantile's zero-based position, in decimals so that a whole number stays one."""
     if not 0 <= quantile <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, got {quantile}")
-    return f"((n_values - 1) * {quantile}BD)"
+    return f"(({size} - 1) * {quantile}BD)"
 
 
 def _neighbours(quantile: float, value: str = "value") -> tuple[Column, Column]:
@@ -46,7 +46,7 @@ def _neighbours(quantile: float, value: str = "value") -> tuple[Column, Column]:
 
 def _interpolate(ranked: DataFrame, keys: Sequence[str], quantile: float, name: str) -> DataFrame:
     below, above = _neighbours(quantile)
-    fraction = F.expr(f"max(CAST({_position(quantile)} % 1 AS DOUBLE))")
+    fraction = F.expr(f"CAST({_position(quantile, 'max(n_values)')} % 1 AS DOUBLE)")
     return ranked.groupBy(*keys).agg(
         F.max("n_values").alias("n_values"), (below + (above - below) * fraction).alias(name)
     )

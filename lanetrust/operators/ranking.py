@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SPLITS = 1024
@@ -10,30 +10,26 @@ SPLITS = 1024
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in ``rank``.
+    """The first ``limit`` rows of each group by SQL sort items, numbered from 1 in ``rank``.
 
     Spark applies a small limit in every map task before it shuffles, so a hot group shrinks where
     it is read. Above its threshold for that, the limit is first applied to salted parts.
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit > threshold:
-        salt = F.pmod(F.xxhash64(*rows.columns), SPLITS)
-        rows = _limited(rows, [*keys, salt], order, limit)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), SPLITS))
+        rows = _limited(salted, [*keys, "_salt"], order, limit).drop("_salt")
     return _limited(rows, keys, order, limit)
 
 
-def _limited(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int
-) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+def _limited(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {limit}")
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group. Each map task forwards only its own first row."""
     return top_per_group(rows, keys, order, 1).drop("rank")
 

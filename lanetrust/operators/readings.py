@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetrust.functions import calendar
-from lanetrust.functions.numbers import count_non_null
 from lanetrust.layouts import NEW, NEW_DETECTORS, Cutover, Kind, Policy
 from lanetrust.months import LOCAL_ZONE
 from lanetrust.operators.ranking import first_per_group
@@ -14,11 +13,16 @@ from lanetrust.operators.ranking import first_per_group
 
 def is_valid(kind: Kind) -> Column:
     """A line needs an id or name, a date in the month it was delivered for, and an hour."""
-    return F.col(kind.key).isNotNull() & calendar.in_month(kind.date) & _has_clock_hour(kind)
+    return F.isnotnull(kind.key) & calendar.in_month(kind.date) & _has_clock_hour(kind)
 
 
 def _has_clock_hour(kind: Kind) -> Column:
-    return F.col(kind.hour).between(0, 23)
+    return F.expr(f"{kind.hour} BETWEEN 0 AND 23")
+
+
+def completeness(kind: Kind) -> str:
+    """SQL for the number of a line's measures that hold a value."""
+    return " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in kind.measures)
 
 
 def is_late(grace_days: int = 3) -> Column:
@@ -46,7 +50,7 @@ def best_lines(lines: DataFrame, kind: Kind, position: Sequence[str] = ("line_id
     ``position`` orders the lines as they were delivered. The shuffle key includes the hour and
     each map task forwards one line per key, so a detector that keeps resending causes no skew.
     """
-    order = [count_non_null(*kind.measures).desc(), *map(F.desc, position)]
+    order = [f"{column} DESC" for column in (completeness(kind), *position)]
     return first_per_group(lines.where(is_valid(kind)), [*kind.slot, "month_key"], order)
 
 

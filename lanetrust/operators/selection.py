@@ -46,11 +46,11 @@ def selected(hourly: DataFrame, selection: Selection) -> DataFrame:
     return hourly
 
 
-def extract(hourly: DataFrame, selection: Selection) -> DataFrame:
+def extract(hourly: DataFrame, definitions: DataFrame, selection: Selection) -> DataFrame:
     """A selection at hourly and daily grain, each filtered by its own label, with display texts."""
     chosen = selected(hourly, selection)
     hours = chosen.withColumns({"period": F.lit("hourly"), "period_start": F.col("ts_utc")})
-    days = marts.kpi_daily(chosen).withColumns(
+    days = marts.kpi_daily(chosen, definitions).withColumns(
         {
             "period": F.lit("daily"),
             "period_start": calendar.utc_midnight("d_utc"),

@@ -101,7 +101,7 @@ def street_anomaly_rates(detector_rates: DataFrame, places: DataFrame) -> DataFr
 def worst(rates: DataFrame, subject: str, limit: int = 20) -> DataFrame:
     """Each month's detectors or streets with the highest anomaly rate, with rank and urgency."""
     ranked = top_per_group(
-        rates.where(F.isnotnull(subject)), ["utc_month"], [F.desc("anomaly_rate"), subject], limit
+        rates.where(F.isnotnull(subject)), ["utc_month"], ["anomaly_rate DESC", subject], limit
     )
     return ranked.select(
         "utc_month", "rank", subject, "anomaly_hours", "total_hours", "anomaly_rate"

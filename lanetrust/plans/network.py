@@ -38,8 +38,7 @@ CROSS_SECTIONS = (OLD_CROSS_SECTIONS,)
 class Network:
     """The staged readings of each kind, and a way to read the tables that describe them.
 
-    Methods that take ``kinds`` scan only those. Steps that a query does not use, such as the
-    percentile behind the volume score, are pruned by the optimizer.
+    Methods that take ``kinds`` scan only the readings of those.
     """
 
     staged: Callable[[Kind], DataFrame]
@@ -89,16 +88,25 @@ class Network:
         return facts.with_features(hours)
 
     def fact_hours(self) -> DataFrame:
-        """The ``det_id15`` and ``ts_utc`` that have facts, perhaps repeated: a shuffle cheaper."""
+        """The detector-hours that have facts. Leaving some repeated saves a shuffle."""
         measured = union_all(self._readings(kind) for kind in DETECTORS)
-        return measured.selectExpr("entity_id AS det_id15", "ts_utc")
+        return measured.selectExpr("entity_id AS det_id15", "ts_utc", "month_key")
+
+    def values(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+        return indicators.indicator_values(self.hours(kinds))
+
+    def rated_values(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+        """Indicator values with their confidence."""
+        return indicators.indicator_values(confidence.with_confidence(self.hours(kinds)))
 
     def scored_values(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+        """Indicator values with their confidence and its component scores."""
         return confidence.scored_values(self.hours(kinds))
 
-    def hourly_mart(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-        scored = self.scored_values(kinds)
-        return marts.kpi_hourly(scored, indicators.definitions(scored.sparkSession))
+    def hourly_mart(self, kinds: Sequence[Kind] = KINDS, components: bool = True) -> DataFrame:
+        """The hourly mart. Without the component scores, it needs no percentile."""
+        values = self.scored_values(kinds) if components else self.rated_values(kinds)
+        return marts.kpi_hourly(values, indicators.definitions(values.sparkSession))
 
     def places(self) -> DataFrame:
         latest = dimensions.latest_detectors(self.read(DETECTOR_MASTER))
@@ -109,16 +117,16 @@ class Network:
         month = calendar.local_month("ts_utc", self.settings.zone)
         return self.read(QA_HISTORY).withColumn("month_key", month)
 
-    def latest_features(self) -> DataFrame:
+    def latest_features(self, fact_hours: DataFrame | None = None) -> DataFrame:
         features = self.stored_features()
-        return anomaly.of_runs(features, anomaly.latest_runs(features))
+        return anomaly.scorable(features, anomaly.latest_runs(features), fact_hours)
 
     def anomaly_input(self) -> DataFrame:
-        return anomaly.with_facts(self.latest_features(), self.fact_hours())
+        return self.latest_features(self.fact_hours())
 
     def anomaly_scores(self) -> DataFrame:
-        return anomaly.score(self.anomaly_input(), self.settings.anomaly, self.settings.zone)
+        scores = anomaly.score(self.anomaly_input(), self.settings.anomaly, self.settings.zone)
+        return scores.withColumn("created_at", F.current_timestamp())
 
     def anomaly_mart(self) -> DataFrame:
-        stamped = self.anomaly_scores().withColumn("created_at", F.current_timestamp())
-        return marts.anomaly_hourly(stamped)
+        return marts.anomaly_hourly(self.anomaly_scores())

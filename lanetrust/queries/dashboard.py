@@ -1,12 +1,16 @@
 """The selections and statistics that a dashboard shows of the indicator marts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lanetrust.layouts import DETECTOR, KINDS
+from lanetrust.layouts import DETECTOR, KINDS, Kind
 from lanetrust.operators import diagnostics, selection
+from lanetrust.operators.indicators import definitions
 from lanetrust.operators.selection import ALL, Selection
 from lanetrust.plans.network import DETECTORS, Network
 from lanetrust.queries.indicators import KPI_DAILY_MART_SQL, KPI_HOURLY_MART_SQL
+from lanetrust.sources.dataset import Dataset
 from lanetrust.tables import DIM_DETECTOR
 
 HOURS_BY_UTC_MONTH_SQL = f"""
@@ -14,6 +18,10 @@ SELECT strftime(d_utc, '%Y_%m') AS utc_month, * FROM ({KPI_HOURLY_MART_SQL})
 """
 
 
+def _hourly(spark: SparkSession, folder: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+    return Network.from_folder(spark, folder).hourly_mart(kinds, components=False)
+
+
 def kpi_slice(
     spark: SparkSession,
     folder: str,
@@ -21,7 +29,8 @@ def kpi_slice(
 ) -> DataFrame:
     """One dashboard selection at hourly and daily grain; by default a month's doubtful flows."""
     kinds = [kind for kind in KINDS if choice.entity_type in (ALL, kind.entity_type)]
-    return selection.extract(Network.from_folder(spark, folder).hourly_mart(kinds or KINDS), choice)
+    hourly = Network.from_folder(spark, folder).hourly_mart(kinds or KINDS)
+    return selection.extract(hourly, definitions(spark), choice)
 
 
 KPI_SLICE_SQL = f"""
@@ -44,7 +53,7 @@ WHERE strftime(d_utc, '%Y_%m') = '2023_02' AND entity_type = 'detector' AND kpi_
 
 def kpi_facets(spark: SparkSession, folder: str) -> DataFrame:
     """The months, entity types, families, classes and labels that can be offered as filters."""
-    return selection.facets(Network.from_folder(spark, folder).hourly_mart())
+    return selection.facets(_hourly(spark, folder))
 
 
 KPI_FACETS_SQL = f"""
@@ -61,8 +70,8 @@ GROUP BY facet, facet_value
 
 def detector_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each detector's monthly health per indicator, with its place on the map."""
-    network = Network.from_folder(spark, folder)
-    return diagnostics.detector_health(network.hourly_mart(DETECTORS), network.read(DIM_DETECTOR))
+    dim_detector = Dataset(spark, folder).read(DIM_DETECTOR)
+    return diagnostics.detector_health(_hourly(spark, folder, DETECTORS), dim_detector)
 
 
 DETECTOR_HEALTH_SQL = f"""
@@ -78,7 +87,7 @@ WHERE entity_type = 'detector' AND lon_wgs84 IS NOT NULL AND lat_wgs84 IS NOT NU
 
 def detector_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Each detector's mean confidence against how often it drops low, by hours and by days."""
-    return diagnostics.detector_stability(Network.from_folder(spark, folder).hourly_mart(DETECTORS))
+    return diagnostics.detector_stability(_hourly(spark, folder, DETECTORS))
 
 
 DETECTOR_STABILITY_SQL = f"""
@@ -97,7 +106,7 @@ FROM periods WHERE entity_type = 'detector' GROUP BY ALL
 
 def confidence_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """The network's mean confidence for every UTC day and hour."""
-    return diagnostics.confidence_heatmap(Network.from_folder(spark, folder).hourly_mart())
+    return diagnostics.confidence_heatmap(_hourly(spark, folder))
 
 
 CONFIDENCE_HEATMAP_SQL = f"""
@@ -109,7 +118,7 @@ FROM ({KPI_HOURLY_MART_SQL}) GROUP BY ALL
 
 def daily_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Each detector's values and confidence as one row per day with 24 hour columns."""
-    return diagnostics.daily_pattern(Network.from_folder(spark, folder).hourly_mart(DETECTORS))
+    return diagnostics.daily_pattern(_hourly(spark, folder, DETECTORS))
 
 
 DAILY_PATTERN_SQL = f"""
@@ -124,7 +133,7 @@ FROM (
 
 def entity_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month every detector and cross-section covers."""
-    return diagnostics.entity_coverage(Network.from_folder(spark, folder).hourly_mart())
+    return diagnostics.entity_coverage(_hourly(spark, folder))
 
 
 ENTITY_COVERAGE_SQL = f"""
@@ -141,7 +150,7 @@ FROM (
 
 def label_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The shares of high, medium and low confidence hours per entity, indicator and month."""
-    return diagnostics.label_shares(Network.from_folder(spark, folder).hourly_mart())
+    return diagnostics.label_shares(_hourly(spark, folder))
 
 
 LABEL_SHARES_SQL = f"""
@@ -162,7 +171,7 @@ FROM (
 
 def confidence_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's confidence scores of a month in ten equal bins of their own range."""
-    return diagnostics.confidence_histogram(Network.from_folder(spark, folder).hourly_mart())
+    return diagnostics.confidence_histogram(_hourly(spark, folder))
 
 
 CONFIDENCE_HISTOGRAM_SQL = f"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanetrust.operators import confidence, indicators, marts, timeline
+from lanetrust.operators import confidence, marts, timeline
+from lanetrust.operators.indicators import definitions
 from lanetrust.plans import build
 from lanetrust.plans.network import DETECTORS, Network
 from lanetrust.queries.dimensions import UTC_CALENDAR_SQL
@@ -14,13 +15,13 @@ from lanetrust.queries.facts import (
 )
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
-from lanetrust.tables import KPI_VALUES, READINGS
+from lanetrust.tables import KPI_HOURLY_MART, KPI_VALUES, READINGS
 
 
 def kpi_values(spark: SparkSession, folder: str) -> DataFrame:
     """The six hourly flow and speed indicators of every detector and cross-section."""
-    values = indicators.indicator_values(Network.from_folder(spark, folder).hours())
-    return values.select(*KPI_VALUES.key, "month_key", "kpi_name", "value")
+    values = Network.from_folder(spark, folder).values()
+    return KPI_VALUES.conform(values, *KPI_VALUES.key, "month_key", "kpi_name", "value")
 
 
 KPI_VALUES_SQL = f"""
@@ -41,7 +42,7 @@ FROM facts JOIN kpis USING (vehicle_class_id)
 
 def volume_p95(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's exact 95th percentile per indicator and entity type."""
-    return confidence.volume_p95(kpi_values(spark, folder))
+    return confidence.volume_p95(Network.from_folder(spark, folder).values())
 
 
 VOLUME_P95_SQL = f"""
@@ -53,7 +54,7 @@ FROM ({KPI_VALUES_SQL}) WHERE value IS NOT NULL GROUP BY ALL
 
 def volume_p95_approx(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of ``volume_p95`` whose rank is off by less than a thousandth."""
-    return confidence.estimated_volume_p95(kpi_values(spark, folder))
+    return confidence.estimated_volume_p95(Network.from_folder(spark, folder).values())
 
 
 def confidence_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,8 @@ CONFIDENCE_SCORES_SQL = f"SELECT * EXCLUDE (kpi_name, value) FROM ({SCORED_VALUE
 
 def kpi_hourly_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Every hourly value with its confidence, display name and UTC calendar."""
-    return Network.from_folder(spark, folder).hourly_mart().drop("month_key")
+    hourly = Network.from_folder(spark, folder).hourly_mart()
+    return KPI_HOURLY_MART.conform(hourly).drop("month_key")
 
 
 KPI_HOURLY_MART_SQL = f"""
@@ -98,7 +100,7 @@ FROM (SELECT *, replace(kpi_name, 'flow_', 'volume_') AS shown FROM ({SCORED_VAL
 
 def kpi_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
     """How far each detector's and cross-section's daily indicators can be trusted."""
-    return marts.kpi_daily(Network.from_folder(spark, folder).hourly_mart())
+    return marts.kpi_daily(Network.from_folder(spark, folder).rated_values(), definitions(spark))
 
 
 LABEL_OF_MEAN_SQL = """
@@ -115,7 +117,7 @@ FROM ({KPI_HOURLY_MART_SQL}) GROUP BY ALL
 
 def global_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """All detectors as one network-wide entity per indicator and hour."""
-    return marts.global_rollup(Network.from_folder(spark, folder).hourly_mart(DETECTORS))
+    return marts.global_rollup(Network.from_folder(spark, folder).scored_values(DETECTORS))
 
 
 GLOBAL_ROLLUP_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanetrust import tables
 from lanetrust.layouts import DETECTOR
 from lanetrust.operators import audit, confidence, facts, lineage, timeline
+from lanetrust.operators.indicators import definitions
 from lanetrust.plans import constraints, publish, runs
 from lanetrust.plans.network import Network
 from lanetrust.queries.anomalies import ANOMALY_INPUT_SQL
@@ -215,7 +216,9 @@ def publish_report_marts(spark: SparkSession, folder: str) -> DataFrame:
     network = Network.from_folder(spark, folder)
     warehouse = Warehouse.scratch(Dataset(spark, folder))
     months = timeline.months_in(*map(network.read, tables.READINGS.values()))
-    publish.publish_marts(warehouse, network.hourly_mart(), network.anomaly_mart(), months)
+    publish.publish_marts(
+        warehouse, network.scored_values(), definitions(spark), network.anomaly_scores(), months
+    )
     return publish.mart_report(publish.register_views(warehouse))
 
 

@@ -9,6 +9,7 @@ from lanetrust.plans.network import DETECTORS, Network
 from lanetrust.queries.anomalies import ANOMALY_INPUT_SQL, ANOMALY_SCORES_SQL
 from lanetrust.queries.facts import DETECTOR_HOURS_SQL
 from lanetrust.queries.indicators import CONFIDENCE_SCORES_SQL, KPI_HOURLY_MART_SQL
+from lanetrust.tables import KPI_HOURLY_MART
 
 _VALUE_KEY = ("kpi_id", "entity_id", "ts_utc")
 
@@ -89,8 +90,8 @@ def quality_signals(spark: SparkSession, folder: str) -> DataFrame:
     rated = confidence.with_confidence(network.hours(DETECTORS))
     hours = signals.with_signals(rated, network.anomaly_scores(), *added)
     values = marts.with_names(indicators.indicator_values(hours), indicators.definitions(spark))
-    return values.select(
-        *_VALUE_KEY, "kpi_family", "vehicle_class", "value", "confidence_score", *added
+    return KPI_HOURLY_MART.conform(
+        values, *_VALUE_KEY, "kpi_family", "vehicle_class", "value", "confidence_score", *added
     )
 
 

@@ -57,24 +57,31 @@ class Database:
         Executors load a temporary table in parallel, and one transaction then swaps its distinct
         rows in. So a task that runs twice doubles nothing, and readers never see half a month.
         """
-        incoming = f"load_{uuid.uuid4().hex}"
-        loaded = table.conform(rows.where(calendar.month_key_of(date_column).isin(*months)))
+        target, incoming = f'"{table.name}"', f'"load_{uuid.uuid4().hex}"'
+        types = {
+            f'"{name}"': _TEXT_TYPE if type_ == "string" else type_.upper()
+            for name, type_ in table.types.items()
+        }
         with self._transaction() as statement:
             if not self._exists(statement, table.name):
-                statement.execute(self._create(table, table.name))
-            statement.execute(self._create(table, incoming))
+                declared = ", ".join(f"{name} {type_}" for name, type_ in types.items())
+                statement.execute(f"CREATE TABLE {target} ({declared})")
+
+        loaded = table.conform(rows.where(calendar.month_key_of(date_column).isin(*months)))
+        properties = {"batchsize": "10000", **self.properties}
+        loaded.limit(0).write.jdbc(self.url, incoming, "error", properties)
         try:
-            loaded.repartition(self.connections, *table.key).write.jdbc(
-                self.url, f'"{incoming}"', "append", {"batchsize": "10000", **self.properties}
-            )
+            spread = loaded.repartition(self.connections, *table.key)
+            spread.write.jdbc(self.url, incoming, "append", properties)
             with self._transaction() as statement:
                 for month in months:
                     days = _in_dates(date_column, first_day(month), first_day(shift(month, 1)))
-                    statement.execute(f'DELETE FROM "{table.name}" WHERE {days}')
-                statement.execute(f'INSERT INTO "{table.name}" SELECT DISTINCT * FROM "{incoming}"')
+                    statement.execute(f"DELETE FROM {target} WHERE {days}")
+                typed = ", ".join(f"CAST({name} AS {type_})" for name, type_ in types.items())
+                statement.execute(f"INSERT INTO {target} SELECT DISTINCT {typed} FROM {incoming}")
         finally:
             with self._transaction() as statement:
-                statement.execute(f'DROP TABLE "{incoming}"')
+                statement.execute(f"DROP TABLE {incoming}")
 
     def read_dates(self, table: Table, date_column: str, start: date, end: date) -> DataFrame:
         """The rows from ``start`` up to, not including, ``end``, read over several connections."""
@@ -108,12 +115,3 @@ class Database:
         matches = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
         with closing(matches):
             return matches.next()
-
-    @staticmethod
-    def _create(table: Table, name: str) -> str:
-        columns = (
-            f'"{column}" {_TEXT_TYPE if type_ == "string" else type_.upper()}'
-            + (" NOT NULL" if column in table.key else "")
-            for column, type_ in table.types.items()
-        )
-        return f'CREATE TABLE "{name}" ({", ".join(columns)})'

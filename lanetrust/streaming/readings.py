@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lanetrust import tables
 from lanetrust.layouts import NEW_DETECTORS
 from lanetrust.months import with_neighbours
-from lanetrust.operators import marts, readings, timeline
+from lanetrust.operators import indicators, marts, readings, timeline
 from lanetrust.operators.guardrail import Thresholds
 from lanetrust.plans import storing
 from lanetrust.plans.network import Network
@@ -60,12 +60,12 @@ def update_daily_indicators(
             _merge_lines(draft, tables.LIVE_KPI_LINES, lines, months)
             stored = draft.read(tables.LIVE_KPI_LINES, with_neighbours(months))
             touched = stored.join(names, "det_name_alt", "semi")
-            hourly = Network(lambda _: touched, draft.read, settings).hourly_mart([NEW_DETECTORS])
+            values = Network(lambda _: touched, draft.read, settings).rated_values([NEW_DETECTORS])
             detectors = draft.read(tables.DIM_DETECTOR).join(names, "det_name_alt", "semi")
             storing.replace_days(
                 draft,
                 tables.LIVE_KPI_DAILY,
-                marts.kpi_daily(hourly),
+                marts.kpi_daily(values, indicators.definitions(draft.spark)),
                 months,
                 settings.zone,
                 detectors.selectExpr("det_id15 AS entity_id"),

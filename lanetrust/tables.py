@@ -23,10 +23,14 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns, in its order and with its types."""
+    def conform(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """This table's columns, or the given ones, with the types that the table declares."""
+        types = self.types
         return rows.selectExpr(
-            *(f"CAST(`{name}` AS {type_}) AS `{name}`" for name, type_ in self.types.items())
+            *(
+                f"CAST(`{name}` AS {types[name]}) AS `{name}`" if name in types else name
+                for name in columns or types
+            )
         )
 
 

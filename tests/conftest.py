@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from lanetrust.session import build_session
 from lanetrust.sources.warehouse import Warehouse
+from tests.support.hostile import write_hostile_dataset
 
 
 @pytest.fixture(scope="session")
@@ -15,9 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "8g",
-            # The tests run many tiny jobs, for which the optimizing JIT compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -41,6 +42,18 @@ def sample(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_dataset(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["hostile", "sample"])
+def any_dataset(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
