@@ -152,7 +152,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, starts: int = 3) -> Dat
     Odd detectors can trap k-means in a poor optimum, so the best of several starts is kept.
     """
     points = materialize(shapes).withColumn("features", array_to_vector("pattern"))
-    if points.isEmpty():
+    if len(points.select("pattern").distinct().take(2)) < 2:
         return points.drop("features").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     trials = (KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in range(starts))
     fits = concurrently(shapes.sparkSession, *(lambda k=trial: k.fit(points) for trial in trials))

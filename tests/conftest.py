@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 from lanetrust.session import build_session
 from lanetrust.sources.warehouse import Warehouse
 from tests.support.hostile import write_hostile_dataset
+from tests.support.site import Site
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +59,24 @@ def any_dataset(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    return Site(spark, tmp_path)
+
+
+@pytest.fixture
+def stopped_at() -> Callable[[str], AbstractContextManager]:
+    """Run a block in which a call of the named function stops the job, as a kill would."""
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    @contextmanager
+    def block(function: str) -> Iterator[None]:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(function, stop)
+            yield
+
+    return block
