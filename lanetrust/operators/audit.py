@@ -12,6 +12,15 @@ from lanetrust.session import literal_rows, union_all
 from lanetrust.tables import Table
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """Columns whose values must occur in a parent table, under the same or other names."""
+
+    columns: Sequence[str]
+    parent: Table
+    parent_columns: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Constraints:
     """The rules for one table. A null breaks no rule but ``not_null``."""
@@ -20,8 +29,11 @@ class Constraints:
     checks: Mapping[str, str] = field(default_factory=dict)
     """Rule names, with the SQL condition that rows must meet."""
     unique: Sequence[str] = ()
-    foreign_keys: Mapping[str, tuple[Table, str]] = field(default_factory=dict)
-    """Columns, with the parent table and column in which their values must occur."""
+    foreign_keys: Sequence[ForeignKey] = ()
+
+
+def _all_set(columns: Sequence[str]) -> str:
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 
 def _table_violations(
@@ -31,35 +43,41 @@ def _table_violations(
 
     Rows are counted per key before any join, so a frequent key is joined once.
     """
-    if rules.unique and not set(rules.foreign_keys) <= set(rules.unique):
+    pointing = sorted({column for key in rules.foreign_keys for column in key.columns})
+    if rules.unique and not set(pointing) <= set(rules.unique):
         apart = (Constraints(unique=rules.unique), replace(rules, unique=()))
         return union_all(_table_violations(rows, part, read) for part in apart)
-    broken = {name: f"NOT ({condition})" for name, condition in rules.checks.items()}
+    checks = dict(rules.checks)
     if rules.not_null:
-        broken["not_null"] = " OR ".join(f"{column} IS NULL" for column in rules.not_null)
-    counts = rows.groupBy(*(rules.unique or rules.foreign_keys)).agg(
+        checks["not_null"] = _all_set(rules.not_null)
+    counts = rows.groupBy(*(rules.unique or pointing)).agg(
         F.count("*").alias("_rows"),
-        *(F.expr(f"count_if({condition}) AS _{name}") for name, condition in broken.items()),
+        *(F.expr(f"count_if(NOT ({condition})) AS _{name}") for name, condition in checks.items()),
     )
-    names = list(broken)
+    names = list(checks)
     if rules.unique:
-        complete = " AND ".join(f"{column} IS NOT NULL" for column in rules.unique)
-        counts = counts.selectExpr("*", f"if({complete}, _rows - 1, 0) AS _unique")
+        counts = counts.selectExpr("*", f"if({_all_set(rules.unique)}, _rows - 1, 0) AS _unique")
         names.append("unique")
     if rules.foreign_keys:
-        counts = counts.groupBy(*rules.foreign_keys).agg(
-            *(F.expr(f"sum(_{name}) AS _{name}") for name in ("rows", *names))
-        )
-        for column, (parent, key) in rules.foreign_keys.items():
-            known = read(parent).selectExpr(f"{key} AS {column}", f"TRUE AS _has_{column}")
-            counts = counts.join(known.distinct(), column, "left")
-        orphan = " OR ".join(f"{c} IS NOT NULL AND _has_{c} IS NULL" for c in rules.foreign_keys)
-        counts = counts.selectExpr("*", f"if({orphan}, _rows, 0) AS _foreign_key")
+        sums = (F.expr(f"sum(_{name}) AS _{name}") for name in ("rows", *names))
+        counts = counts.groupBy(pointing).agg(*sums, F.expr("0L AS _foreign_key"))
+        for key in rules.foreign_keys:
+            counts = _count_orphans(counts, key, read(key.parent))
         names.append("foreign_key")
     totals = counts.selectExpr(*(f"coalesce(sum(_{name}), 0) AS `{name}`" for name in names))
     return totals.unpivot([], names, "rule", "violations")
 
 
+def _count_orphans(counts: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
+    known = parent.select(*(key.parent_columns or key.columns), F.lit(True)).distinct()
+    orphans = F.expr(f"if({_all_set(key.columns)} AND _known IS NULL, _rows, _foreign_key)")
+    return (
+        counts.join(known.toDF(*key.columns, "_known"), list(key.columns), "left")
+        .withColumn("_foreign_key", orphans)
+        .drop("_known")
+    )
+
+
 def violations(rules: Mapping[Table, Constraints], read: Callable[[Table], DataFrame]) -> DataFrame:
     """Per table and rule, how many rows break it; for ``unique``, the rows beyond the first."""
     return union_all(

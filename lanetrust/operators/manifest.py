@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lanetrust.functions import cells
 from lanetrust.layouts import KINDS, Cutover, Policy, kind_name
 from lanetrust.operators.merge import Rule, merge
-from lanetrust.operators.ranking import with_previous
+from lanetrust.operators.ranking import first_per_group, with_previous
 from lanetrust.operators.timeline import month_span
-from lanetrust.session import union_all
+from lanetrust.session import materialize, union_all
 
 INGESTED, SKIPPED, MISSING, FAILED = "ingested", "skipped_unchanged", "skip_missing", "failed"
 REGISTERED = "register"
@@ -25,10 +25,15 @@ def newest_ids(deliveries: DataFrame) -> DataFrame:
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The newest delivery of each source.
 
-    It is found from the ids alone, so a source that is fetched very often does not have all its
-    content sorted in one task.
+    The ids are found first and written down. Spark then knows their size, and unless they are too
+    many to broadcast, it picks the deliveries where they are read instead of shuffling content.
     """
-    return deliveries.join(newest_ids(deliveries), DELIVERY_KEY, "semi")
+    return deliveries.join(materialize(newest_ids(deliveries)), DELIVERY_KEY, "semi")
+
+
+def newest(files: DataFrame) -> DataFrame:
+    """``current_deliveries`` in one pass, for rows that no longer carry content."""
+    return first_per_group(files, ["source_url"], ["delivery_id DESC"])
 
 
 def fingerprints(deliveries: DataFrame) -> DataFrame:
@@ -53,6 +58,16 @@ def with_unchanged(files: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def registrations(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The decisions about fingerprints that are only recorded: nothing is counted or can fail."""
+    return with_unchanged(files, manifest).selectExpr(
+        "*",
+        f"if(unchanged, '{SKIPPED}', '{REGISTERED}') AS action",
+        "CAST(NULL AS BIGINT) AS row_count",
+        "CAST(NULL AS STRING) AS message",
+    )
+
+
 def fetch_history(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Compare each fingerprint with the one before it; a source's first, with the manifest's."""
     change = F.expr("""CASE
@@ -71,7 +86,7 @@ def fetch_history(files: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def updated_manifest(manifest: DataFrame, decisions: DataFrame, run_id: str) -> DataFrame:
+def updated_manifest(manifest: DataFrame, decisions: DataFrame, run_id: str | None) -> DataFrame:
     """Merge fingerprints with an ``action`` into the manifest.
 
     ``first_seen_at`` never moves, and ``last_ingested_at`` moves only when a file was taken in.

@@ -1,24 +1,21 @@
 """The keys, foreign keys and checks that the input tables and the built tables should meet."""
 
-from dataclasses import replace
-
 from lanetrust import tables
 from lanetrust.layouts import KINDS, OLD_DETECTORS, Kind
 from lanetrust.months import MONTH_PATTERN
-from lanetrust.operators.audit import Constraints
+from lanetrust.operators.audit import Constraints, ForeignKey
 from lanetrust.operators.dimensions import DIMENSION_OF
 from lanetrust.tables import Table
 
-_DETECTOR = {"det_id15": (tables.DIM_DETECTOR, "det_id15")}
-_CROSS_SECTION = {"mq_id15": (tables.DIM_MQ, "mq_id15")}
-_HOUR = {"ts_utc": (tables.DIM_TIME, "ts_utc")}
-_CLASS = {"vehicle_class_id": (tables.DIM_VEHICLE_CLASS, "vehicle_class_id")}
-_INDICATOR = {"kpi_id": (tables.KPI_DEFINITIONS, "kpi_id")}
-_MONTH_RUN = {"run_id": (tables.MONTH_RUNS, "run_id")}
-_INGESTED = {
-    "run_id": (tables.INGESTION_RUNS, "run_id"),
-    "source_url": (tables.FILE_MANIFEST, "source_url"),
-}
+_DETECTOR = ForeignKey(["det_id15"], tables.DIM_DETECTOR)
+_CROSS_SECTION = ForeignKey(["mq_id15"], tables.DIM_MQ)
+_HOUR = ForeignKey(["ts_utc"], tables.DIM_TIME)
+_CLASS = ForeignKey(["vehicle_class_id"], tables.DIM_VEHICLE_CLASS)
+_INDICATOR = ForeignKey(["kpi_id"], tables.KPI_DEFINITIONS)
+_VALUE = ForeignKey(tables.KPI_VALUES.key, tables.KPI_VALUES)
+_RUN = ForeignKey(["run_id"], tables.MONTH_RUNS)
+_INGESTION = ForeignKey(["run_id"], tables.INGESTION_RUNS)
+_SOURCE = ForeignKey(["source_url"], tables.FILE_MANIFEST)
 
 _KNOWN_SOURCE = (
     f"concat(dataset_version, '_', source_type) IN {tuple(kind.name for kind in KINDS)} "
@@ -30,7 +27,8 @@ _KNOWN_RUN = (
     "AND source_layout IN ('old', 'new', 'mixed')"
 )
 _KNOWN_ENTITY = (
-    "entity_type IN ('detector', 'mq') AND entity_id > 0 OR entity_type = 'global' AND entity_id = 0"
+    "entity_type IN ('detector', 'mq') AND entity_id > 0 "
+    "OR entity_type = 'global' AND entity_id = 0"
 )
 
 
@@ -38,38 +36,40 @@ def _readings(kind: Kind) -> Constraints:
     checks = {"hour_range": f"{kind.hour} BETWEEN 0 AND 23"}
     if kind is OLD_DETECTORS:
         checks["entity_id"] = f"{kind.key} > 0"
-    return Constraints(kind.slot, checks, kind.slot, {kind.key: DIMENSION_OF[kind]})
+    dimension, column = DIMENSION_OF[kind]
+    return Constraints(kind.slot, checks, kind.slot, [ForeignKey([kind.key], dimension, [column])])
 
 
-def _keyed(table: Table, foreign_keys: dict | None = None, **checks: str) -> dict:
-    return {table: Constraints(table.key, checks, table.key, foreign_keys or {})}
+def _keyed(table: Table, *foreign_keys: ForeignKey, **checks: str) -> dict[Table, Constraints]:
+    return {table: Constraints(table.key, checks, table.key, foreign_keys)}
 
 
 INPUT_RULES = {
     **{tables.READINGS[kind]: _readings(kind) for kind in KINDS},
-    tables.QA_HISTORY: Constraints(
-        unique=tables.QA_HISTORY.key, foreign_keys=_DETECTOR | _MONTH_RUN
-    ),
-    tables.DIM_DETECTOR: Constraints(unique=["det_name_alt"], foreign_keys=_CROSS_SECTION),
-    tables.RUN_FILES: Constraints(foreign_keys=_INGESTED),
+    tables.QA_HISTORY: Constraints(unique=tables.QA_HISTORY.key, foreign_keys=[_DETECTOR, _RUN]),
+    tables.DIM_DETECTOR: Constraints(unique=["det_name_alt"], foreign_keys=[_CROSS_SECTION]),
+    tables.RUN_FILES: Constraints(foreign_keys=[_INGESTION, _SOURCE]),
     tables.FILE_MANIFEST: Constraints(checks={"domain": _KNOWN_SOURCE}),
     tables.MONTH_RUNS: Constraints(checks={"domain": _KNOWN_RUN}),
 }
 
 WAREHOUSE_RULES = {
     **{tables.STAGED[kind]: _readings(kind) for kind in KINDS},
-    tables.DIM_DETECTOR: replace(INPUT_RULES[tables.DIM_DETECTOR], not_null=["det_id15", "mq_id15"]),
+    tables.DIM_DETECTOR: Constraints(
+        not_null=["det_id15", "mq_id15"], unique=["det_name_alt"], foreign_keys=[_CROSS_SECTION]
+    ),
     tables.DIM_MQ: Constraints(not_null=["mq_id15", "mq_kurzname"], unique=["mq_kurzname"]),
     **_keyed(tables.DIM_TIME),
     **_keyed(tables.KPI_DEFINITIONS),
     **_keyed(tables.FILE_MANIFEST, domain=_KNOWN_SOURCE),
-    **_keyed(tables.RAW_ROWS, _INGESTED, domain=_KNOWN_SOURCE),
+    **_keyed(tables.RUN_FILES, _INGESTION, _SOURCE),
+    **_keyed(tables.RAW_ROWS, _INGESTION, _SOURCE, domain=_KNOWN_SOURCE),
     **_keyed(tables.MONTH_RUNS, domain=_KNOWN_RUN),
-    **_keyed(tables.FACT_DETECTOR, _DETECTOR | _HOUR | _CLASS, domain=_KNOWN_LAYOUT),
-    **_keyed(tables.FACT_MQ, _CROSS_SECTION | _HOUR | _CLASS, domain=_KNOWN_LAYOUT),
-    **_keyed(tables.FACT_QUALITY, _DETECTOR | _HOUR, domain=_KNOWN_LAYOUT),
-    **_keyed(tables.QA_FEATURES, _DETECTOR | _HOUR | _MONTH_RUN),
-    **_keyed(tables.KPI_VALUES, _INDICATOR | _HOUR | _MONTH_RUN, entity_id=_KNOWN_ENTITY),
-    **_keyed(tables.CONFIDENCE_SCORES, _INDICATOR | _HOUR | _MONTH_RUN, entity_id=_KNOWN_ENTITY),
-    **_keyed(tables.ANOMALY_SCORES, _DETECTOR | _HOUR | _MONTH_RUN),
+    **_keyed(tables.FACT_DETECTOR, _DETECTOR, _HOUR, _CLASS, domain=_KNOWN_LAYOUT),
+    **_keyed(tables.FACT_MQ, _CROSS_SECTION, _HOUR, _CLASS, domain=_KNOWN_LAYOUT),
+    **_keyed(tables.FACT_QUALITY, _DETECTOR, _HOUR, domain=_KNOWN_LAYOUT),
+    **_keyed(tables.QA_FEATURES, _DETECTOR, _HOUR, _RUN),
+    **_keyed(tables.KPI_VALUES, _INDICATOR, _HOUR, _RUN, entity_id=_KNOWN_ENTITY),
+    **_keyed(tables.CONFIDENCE_SCORES, _VALUE, _INDICATOR, _HOUR, _RUN, entity_id=_KNOWN_ENTITY),
+    **_keyed(tables.ANOMALY_SCORES, _DETECTOR, _HOUR, _RUN),
 }

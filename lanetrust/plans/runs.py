@@ -14,7 +14,7 @@ from lanetrust.layouts import NEW, OLD, Policy
 from lanetrust.operators import lineage
 from lanetrust.operators.lineage import NOTE_LENGTH, RUNNING
 from lanetrust.operators.manifest import FAILED, SUCCESS
-from lanetrust.session import literal_rows, materialize
+from lanetrust.session import literal_rows
 from lanetrust.sources.warehouse import Warehouse
 from lanetrust.tables import INGESTION_RUNS, MONTH_RUNS, RUN_FILES, Table
 
@@ -103,6 +103,6 @@ def month_runs(
 def close_open_runs(warehouse: Warehouse) -> DataFrame:
     """Close the ingestion runs that a hard stop left running; return the log with ``closed``."""
     runs = lineage.close_open_runs(warehouse.read(INGESTION_RUNS), warehouse.read(RUN_FILES))
-    runs = materialize(runs)
-    warehouse.replace(INGESTION_RUNS, runs)
-    return runs
+    with_closed = INGESTION_RUNS.plus("closed boolean")
+    warehouse.replace(with_closed, runs)
+    return warehouse.read(with_closed)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from lanetrust.layouts import KINDS, NEW_DETECTORS, Kind
 from lanetrust.operators import manifest, staging
-from lanetrust.session import materialize, union_all
+from lanetrust.plans.stage import stage_kind
+from lanetrust.session import union_all
+from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
-from lanetrust.tables import FILE_MANIFEST, LANDING_FILES
+from lanetrust.sources.warehouse import Warehouse
+from lanetrust.tables import FILE_MANIFEST, LANDING_FILES, STAGED
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +36,12 @@ def cell_cleansing_report(spark: SparkSession, folder: str) -> DataFrame:
 def trial_load(
     spark: SparkSession, folder: str, prefixes: Sequence[str] = ("ZSA", "KRD"), limit: int = 1000
 ) -> DataFrame:
-    """What a full load would stage first for some detectors, to try a delivery before it."""
-    kind = NEW_DETECTORS
-    blocks = materialize(staging.staging_blocks(_current(spark, folder), kind, prefixes))
-    refused_months = F.broadcast(staging.refusals(blocks, kind))
-    staged = staging.staged_rows(blocks.join(refused_months, "month_key", "anti"), kind)
-    return staging.first_rows(staged, kind, limit).select(
+    """Stage each month's first rows of some detectors, to try a delivery before the full load."""
+    data, kind = Dataset(spark, folder), NEW_DETECTORS
+    warehouse = Warehouse.scratch(data)
+    trial = Settings(name_prefixes=prefixes, max_rows=limit)
+    stage_kind(data.read(LANDING_FILES), warehouse, kind, settings=trial)
+    return staging.first_rows(warehouse.read(STAGED[kind]), kind, limit).select(
         "month_key", "row_number", *kind.slot, "qkfz", "vkfz", "source_file"
     )
 

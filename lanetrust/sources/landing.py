@@ -71,7 +71,9 @@ def stream_files(spark: SparkSession, landing: str, files_per_batch: int) -> Dat
     folder.make(_RECEIPTS)
     files = _scan(spark.readStream).options(maxFilesPerTrigger=files_per_batch, **ANY_AGE)
     receipts = spark.readStream.schema(_RECEIPT_SCHEMA).options(**ANY_AGE)
-    return _with_empty_files(files.load(folder.path), receipts.json(f"{folder.path}/{_RECEIPTS}"))
+    return _with_empty_files(
+        files.load(f"{folder.path}/{_MONTH_GLOB}"), receipts.json(f"{folder.path}/{_RECEIPTS}")
+    )
 
 
 def as_deliveries(files: DataFrame, landing: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lanetrust.operators.manifest import DELIVERY_KEY, FAILED
 from lanetrust.plans import storing
 from lanetrust.plans.ingest import ingest_files
 from lanetrust.plans.refresh import Refresh, refresh_pending
-from lanetrust.session import materialize
+from lanetrust.session import persisted
 from lanetrust.settings import Settings
 from lanetrust.sources import landing
 from lanetrust.sources.warehouse import Warehouse
@@ -28,8 +28,10 @@ def watch_landing(
     """
 
     def ingest_batch(files: DataFrame, _: int) -> None:
-        deliveries = materialize(landing.as_deliveries(files, feed.folder))
-        with warehouse.together() as draft:
+        with (
+            persisted(landing.as_deliveries(files, feed.folder)) as deliveries,
+            warehouse.together() as draft,
+        ):
             storing.insert_new(draft, ARRIVALS, ARRIVALS.conform(deliveries).distinct())
             newest = manifest.newest_ids(draft.read(ARRIVALS))
             current = deliveries.join(newest, DELIVERY_KEY, "semi")

@@ -23,6 +23,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    def plus(self, columns: str) -> "Table":
+        """The same table with further columns, which readers of the plain table do not see."""
+        return replace(self, schema=f"{self.schema}, {columns}")
+
     def conform(self, rows: DataFrame, *columns: str) -> DataFrame:
         """This table's columns, or the given ones, with the types that the table declares."""
         types = self.types
