@@ -34,9 +34,12 @@ _SHOWN_ROWS = 1000
 
 @dataclass
 class _Call:
-    spark: SparkSession
     args: argparse.Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
     @cached_property
     def settings(self) -> Settings:
         return Settings.from_toml(self.args.settings) if self.args.settings else Settings()
@@ -163,6 +166,13 @@ def _recover(call: _Call) -> int:
     return OK
 
 
+def _list(_: _Call) -> int:
+    """List the ready-made queries."""
+    for name, query in sorted(queries.by_name().items()):
+        print(f"{name:32}{query.__doc__}")
+    return OK
+
+
 def _query(call: _Call) -> int:
     """Run a ready-made query on a folder of input tables."""
     rows = queries.by_name()[call.args.name](call.spark, call.args.inputs)
@@ -209,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, "warehouse")
     command(_audit, "warehouse")
     command(_recover, "warehouse")
+    command(_list)
     querying = command(_query)
     querying.add_argument("name", choices=sorted(queries.by_name()), metavar="name")
     querying.add_argument("inputs", help="the folder of input tables")
@@ -220,4 +231,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lanetrust").setLevel(logging.INFO)
-    return args.run(_Call(SparkSession.getActiveSession() or build_session(), args))
+    return args.run(_Call(args))

@@ -1,6 +1,7 @@
 """Split delimited lines into cells and type them. A malformed cell is null, never an error.
 
-Spark's casts accept too much (``+5``, ``1d``, a bare year), so a pattern guards each of them.
+Spark's casts accept too much (``+5``, ``1d``, a bare year), so a pattern guards each of them. The
+functions that read one cell return SQL text, so that they can stand in a ``transform`` over cells.
 """
 
 from zoneinfo import ZoneInfo
@@ -15,6 +16,8 @@ WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace()
 CELL_PATTERN = '{0}((?:"(?:[^"]++|"")*+"?)?[^{0}]*+)'
 QUOTED_PATTERN = '(?s)^"((?:[^"]++|"")*+)"?(.*)'
 
+# Printable ASCII without quotes, in which spaces stand only between digits, as in a timestamp.
+_PLAIN_LINE = r"[!#-~\t]++(?:(?<=\d) \d[!#-~\t]*+)*+"
 _MANTISSA = r"[+-]?(?:\d++[.,]?\d*+|[.,]\d++)"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DOTTED_DATE = r"\d\d\.\d\d\.(?!0000)\d{4}"
@@ -33,77 +36,73 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def split_line(line: str, delimiter: str) -> Column:
-    """The cells of a line as written, null for an empty line. Only quotes need the pattern."""
+    """The cells of a line without their quotes and white space; null for an empty line.
+
+    Most lines have neither, and are simply split.
+    """
     escaped = f"concat(chr(92), {delimiter})"
+    tabs_only_delimit = f"({delimiter} = chr(9) OR NOT contains({line}, chr(9)))"
+    cell_pattern = f"replace('{CELL_PATTERN}', '{{0}}', {escaped})"
+    inside, after = (f"regexp_extract(cell, '{QUOTED_PATTERN}', {part})" for part in (1, 2))
     return F.expr(f"""CASE
-        WHEN contains({line}, '"') THEN regexp_extract_all(
-            concat({delimiter}, {line}), replace('{CELL_PATTERN}', '{{0}}', {escaped}))
-        WHEN {line} != '' THEN split({line}, {escaped})
+        WHEN {_matches(line, _PLAIN_LINE)} AND {tabs_only_delimit} THEN split({line}, {escaped})
+        WHEN {line} != '' THEN transform(
+            regexp_extract_all(concat({delimiter}, {line}), {cell_pattern}),
+            cell -> btrim(
+                if(startswith(cell, '"'), concat(replace({inside}, '""', '"'), {after}), cell),
+                '{WHITE_SPACE}'))
     END""")
 
 
-def _cell_text(cell: str) -> str:
-    inside, after = (f"regexp_extract({cell}, '{QUOTED_PATTERN}', {part})" for part in (1, 2))
-    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
-    return f"""btrim(if(startswith({cell}, '"'), {unquoted}, {cell}), '{WHITE_SPACE}')"""
-
-
-def cell_at(cells: str, number: str) -> Column:
-    """A cell, counting from 1, without its quotes and white space; null if there is none."""
-    return F.expr(_cell_text(f"get({cells}, {number} - 1)"))
-
+def is_blank(cell: str) -> str:
+    return _matches(cell, "(?i:nan)?")
 
-def cells_at(cells: str, numbers: str) -> Column:
-    """``cell_at`` for an array of cell numbers."""
-    return F.expr(f"transform({numbers}, n -> {_cell_text(f'get({cells}, n - 1)')})")
 
+def to_name(cell: str) -> str:
+    return f"if({is_blank(cell)}, NULL, {cell})"
 
-def is_blank(text: str) -> Column:
-    return F.expr(_matches(text, "(?i:nan)?"))
 
-
-def to_name(text: str) -> Column:
-    return F.when(~is_blank(text), F.expr(text))
-
-
-def to_integer(text: str, type_: str = "int", decimal_marks: str = ".") -> Column:
+def to_integer(cell: str, type_: str = "int", decimal_marks: str = ".") -> str:
     """Whole numbers, which may be written with zeros after one of the ``decimal_marks``."""
-    is_whole = _matches(text, rf"-?\d++(?:[{decimal_marks}]0++)?")
-    digits = f"substring_index(substring_index({text}, '.', 1), ',', 1)"
-    return F.expr(f"CASE WHEN {is_whole} THEN try_cast({digits} AS {type_}) END")
+    is_short = _matches(cell, r"\d{1,9}")
+    is_whole = _matches(cell, rf"-?\d++(?:[{decimal_marks}]0++)?")
+    return f"""CASE
+        WHEN {is_short} THEN CAST({cell} AS {type_})
+        WHEN {is_whole} THEN try_cast(split({cell}, '[.,]')[0] AS {type_})
+    END"""
 
 
-def to_decimal(text: str, type_: str) -> Column:
+def to_decimal(cell: str, type_: str) -> str:
     """Numbers with a decimal point or comma, rounded half up.
 
     An absurd exponent goes through a double, so that it cannot make Spark build a huge number.
     """
-    is_ordinary = _matches(text, _MANTISSA + r"(?:[eE][+-]?\d{1,3})?")
-    is_extreme = _matches(text, _MANTISSA + r"[eE][+-]?\d++")
-    number = f"replace({text}, ',', '.')"
-    return F.expr(f"""CASE
+    is_ordinary = _matches(cell, _MANTISSA + r"(?:[eE][+-]?\d{1,3})?")
+    is_extreme = _matches(cell, _MANTISSA + r"[eE][+-]?\d++")
+    number = f"replace({cell}, ',', '.')"
+    return f"""CASE
         WHEN {is_ordinary} THEN try_cast({number} AS {type_})
         WHEN {is_extreme} THEN try_cast(try_cast({number} AS DOUBLE) AS {type_})
-    END""")
+    END"""
 
 
-def to_date(text: str) -> Column:
+def to_date(cell: str) -> str:
     """Real dates written ``yyyy-MM-dd`` or ``dd.MM.yyyy``."""
-    return F.expr(f"""try_cast(CASE
-        WHEN {_matches(text, _ISO_DATE)} THEN {text}
-        WHEN {_matches(text, _DOTTED_DATE)}
-            THEN concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))
-    END AS DATE)""")
+    return f"""try_cast(CASE
+        WHEN {_matches(cell, _ISO_DATE)} THEN {cell}
+        WHEN {_matches(cell, _DOTTED_DATE)}
+            THEN concat_ws('-', substr({cell}, 7, 4), substr({cell}, 4, 2), substr({cell}, 1, 2))
+    END AS DATE)"""
 
 
-def to_instant(text: str, zone: str) -> Column:
+def to_instant(cell: str, zone: str) -> str:
     """ISO 8601 timestamps. One without an offset is a clock time in ``zone``."""
-    return F.expr(f"""try_cast(CASE
-        WHEN {_matches(text, _ISO_SECOND + _OFFSET)} THEN {text}
-        WHEN {_matches(text, _ISO_SECOND)} THEN concat({text}, ' {ZoneInfo(zone)}')
-        WHEN {_matches(text, _ISO_MINUTE + _OFFSET)} THEN overlay({text}, ':00', 17, 0)
-        WHEN {_matches(text, _ISO_MINUTE)} THEN concat({text}, ':00 {ZoneInfo(zone)}')
-    END AS TIMESTAMP)""")
+    return f"""try_cast(CASE
+        WHEN {_matches(cell, _ISO_SECOND + _OFFSET)} THEN {cell}
+        WHEN {_matches(cell, _ISO_SECOND)} THEN concat({cell}, ' {ZoneInfo(zone)}')
+        WHEN {_matches(cell, _ISO_MINUTE + _OFFSET)} THEN overlay({cell}, ':00', 17, 0)
+        WHEN {_matches(cell, _ISO_MINUTE)} THEN concat({cell}, ':00 {ZoneInfo(zone)}')
+    END AS TIMESTAMP)"""
 
 
 def http_date(text: str) -> Column:

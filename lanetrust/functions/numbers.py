@@ -40,17 +40,3 @@ def percent(part: Column, whole: Column) -> Column:
 def rate(part: Column, whole: Column) -> Column:
     """A ratio of counts, rounded half up to six places."""
     return _quotient(part, whole).cast("decimal(12,6)")
-
-
-def correlation(x: str, y: str) -> Column:
-    """Aggregate: Pearson's coefficient over the rows that have both values.
-
-    It is null if either is constant there. That is judged by the extremes, because merging
-    partial variances can leave a constant column with a tiny spread.
-    """
-    if x == y:
-        return F.expr(f"if(min({x}) < max({x}), 1D, NULL)")
-    x, y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
-    return F.expr(f"""CASE WHEN min({x}) < max({x}) AND min({y}) < max({y})
-        THEN try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))
-    END""")

@@ -83,7 +83,10 @@ OLD_DETECTORS = _old_kind(
     "detectors", DETECTOR, Field("detid_15", "bigint", ("detid15", "detid")), "det"
 )
 OLD_CROSS_SECTIONS = _old_kind(
-    "cross_sections", CROSS_SECTION, Field("mq_name", "string", ("mqname", "mq", "mqkurzname")), "mq"
+    "cross_sections",
+    CROSS_SECTION,
+    Field("mq_name", "string", ("mqname", "mq", "mqkurzname")),
+    "mq",
 )
 
 _PLAUSIBILITY = ("zscore_det0", "zscore_det1", "zscore_det2", "hist_cor")

@@ -89,7 +89,7 @@ def scorable(features: DataFrame, runs: DataFrame, facts: DataFrame | None = Non
         rows = (
             rows.drop("run_id")
             .repartition(*group)
-            .join(hours, group)
+            .join(hours.hint("merge"), group)
             .where("array_contains(hours, ts_utc)")
             .join(run_of_month, "month_key", "left")
         )

@@ -24,7 +24,7 @@ from lanetrust.layouts import (
 )
 from lanetrust.months import LOCAL_ZONE
 from lanetrust.operators.ranking import first_per_group
-from lanetrust.operators.readings import completeness, reading_instant
+from lanetrust.operators.readings import reading_instant, with_completeness
 
 HOUR_KEY = ("entity_id", "entity_type", "ts_utc", "month_key")
 SOURCE_QUALITY = (*OLD_DETECTORS.quality.values(), *NEW_DETECTORS.quality.values())
@@ -59,13 +59,13 @@ def _on_utc_hours(staged: DataFrame, kind: Kind, zone: str) -> DataFrame:
         "ts_utc": reading_instant(kind, zone),
         "clock_hour": calendar.clock_hours(kind.date, kind.hour),
     }
-    return staged.withColumns(instants).selectExpr(
+    return with_completeness(staged, kind).withColumns(instants).selectExpr(
         f"'{kind.entity_type}' AS entity_type",
         "entity_id",
         "month_key",
         f"'{kind.layout}' AS source_layout",
         *(f"{source} AS {name}" for source, name in renames.items()),
-        f"{completeness(kind)} AS n_measures",
+        "n_measures",
         *instants,
     )
 
@@ -110,8 +110,8 @@ def class_facts(hours: DataFrame, id_column: str) -> DataFrame:
 
 def quality_facts(detector_hours: DataFrame) -> DataFrame:
     """The quality figures that the source itself supplies, unchanged."""
-    return detector_hours.select(
-        F.col("entity_id").alias("det_id15"), "ts_utc", "month_key", *SOURCE_QUALITY, "source_layout"
+    return detector_hours.selectExpr(
+        "entity_id AS det_id15", "ts_utc", "month_key", *SOURCE_QUALITY, "source_layout"
     )
 
 

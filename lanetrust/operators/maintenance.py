@@ -57,7 +57,7 @@ def reconcile_cross_sections(
         cross_section_hours.selectExpr("entity_id AS mq_id15", "ts_utc", "month_key", "qkfz")
         .join(lane_counts, "mq_id15", "left")
         .fillna({"n_lanes": 0})
-        .join(lane_sums, ["mq_id15", "ts_utc"], "left")
+        .join(lane_sums.hint("merge"), ["mq_id15", "ts_utc"], "left")
         .groupBy("mq_id15", "month_key", "n_lanes")
         .agg(F.count("*").alias("mq_hours"), *totals)
     )

@@ -27,7 +27,7 @@ def kpi_names(definitions: DataFrame) -> DataFrame:
 
 def with_stored_confidence(values: DataFrame, confidence: DataFrame) -> DataFrame:
     """Put the stored value and confidence tables together again; a value may lack confidence."""
-    scores = confidence.drop("month_key", "run_id", "calculated_at")
+    scores = confidence.drop("month_key", "run_id", "calculated_at").hint("merge")
     return values.join(scores, list(KPI_VALUES.key), "left")
 
 
@@ -66,7 +66,7 @@ def global_rollup(hourly: DataFrame) -> DataFrame:
     confidence = mean_score("confidence_score")
     return (
         hourly.where(F.col("entity_type") == DETECTOR)
-        .groupBy("kpi_id", "ts_utc")
+        .groupBy("kpi_id", "ts_utc", "month_key")
         .agg(
             F.lit(GLOBAL).alias("entity_type"),
             F.lit(GLOBAL_ID).cast("long").alias("entity_id"),

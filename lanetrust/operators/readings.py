@@ -20,9 +20,15 @@ def _has_clock_hour(kind: Kind) -> Column:
     return F.expr(f"{kind.hour} BETWEEN 0 AND 23")
 
 
-def completeness(kind: Kind) -> str:
-    """SQL for the number of a line's measures that hold a value."""
-    return " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in kind.measures)
+def with_completeness(lines: DataFrame, kind: Kind) -> DataFrame:
+    """Add ``n_measures``, the number of a line's measures that hold a value, unless it is there.
+
+    Counting once lets the optimizer drop measures that nothing else needs before any shuffle.
+    """
+    if "n_measures" in lines.columns:
+        return lines
+    filled = " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in kind.measures)
+    return lines.selectExpr("*", f"{filled} AS n_measures")
 
 
 def is_late(grace_days: int = 3) -> Column:
@@ -44,21 +50,38 @@ def rejected(lines: DataFrame, kind: Kind, policy: Policy = Cutover()) -> DataFr
     return lines.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def best_lines(lines: DataFrame, kind: Kind, position: Sequence[str] = ("line_id",)) -> DataFrame:
+def best_lines(
+    lines: DataFrame,
+    kind: Kind,
+    position: Sequence[str] = ("line_id",),
+    keep_repeated_hour: bool = False,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
     """One valid line per id or name and local hour: the most complete, then the last delivered.
 
-    ``position`` orders the lines as they were delivered. The shuffle key includes the hour and
-    each map task forwards one line per key, so a detector that keeps resending causes no skew.
+    ``position`` orders the lines as they were delivered. The two readings of the hour that autumn
+    repeats compete too, unless ``keep_repeated_hour`` lets their ``utc`` tell them apart.
+
+    The shuffle key includes the hour and each map task forwards one line per key, so a detector
+    that keeps resending causes no skew.
     """
-    order = [f"{column} DESC" for column in (completeness(kind), *position)]
-    return first_per_group(lines.where(is_valid(kind)), [*kind.slot, "month_key"], order)
+    valid = with_completeness(lines.where(is_valid(kind)), kind)
+    order = [f"{column} DESC" for column in ("n_measures", *position)]
+    key = [*kind.slot, "month_key"]
+    if keep_repeated_hour and kind.layout == NEW:
+        first = calendar.first_instant(kind.date, kind.hour, zone)
+        is_repeated = first < calendar.last_instant(kind.date, kind.hour, zone)
+        valid = valid.withColumn("is_first_of_two", is_repeated & first.eqNullSafe(F.col("utc")))
+        key.append("is_first_of_two")
+    return first_per_group(valid, key, order)
 
 
 def best_lines_with_rivals(lines: DataFrame, kind: Kind) -> DataFrame:
     """``best_lines``, with the number of distinct lines that competed for each hour."""
-    rivals = lines.where(is_valid(kind)).groupBy(*kind.slot, "month_key")
-    counts = rivals.agg(F.count_distinct("line_id").alias("n_lines"))
-    return best_lines(lines, kind).join(counts, [*kind.slot, "month_key"])
+    key = [*kind.slot, "month_key"]
+    counts = lines.where(is_valid(kind)).groupBy(key).agg(F.expr("count(DISTINCT line_id) n_lines"))
+    contested = counts.where("n_lines > 1").hint("merge")
+    return best_lines(lines, kind).join(contested, key, "left").fillna({"n_lines": 1})
 
 
 def reading_instant(kind: Kind, zone: str = LOCAL_ZONE) -> Column:

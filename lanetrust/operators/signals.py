@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetrust.functions import calendar, labels
-from lanetrust.functions.numbers import correlation
+from lanetrust.operators.confidence import volume_p95, with_components, with_confidence
+from lanetrust.operators.correlation import pairwise_correlations
 from lanetrust.operators.diagnostics import per_utc_month
+from lanetrust.operators.indicators import indicator_values
 from lanetrust.operators.ranking import top_per_group
 
 SIGNALS = ("confidence_score", "value", "missing_rate", "anomaly_score")
@@ -17,32 +19,28 @@ SIGNALS = ("confidence_score", "value", "missing_rate", "anomaly_score")
 def with_signals(detector_rows: DataFrame, signals: DataFrame, *columns: str) -> DataFrame:
     """Take ``columns`` from the signals of each row's detector and hour, null if there are none.
 
-    Joining hours before they are expanded into indicator values shuffles a sixth of the rows.
+    Joining hours before they are expanded into indicator values shuffles a sixth of the rows. Both
+    sides grow alike, so neither is broadcast, however small its compressed files look.
     """
-    wanted = signals.selectExpr("det_id15 AS entity_id", "ts_utc", *columns)
+    wanted = signals.selectExpr("det_id15 AS entity_id", "ts_utc", *columns).hint("merge")
     return detector_rows.drop(*columns).join(wanted, ["entity_id", "ts_utc"], "left")
 
 
+def scored_with_signals(detector_hours: DataFrame, scores: DataFrame) -> DataFrame:
+    """Scored values whose freshness and anomaly components come from the anomaly scores."""
+    hours = with_signals(detector_hours, scores, "freshness_lag_h", "is_anomaly")
+    p95 = volume_p95(indicator_values(detector_hours))
+    scored = with_components(indicator_values(with_confidence(hours)), p95)
+    return scored.withColumn("anomaly_score", F.expr("if(is_anomaly, 0D, 1D)"))
+
+
 def _correlations(
     signals: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Per UTC month, keys and pair: ``n_pairs`` and ``correlation``, all from one aggregation."""
-    numbers = signals.select(
-        calendar.utc_date("ts_utc").alias("d_utc"),
-        *keys,
-        *(F.col(name).cast("double") for name in SIGNALS),
-    )
-    aggregates, rows = {}, []
-    for pair in pairs:
-        x, y = sorted(pair)
-        aggregates[f"n_{x}_{y}"] = F.expr(f"count({x}, {y})")
-        aggregates[f"r_{x}_{y}"] = correlation(x, y)
-        rows.append(f"'{pair[0]}', '{pair[1]}', n_{x}_{y}, r_{x}_{y}")
-    return per_utc_month(numbers, keys, **aggregates).selectExpr(
-        "utc_month",
-        *keys,
-        f"stack({len(rows)}, {', '.join(rows)}) AS (signal_a, signal_b, n_pairs, correlation)",
-    )
+    dated = signals.withColumn("first_day", F.trunc(calendar.utc_date("ts_utc"), "month"))
+    correlated = pairwise_correlations(dated, ["first_day", *keys], pairs)
+    month = calendar.month_key_of("first_day").alias("utc_month")
+    return correlated.select(month, "*").drop("first_day")
 
 
 def signal_correlation(signals: DataFrame) -> DataFrame:

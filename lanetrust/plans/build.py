@@ -44,20 +44,19 @@ def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str,
     six writes run side by side and none shuffles its rows.
     """
     spark, months = warehouse.spark, list(runs)
-    run_ids = literal_rows(
-        spark, [(month, run.run_id) for month, run in runs.items()], "month_key string, run_id string"
-    )
+    run_ids = [(month, run.run_id) for month, run in runs.items()]
+    run_of_month = literal_rows(spark, run_ids, "month_key string, run_id string")
     with warehouse.together() as draft:
         hours, active, *_ = concurrently(
             spark,
-            lambda: materialize(storing.by_month(network.in_months(months).hours())),
+            lambda: materialize(network.in_months(months).hours()),
             lambda: seed_indicators(draft, network.settings.indicators),
             lambda: storing.insert_new(
                 draft, tables.DIM_VEHICLE_CLASS, indicators.vehicle_classes(spark)
             ),
             lambda: extend_time(draft, timeline.month_rows(spark, months), network.settings.zone),
         )
-        hours = hours.join(F.broadcast(run_ids), "month_key")
+        hours = hours.join(F.broadcast(run_of_month), "month_key")
         is_detector = F.col("entity_type") == DETECTOR
         detectors = hours.where(is_detector)
         scored = confidence.scored_values(hours, active)
@@ -80,7 +79,8 @@ def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str,
 
 def stamped(rows: DataFrame, time: datetime) -> DataFrame:
     """Set whichever audit times a table has."""
-    return rows.withColumns(dict.fromkeys(("created_at", "updated_at", "calculated_at"), F.lit(time)))
+    audit_times = ("created_at", "updated_at", "calculated_at")
+    return rows.withColumns(dict.fromkeys(audit_times, F.lit(time)))
 
 
 def seed_indicators(warehouse: Warehouse, allowed: Sequence[str]) -> list[Indicator]:

@@ -58,7 +58,10 @@ class Network:
 
         def staged(kind: Kind) -> DataFrame:
             delivered = dataset.read(READINGS[kind])
-            return readings.best_lines(delivered if lines is None else delivered.where(lines), kind)
+            chosen = delivered if lines is None else delivered.where(lines)
+            return readings.best_lines(
+                chosen, kind, keep_repeated_hour=settings.keep_repeated_hour, zone=settings.zone
+            )
 
         return cls(staged, dataset.read, settings)
 
@@ -87,10 +90,14 @@ class Network:
             hours = facts.merge_layouts(hours)
         return facts.with_features(hours)
 
-    def fact_hours(self) -> DataFrame:
-        """The detector-hours that have facts. Leaving some repeated saves a shuffle."""
-        measured = union_all(self._readings(kind) for kind in DETECTORS)
-        return measured.selectExpr("entity_id AS det_id15", "ts_utc", "month_key")
+    def fact_hours(self, detector_hours: DataFrame | None = None) -> DataFrame:
+        """The detector-hours that have facts, from ``hours`` if a caller has them at hand.
+
+        Otherwise a few may be repeated, which saves a shuffle.
+        """
+        if detector_hours is None:
+            detector_hours = union_all(self._readings(kind) for kind in DETECTORS)
+        return detector_hours.selectExpr("entity_id AS det_id15", "ts_utc", "month_key")
 
     def values(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
         return indicators.indicator_values(self.hours(kinds))
@@ -121,11 +128,12 @@ class Network:
         features = self.stored_features()
         return anomaly.scorable(features, anomaly.latest_runs(features), fact_hours)
 
-    def anomaly_input(self) -> DataFrame:
-        return self.latest_features(self.fact_hours())
+    def anomaly_input(self, detector_hours: DataFrame | None = None) -> DataFrame:
+        return self.latest_features(self.fact_hours(detector_hours))
 
-    def anomaly_scores(self) -> DataFrame:
-        scores = anomaly.score(self.anomaly_input(), self.settings.anomaly, self.settings.zone)
+    def anomaly_scores(self, detector_hours: DataFrame | None = None) -> DataFrame:
+        rows = self.anomaly_input(detector_hours)
+        scores = anomaly.score(rows, self.settings.anomaly, self.settings.zone)
         return scores.withColumn("created_at", F.current_timestamp())
 
     def anomaly_mart(self) -> DataFrame:

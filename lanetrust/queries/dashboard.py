@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetrust.layouts import DETECTOR, KINDS, Kind
-from lanetrust.operators import diagnostics, selection
+from lanetrust.operators import diagnostics, marts, selection
 from lanetrust.operators.indicators import definitions
-from lanetrust.operators.selection import ALL, Selection
+from lanetrust.operators.selection import Selection
 from lanetrust.plans.network import DETECTORS, Network
 from lanetrust.queries.indicators import KPI_DAILY_MART_SQL, KPI_HOURLY_MART_SQL
 from lanetrust.sources.dataset import Dataset
@@ -28,8 +28,12 @@ def kpi_slice(
     choice: Selection = Selection("2023_02", DETECTOR, "volume", label="low"),
 ) -> DataFrame:
     """One dashboard selection at hourly and daily grain; by default a month's doubtful flows."""
-    kinds = [kind for kind in KINDS if choice.entity_type in (ALL, kind.entity_type)]
-    hourly = Network.from_folder(spark, folder).hourly_mart(kinds or KINDS)
+    network = Network.from_folder(spark, folder)
+    if choice.entity_type == marts.GLOBAL:
+        scored = marts.global_rollup(network.scored_values(DETECTORS))
+    else:
+        scored = network.scored_values(DETECTORS if choice.entity_type == DETECTOR else KINDS)
+    hourly = marts.kpi_hourly(scored, definitions(spark))
     return selection.extract(hourly, definitions(spark), choice)
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanetrust.layouts import KINDS, NEW_DETECTORS, Kind
 from lanetrust.operators import manifest, staging

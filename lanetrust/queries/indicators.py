@@ -15,7 +15,13 @@ from lanetrust.queries.facts import (
 )
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
-from lanetrust.tables import KPI_HOURLY_MART, KPI_VALUES, READINGS
+from lanetrust.tables import (
+    CONFIDENCE_HOURLY_MART,
+    KPI_HOURLY_MART,
+    KPI_VALUES,
+    READINGS,
+    VALUE_HOURLY_MART,
+)
 
 
 def kpi_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +104,28 @@ FROM (SELECT *, replace(kpi_name, 'flow_', 'volume_') AS shown FROM ({SCORED_VAL
 """
 
 
+def value_hourly_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly values with display name and UTC calendar, for readers who need no confidence."""
+    hourly = marts.kpi_hourly(Network.from_folder(spark, folder).values(), definitions(spark))
+    return VALUE_HOURLY_MART.conform(hourly).drop("month_key")
+
+
+VALUE_HOURLY_MART_SQL = f"""
+SELECT * EXCLUDE (confidence_score, confidence_label, freshness_score, volume_score, null_score,
+    anomaly_score, drift_score)
+FROM ({KPI_HOURLY_MART_SQL})
+"""
+
+
+def confidence_hourly_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly confidence and its components, with display name and UTC calendar."""
+    hourly = Network.from_folder(spark, folder).hourly_mart()
+    return CONFIDENCE_HOURLY_MART.conform(hourly).drop("month_key")
+
+
+CONFIDENCE_HOURLY_MART_SQL = f"SELECT * EXCLUDE (value) FROM ({KPI_HOURLY_MART_SQL})"
+
+
 def kpi_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
     """How far each detector's and cross-section's daily indicators can be trusted."""
     return marts.kpi_daily(Network.from_folder(spark, folder).rated_values(), definitions(spark))
@@ -117,7 +145,8 @@ FROM ({KPI_HOURLY_MART_SQL}) GROUP BY ALL
 
 def global_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """All detectors as one network-wide entity per indicator and hour."""
-    return marts.global_rollup(Network.from_folder(spark, folder).scored_values(DETECTORS))
+    scored = Network.from_folder(spark, folder).scored_values(DETECTORS)
+    return marts.global_rollup(scored).drop("month_key")
 
 
 GLOBAL_ROLLUP_SQL = f"""

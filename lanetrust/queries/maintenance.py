@@ -103,7 +103,7 @@ def detector_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expected_flow_model(spark: SparkSession, folder: str, test_every: int = 5) -> DataFrame:
-    """The expected flow of the hours without a count, and of test days held out to judge it."""
+    """The expected flow of the hours without a count, and of test days held out to measure it."""
     is_test_day = F.dayofmonth(calendar.local_date("ts_utc")) % test_every == 0
     role = F.when(F.isnull("qkfz"), "missing").when(is_test_day, "test").otherwise("training")
     is_training = F.col("role") == "training"

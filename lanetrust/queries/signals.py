@@ -1,14 +1,14 @@
 """Queries that bring the stored quality features and anomalies to bear on confidence."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanetrust.operators import confidence, indicators, marts, signals, traffic_models
+from lanetrust.operators import confidence, facts, indicators, marts, signals, traffic_models
 from lanetrust.operators.anomaly import FEATURES
 from lanetrust.plans.network import DETECTORS, Network
 from lanetrust.queries.anomalies import ANOMALY_INPUT_SQL, ANOMALY_SCORES_SQL
 from lanetrust.queries.facts import DETECTOR_HOURS_SQL
 from lanetrust.queries.indicators import CONFIDENCE_SCORES_SQL, KPI_HOURLY_MART_SQL
+from lanetrust.session import materialize
 from lanetrust.tables import KPI_HOURLY_MART
 
 _VALUE_KEY = ("kpi_id", "entity_id", "ts_utc")
@@ -45,18 +45,16 @@ FROM (
 """
 
 
-def _with_real_components(network: Network) -> DataFrame:
-    """Detectors' scored values, with freshness and anomaly components from the stored features."""
-    hours = signals.with_signals(
-        network.hours(DETECTORS), network.anomaly_scores(), "freshness_lag_h", "is_anomaly"
-    )
-    scored = confidence.scored_values(hours)
-    return scored.withColumn("anomaly_score", F.when(F.col("is_anomaly"), 0.0).otherwise(1.0))
+def _hours_and_scores(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The detectors' hours and their anomaly scores, from one pass over the readings."""
+    network = Network.from_folder(spark, folder)
+    hours = materialize(network.hours(DETECTORS).drop(*facts.SOURCE_QUALITY))
+    return hours, network.anomaly_scores(hours)
 
 
 def weighted_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """Detector indicators' five-factor confidence: anomalies, nulls, lateness and volume count."""
-    scored = _with_real_components(Network.from_folder(spark, folder))
+    scored = signals.scored_with_signals(*_hours_and_scores(spark, folder))
     weighted = confidence.with_weighted_confidence(scored)
     return weighted.select(*_VALUE_KEY, "weighted_score", "weighted_label")
 
@@ -76,20 +74,19 @@ LEFT JOIN ({ANOMALY_SCORES_SQL}) USING (det_id15, ts_utc)
 
 def weighted_confidence_with_drift(spark: SparkSession, folder: str) -> DataFrame:
     """``weighted_confidence`` with its last constant component, drift, learned from the counts."""
-    network = Network.from_folder(spark, folder)
-    drift = traffic_models.daily_drift(network.hours(DETECTORS))
-    scored = traffic_models.with_drift(_with_real_components(network), drift)
-    weighted = confidence.with_weighted_confidence(scored)
+    hours, scores = _hours_and_scores(spark, folder)
+    scored = signals.scored_with_signals(hours, scores)
+    drifted = traffic_models.with_drift(scored, traffic_models.daily_drift(hours))
+    weighted = confidence.with_weighted_confidence(drifted)
     return weighted.select(*_VALUE_KEY, "drift_score", "weighted_score", "weighted_label")
 
 
 def quality_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Every hourly detector indicator with the stored missing rate and the anomaly result."""
-    network = Network.from_folder(spark, folder)
+    hours, scores = _hours_and_scores(spark, folder)
     added = ("missing_rate", "anomaly_score", "is_anomaly", "top_driver")
-    rated = confidence.with_confidence(network.hours(DETECTORS))
-    hours = signals.with_signals(rated, network.anomaly_scores(), *added)
-    values = marts.with_names(indicators.indicator_values(hours), indicators.definitions(spark))
+    rated = signals.with_signals(confidence.with_confidence(hours), scores, *added)
+    values = marts.with_names(indicators.indicator_values(rated), indicators.definitions(spark))
     return KPI_HOURLY_MART.conform(
         values, *_VALUE_KEY, "kpi_family", "vehicle_class", "value", "confidence_score", *added
     )

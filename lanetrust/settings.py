@@ -20,6 +20,8 @@ class Settings:
     """URL patterns, with the format of the sources that match."""
     staging_policy: Policy = LayoutPolicy()
     """Which layout's files are staged in a month."""
+    keep_repeated_hour: bool = False
+    """Stage both readings of the hour that autumn repeats, where the device tells them apart."""
     name_prefixes: Sequence[str] = ()
     """For trial loads: stage only the new-layout detectors whose names start like this."""
     max_rows: int | None = None

@@ -49,7 +49,7 @@ class TextFormat:
     compressed: bool = True
 
     def __post_init__(self) -> None:
-        if self.delimiter is not None and not re.fullmatch(r'[^\w"\n]', self.delimiter):
+        if self.delimiter is not None and not re.fullmatch(r'[^\w"\n ]', self.delimiter):
             raise ValueError(f"{self.delimiter!r} cannot be a delimiter")
         if self.header not in ("detect", "present", "absent"):
             raise ValueError(f"unknown header handling {self.header!r}")
@@ -168,7 +168,7 @@ def unpack(deliveries: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     blocks = deliveries.select(*SOURCE_COLUMNS, "content").mapInArrow(unpack_batches, schema)
-    return blocks.hint("rebalance", "source_url", "member_index", "first_line")
+    return blocks.repartition("source_url", "member_index", "first_line")
 
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ LANDING_FILES = Table(
     ("delivery_id",),
 )
 ARRIVALS = Table(
-    "arrivals", f"delivery_id bigint, {_SOURCE}, fetched_at timestamp", ("source_url", "delivery_id")
+    "arrivals",
+    f"delivery_id bigint, {_SOURCE}, fetched_at timestamp",
+    ("source_url", "delivery_id"),
 )
 FILE_MANIFEST = Table(
     "file_manifest",
@@ -243,16 +245,25 @@ ANOMALY_SCORES = Table(
 # Reporting marts.
 
 _NAME_PARTS = "kpi_family string, vehicle_class string, grain string"
+_NAMED_HOUR = (
+    f"{_KPI}, ts_utc timestamp, month_key string, kpi_name string, kpi_name_raw string, "
+    f"{_NAME_PARTS}, {_UTC_CALENDAR}"
+)
 
 MART_DIM_DETECTOR = replace(DIM_DETECTOR, name="mart_dim_detector")
 MART_DIM_MQ = replace(DIM_MQ, name="mart_dim_mq")
 KPI_HOURLY_MART = Table(
     "kpi_hourly_mart",
-    f"{_KPI}, ts_utc timestamp, month_key string, kpi_name string, kpi_name_raw string, "
-    f"{_NAME_PARTS}, {_UTC_CALENDAR}, value decimal(18,6), {_CONFIDENCE}",
+    f"{_NAMED_HOUR}, value decimal(18,6), {_CONFIDENCE}",
     _KPI_HOUR_KEY,
     _BY_MONTH,
 )
+VALUE_HOURLY_MART = Table(
+    "value_hourly_mart", f"{_NAMED_HOUR}, value decimal(18,6)", _KPI_HOUR_KEY, _BY_MONTH
+)
+CONFIDENCE_HOURLY_MART = Table(
+    "confidence_hourly_mart", f"{_NAMED_HOUR}, {_CONFIDENCE}", _KPI_HOUR_KEY, _BY_MONTH
+)
 KPI_DAILY_MART = Table(
     "kpi_daily_mart",
     f"{_KPI}, d_utc date, kpi_name string, {_NAME_PARTS}, value_avg double, "

@@ -13,11 +13,11 @@ from lanetrust.plans.score import score_months
 from lanetrust.queries import anomalies
 from lanetrust.settings import Settings
 from lanetrust.tables import ANOMALY_SCORES, QA_FEATURES
-from tests.support.compare import assert_same_rows, records, run_sql, tuples
+from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.rows import frame, utc
 
 
-def days(detector: int, feature: str, values: list, start: str = "2023-05-01 06:00", **more) -> list:
+def days(detector: int, feature: str, values: list, start="2023-05-01 06:00", **more) -> list:
     """One row a day at the same hour."""
     return [
         {"det_id15": detector, "ts_utc": utc(start) + timedelta(day), feature: value, "run_id": "r"}
@@ -86,16 +86,17 @@ def test_scoring_replaces_only_the_same_month_run_and_model(spark, warehouse):
         + days(1, "row_count", [3, 3], "2023-06-01 06:00"),
     )
     usual = Settings(anomaly=AnomalyModel("usual", min_rows=3))
-    other = Settings(anomaly=AnomalyModel("other", min_rows=3, threshold_mode="quantile", quantile=0))
+    flag_all = AnomalyModel("other", min_rows=3, threshold_mode="quantile", quantile=0)
     score_months(warehouse, features, run_id="r", settings=usual)
-    score_months(warehouse, features, months=["2023_05"], settings=other)
+    score_months(warehouse, features, months=["2023_05"], settings=Settings(anomaly=flag_all))
     for _ in range(2):
         report = score_months(warehouse, features, settings=usual)
     assert tuples(report, "month_key", "status", "input_rows", "written_rows", "anomalies") == [
         ("2023_05", "scored", 4, 4, 1),
         ("2023_06", "skipped", 2, 0, 0),
     ]
-    stored = warehouse.read(ANOMALY_SCORES).groupBy("run_id", "model_name", "threshold_used").count()
+    scores = warehouse.read(ANOMALY_SCORES)
+    stored = scores.groupBy("run_id", "model_name", "threshold_used").count()
     assert tuples(stored, *stored.columns) == [
         ("later", "other", 0.0, 4),
         ("later", "usual", 4.0, 4),
@@ -121,6 +122,7 @@ def distance(values, median, scale):
 
 
 def test_scores_with_a_lookback(spark, any_dataset, inputs):
+    levels = [(["det_id15", "hour"], 10), (["det_id15"], 10), (["everyone"], 1)]
     expected = []
     for month in inputs.month_key.unique():
         start = pd.Timestamp(month.replace("_", "-"), tz="Europe/Berlin")
@@ -129,7 +131,7 @@ def test_scores_with_a_lookback(spark, any_dataset, inputs):
         z = pd.DataFrame(index=history.index)
         for feature in FEATURES:
             median = scale = pd.Series(np.nan, history.index)
-            for names, minimum in ((["det_id15", "hour"], 10), (["det_id15"], 10), (["everyone"], 1)):
+            for names, minimum in levels:
                 keys = [history[name] for name in names]
                 groups = history[feature].groupby(keys)
                 own = groups.transform("median").where(groups.transform("size") >= minimum)

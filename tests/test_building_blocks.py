@@ -1,11 +1,14 @@
-"""Merges, rankings and quantiles."""
+"""Merges, rankings, quantiles and correlations."""
 
 import random
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lanetrust.operators import quantiles, ranking
+from lanetrust.operators.correlation import pairwise_correlations
 from lanetrust.operators.merge import Rule, insert_missing, merge
 from lanetrust.session import literal_rows
 from tests.support.compare import assert_same_rows, tuples
@@ -22,9 +25,10 @@ from tests.support.compare import assert_same_rows, tuples
 )
 def test_merge_rules(spark, rule, matched):
     stored = [(1, "old", "own"), (2, "old", "own"), (3, None, "own"), (4, "old", "own")]
+    updates = [(1, "new"), (2, None), (3, "new"), (5, "new")]
     merged = merge(
         literal_rows(spark, stored, "id int, value string, other string"),
-        literal_rows(spark, [(1, "new"), (2, None), (3, "new"), (5, "new")], "id int, value string"),
+        literal_rows(spark, updates, "id int, value string"),
         ["id"],
         {"value": rule},
     )
@@ -113,3 +117,24 @@ def test_median_and_mad_equal_numpys(numbers, groups):
         for name, x in groups.items()
     )
     assert_same_rows(quantiles.discrete_median_and_mad(numbers, ["grp"], "x"), expected)
+
+
+def test_correlations_equal_pandas_with_gaps_constants_and_large_offsets(spark):
+    rng = np.random.default_rng(4)
+    noise = rng.normal(size=400)
+    table = pd.DataFrame(
+        {"a": noise, "far": 1e6 - noise + rng.normal(size=400), "flat": 0.1, "absent": np.nan}
+    ).mask(rng.random((400, 4)) < 0.3)
+    rows = literal_rows(
+        spark,
+        table.replace({np.nan: None}).itertuples(index=False),
+        ", ".join(f"{name} double" for name in table),
+    )
+    pairs = list(product(table, repeat=2))
+    matrix = table.corr().replace({np.nan: None})
+    expected = (
+        {"signal_a": x, "signal_b": y, "correlation": matrix[x][y]}
+        | {"n_pairs": (table[x] + table[y]).count()}
+        for x, y in pairs
+    )
+    assert_same_rows(pairwise_correlations(rows.repartition(7), [], pairs), expected)

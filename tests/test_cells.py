@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from lanetrust.functions import cells
 from lanetrust.session import literal_rows
@@ -14,10 +15,10 @@ from tests.support.compare import records
 from tests.support.rows import utc
 
 
-def assert_reads(spark, typed: Column, valid: dict, invalid: list[str]) -> None:
+def assert_reads(spark, typed: Column | str, valid: dict, invalid: list[str]) -> None:
     expected = valid | dict.fromkeys([*invalid, "", "NaN", "n/a", None])
     texts = literal_rows(spark, [(text,) for text in expected], "text string").repartition(1)
-    read = records(texts.withColumn("value", typed))
+    read = records(texts.withColumn("value", F.expr(typed) if isinstance(typed, str) else typed))
     assert {row["text"]: row["value"] for row in read} == expected
 
 
@@ -82,12 +83,12 @@ def test_lines_split_as_in_the_csv_module(spark, delimiter):
     rng = random.Random(1)
     alphabet = f'{delimiter}{delimiter}""" ,\\aä '
     lines = ["".join(rng.choices(alphabet, k=rng.randint(1, 12))) for _ in range(2000)]
+    lines += ["".join(rng.choices(f"{delimiter}111 \t", k=rng.randint(1, 8))) for _ in range(500)]
     lines.append(f'"{"long, " * 20000}"{delimiter}end')
     rows = (
         literal_rows(spark, [(line, delimiter) for line in lines], "line string, mark string")
         .repartition(1)
-        .withColumn("written", cells.split_line("line", "mark"))
-        .withColumn("cells", cells.cells_at("written", "sequence(1, size(written))"))
+        .withColumn("cells", cells.split_line("line", "mark"))
     )
     for row in records(rows):
         expected = next(csv.reader([row["line"]], delimiter=delimiter))

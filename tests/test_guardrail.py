@@ -36,7 +36,8 @@ def test_repairs_are_stored_even_if_the_month_is_skipped(spark, site, repair):
     new = frame(spark, tables.STAGED[NEW_DETECTORS], [line(NEW_DETECTORS, 1, "B", "2023-01-01", 0)])
     old = frame(spark, tables.STAGED[OLD_DETECTORS], [line(OLD_DETECTORS, 1, 9, "2022-12-01", 0)])
     months = ["2022_12", "2023_01", "2023_02"]
-    verdicts = guard.guard_months(site.warehouse, new, old, months, Settings(repair_dimensions=repair))
+    settings = Settings(repair_dimensions=repair)
+    verdicts = guard.guard_months(site.warehouse, new, old, months, settings)
     assert tuples(verdicts, "month_key", "verdict", "n_rows", "mapping_after") == [
         ("2022_12", "PASS", None, None),
         ("2023_01", "SKIP", 1, float(repair)),
@@ -67,7 +68,8 @@ def test_a_backfill_in_order(spark, any_dataset):
     for row in run_sql(readings.BEST_NEW_LINES_SQL, any_dataset).to_pylist():
         hours.setdefault(row["month_key"], []).append(row["det_name_alt"])
     master = run_sql(dimensions.LATEST_DETECTORS_SQL, any_dataset).to_pylist()
-    name_of = {row["det_id15"]: row["det_name_alt"] for row in read_table(any_dataset, tables.DIM_DETECTOR)}
+    dimension = read_table(any_dataset, tables.DIM_DETECTOR)
+    name_of = {row["det_id15"]: row["det_name_alt"] for row in dimension}
     expected, most_rows, most_names = [], 0, 0
     for month in sorted(month for month in hours if month >= "2023"):
         names, n_rows = set(hours[month]), len(hours[month])

@@ -24,7 +24,7 @@ def folders(sample, hostile) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries' results. Small queries leave most cores idle, so several run at once."""
+    """The selected queries' results. Small ones leave most cores idle, so several run at once."""
 
     def run(name: str, dataset: str):
         return QUERIES[name](spark, folders[dataset]).toArrow()

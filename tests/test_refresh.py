@@ -99,13 +99,13 @@ def test_only_changed_months_are_rebuilt_also_after_a_stop(site, stopped_at):
     assert update() == [("2024_01", 0, "unchanged"), ("2024_02", 0, "unchanged")]
     assert flows(site) == [("2024_01", 1, 3), ("2024_02", 2, 3)]
     assert site.warehouse.read(tables.KPI_VALUES, ["2024_01"]).inputFiles() == untouched
-    landing_runs = site.warehouse.read(tables.RUN_FILES).where("action = 'ingested'")
-    assert {*site.stored(tables.MONTH_RUNS, "ingestion_run_id")} == {*tuples(landing_runs, "run_id")}
+    landed = site.warehouse.read(tables.RUN_FILES).where("action = 'ingested'")
+    assert {*site.stored(tables.MONTH_RUNS, "ingestion_run_id")} == {*tuples(landed, "run_id")}
 
 
 def test_building_respects_stored_definitions_and_the_allow_list(spark, site):
-    retired = indicators.definitions(spark).where("kpi_id = 2").withColumn("is_active", F.lit(False))
-    site.warehouse.replace(tables.KPI_DEFINITIONS, retired)
+    speed = indicators.definitions(spark).where("kpi_id = 2")
+    site.warehouse.replace(tables.KPI_DEFINITIONS, speed.withColumn("is_active", F.lit(False)))
     stale = [{"month_key": "2024_03", "run_id": "earlier", "model_name": "any"}]
     site.warehouse.replace(tables.ANOMALY_SCORES, frame(spark, tables.ANOMALY_SCORES, stale))
     allowed = replace(TINY_NETWORK, indicators=["flow_kfz_hourly", "speed_kfz_hourly"])

@@ -71,7 +71,7 @@ def stream_lines(dataset, tmp_path) -> Callable[[Callable], Warehouse]:
 def test_staging(dataset, stream_lines):
     stored = stream_lines(readings.upsert_staging).read(tables.STAGED_LINES)
     expected = best_lines(dataset.read(LINES), NEW_DETECTORS)
-    assert_same_rows(stored.select(expected.columns), expected.toArrow())
+    assert_same_rows(stored, tables.STAGED_LINES.conform(expected).toArrow())
 
 
 def test_daily_indicators(spark, dataset, stream_lines):
@@ -83,9 +83,9 @@ def test_daily_indicators(spark, dataset, stream_lines):
 
 def test_a_correction_can_empty_a_day(site, tmp_path):
     folder = tmp_path / "feed"
-    corrections = {"2023-05-10": None, "2023-04-30": utc("2023-04-30 23:00"), None: utc("1970-01-01")}
-    for number, (day, stamp) in enumerate(corrections.items()):
-        correction = line(NEW_DETECTORS, number, "A", "2023-05-10", 5, utc=stamp)
+    corrections = {None: "2023-05-10", "2023-04-30 23:00": "2023-04-30", "1970-01-01": None}
+    for number, (stamp, day) in enumerate(corrections.items()):
+        correction = line(NEW_DETECTORS, number, "A", "2023-05-10", 5, utc=stamp and utc(stamp))
         write_table(folder, LINES, [correction], f"batch{number}")
         readings.update_daily_indicators(Feed(str(folder)), site.warehouse).awaitTermination()
         days = {str(stored) for (stored,) in site.stored(tables.LIVE_KPI_DAILY, "d_utc")}

@@ -15,7 +15,7 @@ from tests.support.compare import assert_same_rows, run_sql, tuples
 
 @pytest.fixture(scope="module")
 def flows(sample):
-    hours = run_sql(f"SELECT det_id15, ts_utc, qkfz FROM ({DETECTOR_HOURS_SQL})", sample).to_pandas()
+    hours = run_sql(DETECTOR_HOURS_SQL, sample).select(["det_id15", "ts_utc", "qkfz"]).to_pandas()
     local = hours.ts_utc.dt.tz_convert("Europe/Berlin")
     return hours.assign(hour=local.dt.hour, day=local.dt.day)
 
