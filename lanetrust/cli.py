@@ -128,10 +128,8 @@ def _refresh(call: _Call) -> int:
 
 def _update(call: _Call) -> int:
     """The scheduled job: ingest months, by default the last one, and refresh those that changed."""
-    ingestion, outcome = refresh.refresh_changed(
-        call.args.landing, call.warehouse, call.months, call.settings
-    )
-    codes = (_ingested(ingestion), _refreshed(outcome))
+    update = refresh.refresh_changed(call.args.landing, call.warehouse, call.months, call.settings)
+    codes = (_ingested(update.ingestion), _refreshed(update.refresh))
     return FAILURE if FAILURE in codes else max(codes)
 
 

@@ -72,15 +72,19 @@ def clock_hours(day: str, hour: str) -> Column:
     return F.expr(_CLOCK_HOURS.format(day, hour))
 
 
+def _start_of(day: str, hour: str, zone: str) -> str:
+    return _from_clock(f"timestamp_seconds({_CLOCK_HOURS.format(day, hour)} * 3600)", zone)
+
+
 def first_instant(day: str, hour: str, zone: str = LOCAL_ZONE) -> Column:
     """When a local hour first starts. An hour that spring skips starts with the one after it."""
-    return F.expr(_from_clock(f"timestamp_seconds({_CLOCK_HOURS.format(day, hour)} * 3600)", zone))
+    return F.expr(_start_of(day, hour, zone))
 
 
 def last_instant(day: str, hour: str, zone: str = LOCAL_ZONE) -> Column:
     """As ``first_instant``, but the hour that autumn repeats means its second occurrence."""
-    before_next = first_instant(day, f"{hour} + 1", zone) - F.expr("INTERVAL 1 HOUR")
-    return F.greatest(first_instant(day, hour, zone), before_next)
+    own, following = _start_of(day, hour, zone), _start_of(day, f"{hour} + 1", zone)
+    return F.expr(f"greatest({own}, {following} - INTERVAL 1 HOUR)")
 
 
 def is_whole_hour(instant: str) -> Column:

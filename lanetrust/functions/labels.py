@@ -15,14 +15,14 @@ class Bands:
     names: tuple[str, str, str] = ("high", "medium", "low")
     unknown: str = "low"
 
-    def label(self, score: Column) -> Column:
+    def label(self, score: str) -> Column:
         high, medium, low = self.names
-        return (
-            F.when(score >= self.high_from, high)
-            .when(score >= self.medium_from, medium)
-            .when(score.isNotNull(), low)
-            .otherwise(self.unknown)
-        )
+        return F.expr(f"""CASE
+            WHEN {score} >= {self.high_from}D THEN '{high}'
+            WHEN {score} >= {self.medium_from}D THEN '{medium}'
+            WHEN {score} IS NOT NULL THEN '{low}'
+            ELSE '{self.unknown}'
+        END""")
 
 
 HOURLY_BANDS = Bands(0.85, 0.60)
@@ -42,26 +42,28 @@ UNIT_LABELS = {
 OTHER_UNIT_LABEL = "Selected KPI Value"
 
 
-def entity_type_label(entity_type: Column) -> Column:
+def entity_type_label(entity_type: str) -> Column:
     """The display text of an entity type; unknown types stand for themselves."""
-    known = (F.when(entity_type == name, label) for name, label in ENTITY_TYPE_LABELS.items())
-    return F.coalesce(*known, entity_type)
+    known = " ".join(f"WHEN '{name}' THEN '{label}'" for name, label in ENTITY_TYPE_LABELS.items())
+    return F.expr(f"CASE {entity_type} {known} ELSE {entity_type} END")
 
 
-def unit_label(family: Column) -> Column:
-    known = (
-        F.when(family.rlike(f"(?i){'|'.join(words)}"), label)
+def unit_label(family: str) -> Column:
+    known = " ".join(
+        f"WHEN {family} RLIKE '(?i){'|'.join(words)}' THEN '{label}'"
         for label, words in UNIT_LABELS.items()
     )
-    return F.coalesce(*known, F.lit(OTHER_UNIT_LABEL))
+    return F.expr(f"CASE {known} ELSE '{OTHER_UNIT_LABEL}' END")
 
 
 def detector_label() -> Column:
     """A detector's id, place, lane and coordinates in one line; nulls are left blank."""
     parts = ("det_id15", "strasse", "richtung", "position", "spur", "lat_wgs84", "lon_wgs84")
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in parts)
-    return F.format_string("%s — %s / %s / %s / Spur %s / (%s, %s)", *texts)
+    texts = ", ".join(f"coalesce(CAST({name} AS STRING), '')" for name in parts)
+    return F.expr(f"format_string('%s — %s / %s / %s / Spur %s / (%s, %s)', {texts})")
 
 
-def urgency_tier(rank: Column) -> Column:
-    return F.when(rank <= 3, "critical").when(rank <= 10, "high").otherwise("normal")
+def urgency_tier(rank: str) -> Column:
+    return F.expr(
+        f"CASE WHEN {rank} <= 3 THEN 'critical' WHEN {rank} <= 10 THEN 'high' ELSE 'normal' END"
+    )

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def clamp(value: Column) -> Column:
+def clamp(value: str) -> Column:
     """Limit a value to the range 0 to 1. Null becomes 0."""
-    return F.least(F.greatest(value, F.lit(0)), F.lit(1))
+    return F.expr(f"least(greatest({value}, 0), 1)")
 
 
 def six_places(value: str) -> Column:
@@ -28,15 +28,15 @@ def mean_score(score: str) -> Column:
     return F.expr(f"try_divide({millionths}, count({score}) * 1e6)")
 
 
-def _quotient(part: Column, whole: Column) -> Column:
-    return F.try_divide(part.cast("decimal(19,0)"), whole.cast("decimal(19,0)"))
+def _quotient(part: str, whole: str) -> str:
+    return f"try_divide(CAST({part} AS DECIMAL(19,0)), CAST({whole} AS DECIMAL(19,0)))"
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> Column:
     """A ratio of counts in percent, rounded half to even to one place."""
-    return F.bround(_quotient(part * 100, whole), 1).cast("decimal(4,1)")
+    return F.expr(f"CAST(bround({_quotient(f'100 * ({part})', whole)}, 1) AS DECIMAL(4,1))")
 
 
-def rate(part: Column, whole: Column) -> Column:
+def rate(part: str, whole: str) -> Column:
     """A ratio of counts, rounded half up to six places."""
-    return _quotient(part, whole).cast("decimal(12,6)")
+    return F.expr(f"CAST({_quotient(part, whole)} AS DECIMAL(12,6))")

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lanetrust.months import check_month
+
 OLD, NEW = "old", "new"
 DETECTOR, CROSS_SECTION = "detector", "mq"
 
@@ -134,10 +136,12 @@ class Cutover:
 
     first_new_month: str = "2023_01"
 
+    def __post_init__(self) -> None:
+        check_month(self.first_new_month)
+
     def allows(self, layout: str) -> Column:
         """Whether the layout counts in a row's ``month_key``."""
-        switched = F.col("month_key") >= self.first_new_month
-        return switched if layout == NEW else ~switched
+        return F.expr(f"month_key {'>=' if layout == NEW else '<'} '{self.first_new_month}'")
 
 
 @dataclass(frozen=True)
@@ -158,6 +162,8 @@ class LayoutPolicy:
     manual: bool = False
 
     def __post_init__(self) -> None:
+        for month in self.overrides:
+            check_month(month)
         named = set(self.other_years).union(self.enabled, *self.overrides.values())
         if unknown := named - {OLD, NEW}:
             raise ValueError(f"unknown layouts: {sorted(unknown)}")

@@ -9,10 +9,13 @@ LOCAL_ZONE = "Europe/Berlin"
 MONTH_PATTERN = "[0-9]{4}_(?:0[1-9]|1[0-2])"
 
 
-def first_day(month: str) -> date:
-    """The first day of a month; anything but a well-formed key is an error."""
+def check_month(month: str) -> None:
     if not re.fullmatch(MONTH_PATTERN, month):
         raise ValueError(f"expected a month as YYYY_MM, got {month!r}")
+
+
+def first_day(month: str) -> date:
+    check_month(month)
     return date(int(month[:4]), int(month[5:]), 1)
 
 

@@ -28,10 +28,10 @@ def with_confidence(features: DataFrame) -> DataFrame:
     faults = f"coalesce(missing_rate, 0) + coalesce(duplicate_rate, 0) + {_LAG_PENALTY}"
     return features.withColumns(
         {
-            "confidence_score": clamp(F.expr(f"1 - ({faults})")).cast("decimal(12,6)"),
-            "freshness_score": clamp(F.expr(f"1 - {_LAG_PENALTY}")).cast("decimal(12,6)"),
+            "confidence_score": clamp(f"1 - ({faults})").cast("decimal(12,6)"),
+            "freshness_score": clamp(f"1 - {_LAG_PENALTY}").cast("decimal(12,6)"),
         }
-    ).withColumn("confidence_label", HOURLY_BANDS.label(F.col("confidence_score")))
+    ).withColumn("confidence_label", HOURLY_BANDS.label("confidence_score"))
 
 
 def volume_p95(values: DataFrame) -> DataFrame:
@@ -58,14 +58,16 @@ def with_components(values: DataFrame, p95: DataFrame) -> DataFrame:
     """Add the component scores, which explain a value but do not enter its confidence.
 
     A flow's volume score is its share of ``p95``. That table has one row per month, indicator and
-    entity type, whatever the size of the network, so it is broadcast.
+    entity type, whatever the size of the network, so it is broadcast. The anomaly and drift
+    components are 1, unless the values bring their own.
     """
-    volume = (
-        F.when(~F.col("kpi_name").startswith(FLOW), 1.0)
-        .when(F.isnull("value"), 0.0)
-        .when(F.col("value_p95") > 0, clamp(F.expr("CAST(value AS DOUBLE) / value_p95")))
-        .otherwise(1.0)
-    )
+    unrated = [name for name in ("anomaly_score", "drift_score") if name not in values.columns]
+    volume = F.expr(f"""CASE
+        WHEN NOT startswith(kpi_name, '{FLOW}') THEN 1D
+        WHEN value IS NULL THEN 0D
+        WHEN value_p95 > 0 THEN least(greatest(value / value_p95, 0D), 1D)
+        ELSE 1D
+    END""")
     yardsticks = F.broadcast(p95.select(*_PEER_GROUP, "value_p95"))
     return (
         values.join(yardsticks, list(_PEER_GROUP), "left")
@@ -74,8 +76,7 @@ def with_components(values: DataFrame, p95: DataFrame) -> DataFrame:
                 "freshness_score": F.col("freshness_score").cast("double"),
                 "volume_score": volume,
                 "null_score": F.isnotnull("value").cast("double"),
-                "anomaly_score": F.lit(1.0),
-                "drift_score": F.lit(1.0),
+                **dict.fromkeys(unrated, F.lit(1.0)),
             }
         )
         .drop("value_p95")
@@ -103,7 +104,7 @@ def with_weighted_confidence(scored: DataFrame, weights: Weights = Weights()) ->
     """Add a confidence in which all five components count, each by how far it is below 1."""
     penalties = (f"{weight}D * (1 - {name}_score)" for name, weight in asdict(weights).items())
     return (
-        scored.withColumn("weighted_score", clamp(F.expr(f"1 - ({' + '.join(penalties)})")))
+        scored.withColumn("weighted_score", clamp(f"1 - ({' + '.join(penalties)})"))
         .withColumn("weighted_score", six_places("weighted_score"))
-        .withColumn("weighted_label", AVERAGE_BANDS.label(F.col("weighted_score")))
+        .withColumn("weighted_label", AVERAGE_BANDS.label("weighted_score"))
     )

@@ -36,8 +36,7 @@ def detector_health(hourly: DataFrame, dim_detector: DataFrame) -> DataFrame:
         avg_confidence=mean_score("confidence_score"),
         avg_value=mean_value(),
         periods=F.count("confidence_score"),
-        health=HEALTH_BANDS.label(mean_score("confidence_score")),
-    )
+    ).withColumn("health", HEALTH_BANDS.label("avg_confidence"))
     return monthly.join(located, "entity_id").select(*monthly.columns, "lon_wgs84", "lat_wgs84")
 
 
@@ -112,7 +111,7 @@ def entity_coverage(hourly: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "missing_hours": F.expr("total_hours - visible_hours"),
-            "coverage_pct": percent(F.col("visible_hours"), F.col("total_hours")),
+            "coverage_pct": percent("visible_hours", "total_hours"),
         }
     )
 
@@ -120,7 +119,7 @@ def entity_coverage(hourly: DataFrame) -> DataFrame:
 def label_shares(hourly: DataFrame) -> DataFrame:
     """The percentages of high, medium and low hours per entity, indicator and UTC month."""
     shares = {
-        f"{label}_pct": percent(F.count_if(F.col("confidence_label") == label), F.count("*"))
+        f"{label}_pct": percent(f"count_if(confidence_label = '{label}')", "count(*)")
         for label in HOURLY_BANDS.names
     }
     return per_utc_month(hourly, [*_ENTITY, "kpi_id"], n_rows=F.count("*"), **shares).selectExpr(

@@ -5,8 +5,6 @@ speeds, the source's quality figures) is what gets shuffled. Facts, features and
 are all projections of it, so none of them needs a shuffle or a join of its own.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +47,7 @@ def cross_section_readings(
     staged: DataFrame, dim_mq: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """The readings that known cross-sections report themselves; lanes are never summed."""
-    ids = dim_mq.select(F.col("mq_kurzname").alias("mq_name"), F.col("mq_id15").alias("entity_id"))
+    ids = dim_mq.selectExpr("mq_kurzname AS mq_name", "mq_id15 AS entity_id")
     return _on_utc_hours(staged.join(ids, "mq_name"), OLD_CROSS_SECTIONS, zone)
 
 
@@ -122,18 +120,14 @@ def with_features(hours: DataFrame) -> DataFrame:
     detectors only. Facts are unique and carry no arrival time, so the other two faults are 0.
     """
     n_classes = len(VEHICLE_CLASSES)
-    incomplete = F.expr(
-        " + ".join(
-            f"CAST(q{code} IS NULL OR v{code} IS NULL AS INT)" for code in VEHICLE_CLASSES.values()
-        )
+    incomplete = " + ".join(
+        f"CAST(q{code} IS NULL OR v{code} IS NULL AS INT)" for code in VEHICLE_CLASSES.values()
     )
-    shares = F.lit([round(Decimal(count) / n_classes, 6) for count in range(n_classes + 1)])
-    missing_rate = F.get(shares.cast("array<decimal(18,6)>"), incomplete)
-    return hours.withColumns(
-        {
-            "row_count": F.lit(n_classes),
-            "missing_rate": F.when(F.col("entity_type") == DETECTOR, missing_rate),
-            "duplicate_rate": F.lit(0).cast("decimal(18,6)"),
-            "freshness_lag_h": F.lit(0),
-        }
+    shares = ", ".join(f"CAST({n} / {n_classes} AS DECIMAL(18,6))" for n in range(n_classes + 1))
+    return hours.selectExpr(
+        "*",
+        f"{n_classes} AS row_count",
+        f"if(entity_type = '{DETECTOR}', array({shares})[{incomplete}], NULL) AS missing_rate",
+        "CAST(0 AS DECIMAL(18,6)) AS duplicate_rate",
+        "0 AS freshness_lag_h",
     )

@@ -67,14 +67,15 @@ def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """The detector-days whose hours, flow or confidence differ between two sets of rated hours."""
 
     def days(hours: DataFrame, side: str) -> DataFrame:
-        confidence = mean_score("confidence_score")
-        return hours.groupBy(
-            F.col("entity_id").alias("det_id15"), calendar.utc_date("ts_utc").alias("d_utc")
-        ).agg(
-            F.count("*").alias(f"hours_{side}"),
-            F.sum("qkfz").alias(f"flow_{side}"),
-            confidence.alias(f"confidence_{side}"),
-            AVERAGE_BANDS.label(confidence).alias(f"label_{side}"),
+        day = calendar.utc_date("ts_utc").alias("d_utc")
+        return (
+            hours.groupBy(F.col("entity_id").alias("det_id15"), day)
+            .agg(
+                F.count("*").alias(f"hours_{side}"),
+                F.sum("qkfz").alias(f"flow_{side}"),
+                mean_score("confidence_score").alias(f"confidence_{side}"),
+            )
+            .withColumn(f"label_{side}", AVERAGE_BANDS.label(f"confidence_{side}"))
         )
 
     compared = ("hours", "flow", "confidence")

@@ -48,24 +48,24 @@ def mean_value() -> Column:
 
 def kpi_daily(scored: DataFrame, definitions: DataFrame) -> DataFrame:
     """Per indicator, entity and UTC day: the mean value, and the mean and lowest confidence."""
-    confidence = mean_score("confidence_score")
-    days = scored.groupBy(
-        "kpi_id", "entity_type", "entity_id", calendar.utc_date("ts_utc").alias("d_utc")
-    ).agg(
-        mean_value().alias("value_avg"),
-        confidence.alias("confidence_score_avg"),
-        F.expr("min(confidence_score) AS confidence_score_min"),
-        AVERAGE_BANDS.label(confidence).alias("confidence_label_daily"),
+    day = calendar.utc_date("ts_utc").alias("d_utc")
+    days = (
+        scored.groupBy("kpi_id", "entity_type", "entity_id", day)
+        .agg(
+            mean_value().alias("value_avg"),
+            mean_score("confidence_score").alias("confidence_score_avg"),
+            F.expr("min(confidence_score) AS confidence_score_min"),
+        )
+        .withColumn("confidence_label_daily", AVERAGE_BANDS.label("confidence_score_avg"))
     )
     named = with_names(days, definitions)
     return named.selectExpr(*(name for name in KPI_DAILY_MART.columns if name in named.columns))
 
 
-def global_rollup(hourly: DataFrame) -> DataFrame:
+def global_rollup(scored: DataFrame) -> DataFrame:
     """All detectors as one entity per indicator and hour, with the sum and mean of their values."""
-    confidence = mean_score("confidence_score")
-    return (
-        hourly.where(F.col("entity_type") == DETECTOR)
+    network = (
+        scored.where(F.col("entity_type") == DETECTOR)
         .groupBy("kpi_id", "ts_utc", "month_key")
         .agg(
             F.lit(GLOBAL).alias("entity_type"),
@@ -73,11 +73,12 @@ def global_rollup(hourly: DataFrame) -> DataFrame:
             F.count("*").alias("n_detectors"),
             F.expr("CAST(coalesce(sum(value), 0) AS DECIMAL(38,6)) AS value"),
             mean_value().alias("value_avg"),
-            confidence.alias("confidence_score"),
-            AVERAGE_BANDS.label(confidence).alias("confidence_label"),
-            *(F.avg(name).alias(name) for name in COMPONENTS),
+            mean_score("confidence_score").alias("confidence_score"),
+            F.struct(*(F.avg(name).alias(name) for name in COMPONENTS)).alias("components"),
         )
     )
+    label = AVERAGE_BANDS.label("confidence_score").alias("confidence_label")
+    return network.select("*", label, "components.*").drop("components")
 
 
 def anomaly_hourly(scores: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def anomaly_monthly(hourly: DataFrame, dim_detector: DataFrame) -> DataFrame:
             F.mode("top_driver", deterministic=True).alias("top_driver_mode"),
             F.max("created_at").alias("last_scored_at"),
         )
-        .withColumn("anomaly_rate", rate(F.col("n_anomaly"), F.col("n_total")))
+        .withColumn("anomaly_rate", rate("n_anomaly", "n_total"))
         .join(dim_detector.select("det_id15", "det_name_alt"), "det_id15", "left")
     )
 
@@ -123,5 +124,5 @@ def anomaly_summary(monthly: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in ("n_total", "n_anomaly", "n_score_999")),
             F.max("last_scored_at").alias("last_scored_at"),
         )
-        .withColumn("anomaly_rate", rate(F.col("n_anomaly"), F.col("n_total")))
+        .withColumn("anomaly_rate", rate("n_anomaly", "n_total"))
     )

@@ -14,17 +14,18 @@ _BUCKETS_PER_LOG_UNIT = 1024
 
 def _frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How often (``n``) each non-null ``value`` occurs in each group."""
-    counted = rows.groupBy(*keys, value).agg(F.count(value).alias("n")).where("n > 0")
-    return counted.select(*keys, F.col(value).cast("double").alias("value"), "n")
+    counted = rows.groupBy(*keys, value).agg(F.expr(f"count({value}) AS n")).where("n > 0")
+    return counted.selectExpr(*keys, f"CAST({value} AS DOUBLE) AS value", "n")
 
 
 def _ranked(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add the group's size, and how many of its values come up to and including each entry."""
-    ordered = Window.partitionBy(*keys).orderBy(order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    frame = f"PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
     return counts.withColumns(
-        {"n_values": F.sum("n").over(whole), "n_through": F.sum("n").over(so_far)}
+        {
+            "n_values": F.expr(f"sum(n) OVER ({frame} AND UNBOUNDED FOLLOWING)"),
+            "n_through": F.expr(f"sum(n) OVER ({frame} AND CURRENT ROW)"),
+        }
     )
 
 

@@ -67,8 +67,8 @@ def extract(hourly: DataFrame, definitions: DataFrame, selection: Selection) ->
     return periods.select(
         *key,
         *figures,
-        labels.entity_type_label(F.col("entity_type")).alias("entity_type_label"),
-        labels.unit_label(F.col("kpi_family")).alias("value_label"),
+        labels.entity_type_label("entity_type").alias("entity_type_label"),
+        labels.unit_label("kpi_family").alias("value_label"),
     )
 
 

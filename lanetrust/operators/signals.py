@@ -29,9 +29,8 @@ def with_signals(detector_rows: DataFrame, signals: DataFrame, *columns: str) ->
 def scored_with_signals(detector_hours: DataFrame, scores: DataFrame) -> DataFrame:
     """Scored values whose freshness and anomaly components come from the anomaly scores."""
     hours = with_signals(detector_hours, scores, "freshness_lag_h", "is_anomaly")
-    p95 = volume_p95(indicator_values(detector_hours))
-    scored = with_components(indicator_values(with_confidence(hours)), p95)
-    return scored.withColumn("anomaly_score", F.expr("if(is_anomaly, 0D, 1D)"))
+    rated = with_confidence(hours).withColumn("anomaly_score", F.expr("if(is_anomaly, 0D, 1D)"))
+    return with_components(indicator_values(rated), volume_p95(indicator_values(detector_hours)))
 
 
 def _correlations(
@@ -103,4 +102,4 @@ def worst(rates: DataFrame, subject: str, limit: int = 20) -> DataFrame:
     )
     return ranked.select(
         "utc_month", "rank", subject, "anomaly_hours", "total_hours", "anomaly_rate"
-    ).withColumn("tier", labels.urgency_tier(F.col("rank")))
+    ).withColumn("tier", labels.urgency_tier("rank"))

@@ -22,10 +22,10 @@ def months_in(*frames: DataFrame) -> list[str]:
 
 def month_span(*frames: DataFrame) -> DataFrame:
     """Every ``month_key`` from the first to the last in the frames, those between included."""
-    first, last = (calendar.month_start(f"{end}(month_key)") for end in ("min", "max"))
+    start = calendar.month_start("month_key")
     return (
         union_all(frame.select("month_key") for frame in frames)
-        .agg(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")).alias("first_days"))
+        .agg(F.sequence(F.min(start), F.max(start), F.expr("INTERVAL 1 MONTH")).alias("first_days"))
         .selectExpr("explode(first_days) AS first_day")
         .select(calendar.month_key_of("first_day").alias("month_key"))
     )

@@ -102,7 +102,7 @@ def daily_drift(
         MAD_TO_SIGMA * early_noise.over(Window.partitionBy("entity_id")), F.lit(model.min_spread)
     )
     recent = in_time.rowsBetween(1 - model.trend_days, Window.currentRow)
-    score = clamp((model.certain_z - F.col("drift_z")) / (model.certain_z - model.harmless_z))
+    score = clamp(f"({model.certain_z} - drift_z) / {model.certain_z - model.harmless_z}")
     return (
         days.join(F.broadcast(one_row_per_day), "d_utc")
         .selectExpr("*", f"log_ratio - if(n_values >= {model.min_peers}, common, 0) AS departure")
@@ -114,14 +114,13 @@ def daily_drift(
     )
 
 
-def with_drift(scored: DataFrame, drift: DataFrame) -> DataFrame:
-    """Fill the drift component of detectors' scored values; a day without counts keeps its own."""
-    learned = drift.selectExpr("det_id15 AS entity_id", "d_utc", "drift_score AS learned")
+def with_drift(detector_hours: DataFrame, drift: DataFrame) -> DataFrame:
+    """Give each hour its day's ``drift_score``, for use as a component; 1 if the day has none."""
+    learned = drift.selectExpr("det_id15 AS entity_id", "d_utc", "drift_score")
     return (
-        scored.withColumn("d_utc", calendar.utc_date("ts_utc"))
+        detector_hours.withColumn("d_utc", calendar.utc_date("ts_utc"))
         .join(learned, ["entity_id", "d_utc"], "left")
-        .withColumn("drift_score", F.coalesce("learned", "drift_score"))
-        .select(scored.columns)
+        .selectExpr(*detector_hours.columns, "coalesce(drift_score, 1D) AS drift_score")
     )
 
 

@@ -15,17 +15,12 @@ from lanetrust.sources.warehouse import WHOLE_TABLE, Slice, Warehouse
 from lanetrust.tables import Table
 
 
-def by_month(rows: DataFrame) -> DataFrame:
-    """Gather each month's rows into well-sized files. Spark splits a month that is large."""
-    return rows.hint("rebalance", "month_key")
-
-
 def reload_months(
     warehouse: Warehouse, table: Table, rows: DataFrame, selection: str | Iterable[str | int]
 ) -> list[str]:
     """Replace the selected months, ranges or years by their part of ``rows``, and return them."""
     months = select_months(selection)
-    warehouse.replace(table, by_month(rows.where(F.col("month_key").isin(months))), months)
+    warehouse.replace(table, rows.where(F.col("month_key").isin(months)), months)
     return months
 
 

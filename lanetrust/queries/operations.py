@@ -16,6 +16,7 @@ from lanetrust.queries.anomalies import ANOMALY_INPUT_SQL
 from lanetrust.queries.anomaly_reports import DATED_SCORES_SQL
 from lanetrust.queries.dashboard import HOURS_BY_UTC_MONTH_SQL
 from lanetrust.queries.indicators import STAR_SCHEMA_ROWS_SQL
+from lanetrust.session import materialize
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
 
@@ -178,7 +179,7 @@ def partition_health(
 ) -> DataFrame:
     """Per time-keyed table, the rows outside the UTC months for which partitions are declared."""
     network = Network.from_folder(spark, folder)
-    hours = network.hours()
+    hours = materialize(network.hours())
     is_detector = F.col("entity_type") == DETECTOR
     scored = confidence.scored_values(hours)
     contents = {
@@ -188,7 +189,7 @@ def partition_health(
         tables.FACT_QUALITY.name: facts.quality_facts(hours.where(is_detector)),
         tables.KPI_VALUES.name: scored,
         tables.CONFIDENCE_SCORES.name: scored,
-        tables.ANOMALY_SCORES.name: network.anomaly_scores(),
+        tables.ANOMALY_SCORES.name: network.anomaly_scores(hours.where(is_detector)),
     }
     return audit.partition_health(contents, utc_months)
 

@@ -75,9 +75,8 @@ LEFT JOIN ({ANOMALY_SCORES_SQL}) USING (det_id15, ts_utc)
 def weighted_confidence_with_drift(spark: SparkSession, folder: str) -> DataFrame:
     """``weighted_confidence`` with its last constant component, drift, learned from the counts."""
     hours, scores = _hours_and_scores(spark, folder)
-    scored = signals.scored_with_signals(hours, scores)
-    drifted = traffic_models.with_drift(scored, traffic_models.daily_drift(hours))
-    weighted = confidence.with_weighted_confidence(drifted)
+    drifted = traffic_models.with_drift(hours, materialize(traffic_models.daily_drift(hours)))
+    weighted = confidence.with_weighted_confidence(signals.scored_with_signals(drifted, scores))
     return weighted.select(*_VALUE_KEY, "drift_score", "weighted_score", "weighted_label")
 
 

@@ -39,11 +39,6 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all executors share this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -52,7 +47,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not is_local(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lanetrust-"))
         shared = context.getCheckpointDir()

@@ -1,5 +1,6 @@
 """Bulk loads into, and range reads from, a relational database over JDBC."""
 
+import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanetrust.functions import calendar
 from lanetrust.months import first_day, shift
-from lanetrust.session import is_local, scratch_folder
+from lanetrust.session import scratch_folder
 from lanetrust.sources.folders import Folder
 from lanetrust.tables import Table
 
@@ -41,7 +42,7 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not is_local(spark):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         home = Folder(spark, scratch_folder(spark, "database"))
         home.make()

@@ -18,6 +18,11 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same in every process."""
+        return self._files.makeQualified(self._child(".")).toUri().toASCIIString()
+
     def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._child(name))
 

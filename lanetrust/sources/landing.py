@@ -131,7 +131,7 @@ def deposit(deliveries: DataFrame, landing: str) -> None:
     """Write fetched deliveries, with receipts, into the landing folder from the executors.
 
     A file's name follows from its delivery and it appears only when complete, so a repeated task
-    or call changes nothing. ``landing`` is an absolute path or a URI that Arrow can open.
+    or call changes nothing. Spark has no sink for whole files, so Arrow writes them.
     """
     name = F.regexp_replace(F.substring_index("source_url", "/", -1), "[^A-Za-z0-9._-]", "_")
     file = F.format_string(
@@ -148,8 +148,10 @@ def deposit(deliveries: DataFrame, landing: str) -> None:
         f"{landing}/{_RECEIPTS}", mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     )
 
+    uri = Folder(deliveries.sparkSession, landing).uri.replace("s3a://", "s3://")
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(landing.replace("s3a://", "s3://"))
+        files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(batch["file"].to_pylist(), batch["content"], strict=True):
                 parent = f"{root}/{path.rpartition('/')[0]}"

@@ -126,7 +126,8 @@ READINGS = {
 STAGED_LINES = Table("staged_lines", READINGS[NEW_DETECTORS].schema, NEW_DETECTORS.slot, _BY_MONTH)
 QUARANTINE = Table(
     "quarantine",
-    "table_name string, line_id bigint, month_key string, reason string, source_file string",
+    "table_name string, line_id bigint, month_key string, reason string, source_file string, "
+    "line string",
     ("table_name", "line_id"),
     _BY_MONTH,
 )

@@ -56,16 +56,17 @@ def test_a_failed_or_stopped_month_keeps_its_outputs_and_blocks_no_other(site):
     assert statuses == [("failed", 2), ("partial", 1), ("success", 5)]
 
 
-def test_a_month_on_which_spark_fails_is_singled_out(site, monkeypatch):
+def test_a_month_on_which_spark_fails_is_singled_out_and_stays_pending(site, monkeypatch):
     def poisoned(hours, unpoisoned=facts.with_features):
         return unpoisoned(hours).where("if(month_key = '2024_02', raise_error('poison'), TRUE)")
 
     monkeypatch.setattr(facts, "with_features", poisoned)
     site.deliver(new_file(1, "2024_01"), new_file(2, "2024_02"))
-    runs = refreshed(site).runs
+    runs = refresh.refresh_changed(*site.folders, ["2024_01", "2024_02"], TINY_NETWORK).refresh.runs
     assert [run.status for run in runs.values()] == ["success", "failed"]
     assert "poison" in runs["2024_02"].notes
     assert flows(site) == [("2024_01", 1, 3)]
+    assert site.warehouse.months(tables.PENDING_MONTHS) == ["2024_02"]
 
 
 def test_a_stop_leaves_no_partial_month_and_steps_can_run_apart(site, stopped_at):
@@ -86,7 +87,7 @@ def test_a_stop_leaves_no_partial_month_and_steps_can_run_apart(site, stopped_at
 def test_only_changed_months_are_rebuilt_also_after_a_stop(site, stopped_at):
     def update() -> list[tuple]:
         outcome = refresh.refresh_changed(*site.folders, ["2024_01", "2024_02"], TINY_NETWORK)
-        return tuples(refresh.change_report(*outcome), "month_key", "files_ingested", "status")
+        return tuples(outcome.report(), "month_key", "files_ingested", "status")
 
     site.deliver(new_file(1, "2024_01"), new_file(2, "2024_02"))
     assert update() == [("2024_01", 1, "ok"), ("2024_02", 1, "ok")]

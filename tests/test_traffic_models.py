@@ -78,10 +78,10 @@ def test_drift_lowers_the_weighted_confidence_by_its_weight(spark, hostile):
     assert lowered.weighted_score.values == pytest.approx(expected, abs=1.1e-6)
 
 
-def test_learned_drift_replaces_the_constant_component(spark):
-    scored = made_up_traffic(spark, "1", detectors=1, days=2).withColumn("drift_score", F.lit(1.0))
+def test_hours_take_the_drift_of_their_day(spark):
+    hours = made_up_traffic(spark, "1", detectors=1, days=2)
     drift = spark.sql("SELECT 0 AS det_id15, DATE '2023-01-03' AS d_utc, 0.25D AS drift_score")
-    filled = traffic_models.with_drift(scored, drift).select("day", "drift_score").distinct()
+    filled = traffic_models.with_drift(hours, drift).select("day", "drift_score").distinct()
     assert tuples(filled, "day", "drift_score") == [(0, 1.0), (1, 0.25)]
 
 
