@@ -40,8 +40,9 @@ def build_months(warehouse: Warehouse, network: Network, months: Sequence[str])
 def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str, Run]) -> None:
     """Replace the months of the runs in all six tables at once, and clear their anomaly scores.
 
-    The wide hours are computed and written down once. Every table is a projection of them, so the
-    six writes run side by side and none shuffles its rows.
+    The wide hours are computed once, gathered into even parts of single months, and written down.
+    Every table is a projection of them, so the six writes run side by side, shuffle no rows and
+    leave few files.
     """
     spark, months = warehouse.spark, list(runs)
     run_ids = [(month, run.run_id) for month, run in runs.items()]
@@ -49,7 +50,7 @@ def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str,
     with warehouse.together() as draft:
         hours, active, *_ = concurrently(
             spark,
-            lambda: materialize(network.in_months(months).hours()),
+            lambda: materialize(network.in_months(months).hours().hint("rebalance", "month_key")),
             lambda: seed_indicators(draft, network.settings.indicators),
             lambda: storing.insert_new(
                 draft, tables.DIM_VEHICLE_CLASS, indicators.vehicle_classes(spark)

@@ -22,8 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The jobs share most of their stages; keep the compiled code for them.
+    # The jobs share most of their stages; compile each only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,7 +58,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor."""
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    # A row group goes to one task, and one of the default size can hold many millions of rows.
+    rows.write.option("parquet.block.row.count.limit", 100_000).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -136,7 +136,8 @@ def raw_rows(sources: list[dict]) -> list[dict]:
 
 def column_of(field: Field, header: list[str]) -> tuple[str, int | None]:
     """How a field finds its column, and that column's index."""
-    names, aliases = ([re.sub("[ _]", "", n.lower()) for n in l] for l in (header, field.aliases))
+    names = [re.sub("[ _]", "", name.lower()) for name in header]
+    aliases = [alias.replace("_", "") for alias in field.aliases]
     candidates = [
         (name != alias, alias_rank, place, name)
         for alias_rank, alias in enumerate(aliases)
