@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,18 +38,21 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database that ``URL_SETTING`` names.
 
-        A local session without the setting gets a new embedded Derby database. Only its own
-        process can see that one, so a cluster must name a real database.
+        A local session without the setting gets a new embedded Derby database in the scratch
+        folder. Only its own process can open that one, so a cluster must name a real database.
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         home = Folder(spark, scratch_folder(spark, "database"))
+        address = urlparse(home.uri)
+        if address.scheme != "file":
+            raise RuntimeError(f"set {URL_SETTING}: an embedded database needs a folder on disk")
         home.make()
-        path = home.path.removeprefix("file:")
+        path = unquote(address.path)
         spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:{path}/readings;create=true")
 
     def replace_months(
         self, table: Table, rows: DataFrame, date_column: str, months: Collection[str]
