@@ -23,6 +23,11 @@ class Folder:
         """The full address, which means the same in every process."""
         return self._files.makeQualified(self._child(".")).toUri().toASCIIString()
 
+    @property
+    def address(self) -> str:
+        """The same without percent-encoding, as Spark prints and accepts paths."""
+        return self._files.makeQualified(self._child(".")).toString()
+
     def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._child(name))
 
