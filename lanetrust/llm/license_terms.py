@@ -58,16 +58,16 @@ def terms_of(label: str) -> Terms:
     return next(fitting, Terms.UNKNOWN)
 
 
-def leading_tokens(line: str) -> list[str]:
-    """The tokens of the expression that a lower-case line starts with, up to any prose after it."""
-    tokens, depth, complete = [], 0, False
-    for token in map(re.Match.group, _TOKEN.finditer(line)):
+def leading_expression(line: str) -> str:
+    """The expression that a lower-case line starts with, without any prose or comment after it."""
+    depth, complete = 0, False
+    for match in _TOKEN.finditer(line):
+        token = match[0]
         if complete and token not in PRECEDENCE and not (token == ")" and depth):
-            break
+            return line[: match.start()]
         depth += (token == "(") - (token == ")")
         complete = token != "(" and token not in PRECEDENCE
-        tokens.append(label_of(token) if token[0].isalnum() else token)
-    return tokens
+    return line
 
 
 def to_postfix(tokens: Iterable[str]) -> Iterator[str]:
@@ -94,11 +94,14 @@ def to_postfix(tokens: Iterable[str]) -> Iterator[str]:
     yield from reversed(waiting)
 
 
-def evaluate(tokens: list[str]) -> Licensing:
+def evaluate(expression: str) -> Licensing:
     """OR offers the freer terms, AND binds to the stricter, and WITH may soften a copyleft.
 
-    Raises ValueError unless the tokens form one whole expression.
+    Raises ValueError unless it is given one whole expression in lower case.
     """
+    tokens = [
+        label_of(token) if token[0].isalnum() else token for token in _TOKEN.findall(expression)
+    ]
     operands: list[tuple[Terms, str | None]] = []
     labels = []
     for token in to_postfix(tokens):
@@ -115,4 +118,5 @@ def evaluate(tokens: list[str]) -> Licensing:
         else:
             raise ValueError("WITH joins one licence and one exception")
     written = " ".join(token.upper() if token in PRECEDENCE else token for token in tokens)
-    return Licensing(written.replace("( ", "(").replace(" )", ")"), operands[0][0], frozenset(labels))
+    ((terms, _),) = operands
+    return Licensing(written.replace("( ", "(").replace(" )", ")"), terms, frozenset(labels))

@@ -86,14 +86,18 @@ class Hit(NamedTuple):
     phrase: str
 
 
-def _tagged_lines(text: bytes, tags: list[Hit]) -> Iterator[str]:
-    """What follows each tag and its colon, to the end of the line or the next tag."""
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_ONLY_WORDS).split()
+
+
+def _tagged_lines(text: bytes, tags: list[Hit]) -> Iterator[tuple[Hit, str]]:
+    """Each tag that has a colon, with what follows up to the end of the line or the next tag."""
     words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_ONLY_WORDS))]
     limits = [*(words[tag.start][0] for tag in tags[1:]), len(text)]
     for tag, limit in zip(tags, limits, strict=True):
         rest = text[words[tag.end - 1][1] : limit]
         if line := re.match(rb"[ \t]*:([^\r\n]*)", rest):
-            yield line[1].lower().decode(errors="replace")
+            yield tag, line[1].lower().decode(errors="replace")
 
 
 @dataclass(frozen=True)
@@ -127,23 +131,32 @@ class _Scanner:
             gap = following.start - hit.end if following else len(words) + _CHOICE_WORDS
             offered = gap <= _CHOICE_WORDS and b"or" in words[hit.end : hit.end + gap]
             if not (offered or gap < 0):
-                yield evaluate(" or ".join(sorted(choice)).split())
+                yield evaluate(" or ".join(sorted(choice)))
                 choice = set()
 
-    def scan(self, text: bytes) -> dict:
-        words = text.translate(_ONLY_WORDS).split()
-        hits = self.hits(words)
-        found = dict.fromkeys(
-            self.notices(words, [hit for hit in hits if hit.phrase != TAG]), NOTICE_SCORE
-        )
+    def licensings(
+        self, text: bytes, words: list[bytes], hits: list[Hit]
+    ) -> dict[Licensing, float]:
+        """What tags and notices say, each with its score. A phrase inside a tag is no notice."""
+        found, in_tags = {}, set()
         tags = [hit for hit in hits if hit.phrase == TAG]
-        for line in _tagged_lines(text, tags) if tags else ():
+        for tag, line in _tagged_lines(text, tags) if tags else ():
+            expression = leading_expression(line)
             try:
-                found[evaluate(leading_tokens(line))] = TAG_SCORE
+                found[evaluate(expression)] = TAG_SCORE
             except ValueError:
-                found[evaluate([UNREADABLE_TAG])] = UNREADABLE_SCORE
+                found[evaluate(UNREADABLE_TAG)] = UNREADABLE_SCORE
+            else:
+                in_tags.update(range(tag.end, tag.end + len(_words(expression.encode()))))
+        phrases = [hit for hit in hits if hit.phrase != TAG and hit.start not in in_tags]
+        return dict.fromkeys(self.notices(words, phrases), NOTICE_SCORE) | found
 
+    def scan(self, text: bytes) -> dict:
+        words = _words(text)
+        hits = self.hits(words)
+        found = self.licensings(text, words, hits)
         base = [hit for hit in hits if hit.phrase in self.base_phrases]
+        base_labels = {self.base_phrases[hit.phrase] for hit in base}
         clauses = sorted(licensing.expression for licensing in found)
         if len(clauses) > 1:
             clauses = [f"({clause})" if " OR " in clause else clause for clause in clauses]
@@ -152,8 +165,8 @@ class _Scanner:
             "n_base": len(base),
             "first_word": base[0].start if base else None,
             "last_word": base[-1].start if base else None,
-            "base_labels": ",".join(sorted({self.base_phrases[hit.phrase] for hit in base})),
-            "labels": ",".join(sorted({label for each in found for label in each.labels})),
+            "base_labels": ",".join(sorted(base_labels)),
+            "labels": ",".join(sorted(base_labels.union(*(each.labels for each in found)))),
             "score": max(found.values(), default=0.0),
             "expression": " AND ".join(clauses) or None,
             "terms": min((each.terms for each in found), default=Terms.UNKNOWN).name.lower(),
@@ -175,8 +188,10 @@ def scan_licenses(
     - ``n_words``; ``n_base``: the places of base phrases, overlapping ones too;
     - ``first_word``, ``last_word``: where the first and last of those start, from 0; else null;
     - ``base_labels``, ``labels``: of the base phrases and of all findings, sorted, with commas;
-    - ``score``: the best evidence: 1 for a tag, 0.8 for a notice, 0.4 for an unreadable tag, else 0;
-    - ``expression``: all findings joined by AND, or null; ``terms``: what it allows (see ``Terms``).
+    - ``score``: the best evidence: 1 for a tag, 0.8 for a notice, 0.4 for an unreadable tag, else
+      0;
+    - ``expression``: all findings joined by AND, or null; ``terms``: what it allows (see
+      ``Terms``).
 
     A null or empty text has no words, empty labels and ``unknown`` terms. Every row is scanned
     alone, so repeated rows get equal results and an empty table stays empty. Other columns pass
