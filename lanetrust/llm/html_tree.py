@@ -61,8 +61,10 @@ class Element:
         found = _ATTRIBUTE.findall(self.markup)
         return {name.lower(): "".join(value) for name, *value in reversed(found)}
 
-    def holds(self, other: "Element") -> bool:
-        return self.first <= other.first and other.last <= self.last
+    @property
+    def kind(self) -> tuple:
+        """What siblings that are marked up alike have in common."""
+        return self.parent, self.tag, self.markup
 
 
 class Page:

@@ -5,6 +5,7 @@ site with a single page. For that, the page's own markup is taken at its word.
 """
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable
 from itertools import accumulate, groupby
 
@@ -15,13 +16,14 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sharing sidebar social sponsor sponsored"
-    " subscribe toolbar widget".split()
+    " consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter"
+    " notice pagination popup promo related replies reply share sharing sidebar social sponsor"
+    " sponsored subscribe toolbar widget".split()
 )
 # First words of class names that describe a page rather than name a part, as in "has-sidebar".
 QUALIFIERS = frozenset("category has is no tag with without".split())
@@ -87,29 +89,28 @@ class Article:
     def template(self, site_wide: Collection[int], recurring: Collection[int]) -> list[Element]:
         """The subtrees that belong to the site and not to this page.
 
-        What is on nearly all pages goes wherever it stands. What is merely on many, like a rotating
+        What is on nearly all pages goes wherever it stands, unless it is most of the marked
+        article: then the site is full of near copies. What is merely on many pages, like a rotating
         advert, may also be a sentence that articles share. So it stays if it is part of the marked
         article, holds the headline, or is one paragraph among others.
         """
         blocks = [element for element in self.elements if element.tag not in INLINE]
         headlines = (block for block in blocks if block.tag == "h1")
         own = self._around([*self._in_article, *filter(_is_main, blocks), *headlines])
-        containers = {block.parent for block in blocks}
-        paragraphs = {
-            (block.parent, block.tag, block.markup)
-            for block in blocks
-            if block.subtree not in recurring and block not in containers
-        }
-
-        def is_box(block: Element) -> bool:
-            among_others = (block.parent, block.tag, block.markup) in paragraphs
-            return not (block in own or block.tag in PROSE or among_others and block not in containers)
-
-        return [
-            block
-            for block in blocks
-            if block.subtree in site_wide or (block.subtree in recurring and is_box(block))
-        ]
+        leaves = set(blocks) - {block.parent for block in blocks}
+        paragraphs = {leaf.kind for leaf in leaves if leaf.subtree not in recurring}
+        prose = [leaf for leaf in leaves & self._in_article if leaf.tag in PROSE]
+        repeated = (leaf for leaf in prose if leaf.subtree in site_wide and not leaf.markup)
+        is_copy = 2 * sum(map(self.size, repeated)) > sum(map(self.size, prose))
+        spared = self._around(prose) if is_copy else ()
+
+        def is_template(block: Element) -> bool:
+            if block.subtree in site_wide:
+                return block not in spared
+            among_others = block.tag in PROSE or (block in leaves and block.kind in paragraphs)
+            return block.subtree in recurring and block not in own and not among_others
+
+        return list(filter(is_template, blocks))
 
     def furniture(self) -> list[Element]:
         """The elements whose markup says that they are not the article.
@@ -176,12 +177,10 @@ class Article:
 
     def _headline_part(self) -> Element:
         """The smallest box with a headline, most of the text, and no sibling of its own kind."""
-        kinds = {}
-        for element in self.elements:
-            kinds.setdefault((element.parent, element.tag, element.markup), []).append(element)
+        alike = Counter(element.kind for element in self.elements)
         titled = self._around(element.parent for element in self.elements if element.tag == "h1")
         whole = self.size(self.page.root)
-        boxes = (alike[0] for alike in kinds.values() if len(alike) == 1 and alike[0] in titled)
+        boxes = (box for box in self.elements if box in titled and alike[box.kind] == 1)
         large = (box for box in boxes if 2 * self.size(box) > whole)
         return min(large, key=self.size, default=self.page.root)
 
