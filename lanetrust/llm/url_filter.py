@@ -52,9 +52,7 @@ class UrlModel:
     bias: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        # One string that the optimizer folds into an array, rather than a call per weight.
-        listed = F.lit(",".join(f"{weight:.6g}" for weight in self.weights))
-        weights = F.split(listed, ",").cast("array<double>")
+        weights = F.lit(self.weights)
         margin = F.aggregate(
             _features(host, path, len(self.weights)),
             F.array(F.lit(0.0), F.lit(0.0)),
@@ -95,11 +93,12 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
 def _descend(features: list[list[int]], blocked: np.ndarray, training: UrlTraining) -> UrlModel:
     """Minimise the penalised log loss by gradient descent with Nesterov's momentum.
 
-    With the bias as last weight, a row has squared length 2 at most, which makes 2 a safe step.
+    With the bias as last weight, a row has squared length 2 at most, so the curvature is under 0.5.
     """
     rows = np.repeat(np.arange(len(features)), [len(own) + 1 for own in features])
     columns = np.concatenate([[*own, training.buckets] for own in features])
-    values = np.where(columns < training.buckets, np.maximum(np.bincount(rows) - 1, 1)[rows], 1) ** -0.5
+    scales = np.array([max(len(own), 1) ** -0.5 for own in features])
+    values = np.where(columns < training.buckets, scales[rows], 1)
     weights = ahead = np.zeros(training.buckets + 1)
     for step in range(training.steps):
         errors = (1 + np.tanh(np.bincount(rows, values * ahead[columns]) / 2)) / 2 - blocked
