@@ -138,7 +138,7 @@ def _stream(rows: DataFrame, transform, columns: str) -> DataFrame:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, section_turns: int = 256, part_tokens: int = 1 << 16
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``input_ids`` and ``loss_mask``.
+    """From ``conv_id``, ``turn``, ``role`` and ``text`` make ``input_ids`` and ``loss_mask``.
 
     An ordinary conversation gives one row. A long one continues in more, ordered by ``section`` and
     ``part``: each ``section_turns`` turn numbers are assembled by a task of their own, which begins
@@ -174,7 +174,7 @@ def format_conversations(
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Decode each formatted row into its ``turns``, its ``loss_text`` and its ``formatted`` string."""
+    """Decode each row into its ``turns``, its ``loss_text`` and its ``formatted`` string."""
     shared = formatted.sparkSession.sparkContext.broadcast(template)
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -194,8 +194,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
     """Per conversation, sizes and SHA-256 digests of what its ids and its mask really hold.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line break, and
-    ``loss_sha256`` the text under the mask. A digest cannot be split, so the parts of a conversation
-    stream through one task, which holds none of them for long.
+    ``loss_sha256`` the text under the mask. A digest cannot be split, so the parts of a
+    conversation stream through one task, which holds none of them for long.
     """
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:

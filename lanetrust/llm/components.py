@@ -60,5 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Set ``component_id`` to the component of the column ``node``."""
-    joined = rows.join(components, F.col(node) == F.col("node"), "left")
-    return joined.withColumn("component_id", F.coalesce("component", node)).drop(*components.columns)
+    return (
+        rows.join(components, F.col(node) == F.col("node"), "left")
+        .withColumn("component_id", F.coalesce("component", node))
+        .drop(*components.columns)
+    )

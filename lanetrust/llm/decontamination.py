@@ -151,12 +151,12 @@ def _telling_seeds(items: DataFrame, tiling: Tiling) -> DataFrame:
     counted = with_group_totals(seeds, "seed", F.count("*").alias("uses"), spread_by="item")
     word = F.explode(F.sequence("start", F.col("start") + tiling.min_tile - 1))
     common_first = (F.desc("uses"), "seed", "start")
-    first_cover = F.row_number().over(Window.partitionBy("item", "word").orderBy(*common_first)) == 1
+    covering = Window.partitionBy("item", "word").orderBy(*common_first)
     covered = F.count_if("is_new").over(Window.partitionBy("item").orderBy(*common_first))
     return (
         counted.repartition("item")
         .withColumn("word", word)
-        .withColumn("is_new", first_cover)
+        .withColumn("is_new", F.row_number().over(covering) == 1)
         .withColumn("covered", covered)
         .where(100 * F.col("covered") >= tiling.min_percent * F.col("size").cast("long"))
         .select("seed", "item")
@@ -187,7 +187,7 @@ def _tiles(min_tile: int) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """Every ``doc_id`` and ``item_id`` whose ``tiles`` reach the threshold, with their ``coverage``.
+    """Every ``doc_id`` and ``item_id`` whose ``tiles`` give enough ``coverage`` of the item.
 
     Words are runs of letters, digits and non-ASCII characters, in lower case, counted from 0. Whole
     texts are searched. A text that is null or has fewer words than a tile matches nothing, and an
@@ -209,7 +209,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
 
     item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
     size = F.size("item_words").cast("long")
-    covered = F.aggregate("tiles", F.lit(0).cast("long"), lambda total, tile: total + tile["length"])
+    covered = F.expr("aggregate(tiles.length, 0L, (total, length) -> total + length)")
     return (
         pairs.join(excerpts, "excerpt")
         .join(broadcast_if_small(item_words, 8 * size), "item")

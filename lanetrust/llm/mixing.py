@@ -44,7 +44,9 @@ def repeating_weights(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
     return lambda sources: dict(zip(sources, cycle(pattern)))
 
 
-def source_targets(sizes: Mapping[Source, int], weights: Weights, mix: Mix) -> dict[Source, Fraction]:
+def source_targets(
+    sizes: Mapping[Source, int], weights: Weights, mix: Mix
+) -> dict[Source, Fraction]:
     """Share the budget by weight. What a source cannot supply is shared among the others."""
     weight = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     budget, total_weight = Fraction(mix.budget) * sum(sizes.values()), sum(weight.values())

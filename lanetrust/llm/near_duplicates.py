@@ -3,9 +3,9 @@
 1. Documents with equal sets are linked to the first of them, which stands for all.
 2. Each MinHash bucket proposes a star: its most central member against each of the others. A bucket
    of n members costs n - 1 comparisons, however large it is.
-3. A star misses two members that resemble each other but not its hub. So the members of buckets that
-   still span several groups go through an exact filter, which proposes only pairs from different
-   groups that could yet reach the threshold.
+3. A star misses two members that resemble each other but not its hub. So the members of buckets
+   that still span several groups go through an exact filter, which proposes only pairs from
+   different groups that could yet reach the threshold.
 
 Only candidates are shingled a second time; of other documents nothing but a sketch is stored.
 """
@@ -137,7 +137,8 @@ def _missed_candidates(rare: DataFrame, percent: int) -> DataFrame:
 def _bridges(buckets: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Edges between those ``groups`` that have a link which no star proposed."""
     members = with_component(buckets.where(F.col("members") > 2), "doc_id", groups)
-    unsettled = materialize(_spanning(members, "bucket").select("doc_id", "component_id").distinct())
+    divided = _spanning(members, "bucket")
+    unsettled = materialize(divided.select("doc_id", "component_id").distinct())
     rare = materialize(_rare_shingles(sets.join(unsettled, "doc_id"), percent))
     links = _confirmed(_missed_candidates(rare, percent), only_ids(sets, unsettled), percent)
     hubs = unsettled.toDF("hub", "hub_component")

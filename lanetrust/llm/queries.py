@@ -38,7 +38,7 @@ def held_out() -> Column:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's measures of length, symbols and repetition, and whether it is worth keeping."""
+    """Each document's measures of length, symbols and repetition, and whether it is kept."""
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judged_against_labels(docs, labels)

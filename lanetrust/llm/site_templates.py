@@ -44,14 +44,15 @@ def _outlines(htmls: list[bytes]) -> pa.Array:
     articles, subtrees = [], []
     for page in map(_read, htmls):
         articles.append(xxh3_64_digest(main_text(page)[0].encode()))
-        subtrees.append(sorted({each.subtree for each in page.elements[1:] if each.tag not in INLINE}))
+        blocks = (element for element in page.elements[1:] if element.tag not in INLINE)
+        subtrees.append(sorted({block.subtree for block in blocks}))
     return struct_of(
         article=pa.array(articles, pa.binary()), subtrees=pa.array(subtrees, pa.list_(pa.int64()))
     )
 
 
 def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per ``host``, the hashes of its ``recurring`` subtrees and of the ``site_wide`` ones among them.
+    """Per ``host``, the hashes of its ``recurring`` subtrees and of its ``site_wide`` ones.
 
     All pages are counted, but those of a host that carry the same article count as one: an article
     does not become a template by being fetched often. Pages without a host belong to no site.
@@ -68,8 +69,8 @@ def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= recurrence.min_pages)
     )
-    share = F.col("pages") / F.col("host_pages")
-    site_wide = (share >= recurrence.site_wide_share) & (F.col("pages") >= recurrence.site_wide_pages)
+    count, share = F.col("pages"), F.col("pages") / F.col("host_pages")
+    site_wide = (share >= recurrence.site_wide_share) & (count >= recurrence.site_wide_pages)
     return (
         with_group_totals(counts, "host", F.max("pages").alias("host_pages"), spread_by="subtree")
         .where(F.col("subtree").isNotNull() & (share >= recurrence.min_share))
@@ -115,4 +116,5 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     )
     extract = F.arrow_udf(_extract, "text string, template_chars long").asNondeterministic()
     found = extract("html", F.col(site)["site_wide"], F.col(site)["recurring"])
-    return with_fields(joined, found).drop(site).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = with_fields(joined, found).drop(site)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

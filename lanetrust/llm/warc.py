@@ -220,8 +220,8 @@ def read_archives(spark: SparkSession, *paths: str, strict: bool = True) -> Data
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             with open_file(path) as stream:
                 for record in scan_archive(stream):
-                    if strict and "problem" in record:
-                        raise DamagedArchive(f"{path}, byte {record['offset']}: {record['problem']}")
+                    if strict and (problem := record.get("problem")):
+                        raise DamagedArchive(f"{path}, byte {record['offset']}: {problem}")
                     rows.append({"archive": path, **record})
                     size += len(record.get("payload") or b"")
                     if size >= _BATCH_BYTES or len(rows) == _BATCH_ROWS:
@@ -233,7 +233,8 @@ def read_archives(spark: SparkSession, *paths: str, strict: bool = True) -> Data
     listing = spark.read.format("binaryFile").options(
         pathGlobFilter="*.warc.zst", recursiveFileLookup=True
     )
-    return listing.load(list(paths)).select("path").mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
+    files = listing.load(list(paths)).select("path")
+    return files.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

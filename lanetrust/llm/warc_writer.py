@@ -75,7 +75,9 @@ def _up_to(size: int, pieces: Iterable[bytes]) -> Iterator[bytes]:
             return
 
 
-def _compression(samples: list[bytes], options: Archiving) -> tuple[bytes, zstandard.ZstdCompressor]:
+def _compression(
+    samples: list[bytes], options: Archiving
+) -> tuple[bytes, zstandard.ZstdCompressor]:
     """The frame that opens each file, and the compressor that goes with it."""
     try:
         dictionary = zstandard.train_dictionary(options.dictionary_bytes, samples, k=1024, d=8)
@@ -101,7 +103,7 @@ def _write_files(records: Iterator[bytes], stem: str, options: Archiving) -> Ite
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Take the payload from every page that repeats that of its ``original``, which has a lower id."""
+    """Take the payload from every page that repeats that of an ``original`` with a lower id."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     hashed = pages.select("page_id", F.col("url").cast("binary"), payload.alias("payload"))
     hashed = hashed.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")})
@@ -139,7 +141,7 @@ def write_archives(
     date = f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
+        slices = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
         records = (_record(page, crawl, date) for rows in slices for page in rows.to_pylist())
         stem = f"{address}/{crawl}-{TaskContext.get().partitionId():05}"
         for written in _write_files(records, stem, options):
