@@ -18,7 +18,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def _passing(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Filter with an operator, while the rows travel in a struct that its columns cannot replace."""
+    """Filter with an operator, while the rows travel in a struct that it cannot overwrite."""
     return keep(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("row.*")
 
 
@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the corpus's languages.
+    """Drop texts that are null, have no letter, or are not clearly in any learned language.
 
     A document without ``lang`` is judged like any other, and repeated rows share their fate. If no
     document has a ``lang``, there is nothing to learn from, and all texts with a letter stay.
