@@ -60,57 +60,78 @@ def with_expected_flow(
 
 @dataclass(frozen=True)
 class DriftModel:
-    learning_days: int = 14
-    """A detector's first days with counts, from which its usual behaviour is learned."""
     trend_days: int = 7
-    """The trend is the median of this many days, so a departure must last for most of them."""
-    min_peers: int = 5
-    """With this many detectors on a day, what they have in common is taken to be real traffic."""
+    """The trend is the median of so many calendar days: a departure must last for most of them."""
     min_spread: float = 0.04
     harmless_z: float = 2.0
     """Up to this many spreads the score is 1; it falls to 0 at ``certain_z``."""
     certain_z: float = 6.0
 
 
-def daily_drift(
-    detector_hours: DataFrame, model: DriftModel = DriftModel(), zone: str = LOCAL_ZONE
-) -> DataFrame:
-    """Per detector and UTC day, how far its counts have slowly moved from its first days.
+def _daily_levels(detector_hours: DataFrame, zone: str) -> DataFrame:
+    """Each day's median log ratio of counted to expected flow, less what the network shares.
 
-    ``departure`` is the day's median log ratio of counted to expected flow, less the network's, so
-    that holidays and seasons are no drift. ``trend`` smooths it, ``drift_z`` measures the trend in
-    the detector's own early day-to-day spreads, and ``drift_score`` falls from 1 to 0 with that.
+    A day on which a detector counts nothing at all is an outage; it teaches nothing and has no
+    level. Of the median of n detectors, (n - 1) / n is taken to be real traffic, since one of the n
+    is the detector itself. So a detector that is alone cannot explain its own drift away.
     """
-    in_time = Window.partitionBy("entity_id").orderBy("d_utc")
+    whole_day = Window.partitionBy("entity_id", "d_utc")
     hours = (
         detector_hours.where("qkfz >= 0")
         .withColumn("d_utc", calendar.utc_date("ts_utc"))
-        .withColumn("is_learning", F.dense_rank().over(in_time) <= model.learning_days)
+        .withColumn("is_outage", F.max("qkfz").over(whole_day) == 0)
     )
     # Five vehicles on both sides keep the ratios of quiet hours tame.
+    ratio = "if(is_outage, NULL, ln((qkfz + 5D) / (expected_flow + 5)))"
     days = materialize(
-        with_expected_flow(hours, F.col("is_learning"), zone)
-        .groupBy("entity_id", "d_utc", "is_learning")
-        .agg(
-            F.count("*").alias("n_hours"),
-            F.expr("round(median(ln((qkfz + 5D) / (expected_flow + 5))), 3) AS log_ratio"),
-        )
+        with_expected_flow(hours, ~F.col("is_outage"), zone)
+        .groupBy("entity_id", "d_utc", "is_outage")
+        .agg(F.count("*").alias("n_hours"), F.expr(f"round(median({ratio}), 3) AS log_ratio"))
     )
     one_row_per_day = discrete_quantile(days, ["d_utc"], "log_ratio", 0.5, "common")
-    early_noise = F.median(F.when(F.col("is_learning"), F.abs("departure")))
-    spread = F.greatest(
-        MAD_TO_SIGMA * early_noise.over(Window.partitionBy("entity_id")), F.lit(model.min_spread)
+    return days.join(F.broadcast(one_row_per_day), "d_utc", "left").selectExpr(
+        *days.columns, "log_ratio - common * (n_values - 1) / n_values AS level"
     )
-    recent = in_time.rowsBetween(1 - model.trend_days, Window.currentRow)
+
+
+def daily_drift(
+    detector_hours: DataFrame, model: DriftModel = DriftModel(), zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Per detector and UTC day, how far its counts have slowly moved from their usual level.
+
+    Everything is learned from the detector's whole history. Its usual level is the one that most of
+    its days lie close to, which a long drift does not pull along as it would a median. Its spread
+    comes from the changes between consecutive days, to which a slow drift adds next to nothing.
+
+    ``departure`` is a day's distance from the usual level. ``trend`` is its median over the last
+    days, in which a day without counts speaks for no departure. ``drift_z`` measures the trend in
+    spreads, and ``drift_score`` falls from 1 to 0 with that.
+    """
+    detector, day = Window.partitionBy("entity_id"), F.unix_date("d_utc")
+    in_time = detector.orderBy(day)
+    thousandths, reach = F.round(1000 * F.col("level")).cast("int"), round(1000 * model.min_spread)
+    close_by = detector.orderBy(thousandths).rangeBetween(-reach, reach)
+    crowd_level = F.avg("level").over(close_by).alias("level")
+    crowd = F.struct(F.count("level").over(close_by), -day, crowd_level)
+
+    step = F.abs(F.col("level") - F.lag("level").over(in_time))
+    # The difference of two days varies by the square root of 2 more than one day does.
+    noise = MAD_TO_SIGMA * F.median("step").over(detector) / 2**0.5
+    spread = F.greatest(noise, F.lit(model.min_spread))
+
+    n_days = model.trend_days
+    recent = F.collect_list("departure").over(in_time.rangeBetween(1 - n_days, 0))
+    padded = F.slice(F.concat(recent, F.array_repeat(F.lit(0.0), n_days)), 1, n_days)
     score = clamp(f"({model.certain_z} - drift_z) / {model.certain_z - model.harmless_z}")
     return (
-        days.join(F.broadcast(one_row_per_day), "d_utc")
-        .selectExpr("*", f"log_ratio - if(n_values >= {model.min_peers}, common, 0) AS departure")
-        .withColumn("trend", F.percentile("departure", 0.5).over(recent))
+        _daily_levels(detector_hours, zone)
+        .withColumns({"crowd": crowd, "step": step})
+        .withColumn("departure", F.col("level") - F.max("crowd").over(detector)["level"])
+        .withColumn("trend", F.sort_array(padded)[n_days // 2])
         .withColumn("drift_z", F.abs("trend") / spread)
         .withColumnRenamed("entity_id", "det_id15")
-        .select("det_id15", "d_utc", "is_learning", "n_hours", "departure", "trend", "drift_z")
-        .withColumn("drift_score", F.when(F.col("is_learning"), 1.0).otherwise(score))
+        .select("det_id15", "d_utc", "is_outage", "n_hours", "departure", "trend", "drift_z")
+        .withColumn("drift_score", score)
     )
 
 

@@ -1,6 +1,7 @@
 """The learned models, on held-out days of the sample and on made-up traffic with known faults."""
 
 import math
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -69,6 +70,27 @@ def test_a_slow_loss_is_drift_but_spikes_outages_and_holidays_are_not(spark):
     assert drifting.trend.iloc[-1] == pytest.approx(math.log(1 - 46 / 120), abs=0.08)
 
 
+def test_an_early_outage_or_a_long_gap_leaves_no_mark(spark):
+    faults = """CASE
+        WHEN entity_id = 0 AND day < 9 THEN 0
+        WHEN entity_id = 1 AND day BETWEEN 30 AND 35 THEN 3
+        WHEN entity_id = 1 AND day BETWEEN 36 AND 59 THEN NULL
+        ELSE 1 END"""
+    drift = traffic_models.daily_drift(made_up_traffic(spark, faults))
+    assert tuples(drift.where("drift_score < 1"), "det_id15", "d_utc") == [
+        (1, date(2023, 1, 2) + timedelta(day)) for day in (33, 34, 35)
+    ]
+    assert drift.where("is_outage").count() == 9
+
+
+@pytest.mark.parametrize("detectors", [1, 4])
+def test_a_slow_loss_is_found_with_few_peers_or_none(spark, detectors):
+    loss = "if(entity_id = 0, 1 - greatest(day - 20, 0) / 120, 1)"
+    drift = traffic_models.daily_drift(made_up_traffic(spark, loss, detectors))
+    last_day = tuples(drift.where("d_utc = '2023-03-12'"), "det_id15", "drift_score")
+    assert last_day == [(0, 0), (1, 1), (2, 1), (3, 1)][:detectors]
+
+
 def test_drift_lowers_the_weighted_confidence_by_its_weight(spark, hostile):
     key = ["kpi_id", "entity_id", "ts_utc"]
     plain = run_sql(signals.WEIGHTED_CONFIDENCE_SQL, hostile).to_pandas().sort_values(key)
