@@ -47,7 +47,7 @@ class _Call:
     @cached_property
     def warehouse(self) -> Warehouse:
         initial = Dataset(self.spark, self.args.inputs) if self.args.inputs else None
-        return Warehouse(self.spark, self.args.warehouse, initial)
+        return Warehouse(self.spark, self.args.warehouse, initial, self.args.database)
 
     @property
     def months(self) -> list[str] | None:
@@ -103,7 +103,7 @@ def _build(call: _Call) -> int:
     """Build the star schema from the staging tables, without the guardrail."""
     network = Network.from_warehouse(call.warehouse, call.settings)
     build.build_months(call.warehouse, network, call.months or stage.staged_months(call.warehouse))
-    _show(build.star_schema_report(call.warehouse))
+    _show(build.star_schema_report(call.warehouse, call.settings))
     return OK
 
 
@@ -119,18 +119,26 @@ def _score(call: _Call) -> int:
 
 
 def _refresh(call: _Call) -> int:
-    """Stage, check, build and score months."""
+    """Stage, check, build, score and publish months."""
     landing, steps = call.args.landing, call.args.steps
     return _refreshed(
         refresh.refresh_months(landing, call.warehouse, call.months, steps, call.settings)
     )
 
 
+def _rebuild(call: _Call) -> int:
+    """Build, score and publish staged months without the guardrail; an empty one is withdrawn."""
+    network = Network.from_warehouse(call.warehouse, call.settings)
+    months = call.months or stage.staged_months(call.warehouse)
+    return _refreshed(refresh.rebuild_months(call.warehouse, network, months))
+
+
 def _update(call: _Call) -> int:
     """The scheduled job: ingest months, by default the last one, and refresh those that changed."""
     update = refresh.refresh_changed(call.args.landing, call.warehouse, call.months, call.settings)
-    codes = (_ingested(update.ingestion), _refreshed(update.refresh))
-    return FAILURE if FAILURE in codes else max(codes)
+    _show(ingest.ingestion_report(call.warehouse, update.ingestion.run, update.months))
+    code = _refreshed(update.refresh)
+    return code if update.ingestion.run.status == SUCCESS else FAILURE
 
 
 def _watch(call: _Call) -> int:
@@ -145,7 +153,7 @@ def _watch(call: _Call) -> int:
 def _publish(call: _Call) -> int:
     """Bring the reporting marts up to date with the star schema."""
     publish.publish_stored(call.warehouse, call.months, call.settings)
-    _show(publish.mart_report(publish.read_marts(call.warehouse)))
+    _show(publish.mart_report(publish.register_views(call.warehouse)))
     return OK
 
 
@@ -153,8 +161,8 @@ def _audit(call: _Call) -> int:
     """Count the stored rows that break a key, foreign key or check."""
     counts = audit.violations(constraints.WAREHOUSE_RULES, call.warehouse.read)
     broken = counts.where("violations > 0").collect()
-    for table, rule, violations in sorted(broken):
-        print(f"{table}: {violations} rows break {rule}")
+    for table, rule, n_rows, violations in sorted(broken):
+        print(f"{table}: {violations} of {n_rows} rows break {rule}")
     return FAILURE if broken else OK
 
 
@@ -192,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(folder, help=f"the {folder} folder")
         if "warehouse" in folders:
             own.add_argument("--inputs", help="a folder with master data and first dimensions")
+            own.add_argument("--database", help="for the marts' views; default: the folder's name")
         if "warehouse" in folders and run not in (_audit, _recover):
             own.add_argument("--settings", help="a TOML file")
             if run is not _watch:
@@ -212,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, *both).add_argument(
         "--steps", nargs="+", choices=refresh.STEPS, default=refresh.STEPS
     )
+    command(_rebuild, "warehouse")
     command(_update, *both)
     command(_watch, *both).add_argument("--interval", help="keep watching, such as '10 minutes'")
     command(_publish, "warehouse")

@@ -1,11 +1,14 @@
 """Local and UTC calendar parts, worked out from epoch seconds and an explicit zone."""
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanetrust.months import LOCAL_ZONE
+from lanetrust.months import LOCAL_ZONE, instants
 
 _UTC_DATE = "date_from_unix_date(CAST(floor(unix_seconds({}) / 86400) AS INT))"
 _UTC_HOUR = "CAST(pmod(unix_seconds({}), 86400) DIV 3600 AS INT)"
@@ -108,3 +111,16 @@ def in_month(day: str) -> Column:
 
 def in_local_month(instant: str, zone: str = LOCAL_ZONE) -> Column:
     return in_month(_UTC_DATE.format(_to_clock(instant, zone)))
+
+
+def during_months(instant: str, months: Collection[str], zone: str = LOCAL_ZONE) -> Column:
+    """Whether an instant lies in one of the local months, as plain bounds that reach the scan."""
+    edges = set()
+    for month in set(months):
+        edges ^= set(instants(month, zone))  # The edge between two chosen months cancels out.
+    ordered = sorted(edges)
+    spans = (
+        (F.col(instant) >= start) & (F.col(instant) < end)
+        for start, end in zip(ordered[::2], ordered[1::2], strict=True)
+    )
+    return reduce(or_, spans, F.lit(False))

@@ -1,6 +1,8 @@
 """Arithmetic for scores and shares, exact wherever a label or a flag depends on it."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,3 +42,10 @@ def percent(part: str, whole: str) -> Column:
 def rate(part: str, whole: str) -> Column:
     """A ratio of counts, rounded half up to six places."""
     return F.expr(f"CAST({_quotient(part, whole)} AS DECIMAL(12,6))")
+
+
+def in_common_type(rows: DataFrame, expressions: Iterable[str]) -> list[str]:
+    """The SQL expressions, cast to the one type that holds them all, as ``stack`` demands."""
+    expressions = list(expressions)
+    ((_, common),) = rows.selectExpr(f"coalesce({', '.join(expressions)})").dtypes
+    return [f"CAST({expression} AS {common})" for expression in expressions]

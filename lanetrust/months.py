@@ -8,6 +8,8 @@ from zoneinfo import ZoneInfo
 LOCAL_ZONE = "Europe/Berlin"
 MONTH_PATTERN = "[0-9]{4}_(?:0[1-9]|1[0-2])"
 
+_SHORTEST_MONTH_DAYS = 28
+
 
 def check_month(month: str) -> None:
     if not re.fullmatch(MONTH_PATTERN, month):
@@ -58,15 +60,34 @@ def previous_month(zone: str = LOCAL_ZONE) -> str:
     return shift(month_of(datetime.now(ZoneInfo(zone))), -1)
 
 
-def utc_days(month: str, zone: str = LOCAL_ZONE) -> tuple[date, date]:
-    """The first and the last UTC day that a local month overlaps."""
+def instants(month: str, zone: str = LOCAL_ZONE) -> tuple[datetime, datetime]:
+    """When a local month starts, and when the next one does."""
     start, end = (
         datetime.combine(first_day(key), time(), ZoneInfo(zone)).astimezone(UTC)
         for key in (month, shift(month, 1))
     )
+    return start, end
+
+
+def utc_days(month: str, zone: str = LOCAL_ZONE) -> tuple[date, date]:
+    """The first and the last UTC day that a local month overlaps."""
+    start, end = instants(month, zone)
     return start.date(), (end - timedelta(seconds=1)).date()
 
 
+def months_between(start: datetime, end: datetime, zone: str = LOCAL_ZONE) -> list[str]:
+    """The local months that the time from ``start`` up to, not including, ``end`` touches."""
+    moments = (start, end - timedelta(microseconds=1))
+    first, last = (month_of(moment.astimezone(ZoneInfo(zone))) for moment in moments)
+    return month_range(first, last) if start < end else []
+
+
+def with_lookback(months: Iterable[str], days: int) -> list[str]:
+    """The months and all earlier ones that the ``days`` before any of them may lie in."""
+    reach = -(-days // _SHORTEST_MONTH_DAYS)
+    return sorted({key for month in months for key in month_range(shift(month, -reach), month)})
+
+
 def with_neighbours(months: Iterable[str]) -> list[str]:
     """The months and those next to them: all that can share a UTC day with them."""
     return sorted({shift(month, by) for month in months for by in (-1, 0, 1)})

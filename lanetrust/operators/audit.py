@@ -19,17 +19,22 @@ class ForeignKey:
     columns: Sequence[str]
     parent: Table
     parent_columns: Sequence[str] = ()
+    rule: str = "foreign_key"
+    """A row that breaks several keys of one rule counts once."""
 
 
 @dataclass(frozen=True)
 class Constraints:
-    """The rules for one table. A null breaks no rule but ``not_null``."""
+    """The rules for one table. A null breaks no rule but ``not_null`` and ``primary_key``."""
 
     not_null: Sequence[str] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     """Rule names, with the SQL condition that rows must meet."""
     unique: Sequence[str] = ()
     foreign_keys: Sequence[ForeignKey] = ()
+    primary_key: Sequence[str] = ()
+    applies_to: str = "TRUE"
+    """The SQL condition of the rows that are held to these rules."""
 
 
 def _all_set(columns: Sequence[str]) -> str:
@@ -39,50 +44,62 @@ def _all_set(columns: Sequence[str]) -> str:
 def _table_violations(
     rows: DataFrame, rules: Constraints, read: Callable[[Table], DataFrame]
 ) -> DataFrame:
-    """A table's rules from one scan, if its foreign keys are part of its unique key.
+    """A table's rules from one scan, if it has one key and that holds all its foreign keys.
 
     Rows are counted per key before any join, so a frequent key is joined once.
     """
-    pointing = sorted({column for key in rules.foreign_keys for column in key.columns})
-    if rules.unique and not set(pointing) <= set(rules.unique):
-        apart = (Constraints(unique=rules.unique), replace(rules, unique=()))
-        return union_all(_table_violations(rows, part, read) for part in apart)
+    key = rules.primary_key or rules.unique
+    beyond_key = {each.rule for each in rules.foreign_keys if not set(each.columns) <= set(key)}
+    outside = [foreign for foreign in rules.foreign_keys if key and foreign.rule in beyond_key]
+    second_key = rules.unique if rules.primary_key else ()
+    if outside or second_key:
+        inside = [foreign for foreign in rules.foreign_keys if foreign not in outside]
+        first = replace(rules, foreign_keys=inside, unique=() if second_key else rules.unique)
+        rest = Constraints(unique=second_key, foreign_keys=outside)
+        return union_all(_table_violations(rows, part, read) for part in (first, rest))
+
     checks = dict(rules.checks)
     if rules.not_null:
         checks["not_null"] = _all_set(rules.not_null)
-    counts = rows.groupBy(*(rules.unique or pointing)).agg(
-        F.count("*").alias("_rows"),
+    pointing = sorted({column for foreign in rules.foreign_keys for column in foreign.columns})
+    counts = rows.groupBy(*(key or pointing)).agg(
+        F.count("*").alias("_n_rows"),
         *(F.expr(f"count_if(NOT ({condition})) AS _{name}") for name, condition in checks.items()),
     )
     names = list(checks)
-    if rules.unique:
-        counts = counts.selectExpr("*", f"if({_all_set(rules.unique)}, _rows - 1, 0) AS _unique")
-        names.append("unique")
-    if rules.foreign_keys:
-        sums = (F.expr(f"sum(_{name}) AS _{name}") for name in ("rows", *names))
-        counts = counts.groupBy(pointing).agg(*sums, F.expr("0L AS _foreign_key"))
-        for key in rules.foreign_keys:
-            counts = _count_orphans(counts, key, read(key.parent))
-        names.append("foreign_key")
-    totals = counts.selectExpr(*(f"coalesce(sum(_{name}), 0) AS `{name}`" for name in names))
-    return totals.unpivot([], names, "rule", "violations")
+    if key:
+        names.append("primary_key" if rules.primary_key else "unique")
+        surplus = f"if({_all_set(key)}, _n_rows - 1, {'_n_rows' if rules.primary_key else 0})"
+        counts = counts.selectExpr("*", f"{surplus} AS _{names[-1]}")
+    if key and pointing:
+        sums = (F.expr(f"sum(_{name}) AS _{name}") for name in ("n_rows", *names))
+        counts = counts.groupBy(pointing).agg(*sums)
+    for foreign in rules.foreign_keys:
+        if foreign.rule not in names:
+            names.append(foreign.rule)
+            counts = counts.withColumn(f"_{foreign.rule}", F.expr("0L"))
+        counts = _count_orphans(counts, foreign, read(foreign.parent))
+    totals = (f"coalesce(sum(_{name}), 0) AS `{name}`" for name in ("n_rows", *names))
+    return counts.selectExpr(*totals).unpivot("n_rows", names, "rule", "violations")
 
 
 def _count_orphans(counts: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
     known = parent.select(*(key.parent_columns or key.columns), F.lit(True)).distinct()
-    orphans = F.expr(f"if({_all_set(key.columns)} AND _known IS NULL, _rows, _foreign_key)")
+    if key.parent.sliced_by:  # It grows with time, however small its compressed keys look.
+        known = known.hint("merge")
+    orphans = F.expr(f"if({_all_set(key.columns)} AND _known IS NULL, _n_rows, _{key.rule})")
     return (
         counts.join(known.toDF(*key.columns, "_known"), list(key.columns), "left")
-        .withColumn("_foreign_key", orphans)
+        .withColumn(f"_{key.rule}", orphans)
         .drop("_known")
     )
 
 
 def violations(rules: Mapping[Table, Constraints], read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Per table and rule, how many rows break it; for ``unique``, the rows beyond the first."""
+    """Per table and rule, the rows and how many break it; for a key, those beyond the first."""
     return union_all(
-        _table_violations(read(table), constraints, read).select(
-            F.lit(table.name).alias("table_name"), "*"
+        _table_violations(read(table).where(constraints.applies_to), constraints, read).select(
+            F.lit(table.name).alias("table_name"), "rule", "n_rows", "violations"
         )
         for table, constraints in rules.items()
     )

@@ -5,10 +5,11 @@ speeds, the source's quality figures) is what gets shuffled. Facts, features and
 are all projections of it, so none of them needs a shuffle or a join of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetrust.functions import calendar
+from lanetrust.functions.numbers import in_common_type
 from lanetrust.layouts import (
     DETECTOR,
     NEW,
@@ -28,27 +29,42 @@ HOUR_KEY = ("entity_id", "entity_type", "ts_utc", "month_key")
 SOURCE_QUALITY = (*OLD_DETECTORS.quality.values(), *NEW_DETECTORS.quality.values())
 
 
+def with_entity(
+    rows: DataFrame, kind: Kind, dimension: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """Add ``entity_id``. Old-layout detectors carry it; other kinds look their names up."""
+    if kind is OLD_DETECTORS:
+        return rows.withColumn("entity_id", F.col(kind.key))
+    if kind is NEW_DETECTORS:
+        ids = dimension.groupBy("det_name_alt").agg(F.min("det_id15").alias("entity_id"))
+    else:
+        ids = dimension.selectExpr("mq_kurzname AS mq_name", "mq_id15 AS entity_id")
+    return rows.join(ids, kind.key, how)
+
+
+def is_timely(zone: str = LOCAL_ZONE) -> Column:
+    """Whether the device's ``utc``, if it gives one, is a whole hour of the row's month."""
+    return F.isnull("utc") | calendar.is_whole_hour("utc") & calendar.in_local_month("utc", zone)
+
+
 def old_detector_readings(staged: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Old-layout readings under the id they carry, whether the dimension knows it or not."""
-    return _on_utc_hours(staged.withColumn("entity_id", F.col("detid_15")), OLD_DETECTORS, zone)
+    return _on_utc_hours(with_entity(staged, OLD_DETECTORS), OLD_DETECTORS, zone)
 
 
 def new_detector_readings(
     staged: DataFrame, dim_detector: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """New-layout readings of known names, unless the device's clock puts them off the month."""
-    on_the_clock = calendar.is_whole_hour("utc") & calendar.in_local_month("utc", zone)
-    plausible = staged.where(F.col("utc").isNull() | on_the_clock)
-    ids = dim_detector.groupBy("det_name_alt").agg(F.min("det_id15").alias("entity_id"))
-    return _on_utc_hours(plausible.join(ids, "det_name_alt"), NEW_DETECTORS, zone)
+    known = with_entity(staged.where(is_timely(zone)), NEW_DETECTORS, dim_detector)
+    return _on_utc_hours(known, NEW_DETECTORS, zone)
 
 
 def cross_section_readings(
     staged: DataFrame, dim_mq: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """The readings that known cross-sections report themselves; lanes are never summed."""
-    ids = dim_mq.selectExpr("mq_kurzname AS mq_name", "mq_id15 AS entity_id")
-    return _on_utc_hours(staged.join(ids, "mq_name"), OLD_CROSS_SECTIONS, zone)
+    return _on_utc_hours(with_entity(staged, OLD_CROSS_SECTIONS, dim_mq), OLD_CROSS_SECTIONS, zone)
 
 
 def _on_utc_hours(staged: DataFrame, kind: Kind, zone: str) -> DataFrame:
@@ -94,7 +110,9 @@ def merge_layouts(hours: DataFrame) -> DataFrame:
 
 def class_facts(hours: DataFrame, id_column: str) -> DataFrame:
     """Three facts per hour: the flow and speed of each vehicle class, nulls included."""
-    classes = ", ".join(f"{number}S, q{code}, v{code}" for number, code in VEHICLE_CLASSES.items())
+    flows, speeds = (in_common_type(hours, TRAFFIC[first::2]) for first in (0, 1))
+    entries = zip(VEHICLE_CLASSES, flows, speeds, strict=True)
+    classes = ", ".join(f"{number}S, {flow}, {speed}" for number, flow, speed in entries)
     return hours.selectExpr(
         f"entity_id AS {id_column}",
         "ts_utc",

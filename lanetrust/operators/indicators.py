@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanetrust.functions.numbers import in_common_type
 from lanetrust.layouts import VEHICLE_CLASSES
 from lanetrust.session import literal_rows
 from lanetrust.tables import DIM_VEHICLE_CLASS, KPI_DEFINITIONS
@@ -14,11 +15,18 @@ FLOW, SPEED = "flow", "speed"
 
 @dataclass(frozen=True)
 class Indicator:
-    """The flow or the speed of one vehicle class."""
+    """The flow or the speed of one vehicle class, or another metric with a formula of its own."""
 
     kpi_id: int
     metric: str
     vehicle_class: str
+    formula: str | None = None
+    """SQL over an hour's flows and speeds, such as ``try_divide(qlkw, qkfz)``."""
+
+    def __post_init__(self) -> None:
+        measured = self.metric in (FLOW, SPEED) and self.vehicle_class in VEHICLE_CLASSES.values()
+        if not (measured or self.formula):
+            raise ValueError(f"{self.name} is not measured, so it needs a formula")
 
     @property
     def name(self) -> str:
@@ -30,7 +38,7 @@ class Indicator:
 
     @property
     def column(self) -> str:
-        return ("q" if self.metric == FLOW else "v") + self.vehicle_class
+        return self.formula or ("q" if self.metric == FLOW else "v") + self.vehicle_class
 
 
 INDICATORS = (
@@ -60,10 +68,14 @@ def definitions(spark: SparkSession, indicators: Sequence[Indicator] = INDICATOR
 def indicator_values(hours: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
     """One row per hour and indicator, with ``kpi_id``, ``kpi_name`` and ``value``; nulls stay.
 
-    Values remain integers, which are far cheaper than decimals, until a table's type is applied.
+    Whole numbers, which are far cheaper than decimals, stay so until a table's type is applied.
     """
     if not indicators:
         raise ValueError("there is no indicator to compute")
-    entries = ", ".join(f"{item.kpi_id}, '{item.name}', {item.column}" for item in indicators)
+    columns = in_common_type(hours, (item.column for item in indicators))
+    entries = ", ".join(
+        f"{item.kpi_id}, '{item.name}', {column}"
+        for item, column in zip(indicators, columns, strict=True)
+    )
     values = f"stack({len(indicators)}, {entries}) AS (kpi_id, kpi_name, value)"
     return hours.selectExpr("*", values)

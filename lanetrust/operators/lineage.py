@@ -11,6 +11,8 @@ RUNNING, PARTIAL = "running", "partial"
 COMPLETED, COMPLETED_WITH_ERRORS = "completed", "completed_with_errors"
 NOTE_LENGTH = 500
 
+_ACTIONS = (INGESTED, SKIPPED, MISSING, FAILED)
+
 
 def file_history(run_files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every logged decision, with the month and layout of its source if that is known."""
@@ -41,24 +43,46 @@ def changed_months(history: DataFrame) -> DataFrame:
     )
 
 
-def ingestion_summary(runs: DataFrame, run_files: DataFrame) -> DataFrame:
-    """Each run's decisions by action, and the most pressing of them as its ``outcome``."""
-    actions = (INGESTED, SKIPPED, MISSING, FAILED)
-    counts = run_files.groupBy("run_id").agg(
-        *(F.count_if(F.col("action") == action).alias(action) for action in actions),
-        F.count_if(~F.col("action").isin(*actions)).alias("other_actions"),
-    )
-    outcome = (
+def _action_counts() -> list[Column]:
+    return [F.count_if(F.col("action") == action).alias(action) for action in _ACTIONS]
+
+
+def _outcome() -> Column:
+    """The most pressing of the counted decisions."""
+    return (
         F.when(F.col(FAILED) > 0, "failed")
         .when(F.col(INGESTED) > 0, "ingested")
         .when(F.col(MISSING) > 0, "missing")
         .otherwise("unchanged")
     )
+
+
+def ingestion_summary(runs: DataFrame, run_files: DataFrame) -> DataFrame:
+    """Each run's decisions by action, and the most pressing of them as its ``outcome``."""
+    counts = run_files.groupBy("run_id").agg(
+        *_action_counts(), F.count_if(~F.col("action").isin(*_ACTIONS)).alias("other_actions")
+    )
     return (
         runs.select("run_id", "triggered_by")
         .join(counts, "run_id", "left")
         .fillna(0)
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", _outcome())
+    )
+
+
+def month_outcomes(months: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each month's logged decisions by action, its landed rows, missing kinds and ``outcome``."""
+    missing = F.collect_set(F.when(F.col("action") == MISSING, F.col("kind")))
+    counts = decisions.groupBy("month_key").agg(
+        *_action_counts(),
+        F.sum("row_count").alias("rows_landed"),
+        F.array_join(F.sort_array(missing), ",").alias("missing_kinds"),
+    )
+    return (
+        months.join(counts, "month_key", "left")
+        .fillna(0)
+        .fillna({"missing_kinds": ""})
+        .withColumn("outcome", _outcome())
     )
 
 

@@ -1,5 +1,9 @@
 """Fingerprint deliveries and keep track of which sources are known, changed or missing."""
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from lanetrust.operators.merge import Rule, merge
 from lanetrust.operators.ranking import first_per_group, with_previous
 from lanetrust.operators.timeline import month_span
 from lanetrust.session import materialize, union_all
+from lanetrust.sources.landing import contents, for_reading
+from lanetrust.sources.streams import BUFFER_BYTES
 
 INGESTED, SKIPPED, MISSING, FAILED = "ingested", "skipped_unchanged", "skip_missing", "failed"
 REGISTERED = "register"
@@ -22,27 +28,56 @@ def newest_ids(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("source_url").agg(F.max("delivery_id").alias("delivery_id"))
 
 
-def current_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The newest delivery of each source.
+def chosen_deliveries(deliveries: DataFrame, files: DataFrame) -> DataFrame:
+    """The deliveries that some of their stored descriptions stand for, ready to be unpacked.
 
-    The ids are found first and written down. Spark then knows their size, and unless they are too
-    many to broadcast, it picks the deliveries where they are read instead of shuffling content.
+    A description with a path is all that is needed. In a table with content, Spark picks the rows
+    where they are read, unless the descriptions are too many to broadcast.
     """
-    return deliveries.join(materialize(newest_ids(deliveries)), DELIVERY_KEY, "semi")
+    return files if "path" in files.columns else deliveries.join(files, DELIVERY_KEY, "semi")
 
 
 def newest(files: DataFrame) -> DataFrame:
-    """``current_deliveries`` in one pass, for rows that no longer carry content."""
-    return first_per_group(files, ["source_url"], ["delivery_id DESC"])
+    """The description of each source's newest delivery, without any content."""
+    return first_per_group(files.drop("content"), ["source_url"], ["delivery_id DESC"])
+
+
+def current_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The newest delivery of each source."""
+    return chosen_deliveries(deliveries, materialize(newest(deliveries)))
+
+
+def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        checksums, sizes = [], []
+        for file in contents(batch):
+            digest, size = hashlib.sha256(), 0
+            while piece := file.read(BUFFER_BYTES):
+                digest.update(piece)
+                size += len(piece)
+            checksums.append(digest.hexdigest())
+            sizes.append(size)
+        hashed = batch.append_column("checksum_sha256", pa.array(checksums, pa.string()))
+        yield hashed.append_column("bytes", pa.array(sizes, pa.int64()))
 
 
 def fingerprints(deliveries: DataFrame) -> DataFrame:
-    """The deliveries with the checksum and size of their stored bytes in the place of content."""
+    """The deliveries with the checksum and size of their stored bytes, and without any content."""
+    if "path" in deliveries.columns:
+        schema = f"{deliveries.schema.toDDL()}, checksum_sha256 string, bytes bigint"
+        return for_reading(deliveries).mapInArrow(_hash_files, schema)
     return deliveries.withColumns(
         {"checksum_sha256": F.sha2("content", 256), "bytes": F.length("content").cast("long")}
     ).drop("content")
 
 
+def current_fingerprints(deliveries: DataFrame) -> DataFrame:
+    """The fingerprint of each source's newest delivery. Superseded files are not even opened."""
+    if "path" in deliveries.columns:
+        return fingerprints(newest(deliveries))
+    return newest(fingerprints(deliveries))
+
+
 def _known(manifest: DataFrame) -> DataFrame:
     return manifest.select(
         "source_url",
@@ -116,6 +151,23 @@ def expected_kinds(months: DataFrame, policy: Policy) -> DataFrame:
     return months.select("month_key", F.inline(F.array(*kinds)))
 
 
+def missing_sources(files: DataFrame, months: DataFrame, policy: Policy) -> DataFrame:
+    """A decision for each month and required kind without any delivery, readable or not."""
+    delivered = files.select("month_key", kind_name().alias("kind")).distinct()
+    return (
+        expected_kinds(months, policy)
+        .where("required")
+        .join(delivered, ["month_key", "kind"], "anti")
+        .selectExpr(
+            "concat('missing:', month_key, '/', kind) AS source_url",
+            "month_key",
+            "kind",
+            f"'{MISSING}' AS action",
+            "'nothing was delivered' AS message",
+        )
+    )
+
+
 def source_gaps(
     deliveries: DataFrame, manifest: DataFrame, policy: Policy = Cutover()
 ) -> DataFrame:

@@ -58,20 +58,20 @@ def confidence_drivers(signals: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_timeline(hourly: DataFrame) -> DataFrame:
-    """Scored hours, anomalous hours and affected detectors of the whole network per UTC day."""
+def anomaly_timeline(hourly: DataFrame, bucket: str = "1 day") -> DataFrame:
+    """Scored hours, anomalous hours and affected detectors of the whole network per time bucket.
+
+    ``bucket`` is a duration such as ``6 hours``. Buckets count from 1970-01-01 00:00 UTC.
+    """
     return (
-        hourly.groupBy("d_utc", "entity_id")
+        hourly.groupBy(F.window("ts_utc", bucket), "entity_id")
         .agg(F.count("*").alias("scored"), F.count_if("is_anomaly").alias("flagged"))
-        .groupBy("d_utc")
+        .groupBy(F.expr("window.start AS bucket_start"), F.expr("window.end AS bucket_end"))
         .agg(
-            calendar.utc_midnight("d_utc").alias("bucket_start"),
-            calendar.utc_midnight("d_utc + 1").alias("bucket_end"),
             F.sum("scored").alias("scored_hours"),
             F.sum("flagged").alias("anomaly_hours"),
             F.expr("count_if(flagged > 0) AS anomalous_detectors"),
         )
-        .drop("d_utc")
     )
 
 

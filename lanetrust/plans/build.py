@@ -12,12 +12,13 @@ from lanetrust import tables
 from lanetrust.layouts import DETECTOR
 from lanetrust.months import LOCAL_ZONE
 from lanetrust.operators import confidence, facts, indicators, timeline
-from lanetrust.operators.indicators import INDICATORS, Indicator
+from lanetrust.operators.indicators import Indicator
 from lanetrust.operators.merge import Rule
 from lanetrust.plans import storing
 from lanetrust.plans.network import Network
 from lanetrust.plans.runs import Run, month_runs
 from lanetrust.session import concurrently, literal_rows, materialize, union_all
+from lanetrust.settings import Settings
 from lanetrust.sources.warehouse import Warehouse
 
 CONTROL_COLUMNS = {
@@ -40,24 +41,21 @@ def build_months(warehouse: Warehouse, network: Network, months: Sequence[str])
 def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str, Run]) -> None:
     """Replace the months of the runs in all six tables at once, and clear their anomaly scores.
 
-    The wide hours are computed once, gathered into even parts of single months, and written down.
-    Every table is a projection of them, so the six writes run side by side, shuffle no rows and
-    leave few files.
+    The wide hours are computed once and written down. Every table is a projection of them, so the
+    six writes run side by side and shuffle no rows.
     """
     spark, months = warehouse.spark, list(runs)
-    run_ids = [(month, run.run_id) for month, run in runs.items()]
-    run_of_month = literal_rows(spark, run_ids, "month_key string, run_id string")
     with warehouse.together() as draft:
         hours, active, *_ = concurrently(
             spark,
-            lambda: materialize(network.in_months(months).hours().hint("rebalance", "month_key")),
-            lambda: seed_indicators(draft, network.settings.indicators),
+            lambda: materialize(network.in_months(months).hours()),
+            lambda: seed_indicators(draft, network.settings),
             lambda: storing.insert_new(
                 draft, tables.DIM_VEHICLE_CLASS, indicators.vehicle_classes(spark)
             ),
             lambda: extend_time(draft, timeline.month_rows(spark, months), network.settings.zone),
         )
-        hours = hours.join(F.broadcast(run_of_month), "month_key")
+        hours = with_runs(hours, runs)
         is_detector = F.col("entity_type") == DETECTOR
         detectors = hours.where(is_detector)
         scored = confidence.scored_values(hours, active)
@@ -71,26 +69,35 @@ def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str,
         }
         now = datetime.now(UTC)
         writes = (
-            partial(draft.replace, table, stamped(rows, now), months)
+            partial(draft.replace, network.settings.typed(table), stamped(rows, now), months)
             for table, rows in contents.items()
         )
         concurrently(spark, *writes)
         draft.clear(tables.ANOMALY_SCORES, months)
 
 
+def with_runs(rows: DataFrame, runs: Mapping[str, Run]) -> DataFrame:
+    """Give rows the ``run_id`` of their month."""
+    run_ids = [(month, run.run_id) for month, run in runs.items()]
+    run_of_month = literal_rows(rows.sparkSession, run_ids, "month_key string, run_id string")
+    return rows.join(F.broadcast(run_of_month), "month_key")
+
+
 def stamped(rows: DataFrame, time: datetime) -> DataFrame:
     """Set whichever audit times a table has."""
     audit_times = ("created_at", "updated_at", "calculated_at")
     return rows.withColumns(dict.fromkeys(audit_times, F.lit(time)))
 
 
-def seed_indicators(warehouse: Warehouse, allowed: Sequence[str]) -> list[Indicator]:
-    """Add the missing definitions, and return the indicators that are both active and allowed."""
-    storing.insert_new(warehouse, tables.KPI_DEFINITIONS, indicators.definitions(warehouse.spark))
-    usable = F.col("is_active") & F.col("kpi_name").isin(*allowed)
-    stored = warehouse.read(tables.KPI_DEFINITIONS).where(usable)
-    ids = dict(stored.select("kpi_name", "kpi_id").collect())
-    return [replace(item, kpi_id=ids[item.name]) for item in INDICATORS if item.name in ids]
+def seed_indicators(warehouse: Warehouse, settings: Settings) -> list[Indicator]:
+    """Add the catalog's missing definitions, and return its active and allowed indicators."""
+    defined = indicators.definitions(warehouse.spark, settings.catalog)
+    storing.insert_new(warehouse, tables.KPI_DEFINITIONS, defined)
+    usable = warehouse.read(tables.KPI_DEFINITIONS).where("is_active")
+    if settings.indicators is not None:
+        usable = usable.where(F.col("kpi_name").isin(*settings.indicators))
+    ids = dict(usable.select("kpi_name", "kpi_id").collect())
+    return [replace(item, kpi_id=ids[item.name]) for item in settings.catalog if item.name in ids]
 
 
 def extend_time(warehouse: Warehouse, months: DataFrame, zone: str = LOCAL_ZONE) -> None:
@@ -98,16 +105,22 @@ def extend_time(warehouse: Warehouse, months: DataFrame, zone: str = LOCAL_ZONE)
     storing.insert_new(warehouse, tables.DIM_TIME, timeline.month_hours(months, zone))
 
 
-def merge_facts(warehouse: Warehouse, detector_hours: DataFrame, time: datetime) -> None:
-    """Upsert late or corrected hours into the stored detector facts, marking them with ``time``."""
+def merge_facts(
+    warehouse: Warehouse, detector_hours: DataFrame, time: datetime, settings: Settings = Settings()
+) -> None:
+    """Upsert late or corrected hours into the stored detector facts, marking them with ``time``.
+
+    Of each month, only the buckets of the detectors concerned are rewritten.
+    """
     updates = stamped(facts.class_facts(detector_hours, "det_id15"), time)
-    storing.upsert(warehouse, tables.FACT_DETECTOR, updates, {"created_at": Rule.KEEP})
+    table = settings.typed(tables.FACT_DETECTOR)
+    storing.upsert(warehouse, table, updates, {"created_at": Rule.KEEP})
 
 
-def star_schema_report(warehouse: Warehouse) -> DataFrame:
+def star_schema_report(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
     """Per month and stored table: its rows, its time span, and the nulls and total of a column."""
     return union_all(
-        warehouse.read(table)
+        warehouse.read(settings.typed(table))
         .groupBy("month_key", F.lit(table.name).alias("table_name"))
         .agg(
             F.expr("count(*) AS n_rows"),

@@ -1,10 +1,13 @@
 """The keys, foreign keys and checks that the input tables and the built tables should meet."""
 
+from dataclasses import replace
+
 from lanetrust import tables
 from lanetrust.layouts import KINDS, OLD_DETECTORS, Kind
 from lanetrust.months import MONTH_PATTERN
 from lanetrust.operators.audit import Constraints, ForeignKey
 from lanetrust.operators.dimensions import DIMENSION_OF
+from lanetrust.operators.manifest import MISSING
 from lanetrust.tables import Table
 
 _DETECTOR = ForeignKey(["det_id15"], tables.DIM_DETECTOR)
@@ -21,15 +24,15 @@ _KNOWN_SOURCE = (
     f"concat(dataset_version, '_', source_type) IN {tuple(kind.name for kind in KINDS)} "
     rf"AND month_key RLIKE r'^{MONTH_PATTERN}\z'"
 )
-_KNOWN_LAYOUT = "source_layout IN ('old', 'new')"
+_LAYOUT = {"layout": "(source_layout IN ('old', 'new')) IS TRUE"}
 _KNOWN_RUN = (
     "status IN ('running', 'success', 'failed', 'partial') "
     "AND source_layout IN ('old', 'new', 'mixed')"
 )
-_KNOWN_ENTITY = (
-    "entity_type IN ('detector', 'mq') AND entity_id > 0 "
-    "OR entity_type = 'global' AND entity_id = 0"
-)
+_ENTITY = {
+    "entity": """(entity_type IN ('detector', 'mq') AND entity_id > 0
+        OR entity_type = 'global' AND entity_id = 0) IS TRUE"""
+}
 
 
 def _readings(kind: Kind) -> Constraints:
@@ -40,8 +43,12 @@ def _readings(kind: Kind) -> Constraints:
     return Constraints(kind.slot, checks, kind.slot, [ForeignKey([kind.key], dimension, [column])])
 
 
-def _keyed(table: Table, *foreign_keys: ForeignKey, **checks: str) -> dict[Table, Constraints]:
-    return {table: Constraints(table.key, checks, table.key, foreign_keys)}
+def _keyed(
+    table: Table, more: Constraints = Constraints(), **foreign_keys: ForeignKey
+) -> dict[Table, Constraints]:
+    """A table's primary key, its foreign keys under the names of their rules, and ``more``."""
+    named = [replace(key, rule=rule) for rule, key in foreign_keys.items()]
+    return {table: replace(more, primary_key=more.primary_key or table.key, foreign_keys=named)}
 
 
 INPUT_RULES = {
@@ -53,23 +60,38 @@ INPUT_RULES = {
     tables.MONTH_RUNS: Constraints(checks={"domain": _KNOWN_RUN}),
 }
 
+_FACT, _INDICATOR_ROW = Constraints(checks=_LAYOUT), Constraints(checks=_ENTITY)
+_OF_A_SOURCE = Constraints(checks={"domain": _KNOWN_SOURCE})
+# A source that never came is logged, but has no entry in the manifest.
+_DELIVERED = Constraints(applies_to=f"action != '{MISSING}'")
+
+STAR_SCHEMA_RULES = {
+    **_keyed(tables.DIM_DETECTOR, Constraints(unique=["det_name_alt"]), fk_mq=_CROSS_SECTION),
+    **_keyed(tables.DIM_MQ, Constraints(unique=["mq_kurzname"])),
+    **_keyed(tables.DIM_VEHICLE_CLASS, Constraints(unique=["code"])),
+    **_keyed(tables.KPI_DEFINITIONS, Constraints(unique=["kpi_name"], primary_key=["kpi_id"])),
+    **_keyed(tables.DIM_TIME),
+    **_keyed(tables.FACT_DETECTOR, _FACT, fk_detector=_DETECTOR, fk_time=_HOUR, fk_class=_CLASS),
+    **_keyed(tables.FACT_MQ, _FACT, fk_mq=_CROSS_SECTION, fk_time=_HOUR, fk_class=_CLASS),
+    **_keyed(tables.FACT_QUALITY, _FACT, fk_detector=_DETECTOR, fk_time=_HOUR),
+    **_keyed(tables.QA_FEATURES, fk_detector=_DETECTOR, fk_time=_HOUR, fk_run=_RUN),
+    **_keyed(tables.KPI_VALUES, _INDICATOR_ROW, fk_kpi=_INDICATOR, fk_time=_HOUR, fk_run=_RUN),
+    **_keyed(
+        tables.CONFIDENCE_SCORES,
+        _INDICATOR_ROW,
+        fk_value=_VALUE,
+        fk_kpi=_INDICATOR,
+        fk_time=_HOUR,
+        fk_run=_RUN,
+    ),
+}
+
 WAREHOUSE_RULES = {
     **{tables.STAGED[kind]: _readings(kind) for kind in KINDS},
-    tables.DIM_DETECTOR: Constraints(
-        not_null=["det_id15", "mq_id15"], unique=["det_name_alt"], foreign_keys=[_CROSS_SECTION]
-    ),
-    tables.DIM_MQ: Constraints(not_null=["mq_id15", "mq_kurzname"], unique=["mq_kurzname"]),
-    **_keyed(tables.DIM_TIME),
-    **_keyed(tables.KPI_DEFINITIONS),
-    **_keyed(tables.FILE_MANIFEST, domain=_KNOWN_SOURCE),
-    **_keyed(tables.RUN_FILES, _INGESTION, _SOURCE),
-    **_keyed(tables.RAW_ROWS, _INGESTION, _SOURCE, domain=_KNOWN_SOURCE),
-    **_keyed(tables.MONTH_RUNS, domain=_KNOWN_RUN),
-    **_keyed(tables.FACT_DETECTOR, _DETECTOR, _HOUR, _CLASS, domain=_KNOWN_LAYOUT),
-    **_keyed(tables.FACT_MQ, _CROSS_SECTION, _HOUR, _CLASS, domain=_KNOWN_LAYOUT),
-    **_keyed(tables.FACT_QUALITY, _DETECTOR, _HOUR, domain=_KNOWN_LAYOUT),
-    **_keyed(tables.QA_FEATURES, _DETECTOR, _HOUR, _RUN),
-    **_keyed(tables.KPI_VALUES, _INDICATOR, _HOUR, _RUN, entity_id=_KNOWN_ENTITY),
-    **_keyed(tables.CONFIDENCE_SCORES, _VALUE, _INDICATOR, _HOUR, _RUN, entity_id=_KNOWN_ENTITY),
-    **_keyed(tables.ANOMALY_SCORES, _DETECTOR, _HOUR, _RUN),
+    **_keyed(tables.FILE_MANIFEST, _OF_A_SOURCE),
+    **_keyed(tables.RUN_FILES, _DELIVERED, fk_run=_INGESTION, fk_source=_SOURCE),
+    **_keyed(tables.RAW_ROWS, _OF_A_SOURCE, fk_run=_INGESTION, fk_source=_SOURCE),
+    **_keyed(tables.MONTH_RUNS, Constraints(checks={"domain": _KNOWN_RUN})),
+    **STAR_SCHEMA_RULES,
+    **_keyed(tables.ANOMALY_SCORES, fk_detector=_DETECTOR, fk_time=_HOUR, fk_run=_RUN),
 }

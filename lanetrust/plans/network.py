@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +16,23 @@ from lanetrust.layouts import (
     Cutover,
     Kind,
 )
-from lanetrust.operators import anomaly, confidence, dimensions, facts, indicators, marts, readings
+from lanetrust.months import months_between, with_lookback
+from lanetrust.operators import (
+    anomaly,
+    confidence,
+    dimensions,
+    facts,
+    indicators,
+    marts,
+    readings,
+    selection,
+    timeline,
+)
 from lanetrust.session import union_all
 from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
-from lanetrust.tables import (
-    DETECTOR_MASTER,
-    DIM_DETECTOR,
-    DIM_MQ,
-    QA_HISTORY,
-    READINGS,
-    STAGED,
-    Table,
-)
+from lanetrust.tables import DETECTOR_MASTER, DIM_DETECTOR, QA_HISTORY, READINGS, STAGED, Table
 
 DETECTORS = (OLD_DETECTORS, NEW_DETECTORS)
 CROSS_SECTIONS = (OLD_CROSS_SECTIONS,)
@@ -68,18 +72,35 @@ class Network:
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, settings: Settings = Settings()) -> "Network":
         """Over a warehouse's staging tables and dimensions."""
-        return cls(lambda kind: warehouse.read(STAGED[kind]), warehouse.read, settings)
+
+        def staged(kind: Kind) -> DataFrame:
+            return warehouse.read(settings.typed(STAGED[kind]))
+
+        return cls(staged, warehouse.read, settings)
+
+    def months(self) -> list[str]:
+        """The months for which lines of any kind were delivered."""
+        return timeline.months_in(*map(self.read, READINGS.values()))
 
     def in_months(self, months: Collection[str]) -> "Network":
+        """The same network, scanning readings and stored features only in some local months."""
         chosen = F.col("month_key").isin(*months)
-        return replace(self, staged=lambda kind: self.staged(kind).where(chosen))
+        during = calendar.during_months("ts_utc", months, self.settings.zone)
+
+        def read(table: Table) -> DataFrame:
+            return self.read(table).where(during) if table is QA_HISTORY else self.read(table)
+
+        return replace(self, staged=lambda kind: self.staged(kind).where(chosen), read=read)
+
+    def dimension(self, kind: Kind) -> DataFrame:
+        return self.read(dimensions.DIMENSION_OF[kind][0])
 
     def _readings(self, kind: Kind) -> DataFrame:
         staged = self.staged(kind).where(self.settings.fact_policy.allows(kind.layout))
         if kind is NEW_DETECTORS:
-            return facts.new_detector_readings(staged, self.read(DIM_DETECTOR), self.settings.zone)
+            return facts.new_detector_readings(staged, self.dimension(kind), self.settings.zone)
         if kind is OLD_CROSS_SECTIONS:
-            return facts.cross_section_readings(staged, self.read(DIM_MQ), self.settings.zone)
+            return facts.cross_section_readings(staged, self.dimension(kind), self.settings.zone)
         return facts.old_detector_readings(staged, self.settings.zone)
 
     def hours(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
@@ -100,20 +121,22 @@ class Network:
         return detector_hours.selectExpr("entity_id AS det_id15", "ts_utc", "month_key")
 
     def values(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-        return indicators.indicator_values(self.hours(kinds))
+        return indicators.indicator_values(self.hours(kinds), self.settings.catalog)
 
     def rated_values(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
         """Indicator values with their confidence."""
-        return indicators.indicator_values(confidence.with_confidence(self.hours(kinds)))
+        rated = confidence.with_confidence(self.hours(kinds))
+        return indicators.indicator_values(rated, self.settings.catalog)
 
     def scored_values(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
         """Indicator values with their confidence and its component scores."""
-        return confidence.scored_values(self.hours(kinds))
+        return confidence.scored_values(self.hours(kinds), self.settings.catalog)
 
     def hourly_mart(self, kinds: Sequence[Kind] = KINDS, components: bool = True) -> DataFrame:
         """The hourly mart. Without the component scores, it needs no percentile."""
         values = self.scored_values(kinds) if components else self.rated_values(kinds)
-        return marts.kpi_hourly(values, indicators.definitions(values.sparkSession))
+        definitions = indicators.definitions(values.sparkSession, self.settings.catalog)
+        return marts.kpi_hourly(values, definitions)
 
     def places(self) -> DataFrame:
         latest = dimensions.latest_detectors(self.read(DETECTOR_MASTER))
@@ -138,3 +161,9 @@ class Network:
 
     def anomaly_mart(self) -> DataFrame:
         return marts.anomaly_hourly(self.anomaly_scores())
+
+    def anomalies_between(self, start: datetime, end: datetime) -> DataFrame:
+        """A time range of the anomaly mart. Only the months that its baselines need are read."""
+        months = months_between(start, end, self.settings.zone)
+        needed = self.in_months(with_lookback(months, self.settings.anomaly.lookback_days))
+        return selection.between(needed.anomaly_mart(), start, end)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanetrust.functions import calendar
 from lanetrust.months import LOCAL_ZONE, month_of, select_months, utc_days
-from lanetrust.operators.merge import Rule, insert_missing, merge
+from lanetrust.operators.merge import Rule, merge
 from lanetrust.session import materialize
 from lanetrust.sources.warehouse import WHOLE_TABLE, Slice, Warehouse
 from lanetrust.tables import Table
@@ -24,11 +24,17 @@ def reload_months(
     return months
 
 
+def slices_of(table: Table, rows: DataFrame) -> list[Slice]:
+    """The smallest slices that rows fall in. The calendar and the buckets bound their number."""
+    places = rows.selectExpr(*table.partitioning.values()).distinct()
+    return [tuple(place) for place in places.collect()]
+
+
 def _touched(table: Table, updates: DataFrame) -> tuple[DataFrame, Collection[Slice]]:
     if not table.sliced_by:
         return updates, WHOLE_TABLE
     updates = materialize(updates)
-    return updates, [tuple(row) for row in updates.select(*table.sliced_by).distinct().collect()]
+    return updates, slices_of(table, updates)
 
 
 def upsert(
@@ -45,9 +51,11 @@ def upsert(
 
 
 def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Add the rows whose key the table lacks, and leave all stored rows as they are."""
+    """Append the rows whose key the table lacks. No stored file is rewritten."""
     rows, slices = _touched(table, rows)
-    warehouse.replace(table, insert_missing(warehouse.read(table, slices), rows, table.key), slices)
+    missing = rows.join(warehouse.read(table, slices), list(table.key), "anti")
+    if not warehouse.loads(table) or not missing.isEmpty():
+        warehouse.append(table, missing)
 
 
 def on_days_of(months: Collection[str], zone: str = LOCAL_ZONE) -> Column:
@@ -62,9 +70,8 @@ def replace_days(
     daily: DataFrame,
     months: Collection[str],
     zone: str = LOCAL_ZONE,
-    entities: DataFrame | None = None,
 ) -> None:
-    """In a table of UTC days, replace the days that overlap local months, of some or all entities.
+    """In a table of UTC days, replace the days that overlap local months.
 
     A month's first or last UTC day is shared with its neighbour, so ``daily`` must have been
     computed with the neighbours' hours too.
@@ -72,10 +79,7 @@ def replace_days(
     affected = on_days_of(months, zone)
     edges = (month_of(day) for month in months for day in utc_days(month, zone))
     utc_months = sorted({*months, *edges})
-    stored = warehouse.read(table, utc_months)
-    kept = stored.where(~affected)
-    if entities is not None:
-        kept = kept.unionByName(stored.where(affected).join(entities, "entity_id", "anti"))
+    kept = warehouse.read(table, utc_months).where(~affected)
     fresh = daily.where(affected).withColumn("utc_month", calendar.month_key_of("d_utc"))
     rows = kept.unionByName(table.conform(fresh)).hint("rebalance", "utc_month")
     warehouse.replace(table, rows, utc_months)

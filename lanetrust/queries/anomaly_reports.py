@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanetrust.operators import marts, selection, signals
+from lanetrust.operators import marts, signals
 from lanetrust.plans.network import Network
 from lanetrust.queries.anomalies import ANOMALY_INPUT_SQL, ANOMALY_SCORES_SQL
 from lanetrust.queries.dimensions import LATEST_MASTER_ROWS_SQL, UTC_CALENDAR_SQL
@@ -22,7 +22,7 @@ def anomaly_hourly_mart(
     end: datetime = datetime(2023, 3, 1, tzinfo=UTC),
 ) -> DataFrame:
     """The hourly anomaly scores and missing rates of a time range, with the UTC calendar."""
-    hours = selection.between(Network.from_folder(spark, folder).anomaly_mart(), start, end)
+    hours = Network.from_folder(spark, folder).anomalies_between(start, end)
     return ANOMALY_HOURLY_MART.conform(hours).drop("month_key", "created_at")
 
 
@@ -84,9 +84,9 @@ FROM ({ANOMALY_SCORES_SQL}) GROUP BY month_key, model_name
 """
 
 
-def anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_timeline(spark: SparkSession, folder: str, bucket: str = "1 day") -> DataFrame:
     """Scored and anomalous detector-hours per day across the network."""
-    return signals.anomaly_timeline(Network.from_folder(spark, folder).anomaly_mart())
+    return signals.anomaly_timeline(Network.from_folder(spark, folder).anomaly_mart(), bucket)
 
 
 ANOMALY_TIMELINE_SQL = f"""

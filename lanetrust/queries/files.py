@@ -6,41 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanetrust.layouts import KINDS, NEW_DETECTORS, Kind
 from lanetrust.operators import manifest, staging
-from lanetrust.plans.stage import stage_kind
+from lanetrust.plans.stage import trial_rows
 from lanetrust.session import union_all
-from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
-from lanetrust.sources.warehouse import Warehouse
-from lanetrust.tables import FILE_MANIFEST, LANDING_FILES, STAGED
+from lanetrust.sources.unpack import Unpacking, readable, unpack
+from lanetrust.tables import FILE_MANIFEST, LANDING_FILES
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return manifest.current_deliveries(Dataset(spark, folder).read(LANDING_FILES))
+def _blocks(spark: SparkSession, folder: str, how: Unpacking = Unpacking()) -> DataFrame:
+    current = manifest.current_deliveries(Dataset(spark, folder).read(LANDING_FILES))
+    return readable(unpack(current, how))
 
 
-def _of_all_kinds(current: DataFrame, report: Callable[[DataFrame, Kind], DataFrame]) -> DataFrame:
-    return union_all(report(staging.staging_blocks(current, kind), kind) for kind in KINDS)
+def _of_all_kinds(blocks: DataFrame, report: Callable[[DataFrame, Kind], DataFrame]) -> DataFrame:
+    return union_all(report(staging.of_kind(blocks, kind), kind) for kind in KINDS)
 
 
 def resolve_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Which column feeds each staging field in each file, to catch changes of format."""
-    return _of_all_kinds(_current(spark, folder), staging.header_report)
+    return _of_all_kinds(_blocks(spark, folder, Unpacking(heads_only=True)), staging.header_report)
 
 
 def cell_cleansing_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many cells of each field are typed, blank, absent or unparsable, per month and kind."""
-    return _of_all_kinds(_current(spark, folder), staging.cleansing_report)
+    return _of_all_kinds(_blocks(spark, folder), staging.cleansing_report)
 
 
 def trial_load(
     spark: SparkSession, folder: str, prefixes: Sequence[str] = ("ZSA", "KRD"), limit: int = 1000
 ) -> DataFrame:
     """Stage each month's first rows of some detectors, to try a delivery before the full load."""
-    data, kind = Dataset(spark, folder), NEW_DETECTORS
-    warehouse = Warehouse.scratch(data)
-    trial = Settings(name_prefixes=prefixes, max_rows=limit)
-    stage_kind(data.read(LANDING_FILES), warehouse, kind, settings=trial)
-    return staging.first_rows(warehouse.read(STAGED[kind]), kind, limit).select(
+    deliveries, kind = Dataset(spark, folder).read(LANDING_FILES), NEW_DETECTORS
+    return trial_rows(spark, deliveries, kind, limit, prefixes).select(
         "month_key", "row_number", *kind.slot, "qkfz", "vkfz", "source_file"
     )
 

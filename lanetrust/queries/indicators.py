@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanetrust.operators import confidence, marts, timeline
+from lanetrust.operators import confidence, marts
 from lanetrust.operators.indicators import definitions
 from lanetrust.plans import build
 from lanetrust.plans.network import DETECTORS, Network
@@ -19,7 +19,6 @@ from lanetrust.tables import (
     CONFIDENCE_HOURLY_MART,
     KPI_HOURLY_MART,
     KPI_VALUES,
-    READINGS,
     VALUE_HOURLY_MART,
 )
 
@@ -164,8 +163,7 @@ def build_kpi_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star schema for all months of the readings, and report what each table holds."""
     network = Network.from_folder(spark, folder)
     warehouse = Warehouse.scratch(Dataset(spark, folder))
-    months = timeline.months_in(*map(network.read, READINGS.values()))
-    build.build_months(warehouse, network, months)
+    build.build_months(warehouse, network, network.months())
     return build.star_schema_report(warehouse)
 
 

@@ -1,6 +1,6 @@
 """Queries for running the system: run logs, audits and the published marts."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 
 from lanetrust import tables
 from lanetrust.layouts import DETECTOR
-from lanetrust.operators import audit, confidence, facts, lineage, timeline
-from lanetrust.operators.indicators import definitions
-from lanetrust.plans import constraints, publish, runs
+from lanetrust.operators import audit, confidence, facts, lineage, reconciliation
+from lanetrust.operators.anomaly import AnomalyModel
+from lanetrust.operators.readings import is_late
+from lanetrust.plans import build, constraints, publish, refresh, runs
 from lanetrust.plans.network import Network
 from lanetrust.queries.anomalies import ANOMALY_INPUT_SQL
 from lanetrust.queries.anomaly_reports import DATED_SCORES_SQL
 from lanetrust.queries.dashboard import HOURS_BY_UTC_MONTH_SQL
-from lanetrust.queries.indicators import STAR_SCHEMA_ROWS_SQL
-from lanetrust.session import materialize
+from lanetrust.queries.facts import (
+    DETECTOR_HOURS_SQL,
+    FACT_DETECTOR_HOURLY_SQL,
+    FACT_MQ_HOURLY_SQL,
+    IS_LATE_SQL,
+)
+from lanetrust.queries.indicators import KPI_VALUES_SQL, STAR_SCHEMA_ROWS_SQL
+from lanetrust.queries.readings import BEST_MQ_LINES_SQL, BEST_NEW_LINES_SQL, BEST_OLD_LINES_SQL
+from lanetrust.session import materialize, union_all
+from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
 
@@ -126,7 +135,7 @@ WHERE ingestion_run_id IS NOT NULL GROUP BY ingestion_run_id
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many input rows break each key, foreign key and check."""
-    return audit.violations(constraints.INPUT_RULES, Dataset(spark, folder).read)
+    return audit.violations(constraints.INPUT_RULES, Dataset(spark, folder).read).drop("n_rows")
 
 
 CONSTRAINT_AUDIT_SQL = """
@@ -216,10 +225,7 @@ def publish_report_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the eight reporting marts as views, and report what each holds."""
     network = Network.from_folder(spark, folder)
     warehouse = Warehouse.scratch(Dataset(spark, folder))
-    months = timeline.months_in(*map(network.read, tables.READINGS.values()))
-    publish.publish_marts(
-        warehouse, network.scored_values(), definitions(spark), network.anomaly_scores(), months
-    )
+    publish.publish_network(warehouse, network, network.months())
     return publish.mart_report(publish.register_views(warehouse))
 
 
@@ -236,3 +242,177 @@ UNION ALL SELECT 'anomaly_monthly', count(DISTINCT (det_id15, month_key)), count
     FROM scores
 UNION ALL SELECT 'anomaly_summary', count(DISTINCT month_key), count(DISTINCT month_key) FROM scores
 """
+
+
+def refresh_report_marts(
+    spark: SparkSession,
+    folder: str,
+    corrected: Sequence[str] = ("2022_12", "2023_03"),
+    withdrawn: Sequence[str] = ("2023_04",),
+) -> DataFrame:
+    """How the published marts change when months get their late lines or are withdrawn."""
+    settings = Settings(anomaly=AnomalyModel(min_rows=0))
+    punctual = Network.from_folder(spark, folder, settings, ~is_late())
+    in_force = Network.from_folder(spark, folder, settings, ~F.col("month_key").isin(*withdrawn))
+    warehouse, features = Warehouse.scratch(Dataset(spark, folder)), punctual.stored_features()
+
+    refresh.rebuild_months(warehouse, punctual, punctual.months(), features)
+    before = publish.read_marts(warehouse)
+    refreshed = refresh.rebuild_months(warehouse, in_force, [*corrected, *withdrawn], features)
+    run_ids = [run.run_id for run in refreshed.runs.values()]
+    return publish.mart_changes(before, publish.read_marts(warehouse), run_ids)
+
+
+MART_MONTHS_SQL = f"""
+WITH hourly AS (
+    SELECT *, strftime(timezone('Europe/Berlin', ts_utc), '%Y_%m')
+        IN ('2022_12', '2023_03', '2023_04') AS refreshed
+    FROM ({HOURS_BY_UTC_MONTH_SQL})
+),
+scores AS ({DATED_SCORES_SQL})
+SELECT unnest(['kpi_hourly_mart', 'value_hourly_mart', 'confidence_hourly_mart']) AS mart,
+    utc_month AS mart_month, count(*) AS n_rows,
+    unnest([sum(value), sum(value), sum(confidence_score)])::DOUBLE AS total,
+    count(*) FILTER (refreshed) AS recomputed
+FROM hourly GROUP BY utc_month
+UNION ALL SELECT 'kpi_daily_mart', utc_month, count(*), sum(mean), NULL
+    FROM (
+        SELECT utc_month, avg(value) AS mean FROM hourly
+        GROUP BY utc_month, kpi_id, entity_type, entity_id, d_utc
+    ) GROUP BY ALL
+UNION ALL SELECT unnest(['anomaly_hourly_mart', 'anomaly_daily']), utc_month,
+    unnest([count(*), count(DISTINCT (det_id15, d_utc))]), count(*) FILTER (is_anomaly), NULL
+    FROM scores GROUP BY utc_month
+UNION ALL SELECT unnest(['anomaly_monthly', 'anomaly_summary']), month_key,
+    unnest([count(DISTINCT det_id15), 1]), count(*) FILTER (is_anomaly), NULL
+    FROM scores GROUP BY month_key
+"""
+IN_FORCE_SQL = f"""
+month_key <> '2023_04' AND (month_key IN ('2022_12', '2023_03') OR NOT ({IS_LATE_SQL}))
+"""
+REFRESH_REPORT_MARTS_SQL = f"""
+WITH before AS (
+    WITH readings_old AS (FROM main.readings_old WHERE NOT ({IS_LATE_SQL})),
+    readings_new AS (FROM main.readings_new WHERE NOT ({IS_LATE_SQL})),
+    readings_mq AS (FROM main.readings_mq WHERE NOT ({IS_LATE_SQL}))
+    FROM ({MART_MONTHS_SQL})
+),
+after AS (
+    WITH readings_old AS (FROM main.readings_old WHERE {IN_FORCE_SQL}),
+    readings_new AS (FROM main.readings_new WHERE {IN_FORCE_SQL}),
+    readings_mq AS (FROM main.readings_mq WHERE {IN_FORCE_SQL})
+    FROM ({MART_MONTHS_SQL})
+)
+SELECT mart, mart_month, coalesce(before.n_rows, 0) AS rows_before,
+    coalesce(after.n_rows, 0) AS rows_after, coalesce(after.total, 0) AS total_after,
+    coalesce(after.recomputed, 0 * before.recomputed) AS rows_recomputed
+FROM before FULL JOIN after USING (mart, mart_month)
+"""
+
+
+def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema, and count its stored rows that break a key, foreign key or check."""
+    network = Network.from_folder(spark, folder)
+    given = Dataset(spark, folder, only=(tables.DIM_DETECTOR, tables.DIM_MQ))
+    warehouse = Warehouse.scratch(given)
+    build.build_months(warehouse, network, network.months())
+    return audit.violations(constraints.STAR_SCHEMA_RULES, warehouse.read)
+
+
+WAREHOUSE_AUDIT_SQL = f"""
+WITH hours AS (
+    SELECT count(*) AS n,
+        count(*) FILTER (det_id15 NOT IN (SELECT det_id15 FROM dim_detector)) AS unknown
+    FROM ({DETECTOR_HOURS_SQL})
+),
+indicators AS (
+    SELECT count(*) AS n, count(*) FILTER (entity_id <= 0) AS wrong FROM ({KPI_VALUES_SQL})
+),
+months AS (
+    SELECT strptime(month_key, '%Y_%m') AS first_day FROM (
+        SELECT month_key FROM readings_old UNION SELECT month_key FROM readings_new
+        UNION SELECT month_key FROM readings_mq)
+),
+audited (table_name, n_rows, rules, broken) AS (
+    SELECT 'dim_detector', count(*), ['unique', 'fk_mq', 'primary_key'],
+        [count(det_name_alt) - count(DISTINCT det_name_alt),
+         count(*) FILTER (mq_id15 NOT IN (SELECT mq_id15 FROM dim_mq))] FROM dim_detector
+    UNION ALL SELECT 'dim_mq', count(*), ['unique', 'primary_key'],
+        [count(*) - count(DISTINCT mq_kurzname)] FROM dim_mq
+    UNION ALL SELECT 'dim_vehicle_class', 3, ['unique', 'primary_key'], []
+    UNION ALL SELECT 'kpi_definition', 6, ['unique', 'primary_key'], []
+    UNION ALL SELECT 'dim_time_hour', sum(date_diff('hour', timezone('Europe/Berlin', first_day),
+        timezone('Europe/Berlin', first_day + INTERVAL 1 MONTH))), ['primary_key'], [] FROM months
+    UNION ALL SELECT 'fact_detector_hourly', 3 * n,
+        ['fk_detector', 'primary_key', 'fk_time', 'fk_class', 'layout'], [3 * unknown] FROM hours
+    UNION ALL SELECT 'fact_mq_hourly', count(*),
+        ['fk_mq', 'primary_key', 'fk_time', 'fk_class', 'layout'], [] FROM ({FACT_MQ_HOURLY_SQL})
+    UNION ALL SELECT 'fact_quality_hourly', n,
+        ['fk_detector', 'primary_key', 'fk_time', 'layout'], [unknown] FROM hours
+    UNION ALL SELECT 'qa_features_hourly', n,
+        ['fk_detector', 'primary_key', 'fk_time', 'fk_run'], [unknown] FROM hours
+    UNION ALL SELECT 'kpi_values', n,
+        ['entity', 'primary_key', 'fk_time', 'fk_kpi', 'fk_run'], [wrong] FROM indicators
+    UNION ALL SELECT 'confidence_scores', n,
+        ['entity', 'primary_key', 'fk_time', 'fk_kpi', 'fk_run', 'fk_value'], [wrong]
+        FROM indicators
+)
+SELECT table_name, unnest(rules) AS rule, n_rows::BIGINT AS n_rows,
+    unnest(list_resize(broken, len(rules), 0)) AS violations
+FROM audited
+"""
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readings table and month, the lines that became facts and those each step dropped."""
+    network = Network.from_folder(spark, folder)
+    return union_all(
+        reconciliation.line_fates(network.read(table), kind, network.dimension(kind)).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for kind, table in tables.READINGS.items()
+    )
+
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH lines (table_name, month_key, line_id, k, d, h, right_layout) AS (
+    SELECT 'readings_new', month_key, line_id, det_name_alt, datum_ortszeit, stunde_ortszeit,
+        month_key >= '2023' FROM readings_new
+    UNION ALL SELECT 'readings_old', month_key, line_id, detid_15::VARCHAR, tag, stunde,
+        month_key < '2023' FROM readings_old
+    UNION ALL SELECT 'readings_mq', month_key, line_id, mq_name, tag, stunde,
+        month_key < '2023' FROM readings_mq
+),
+delivered AS (
+    SELECT table_name, month_key, right_layout, count(*) AS n_rows, count(DISTINCT line_id) n_lines,
+        count(DISTINCT line_id) FILTER (
+            k IS NOT NULL AND strftime(d, '%Y_%m') = month_key AND h BETWEEN 0 AND 23) AS n_valid
+    FROM lines GROUP BY ALL
+),
+winners (table_name, month_key, known, timely) AS (
+    SELECT 'readings_new', month_key, det_name_alt IN (SELECT det_name_alt FROM dim_detector),
+        utc IS NULL OR epoch_us(utc) % 3600000000 = 0
+            AND strftime(timezone('Europe/Berlin', utc), '%Y_%m') = month_key
+    FROM ({BEST_NEW_LINES_SQL})
+    UNION ALL SELECT 'readings_old', month_key, true, true FROM ({BEST_OLD_LINES_SQL})
+    UNION ALL SELECT 'readings_mq', month_key, mq_name IN (SELECT mq_kurzname FROM dim_mq), true
+    FROM ({BEST_MQ_LINES_SQL})
+),
+staged AS (
+    SELECT table_name, month_key, true AS right_layout, count(*) AS n_staged,
+        count(*) FILTER (known) AS n_known, count(*) FILTER (known AND timely) AS n_timely
+    FROM winners GROUP BY ALL
+),
+built AS (
+    SELECT 'readings_' || source_layout AS table_name, month_key, count(*) // 3 AS n_loaded
+    FROM ({FACT_DETECTOR_HOURLY_SQL}) GROUP BY ALL
+    UNION ALL SELECT 'readings_mq', month_key, count(*) // 3
+    FROM ({FACT_MQ_HOURLY_SQL}) GROUP BY ALL
+)
+SELECT table_name, month_key, n_rows, n_rows - n_lines AS replayed, n_lines - n_valid AS invalid,
+    if(right_layout, 0, n_valid) AS wrong_layout, coalesce(n_valid - n_staged, 0) AS superseded,
+    coalesce(n_staged - n_known, 0) AS unmapped, coalesce(n_known - n_timely, 0) AS bad_time,
+    coalesce(n_timely - n_loaded, 0) AS collided, coalesce(n_loaded, 0) AS loaded
+FROM delivered LEFT JOIN staged USING (table_name, month_key, right_layout)
+LEFT JOIN built USING (table_name, month_key)
+"""

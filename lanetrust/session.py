@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -28,6 +27,12 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A row group goes to one task, and one of the default size can hold many minutes of work.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.row.count.limit": 100_000,
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 8,
+}
 
 
 def build_session(
@@ -55,24 +60,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor."""
     path = scratch_folder(rows.sparkSession, "step")
-    # A row group goes to one task, and one of the default size can hold many millions of rows.
-    rows.write.option("parquet.block.row.count.limit", 100_000).parquet(path)
+    rows.write.options(**_SMALL_ROW_GROUPS).partitionBy(*partitioned_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions in a block. Lost partitions are recomputed from the lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -1,16 +1,20 @@
 """Everything that can be set about the jobs, in code or in a TOML file."""
 
+import re
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
-from lanetrust.layouts import Cutover, LayoutPolicy, Policy
+from lanetrust.layouts import KINDS, Cutover, LayoutPolicy, Policy
 from lanetrust.months import LOCAL_ZONE
 from lanetrust.operators.anomaly import AnomalyModel
 from lanetrust.operators.guardrail import Thresholds
-from lanetrust.operators.indicators import INDICATORS
+from lanetrust.operators.indicators import INDICATORS, Indicator
 from lanetrust.sources.unpack import TextFormat
+from lanetrust.tables import Table
+
+_FACT_COLUMNS = {"q": "flow_q", "v": "speed_v"}
 
 
 @dataclass(frozen=True)
@@ -22,24 +26,37 @@ class Settings:
     """Which layout's files are staged in a month."""
     keep_repeated_hour: bool = False
     """Stage both readings of the hour that autumn repeats, where the device tells them apart."""
-    name_prefixes: Sequence[str] = ()
-    """For trial loads: stage only the new-layout detectors whose names start like this."""
-    max_rows: int | None = None
-    """For trial loads: stage at most this many rows per month and kind."""
+    column_types: Mapping[str, str] = field(default_factory=dict)
+    """Other types for measures, such as ``{"vkfz": "decimal(18,6)"}`` to keep a speed of 47.5."""
     fact_policy: Policy = Cutover()
     """Which layout's staged readings are checked and become facts in a month."""
     thresholds: Thresholds = Thresholds()
     repair_dimensions: bool = True
-    indicators: Sequence[str] = tuple(indicator.name for indicator in INDICATORS)
-    """The indicators that may be computed."""
+    catalog: Sequence[Indicator] = INDICATORS
+    """The indicators that are defined."""
+    indicators: Sequence[str] | None = None
+    """The names of those that may be computed; by default all."""
     anomaly: AnomalyModel = AnomalyModel()
 
+    def __post_init__(self) -> None:
+        measures = {name for kind in KINDS for name in kind.measures}
+        for name, type_ in self.column_types.items():
+            if name not in measures or not re.fullmatch(r"int|bigint|decimal\(\d+,[0-6]\)", type_):
+                raise ValueError(f"cannot read {name} as {type_}")
+
+    def typed(self, table: Table) -> Table:
+        """The table with ``column_types`` applied. Facts widen to hold a retyped flow or speed."""
+        metrics = {name[0] for kind in KINDS for name in kind.traffic if name in self.column_types}
+        widened = {_FACT_COLUMNS[metric]: "decimal(38,6)" for metric in metrics}
+        return table.retyped({**self.column_types, **widened})
+
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":
         """Read settings whose keys and tables are named like the fields here."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         sections = {
             "formats": lambda table: {url: TextFormat(**form) for url, form in table.items()},
+            "catalog": lambda entries: [Indicator(**entry) for entry in entries],
             "staging_policy": _policy,
             "fact_policy": _policy,
             "thresholds": lambda table: Thresholds(**table),

@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanetrust.functions import calendar
 from lanetrust.months import first_day, shift
@@ -18,13 +19,19 @@ from lanetrust.tables import Table
 
 URL_SETTING = "spark.lanetrust.database.url"
 
-_TEXT_TYPE = "VARCHAR(4000)"
+_DERBY_LENGTH = 32672
+"""Derby cannot compare its unbounded text, so it gets its longest bounded type."""
 
 
 def _in_dates(column: str, start: date, end: date) -> str:
     return f""""{column}" >= {{d '{start}'}} AND "{column}" < {{d '{end}'}}"""
 
 
+def _whole_or_error(column: str, length: int) -> Column:
+    too_long = F.raise_error(F.lit(f"{column} has a text of more than {length} bytes"))
+    return F.when(F.octet_length(column) > length, too_long).otherwise(F.col(column))
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL, properties such as the user, and how many connections it should see at once."""
@@ -59,12 +66,18 @@ class Database:
     ) -> None:
         """Replace months of a database table, which is created if it does not exist.
 
-        Executors load a temporary table in parallel, and one transaction then swaps its distinct
-        rows in. So a task that runs twice doubles nothing, and readers never see half a month.
+        Executors load a temporary table in parallel, and one transaction per month then swaps its
+        distinct rows in. So a task that runs twice doubles nothing, and readers never see half a
+        month. No text is cut: one that the database cannot hold fails the load before any swap.
         """
         target, incoming = f'"{table.name}"', f'"load_{uuid.uuid4().hex}"'
+        text_type = "TEXT"
+        if self.url.startswith("jdbc:derby:"):
+            text_type = f"VARCHAR({_DERBY_LENGTH})"
+            texts = (name for name, type_ in table.types.items() if type_ == "string")
+            rows = rows.withColumns({name: _whole_or_error(name, _DERBY_LENGTH) for name in texts})
         types = {
-            f'"{name}"': _TEXT_TYPE if type_ == "string" else type_.upper()
+            f'"{name}"': text_type if type_ == "string" else type_.upper()
             for name, type_ in table.types.items()
         }
         with self._transaction() as statement:
@@ -78,12 +91,14 @@ class Database:
         try:
             spread = loaded.repartition(self.connections, *table.key)
             spread.write.jdbc(self.url, incoming, "append", properties)
-            with self._transaction() as statement:
-                for month in months:
-                    days = _in_dates(date_column, first_day(month), first_day(shift(month, 1)))
+            typed = ", ".join(f"CAST({name} AS {type_})" for name, type_ in types.items())
+            for month in months:
+                days = _in_dates(date_column, first_day(month), first_day(shift(month, 1)))
+                with self._transaction() as statement:
                     statement.execute(f"DELETE FROM {target} WHERE {days}")
-                typed = ", ".join(f"CAST({name} AS {type_})" for name, type_ in types.items())
-                statement.execute(f"INSERT INTO {target} SELECT DISTINCT {typed} FROM {incoming}")
+                    statement.execute(
+                        f"INSERT INTO {target} SELECT DISTINCT {typed} FROM {incoming} WHERE {days}"
+                    )
         finally:
             with self._transaction() as statement:
                 statement.execute(f"DROP TABLE {incoming}")

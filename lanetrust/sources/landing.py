@@ -1,43 +1,47 @@
 """The landing folder, where fetched source files wait: ``<landing>/<YYYY_MM>/<kind>/<file>``.
 
-Each file is one *delivery*, a row shaped like ``tables.LANDING_FILES``. Whoever fetches a file can
-describe it in a JSON receipt below ``<landing>/receipts``, written before the file itself. That
-allows several deliveries of one URL side by side. A file without a receipt is its own source, dated
-by its modification time.
+Each file is one *delivery*: a row shaped like ``tables.LANDING_FILES``, but with the file's
+``path`` in the place of ``content``. Joins and shuffles thus move no file, and the task that needs
+the bytes streams them, whatever their size.
 
-Spark reads a file as one value, so a compressed file must stay under 2 GB. It passes over files of
-no bytes, so these are seen only through their receipts.
+Whoever fetches a file can describe it in a JSON receipt below ``<landing>/receipts``, written
+before the file itself. That allows several deliveries of one URL side by side. A file without a
+receipt is its own source, dated by its modification time.
 """
 
+import re
 from collections.abc import Collection, Iterator
-from uuid import uuid4
+from io import BufferedReader
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from lanetrust.layouts import KINDS, kind_name
 from lanetrust.months import MONTH_PATTERN
-from lanetrust.session import literal_rows, union_all
+from lanetrust.session import literal_rows
 from lanetrust.sources.folders import Folder
+from lanetrust.sources.streams import create_file, list_files, open_file
 from lanetrust.tables import LANDING_FILES
 
 Landing = str | DataFrame
-"""A landing folder, or deliveries that are already a table."""
+"""A landing folder, or deliveries that are already a table, with a ``path`` or with ``content``."""
 
 ANY_AGE = {"maxFileAge": "36500d"}
 """Without this option, a stream ignores files dated a week before the newest one it has seen."""
 
 _RECEIPTS = "receipts"
 _RECEIPT_SCHEMA = (
-    "file string, bytes bigint, delivery_id bigint, source_url string, fetched_at timestamp, "
-    "etag string, last_modified string"
+    "file string, delivery_id bigint, source_url string, fetched_at timestamp, etag string, "
+    "last_modified string"
 )
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_PATTERN = f"/(({MONTH_PATTERN}/(?:{'|'.join(kind.name for kind in KINDS)}))/[^/]+)$"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint"
+_FILE_PATTERN = f"(?s)/({MONTH_PATTERN}/(?:{'|'.join(kind.name for kind in KINDS)})/[^/]+)$"
 _MONTH_GLOB = "[0-9][0-9][0-9][0-9]_[01][0-9]"
+# The only files that are no deliveries: unfinished writes, and the checksums that Hadoop keeps.
+_BY_PRODUCT = re.compile(r"\..*\.(draft|crc)")
 
 
 def landed_months(spark: SparkSession, landing: Landing) -> list[str]:
@@ -53,78 +57,95 @@ def landed_months(spark: SparkSession, landing: Landing) -> list[str]:
 def read_deliveries(
     spark: SparkSession, landing: Landing, months: Collection[str] | None = None
 ) -> DataFrame:
-    """The deliveries of some months, or of all. Content is read only by plans that use it."""
+    """The deliveries of some months, or of all. No file is opened."""
     if isinstance(landing, DataFrame):
         return landing if months is None else landing.where(F.col("month_key").isin(*months))
-    found = [month for month in landed_months(spark, landing) if months is None or month in months]
-    if not found:
-        return literal_rows(spark, [], LANDING_FILES.schema)
-    receipts = _read_receipts(Folder(spark, landing))
-    files = _scan(spark.read).load([f"{landing}/{month}" for month in found])
-    deliveries = _describe(_with_empty_files(files, receipts), receipts)
-    return deliveries.where(F.col("month_key").isin(found))
+    return as_deliveries(_listing(spark, landing, months), landing)
 
 
-def stream_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """The files as they arrive. ``as_deliveries`` completes each batch of them."""
-    folder = Folder(spark, landing)
-    folder.make(_RECEIPTS)
-    files = _scan(spark.readStream).options(maxFilesPerTrigger=files_per_batch, **ANY_AGE)
-    receipts = spark.readStream.schema(_RECEIPT_SCHEMA).options(**ANY_AGE)
-    return _with_empty_files(
-        files.load(f"{folder.path}/{_MONTH_GLOB}"), receipts.json(f"{folder.path}/{_RECEIPTS}")
+def _files_in(folder: str) -> pa.RecordBatch:
+    files = [file for file in list_files(folder) if not _BY_PRODUCT.fullmatch(file.base_name)]
+    # Hadoop keeps only milliseconds, and a stream must date a file just as this listing does.
+    times = [file.mtime_ns // 10**6 * 1000 for file in files]
+    return pa.record_batch(
+        {
+            "path": pa.array([f"{folder}/{file.base_name}" for file in files], pa.string()),
+            "modificationTime": pa.array(times, pa.timestamp("us", "UTC")),
+            "length": pa.array([file.size for file in files], pa.int64()),
+        }
     )
 
 
-def as_deliveries(files: DataFrame, landing: str) -> DataFrame:
-    """Join a batch of ``stream_files`` to the receipts as they stand now."""
-    return _describe(files, _read_receipts(Folder(files.sparkSession, landing)))
+def _listing(spark: SparkSession, landing: str, months: Collection[str] | None) -> DataFrame:
+    """Every file of the months, listed by tasks.
 
+    Spark's own file sources would pass over files of no bytes and names that start with ``_``.
+    """
 
-def _scan(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    return reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(_files_in, batch["folder"].to_pylist())
 
+    root = Folder(spark, landing).address
+    found = (month for month in landed_months(spark, landing) if months is None or month in months)
+    folders = [(f"{root}/{month}/{kind.name}",) for month in found for kind in KINDS]
+    return literal_rows(spark, folders, "folder string").mapInArrow(list_folders, _FILE_SCHEMA)
 
-def _read_receipts(folder: Folder) -> DataFrame:
-    if not folder.exists(_RECEIPTS):
-        return literal_rows(folder.spark, [], _RECEIPT_SCHEMA)
-    return folder.spark.read.schema(_RECEIPT_SCHEMA).json(f"{folder.path}/{_RECEIPTS}").distinct()
 
-
-def _with_empty_files(files: DataFrame, receipts: DataFrame) -> DataFrame:
-    # Month and kind come from the scan's metadata, so that a filter on them skips whole files.
-    placed = files.withColumns(
-        {
-            "file": F.regexp_extract("path", _FILE_PATTERN, 1),
-            "place": F.regexp_extract("_metadata.file_path", _FILE_PATTERN, 2),
-        }
-    )
-    return union_all([placed.where("place != ''"), _empty_files(receipts)])
+def stream_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    """The paths of files as they arrive. ``as_deliveries`` completes each batch of them."""
+    folder = Folder(spark, landing)
+    folder.make()
+    files = spark.readStream.format("binaryFile").schema(f"{_FILE_SCHEMA}, content binary")
+    files = files.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_AGE)
+    return files.load(f"{folder.path}/{_MONTH_GLOB}").drop("content")
 
 
-def _empty_files(receipts: DataFrame) -> DataFrame:
-    return receipts.where("bytes = 0").selectExpr(
-        "file",
-        "substring_index(file, '/', 2) AS place",
-        "source_url AS path",
-        "fetched_at AS modificationTime",
-        "X'' AS content",
-    )
+def unstreamed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The files that ``stream_files`` never reports: empty ones, and those Spark deems hidden."""
+    return _listing(spark, landing, None).where("length = 0 OR path RLIKE '/[._][^/]*$'")
 
 
-def _describe(files: DataFrame, receipts: DataFrame) -> DataFrame:
-    described = files.join(receipts, "file", "left").selectExpr(
+def as_deliveries(files: DataFrame, landing: str) -> DataFrame:
+    """Join listed files to the receipts as they stand now."""
+    file = F.regexp_extract("path", _FILE_PATTERN, 1)
+    placed = files.withColumn("file", file).where("file != ''")
+    return placed.join(_receipts(Folder(files.sparkSession, landing)), "file", "left").selectExpr(
         "coalesce(delivery_id, unix_micros(modificationTime)) AS delivery_id",
         "coalesce(source_url, path) AS source_url",
-        "substring_index(place, '/', 1) AS month_key",
-        "regexp_extract(place, '/([a-z]+)_(.+)', 1) AS dataset_version",
-        "regexp_extract(place, '/([a-z]+)_(.+)', 2) AS source_type",
+        "regexp_extract(file, '/([a-z]+)_([a-z_]+)/', 1) AS dataset_version",
+        "regexp_extract(file, '/([a-z]+)_([a-z_]+)/', 2) AS source_type",
+        "substring_index(file, '/', 1) AS month_key",
         "coalesce(fetched_at, modificationTime) AS fetched_at",
         "etag",
         "last_modified",
-        "content",
+        "path",
     )
-    return LANDING_FILES.conform(described)
+
+
+def _receipts(folder: Folder) -> DataFrame:
+    if not folder.exists(_RECEIPTS):
+        return literal_rows(folder.spark, [], _RECEIPT_SCHEMA)
+    return folder.spark.read.schema(_RECEIPT_SCHEMA).json(f"{folder.path}/{_RECEIPTS}").distinct()
+
+
+def for_reading(deliveries: DataFrame) -> DataFrame:
+    """Deal paths out over all tasks. Left to itself, Spark would give such small rows to just one."""
+    if "path" not in deliveries.columns:
+        return deliveries
+    tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return deliveries.repartition(tasks, "path")
+
+
+def contents(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
+    """Inside a task: the bytes of each delivery as a stream, which stays open until the next."""
+    if "path" in batch.column_names:
+        streams = map(open_file, batch["path"].to_pylist())
+    else:
+        streams = (BufferedReader(pa.BufferReader(cell.as_buffer())) for cell in batch["content"])
+    for stream in streams:
+        with stream:
+            yield stream
 
 
 def deposit(deliveries: DataFrame, landing: str) -> None:
@@ -139,27 +160,22 @@ def deposit(deliveries: DataFrame, landing: str) -> None:
     )
     is_placed = F.concat(F.lit("/"), file).rlike(f"^{_FILE_PATTERN}")
     misplaced = F.raise_error(F.concat(F.lit("not a month and kind of source: "), file))
-    named = deliveries.withColumn("file", F.when(is_placed, file).otherwise(misplaced))
-
-    receipts = named.withColumn("bytes", F.length("content")).select(
-        "file", "bytes", "delivery_id", "source_url", "fetched_at", "etag", "last_modified"
+    named = LANDING_FILES.conform(deliveries).withColumn(
+        "file", F.when(is_placed, file).otherwise(misplaced)
     )
+
+    receipts = named.select(StructType.fromDDL(_RECEIPT_SCHEMA).names)
     receipts.write.json(
         f"{landing}/{_RECEIPTS}", mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     )
 
-    uri = Folder(deliveries.sparkSession, landing).uri.replace("s3a://", "s3://")
+    root = Folder(deliveries.sparkSession, landing).address
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(batch["file"].to_pylist(), batch["content"], strict=True):
-                parent = f"{root}/{path.rpartition('/')[0]}"
-                draft = f"{parent}/.{uuid4().hex}"
-                files.create_dir(parent)
-                with files.open_output_stream(draft, compression=None) as stream:
+                with create_file(f"{root}/{path}") as stream:
                     stream.write(content.as_buffer())
-                files.move(draft, f"{root}/{path}")
             yield batch.select(["file"])
 
     written = named.select("file", "content").mapInArrow(write_files, "file string")

@@ -28,6 +28,13 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(rest)}")
 
 
+def list_files(folder: str) -> list[fs.FileInfo]:
+    """Every file directly in a folder, whatever its name or size; none if it does not exist."""
+    files, name = _locate(folder)
+    entries = files.get_file_info(fs.FileSelector(name, allow_not_found=True))
+    return [entry for entry in entries if entry.is_file]
+
+
 def open_file(path: str) -> BinaryIO:
     """The stored bytes of a file, whatever its name says about compression."""
     files, name = _locate(path)

@@ -1,12 +1,12 @@
 """Unpack deliveries into blocks of whole lines that Spark can parse anywhere.
 
-Gzip cannot be split and Spark cannot read tar, so this step is Python. It only decompresses, with
-bounded memory, and looks at each text's first line. The blocks are then shuffled, so that the far
-larger work of parsing a huge file is spread over the cluster.
+Gzip cannot be split and Spark cannot read tar, so this step is Python. It only decompresses, once
+and with bounded memory, and looks at each text's first line. The blocks are then written down in
+small row groups, so that the far larger work of parsing a huge file is spread over the cluster.
 """
 
+import codecs
 import gzip
-import io
 import re
 import tarfile
 import zlib
@@ -22,13 +22,16 @@ from pyspark.sql.types import StructType
 
 from lanetrust.functions.cells import CELL_PATTERN, QUOTED_PATTERN
 from lanetrust.layouts import NEW, OLD
+from lanetrust.session import materialize
+from lanetrust.sources.landing import contents, for_reading
 
 SOURCE_COLUMNS = ("source_url", "month_key", "dataset_version", "source_type")
 BLOCK_SCHEMA = (
     "source_url string, month_key string, dataset_version string, source_type string, "
-    "error string, member string, member_index int, delimiter string, first_cells array<string>, "
-    "has_header boolean, rows_before bigint, first_line bigint, n_lines int, text string"
+    "error string, member string, position int, delimiter string, first_cells array<string>, "
+    "has_header boolean, first_line bigint, n_lines int, text string"
 )
+BLOCK_KEY = ["source_url", "position", "first_line"]
 BLOCK_CHARS = 256 * 1024
 
 # The delimiters, in the order in which they win a tie.
@@ -36,7 +39,9 @@ _DELIMITERS = {NEW: ",;\t", OLD: ";,\t"}
 # A first line is a header if one of its cells has one of these characters.
 _HEADER_SIGN = re.compile("[A-Za-zÄÖÜäöü_ ]")
 _BATCH_CHARS = 16 * 1024 * 1024
-_DAMAGE = (OSError, EOFError, zlib.error, tarfile.TarError)
+_BATCH_ROWS = 10_000
+# Other errors, such as a store that does not answer, say nothing about the file: the task fails.
+_DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, tarfile.TarError)
 
 
 @dataclass(frozen=True)
@@ -60,12 +65,13 @@ class Unpacking:
     """What to take from the deliveries.
 
     ``formats`` maps URL patterns such as ``*/2021_03/*`` to formats; the first match applies.
-    ``wanted`` chooses archive members by name, and ``max_members`` the first of them by name.
+    ``wanted`` chooses archive members by name. With ``heads_only`` a text gives just its first
+    block, without the lines; all of it is still checked for damage.
     """
 
     formats: Mapping[str, TextFormat] = field(default_factory=dict)
     wanted: Callable[[str], bool] | None = None
-    max_members: int | None = None
+    heads_only: bool = False
     block_chars: int = BLOCK_CHARS
 
     def format_of(self, url: str) -> TextFormat:
@@ -73,29 +79,55 @@ class Unpacking:
         return next(matching, TextFormat())
 
 
-def _texts(content: bytes, layout: str, form: TextFormat) -> Iterator[tuple[str, IO[bytes]]]:
+class _StrictHeader(tarfile.TarInfo):
+    """Refuses a cut or corrupt header, which by default is taken for the end of the archive."""
+
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return tarfile.TarInfo.fromtarfile(archive)
+        except tarfile.EOFHeaderError:
+            raise
+        except tarfile.HeaderError as error:
+            raise tarfile.ReadError(f"{error} at byte {archive.offset}") from error
+
+
+def _remainder(stream: IO[bytes]) -> Iterator[bytes]:
+    return iter(lambda: stream.read(BLOCK_CHARS), b"")
+
+
+def _texts(file: IO[bytes], layout: str, form: TextFormat) -> Iterator[tuple[str, IO[bytes]]]:
     """Each text of a delivery with its member name, in stored order."""
-    if not content:
+    if not file.peek(1):
         raise EOFError("the file is empty")
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if form.compressed else io.BytesIO(content)
+    stream = gzip.GzipFile(fileobj=file, mode="rb") if form.compressed else file
     if layout == OLD:
         yield "", stream
         return
-    with tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace") as archive:
+    options = {"tarinfo": _StrictHeader, "encoding": "utf-8", "errors": "replace"}
+    with tarfile.open(fileobj=stream, mode="r|", **options) as archive:
         for member in archive:
             name = member.name.lower()
             if member.isfile() and name.endswith((".csv", ".csv.gz")):
                 inner = archive.extractfile(member)
-                yield member.name, gzip.GzipFile(fileobj=inner) if name.endswith(".gz") else inner
-    while stream.read(BLOCK_CHARS):  # Gzip verifies its checksum only at the very end.
-        pass
+                packed = name.endswith(".gz")
+                yield member.name, gzip.GzipFile(fileobj=inner, mode="rb") if packed else inner
+        # This also reads on to the very end, where gzip verifies its checksum.
+        if any(rest.strip(b"\0") for rest in _remainder(archive.fileobj)):
+            raise tarfile.ReadError("data follows the end of the archive")
 
 
 def _blocks(text: IO[bytes], form: TextFormat, size: int) -> Iterator[str]:
     """Runs of whole lines, joined by LF and without a final line end."""
-    reader = io.TextIOWrapper(text, form.encoding, errors="replace", newline="\n")
-    while block := reader.read(size) + reader.readline():
-        yield block.replace("\r\n", "\n").removesuffix("\n")
+    unfinished = []
+    for piece in codecs.iterdecode(iter(lambda: text.read(size), b""), form.encoding, "replace"):
+        lines, end, rest = piece.rpartition("\n")
+        if end:
+            yield "".join([*unfinished, lines, end]).replace("\r\n", "\n")[:-1]
+            unfinished = []
+        unfinished.append(rest)
+    if last := "".join(unfinished):
+        yield last
 
 
 def _read_first_line(line: str, layout: str, form: TextFormat) -> dict:
@@ -110,47 +142,35 @@ def _read_first_line(line: str, layout: str, form: TextFormat) -> dict:
     return {"delimiter": delimiter, "first_cells": cells, "has_header": has_header}
 
 
-def _index(content: bytes, layout: str, form: TextFormat, how: Unpacking) -> dict[int, dict]:
-    """Read a delivery to its end, and describe its wanted texts by their stored position."""
-    found = []
-    for position, (member, text) in enumerate(_texts(content, layout, form)):
-        head, n_lines = {}, 0
-        for block in _blocks(text, form, how.block_chars):
-            head = head or _read_first_line(block.partition("\n")[0], layout, form)
-            n_lines += block.count("\n") + 1
-        if layout == OLD or how.wanted is None or how.wanted(member):
-            found.append((member, position, head, n_lines - head.get("has_header", 0)))
-    index, rows_before = {}, 0
-    for number, (member, position, head, n_rows) in enumerate(sorted(found)[: how.max_members], 1):
-        index[position] = dict(head, member=member, member_index=number, rows_before=rows_before)
-        rows_before += n_rows
-    return index
-
-
-def _unpack_delivery(source: dict, content: bytes, how: Unpacking) -> Iterator[dict]:
+def _text_rows(text: IO[bytes], layout: str, form: TextFormat, how: Unpacking) -> Iterator[dict]:
+    head, first_line = {}, 1
+    for block in _blocks(text, form, how.block_chars):
+        head = head or _read_first_line(block.partition("\n")[0], layout, form)
+        if how.heads_only:
+            yield dict(head, first_line=1)
+            return
+        n_lines = block.count("\n") + 1
+        yield dict(head, first_line=first_line, n_lines=n_lines, text=block)
+        first_line += n_lines
+    if not head:
+        yield {"n_lines": 0}
+
+
+def _delivery_rows(source: dict, file: IO[bytes], how: Unpacking) -> Iterator[dict]:
     layout, form = source["dataset_version"], how.format_of(source["source_url"])
     try:
-        index = _index(content, layout, form, how)
+        for position, (member, text) in enumerate(_texts(file, layout, form)):
+            if layout == OLD or how.wanted is None or how.wanted(member):
+                place = dict(source, member=member, position=position)
+                yield from (place | row for row in _text_rows(text, layout, form, how))
+            for _ in _remainder(text):  # Damage counts even in a part that nobody wants.
+                pass
     except _DAMAGE as damage:
         yield dict(source, error=f"{type(damage).__name__}: {damage}")
-        return
-    for position, (_, text) in enumerate(_texts(content, layout, form)):
-        if position not in index:
-            continue
-        first_line = 1
-        for block in _blocks(text, form, how.block_chars):
-            n_lines = block.count("\n") + 1
-            yield dict(source | index[position], first_line=first_line, n_lines=n_lines, text=block)
-            first_line += n_lines
 
 
-def unpack(deliveries: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
-    """One row per block of lines, shaped like ``BLOCK_SCHEMA``.
-
-    ``first_line`` numbers a block's first line within its text, and ``rows_before`` counts the data
-    lines of the members that come earlier by name. A delivery that is empty or cannot be unpacked
-    completely gives a single row with an ``error`` and no text.
-    """
+def unpacking_plan(deliveries: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
+    """The rows of ``unpack`` as a lazy plan, which decompresses anew whenever it runs."""
     schema = StructType.fromDDL(BLOCK_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
@@ -158,17 +178,37 @@ def unpack(deliveries: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
         rows, size = [], 0
         for batch in batches:
             sources = batch.select(SOURCE_COLUMNS).to_pylist()
-            for source, content in zip(sources, batch["content"], strict=True):
-                for row in _unpack_delivery(source, content.as_py(), how):
+            for source, file in zip(sources, contents(batch), strict=True):
+                for row in _delivery_rows(source, file, how):
                     rows.append(row)
                     size += len(row.get("text", ""))
-                    if size >= _BATCH_CHARS:
+                    if size >= _BATCH_CHARS or len(rows) == _BATCH_ROWS:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    blocks = deliveries.select(*SOURCE_COLUMNS, "content").mapInArrow(unpack_batches, schema)
-    return blocks.repartition("source_url", "member_index", "first_line")
+    body = "path" if "path" in deliveries.columns else "content"
+    files = deliveries.select(*SOURCE_COLUMNS, body)
+    return for_reading(files).mapInArrow(unpack_batches, schema)
+
+
+def unpack(deliveries: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
+    """Store one row per block of lines, shaped like ``BLOCK_SCHEMA``.
+
+    ``position`` numbers a delivery's texts as they are stored, and ``first_line`` a block's first
+    line within its text. An empty text has one row without either lines or that number.
+
+    A delivery that is empty or cannot be unpacked completely ends with a row that has an ``error``.
+    The blocks before it must not be used; see ``readable``. The rows are stored by column, so
+    questions about errors, headers and line counts read no text.
+    """
+    return materialize(unpacking_plan(deliveries, how))
+
+
+def readable(blocks: DataFrame) -> DataFrame:
+    """The blocks of deliveries without an error. Those with one are stored so as to be sized."""
+    damaged = materialize(blocks.where("error IS NOT NULL").select("source_url"))
+    return blocks.join(damaged, "source_url", "anti")
 
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:

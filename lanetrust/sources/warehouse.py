@@ -12,14 +12,17 @@ warehouse at a time.
 """
 
 import json
+import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanetrust.session import literal_rows, scratch_folder
 from lanetrust.sources.dataset import Dataset
@@ -34,14 +37,19 @@ WHOLE_TABLE: tuple[Slice, ...] = ((),)
 _PUBLISHED = "_published"
 
 
+def _record_name(number: int) -> str:
+    return f"{_PUBLISHED}/{number:010d}.json"
+
+
 def _slice_of(folder: str) -> tuple[str, ...]:
     return tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[2:])
 
 
 def _within(folders: Iterable[str], slices: Collection[Slice]) -> list[str]:
-    prefixes = [(item,) if isinstance(item, str) else tuple(item) for item in slices]
+    prefixes = {(item,) if isinstance(item, str) else tuple(item) for item in slices}
+    depths = set(map(len, prefixes))
     sliced = ((folder, _slice_of(folder)) for folder in folders)
-    return [folder for folder, own in sliced if any(own[: len(p)] == p for p in prefixes)]
+    return [folder for folder, own in sliced if any(own[:depth] in prefixes for depth in depths)]
 
 
 @dataclass(frozen=True)
@@ -63,13 +71,22 @@ class Warehouse:
     """The tables below one folder.
 
     Until a table is first written, it is read from ``initial`` if that has it, which is how
-    existing dimensions and logs are taken over. Otherwise it is empty.
+    existing dimensions and logs are taken over. Otherwise it is empty. ``database`` is where
+    views of it are registered in Spark's catalog; by default it is named like the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, initial: Dataset | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        initial: Dataset | None = None,
+        database: str | None = None,
+    ):
         self.spark = spark
         self.initial = initial
         self.folder = Folder(spark, folder)
+        self.database = database or re.sub("[^A-Za-z0-9]", "_", self.folder.path.rpartition("/")[2])
+        self._known: tuple[int, dict[str, list[str]]] | None = None
         self._lock = threading.Lock()
 
     @classmethod
@@ -86,9 +103,17 @@ class Warehouse:
         if not paths:
             return literal_rows(self.spark, [], table.schema)
         reader = self.spark.read.option("basePath", f"{self.folder.path}/{table.name}")
-        rows = reader.schema(f"{table.schema}, load string").parquet(*paths)
+        hidden = "load string, part string" if table.split_by else "load string"
+        rows = reader.schema(f"{table.schema}, {hidden}").parquet(*paths)
         return rows.selectExpr(*table.columns)
 
+    def loads(self, table: Table) -> dict[str, list[tuple[str, ...]]]:
+        """The address of each write that the table still uses, with the slices that it uses."""
+        used, root = defaultdict(list), self.folder.address
+        for folder in self._contents().get(table.name, []):
+            used["/".join([root, *folder.split("/")[:2]])].append(_slice_of(folder))
+        return dict(used)
+
     def months(self, table: Table) -> list[str]:
         """The months in which a table that is sliced by month has rows."""
         return sorted({_slice_of(folder)[0] for folder in self._contents().get(table.name, [])})
@@ -98,9 +123,10 @@ class Warehouse:
     ) -> None:
         """Put ``rows`` in the place of the slices; one that gets no rows ends up empty."""
         load = f"{table.name}/load={uuid.uuid4().hex}"
-        writer = table.conform(rows).write.partitionBy(*table.sliced_by)
+        places = {name: F.expr(sql) for name, sql in table.partitioning.items()}
+        writer = table.conform(rows).withColumns(places).write.partitionBy(*places)
         writer.parquet(f"{self.folder.path}/{load}")
-        folders = self.folder.glob(load + "".join(f"/{name}=*" for name in table.sliced_by))
+        folders = self.folder.glob(load + "".join(f"/{name}=*" for name in table.partitioning))
         if slices and (stray := {*folders} - {*_within(folders, slices)}):
             raise ValueError(f"rows lie outside the replaced slices: {sorted(stray)}")
         self._publish([_Load(table.name, folders, slices)])
@@ -118,11 +144,11 @@ class Warehouse:
         """A draft that sees its own writes. All are published when the block ends, or none."""
         draft = _Draft(self)
         yield draft
-        self._publish(draft.loads)
+        self._publish(draft.pending)
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that the table no longer uses. Ask only while no job is running."""
-        pattern = f"{table.name}/load=*" + "".join(f"/{name}=*" for name in table.sliced_by)
+        pattern = f"{table.name}/load=*" + "".join(f"/{name}=*" for name in table.partitioning)
         unused = {*self.folder.glob(pattern)} - {*self._contents().get(table.name, [])}
         return [f"{self.folder.path}/{folder}" for folder in sorted(unused)]
 
@@ -130,9 +156,13 @@ class Warehouse:
         return self.initial is not None and not table.sliced_by and self.initial.has(table)
 
     def _latest(self) -> tuple[int, dict[str, list[str]]]:
-        name = self.folder.last(f"{_PUBLISHED}/*.json")
-        record = json.loads(self.folder.read_text(name)) if name else {"number": 0, "tables": {}}
-        return record["number"], record["tables"]
+        """The last record. All of them are listed only if another job has added one meanwhile."""
+        known = self._known
+        if known is None or self.folder.exists(_record_name(known[0] + 1)):
+            name = self.folder.last(f"{_PUBLISHED}/*.json")
+            record = json.loads(self.folder.read_text(name)) if name else {}
+            known = self._known = record.get("number", 0), record.get("tables", {})
+        return known
 
     def _contents(self) -> dict[str, list[str]]:
         return self._latest()[1]
@@ -143,17 +173,20 @@ class Warehouse:
         with self._lock:
             number, contents = self._latest()
             record = {"number": number + 1, "tables": _after(contents, loads)}
-            self.folder.create_text(f"{_PUBLISHED}/{number + 1:010d}.json", json.dumps(record))
+            self.folder.create_text(_record_name(number + 1), json.dumps(record))
+            self._known = number + 1, record["tables"]
 
 
 class _Draft(Warehouse):
     def __init__(self, published: Warehouse):
-        super().__init__(published.spark, published.folder.path, published.initial)
-        self.loads: list[_Load] = []
+        super().__init__(
+            published.spark, published.folder.path, published.initial, published.database
+        )
+        self.pending: list[_Load] = []
         self._published = published
 
     def _contents(self) -> dict[str, list[str]]:
-        return _after(self._published._contents(), list(self.loads))
+        return _after(self._published._contents(), list(self.pending))
 
     def _publish(self, loads: list[_Load]) -> None:
-        self.loads.extend(loads)
+        self.pending.extend(loads)

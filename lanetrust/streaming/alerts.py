@@ -1,11 +1,14 @@
 """Raise alerts on quality features as they stream in."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanetrust.functions import calendar
-from lanetrust.operators import anomaly
+from lanetrust.operators import anomaly, timeline
+from lanetrust.plans import storing
 from lanetrust.session import materialize
 from lanetrust.settings import Settings
 from lanetrust.sources.warehouse import Warehouse
@@ -13,33 +16,49 @@ from lanetrust.streaming.runner import Feed, start
 from lanetrust.tables import ANOMALY_ALERTS, QA_HISTORY
 
 
-def alerts(features: DataFrame, baselines: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """The rows, of a table or a stream, that are anomalous by the baselines of the month before.
+def _with_month_before(features: DataFrame, zone: str) -> DataFrame:
+    dated = features.withColumn("day", calendar.local_date("ts_utc", zone))
+    return dated.withColumn("month_key", calendar.month_key_of("add_months(day, -1)"))
 
-    A month's own baselines are not known until it is over. Each row is judged on its own, so this
-    keeps no state.
-    """
-    dated = features.withColumn("day", calendar.local_date("ts_utc", settings.zone)).withColumn(
-        "month_key", calendar.month_key_of("add_months(day, -1)")
-    )
-    judged = anomaly.with_given_baselines(dated, anomaly.baseline_lookups(baselines), settings.zone)
+
+def _flagged(dated: DataFrame, lookups: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+    judged = anomaly.with_given_baselines(dated, lookups, settings.zone)
     scored = anomaly.with_top_score(anomaly.with_zscores(judged, settings.anomaly))
     flagged = scored.where(F.col("anomaly_score") >= settings.anomaly.threshold)
     return ANOMALY_ALERTS.conform(flagged.withColumnRenamed("month_key", "baseline_month"))
 
 
+def alerts(features: DataFrame, baselines: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The rows that are anomalous by the baselines of the month before.
+
+    A month's own baselines are not known until it is over. Each row is judged on its own.
+    """
+    dated = _with_month_before(features, settings.zone)
+    return _flagged(dated, anomaly.baseline_lookups(baselines), settings)
+
+
 def raise_alerts(
     feed: Feed, warehouse: Warehouse, baselines: DataFrame, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Append the feed's alerts to a table. Spark's file sink writes each batch exactly once."""
-    raised = alerts(feed.rows(warehouse.spark, QA_HISTORY), materialize(baselines), settings)
-    writer = raised.writeStream.format("parquet").option("path", _alerts_path(warehouse))
-    return start(writer, feed, warehouse, "alerts")
+    """Append the feed's ``alerts`` to a table, each once, also when a batch is replayed.
+
+    The baselines are laid out for lookup once, by month. A batch reads only the months it needs.
+    """
+    lookups = {
+        level: materialize(lookup, "month_key")
+        for level, lookup in anomaly.baseline_lookups(materialize(baselines)).items()
+    }
 
+    def judge(batch: DataFrame, _: int) -> None:
+        dated = _with_month_before(batch, settings.zone)
+        needed = F.col("month_key").isin(timeline.months_in(dated))
+        in_months = {level: lookup.where(needed) for level, lookup in lookups.items()}
+        raised = _flagged(dated, in_months, settings).distinct()
+        storing.insert_new(warehouse, ANOMALY_ALERTS, raised)
 
-def read_alerts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.spark.read.schema(ANOMALY_ALERTS.schema).parquet(_alerts_path(warehouse))
+    features = feed.rows(warehouse.spark, QA_HISTORY)
+    return start(features.writeStream.foreachBatch(judge), feed, warehouse, "alerts")
 
 
-def _alerts_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.folder.path}/{ANOMALY_ALERTS.name}"
+def read_alerts(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(ANOMALY_ALERTS)

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanetrust.operators import manifest
 from lanetrust.operators.manifest import DELIVERY_KEY, FAILED
-from lanetrust.plans import storing
 from lanetrust.plans.ingest import ingest_files
 from lanetrust.plans.refresh import Refresh, refresh_pending
-from lanetrust.session import persisted
+from lanetrust.session import materialize
 from lanetrust.settings import Settings
 from lanetrust.sources import landing
 from lanetrust.sources.warehouse import Warehouse
@@ -17,25 +16,36 @@ from lanetrust.streaming.runner import Feed, start
 from lanetrust.tables import ARRIVALS, FILE_MANIFEST, RAW_ROWS
 
 
+def _ingest_arrivals(
+    files: DataFrame, folder: str, warehouse: Warehouse, settings: Settings
+) -> None:
+    """Log the files that had not arrived before, and ingest those that no newer one supersedes."""
+    deliveries = landing.as_deliveries(files, folder)
+    arrived = materialize(deliveries.join(warehouse.read(ARRIVALS), DELIVERY_KEY, "anti"))
+    if arrived.isEmpty():
+        return
+    with warehouse.together() as draft:
+        draft.append(ARRIVALS, arrived)
+        current = arrived.join(manifest.newest_ids(draft.read(ARRIVALS)), DELIVERY_KEY, "semi")
+        ingest_files(current, draft, None, settings, "stream", keep_last_good=False)
+
+
 def watch_landing(
     feed: Feed, warehouse: Warehouse, settings: Settings = Settings()
 ) -> StreamingQuery:
     """Ingest files as they arrive in the feed's landing folder.
 
     A delivery is ingested unless a newer one of its source has come before it. A batch is published
-    as a whole, and when it is replayed the manifest shows its files as unchanged. A feed with an
-    interval also refreshes the changed months after every batch.
+    as a whole, so when it is replayed, none of its files is new.
+
+    A feed with an interval also refreshes the changed months after every batch. Before that it
+    looks for the files that Spark does not stream, which thus come in with the next batch.
     """
 
     def ingest_batch(files: DataFrame, _: int) -> None:
-        with (
-            persisted(landing.as_deliveries(files, feed.folder)) as deliveries,
-            warehouse.together() as draft,
-        ):
-            storing.insert_new(draft, ARRIVALS, ARRIVALS.conform(deliveries).distinct())
-            newest = manifest.newest_ids(draft.read(ARRIVALS))
-            current = deliveries.join(newest, DELIVERY_KEY, "semi")
-            ingest_files(current, draft, None, settings, "stream", keep_last_good=False)
+        if feed.interval:
+            files = files.union(landing.unstreamed_files(files.sparkSession, feed.folder))
+        _ingest_arrivals(files, feed.folder, warehouse, settings)
         if feed.interval:
             refresh_pending(feed.folder, warehouse, settings)
 
@@ -51,6 +61,7 @@ def catch_up(
 ) -> Refresh:
     """Ingest the backlog batch by batch, then refresh each changed month just once."""
     watch_landing(Feed(folder, files_per_batch), warehouse, settings).awaitTermination()
+    _ingest_arrivals(landing.unstreamed_files(warehouse.spark, folder), folder, warehouse, settings)
     return refresh_pending(folder, warehouse, settings)
 
 

@@ -2,74 +2,113 @@
 
 Taking the best line per hour is the same in any order and however often a line is seen. So the
 stored table is all the state that the first two streams need, and a batch that is replayed after a
-stop changes nothing.
+stop changes nothing. Their tables are stored by day, and a batch rewrites only the days it touches.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanetrust import tables
+from lanetrust.functions import calendar
 from lanetrust.layouts import NEW_DETECTORS
-from lanetrust.months import with_neighbours
-from lanetrust.operators import indicators, marts, readings, timeline
+from lanetrust.months import month_of
+from lanetrust.operators import facts, indicators, marts, readings
 from lanetrust.operators.guardrail import Thresholds
 from lanetrust.plans import storing
 from lanetrust.plans.network import Network
-from lanetrust.session import materialize
+from lanetrust.session import concurrently, materialize
 from lanetrust.settings import Settings
-from lanetrust.sources.warehouse import Warehouse
+from lanetrust.sources.warehouse import Slice, Warehouse
 from lanetrust.streaming.runner import Feed, start
 from lanetrust.tables import Table
 
 _LINES = tables.READINGS[NEW_DETECTORS]
+_DAY = timedelta(1)
 _WORDS_PER_MONTH = 12
 """The 64-bit words that hold one bit for each of a month's up to 744 hours."""
 
 
-def _merge_lines(warehouse: Warehouse, table: Table, lines: DataFrame, months: list[str]) -> None:
-    rivals = warehouse.read(table, months).unionByName(lines)
-    warehouse.replace(table, readings.best_lines(rivals, NEW_DETECTORS), months)
+def _merge_lines(
+    warehouse: Warehouse, table: Table, lines: DataFrame, days: list[Slice], settings: Settings
+) -> None:
+    rivals = warehouse.read(table, days).unionByName(lines)
+    best = readings.best_lines(
+        rivals, NEW_DETECTORS, keep_repeated_hour=settings.keep_repeated_hour, zone=settings.zone
+    )
+    warehouse.replace(table, best.hint("rebalance", NEW_DETECTORS.date), days)
 
 
-def upsert_staging(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Keep the best line per detector and local hour in the table of staged lines."""
+def upsert_staging(
+    feed: Feed, warehouse: Warehouse, settings: Settings = Settings()
+) -> StreamingQuery:
+    """Keep the best line per detector and local hour in the table of live lines."""
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        lines = materialize(batch)
-        _merge_lines(warehouse, tables.STAGED_LINES, lines, timeline.months_in(lines))
+        lines, table = materialize(batch), tables.LIVE_LINES
+        _merge_lines(warehouse, table, lines, storing.slices_of(table, lines), settings)
 
     valid = feed.rows(warehouse.spark, _LINES).where(readings.is_valid(NEW_DETECTORS))
     return start(valid.writeStream.foreachBatch(merge_batch), feed, warehouse, "staging")
 
 
+def _with_utc_day(lines: DataFrame, zone: str) -> DataFrame:
+    """The lines that can become facts, with the UTC day that they count for."""
+    instant = readings.reading_instant(NEW_DETECTORS, zone)
+    timely = lines.where(facts.is_timely(zone)).withColumn("ts_utc", instant)
+    return timely.withColumn("d_utc", calendar.utc_date("ts_utc"))
+
+
+def _near(first: date, last: date) -> Column:
+    """Plain bounds around some UTC days, by which the scan skips the files of other days."""
+    start, end = (calendar.utc_midnight(f"DATE '{day}'") for day in (first, last + _DAY))
+    by_clock = F.col(NEW_DETECTORS.date).between(first - _DAY, last + _DAY)
+    return by_clock | F.col("utc").between(start, end)
+
+
+def _recompute_days(
+    warehouse: Warehouse, names: DataFrame, days: list[date], settings: Settings
+) -> None:
+    """Replace the named detectors' rows on some UTC days, from their stored lines."""
+    months = {month_of(day + step * _DAY) for day in days for step in (-1, 0, 1)}
+    stored = warehouse.read(tables.LIVE_KPI_LINES, months).where(_near(min(days), max(days)))
+    touched = stored.join(names, "det_name_alt", "semi")
+    lines = _with_utc_day(touched, settings.zone).where(F.col("d_utc").isin(days))
+    values = Network(lambda _: lines, warehouse.read, settings).rated_values([NEW_DETECTORS])
+    daily = marts.kpi_daily(values, indicators.definitions(warehouse.spark, settings.catalog))
+
+    table, slices = tables.LIVE_KPI_DAILY, [(month_of(day), str(day)) for day in days]
+    fresh = table.conform(daily.withColumn("utc_month", calendar.month_key_of("d_utc")))
+    detectors = facts.with_entity(names, NEW_DETECTORS, warehouse.read(tables.DIM_DETECTOR))
+    kept = warehouse.read(table, slices).join(detectors, "entity_id", "anti")
+    warehouse.replace(table, kept.unionByName(fresh).hint("rebalance", "d_utc"), slices)
+
+
 def update_daily_indicators(
     feed: Feed, warehouse: Warehouse, settings: Settings = Settings()
 ) -> StreamingQuery:
     """Keep the live daily indicators current.
 
-    A better line can move a reading to any other hour of its month. So each batch recomputes the
-    months it touches, for the detectors it touches.
+    A better line can move a reading to any other hour of its month. So a batch recomputes, for its
+    detectors, the UTC days of its own lines and those of the stored lines that they compete with.
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        lines = materialize(batch)
-        months = timeline.months_in(lines)
-        names = lines.select("det_name_alt").distinct()
+        lines, table = materialize(batch), tables.LIVE_KPI_LINES
+        local_days = storing.slices_of(table, lines)
+        slots = lines.select(*NEW_DETECTORS.slot).distinct()
+        rivals = warehouse.read(table, local_days).join(slots, slots.columns, "semi")
+        affected = _with_utc_day(rivals.unionByName(lines), settings.zone).select("d_utc")
         with warehouse.together() as draft:
-            _merge_lines(draft, tables.LIVE_KPI_LINES, lines, months)
-            stored = draft.read(tables.LIVE_KPI_LINES, with_neighbours(months))
-            touched = stored.join(names, "det_name_alt", "semi")
-            values = Network(lambda _: touched, draft.read, settings).rated_values([NEW_DETECTORS])
-            detectors = draft.read(tables.DIM_DETECTOR).join(names, "det_name_alt", "semi")
-            storing.replace_days(
-                draft,
-                tables.LIVE_KPI_DAILY,
-                marts.kpi_daily(values, indicators.definitions(draft.spark)),
-                months,
-                settings.zone,
-                detectors.selectExpr("det_id15 AS entity_id"),
+            _, days = concurrently(
+                draft.spark,
+                lambda: _merge_lines(draft, table, lines, local_days, settings),
+                lambda: [row.d_utc for row in affected.distinct().collect()],
             )
+            if days:
+                _recompute_days(draft, lines.select("det_name_alt").distinct(), days, settings)
 
     counts = readings.is_valid(NEW_DETECTORS) & settings.fact_policy.allows(NEW_DETECTORS.layout)
     lines = feed.rows(warehouse.spark, _LINES).where(counts)

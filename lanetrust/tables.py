@@ -1,5 +1,6 @@
 """The declared schema, key and slicing of every table that is read or stored."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,14 @@ class Table:
     key: tuple[str, ...] = ()
     sliced_by: tuple[str, ...] = ()
     """Partition columns. A slice is the smallest part that can be replaced on its own."""
+    split_by: str | None = None
+    """SQL for a last, hidden partition column, which keeps the slices of an updated table small."""
+
+    @property
+    def partitioning(self) -> dict[str, str]:
+        """Each partition column, with the SQL that gives it."""
+        hidden = {"part": f"CAST({self.split_by} AS STRING)"} if self.split_by else {}
+        return {name: name for name in self.sliced_by} | hidden
 
     @property
     def types(self) -> dict[str, str]:
@@ -27,6 +36,11 @@ class Table:
         """The same table with further columns, which readers of the plain table do not see."""
         return replace(self, schema=f"{self.schema}, {columns}")
 
+    def retyped(self, types: Mapping[str, str]) -> "Table":
+        """The same table with other types for those of the named columns that it has."""
+        columns = (f"{name} {types.get(name, own)}" for name, own in self.types.items())
+        return replace(self, schema=", ".join(columns))
+
     def conform(self, rows: DataFrame, *columns: str) -> DataFrame:
         """This table's columns, or the given ones, with the types that the table declares."""
         types = self.types
@@ -91,6 +105,7 @@ RUN_FILES = Table(
     "created_at timestamp",
     ("run_id", "source_url"),
 )
+FILE_DECISIONS = RUN_FILES.plus("month_key string, kind string")
 MONTH_RUNS = Table(
     "month_runs",
     "run_id string, ingestion_run_id string, started_at timestamp, finished_at timestamp, "
@@ -157,7 +172,7 @@ DIM_MQ = Table(
 )
 _UTC_CALENDAR = "d_utc date, year_utc int, month_utc int, day_utc int, hour_utc int"
 DIM_TIME = Table(
-    "dim_time",
+    "dim_time_hour",
     "ts_utc timestamp, month_key string, date_local date, hour_local int, month_local int, "
     f"{_UTC_CALENDAR}",
     ("ts_utc",),
@@ -168,7 +183,7 @@ DIM_VEHICLE_CLASS = Table(
     ("vehicle_class_id",),
 )
 KPI_DEFINITIONS = Table(
-    "kpi_definitions",
+    "kpi_definition",
     "kpi_id int, kpi_name string, description string, grain string, owner string, "
     "formula string, is_active boolean, version int",
     ("kpi_name",),
@@ -197,6 +212,8 @@ FACT_DETECTOR = Table(
     f"det_id15 bigint, {_CLASS_FACT}",
     ("det_id15", "ts_utc", "vehicle_class_id"),
     _BY_MONTH,
+    # Spark deals hours out by this same hash, so a task's rows fall into few of the buckets.
+    split_by="pmod(hash(det_id15), 16)",
 )
 FACT_MQ = Table(
     "fact_mq_hourly",
@@ -265,6 +282,11 @@ VALUE_HOURLY_MART = Table(
 CONFIDENCE_HOURLY_MART = Table(
     "confidence_hourly_mart", f"{_NAMED_HOUR}, {_CONFIDENCE}", _KPI_HOUR_KEY, _BY_MONTH
 )
+TRACED_HOURLY_MART = KPI_HOURLY_MART.plus(
+    "value_run_id string, value_calculated_at timestamp, "
+    "confidence_run_id string, confidence_calculated_at timestamp"
+)
+"""The hourly mart as it is stored: with the runs that computed each value and its confidence."""
 KPI_DAILY_MART = Table(
     "kpi_daily_mart",
     f"{_KPI}, d_utc date, kpi_name string, {_NAME_PARTS}, value_avg double, "
@@ -305,8 +327,9 @@ ANOMALY_SUMMARY = Table(
 
 # Tables that streams keep current.
 
-LIVE_KPI_LINES = replace(STAGED_LINES, name="live_kpi_lines")
-LIVE_KPI_DAILY = replace(KPI_DAILY_MART, name="live_kpi_daily")
+LIVE_LINES = replace(STAGED_LINES, name="live_lines", split_by=NEW_DETECTORS.date)
+LIVE_KPI_LINES = replace(LIVE_LINES, name="live_kpi_lines")
+LIVE_KPI_DAILY = replace(KPI_DAILY_MART, name="live_kpi_daily", split_by="d_utc")
 LIVE_NAME_COUNTS = Table(
     "live_name_counts",
     "month_key string, det_name_alt string, n_received bigint, n_invalid bigint, n_hours bigint, "
@@ -319,4 +342,5 @@ ANOMALY_ALERTS = Table(
     "det_id15 bigint, ts_utc timestamp, run_id string, baseline_month string, "
     "anomaly_score double, top_driver string",
     QA_HISTORY.key,
+    ("baseline_month",),
 )

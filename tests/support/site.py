@@ -66,6 +66,13 @@ class Site:
     def deliver(self, *files: dict) -> None:
         deposit(deliveries(self.spark, *files), self.landing)
 
+    def drop_in(self, file: dict) -> None:
+        """Put a file into the landing folder under its own name, without a receipt."""
+        kind = f"{file['dataset_version']}_{file['source_type']}"
+        folder = Path(self.landing, file["month_key"], kind)
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / file["source_url"].rpartition("/")[2]).write_bytes(file["content"])
+
     def stored(self, table: tables.Table, *columns: str) -> list[tuple]:
         return tuples(self.warehouse.read(table), *columns)
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lanetrust.plans.network import Network
 from tests.support.compare import tuples
 from tests.support.rows import frame, line
 from tests.support.site import TINY_NETWORK, cut_off, new_file, old_file
+from tests.support.source_files import NEW_HEADER, archive
 
 
 def refreshed(site, **options) -> refresh.Refresh:
@@ -127,8 +129,6 @@ def test_publishing_a_month_updates_the_day_it_shares_with_the_one_before(spark,
         staged = (line(NEW_DETECTORS, 1, "A", day, hour, qkfz=flow) for day, hour, flow in lines)
         stage(site, *staged)
         refreshed(site, months=months, steps=["engine", "anomaly"])
-        publish.publish_stored(site.warehouse, months)
-        publish.register_views(site.warehouse)
         daily = spark.sql("SELECT * FROM kpi_daily_mart WHERE kpi_name = 'volume_kfz_hourly'")
         return tuples(daily, "d_utc", "value_avg")
 
@@ -159,6 +159,74 @@ def test_publishing_a_month_updates_the_day_it_shares_with_the_one_before(spark,
         publish.publish_stored(site.warehouse)
 
 
+def test_marts_follow_a_refresh_in_any_session_and_trace_their_runs(spark, site, stopped_at):
+    def served(mart: str, *columns: str) -> list[tuple]:
+        rows = spark.newSession().table(f"warehouse.{mart}")
+        return tuples(rows.select(*columns).distinct(), *columns)
+
+    site.deliver(new_file(1, "2024_02"), new_file(2, "2024_03"))
+    runs = [(month, run.run_id) for month, run in refreshed(site).runs.items()]
+    assert served("value_hourly_mart", "month_key", "run_id") == runs
+    assert served("kpi_hourly_mart", "month_key", "confidence_run_id") == runs
+    ((value_time, confidence_time),) = served(
+        "kpi_hourly_mart", "value_calculated_at", "confidence_calculated_at"
+    )
+    assert {(value_time,), (confidence_time,)} == set(
+        site.stored(tables.KPI_VALUES, "calculated_at")
+    )
+
+    site.warehouse.clear(tables.STAGED[NEW_DETECTORS])
+    network = Network.from_warehouse(site.warehouse, TINY_NETWORK)
+    with stopped_at("lanetrust.plans.publish.publish_marts"):
+        refresh.rebuild_months(site.warehouse, network, ["2024_03"])
+    assert site.warehouse.months(tables.KPI_VALUES) == ["2024_02", "2024_03"]
+    refresh.rebuild_months(site.warehouse, network, ["2024_03"])
+    assert served("confidence_hourly_mart", "month_key", "run_id") == runs[:1]
+    assert served("anomaly_summary", "month_key") == [("2024_02",)]
+    assert served("kpi_daily_mart", "d_utc") == [(date(2024, 1, 31),), (date(2024, 2, 1),)]
+
+    build.build_months(site.warehouse, network, ["2024_02"])
+    publish.publish_stored(site.warehouse)
+    assert all(rows.isEmpty() for rows in publish.register_views(site.warehouse).values())
+    assert served("kpi_hourly_mart", "month_key") == []
+
+
+def test_a_second_model_does_not_double_the_report(site):
+    site.deliver(new_file(1, "2024_03"))
+    refreshed(site)
+    other = replace(TINY_NETWORK, anomaly=replace(TINY_NETWORK.anomaly, name="other"))
+    outcome = refresh.refresh_months(*site.folders, steps=["anomaly"], settings=other)
+    assert tuples(outcome.report(), "scored_rows") == [(3,)]
+    assert site.warehouse.read(tables.ANOMALY_SCORES).count() == 6
+
+
+def test_a_month_that_is_staged_without_rows_is_skipped_wherever_it_lies(site):
+    site.deliver(new_file(1, "2024_03", hours=0))
+    assert tuples(refreshed(site).report(), "status") == [("skipped_guardrail",)]
+
+
+def test_a_retyped_speed_and_an_added_indicator_reach_the_marts(site):
+    text = f"{NEW_HEADER}\n" + "\n".join(
+        f"2024-03-01;{hour};8;47.5;6;47.5;2;1" for hour in range(3)
+    )
+    site.deliver(new_file(1, "2024_03") | {"content": archive({"A.csv": text})})
+    share = indicators.Indicator(7, "share", "lkw", "try_divide(qlkw, qkfz)")
+    settings = replace(
+        TINY_NETWORK,
+        column_types={"vkfz": "decimal(18,6)"},
+        catalog=[*indicators.INDICATORS[1:4:2], share],
+    )
+    refresh.refresh_months(*site.folders, settings=settings)
+    assert site.counts(tables.KPI_HOURLY_MART, "kpi_name", "value") == [
+        ("share_lkw_hourly", Decimal("0.25"), 3),
+        ("speed_kfz_hourly", Decimal("47.5"), 3),
+        ("speed_pkw_hourly", None, 3),
+    ]
+    assert site.stored(settings.typed(tables.FACT_DETECTOR), "speed_v")[-1] == (Decimal("47.5"),)
+    with pytest.raises(ValueError, match="cannot read"):
+        replace(settings, column_types={"tag": "int"})
+
+
 def test_unknown_steps_are_refused(site):
     with pytest.raises(ValueError, match="unknown steps"):
         refreshed(site, steps=["staging"])

@@ -1,5 +1,6 @@
 """The warehouse, the shared scratch folder and the database sink."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -86,6 +87,33 @@ def test_an_upsert_rewrites_only_its_slices_and_can_be_repeated(spark, filled):
     assert filled.read(MONTHLY, ["2023_01", "2023_03"]).inputFiles() == spared_files
 
 
+def test_an_upsert_spares_the_other_buckets_of_a_month(spark, warehouse):
+    table = replace(MONTHLY, split_by="pmod(id, 4)")
+    warehouse.replace(table, rows(spark, *(("2023_01", n, "old") for n in range(8))).coalesce(1))
+    before = set(warehouse.read(table).inputFiles())
+    storing.upsert(warehouse, table, rows(spark, ("2023_01", 5, "new")))
+    assert stored(warehouse, table) == [
+        ("2023_01", n, "new" if n == 5 else "old") for n in range(8)
+    ]
+    assert len(before & set(warehouse.read(table).inputFiles())) == 3
+
+
+def test_inserting_writes_only_what_is_new(spark, warehouse):
+    storing.insert_new(warehouse, PLAIN, rows(spark, FIRST[0]))
+    for _ in range(2):
+        storing.insert_new(warehouse, PLAIN, rows(spark, ("other", 1, "ignored"), *FIRST[1:]))
+    assert stored(warehouse, PLAIN) == FIRST
+    assert len(warehouse.loads(PLAIN)) == 2 and not warehouse.superseded(PLAIN)
+
+
+def test_a_reader_sees_what_another_job_publishes(spark, filled):
+    reader = Warehouse(spark, filled.folder.path)
+    assert len(reader.months(MONTHLY)) == 3
+    filled.clear(MONTHLY, ["2023_01"])
+    filled.clear(MONTHLY, ["2023_02"])
+    assert reader.months(MONTHLY) == ["2023_03"]
+
+
 def test_slice_values_may_hold_any_character(spark, warehouse):
     table = Table("odd", MONTHLY.schema, sliced_by=("month_key", "text"))
     odd = "run 1/2: 100% [a*]"
@@ -120,7 +148,7 @@ def test_a_cluster_must_name_its_shared_folder_and_database():
 
 def test_database_months_are_replaced_and_values_survive(spark):
     table, database = STAGED[OLD_DETECTORS], Database.from_session(spark)
-    odd = {"qualitaet": Decimal("-0.000001"), "q_kfz_det_hr": None, "source_file": "süd's.gz"}
+    odd = {"qualitaet": Decimal("-0.000001"), "q_kfz_det_hr": None, "source_file": "süd's" * 999}
     november = line(OLD_DETECTORS, 1, 2**63 - 1, "2022-11-30", 23, **odd)
     outdated = line(OLD_DETECTORS, 2, 1, "2022-12-01", 0)
     december = line(OLD_DETECTORS, 3, -1, "2022-12-31", 5, v_lkw_det_hr=-1)
@@ -130,6 +158,10 @@ def test_database_months_are_replaced_and_values_survive(spark):
     for _ in range(2):
         database.replace_months(table, frame(spark, table, [december] * 2), "tag", ["2022_12"])
 
+    overlong = frame(spark, table, [december | {"source_file": "x" * 40_000}])
+    with pytest.raises(Exception, match="source_file has a text of more than"):
+        database.replace_months(table, overlong, "tag", ["2022_12"])
+
     def read(start: date, end: date):
         return database.read_dates(table, "tag", start, end)
 

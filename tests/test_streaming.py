@@ -1,6 +1,7 @@
 """Streams must end with the batch result, whatever the batches, their order and restarts."""
 
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from lanetrust.operators.readings import best_lines, is_valid
 from lanetrust.plans.network import Network
 from lanetrust.queries.anomalies import robust_baselines
 from lanetrust.session import materialize
+from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
 from lanetrust.streaming import alerts, files, readings
@@ -69,9 +71,9 @@ def stream_lines(dataset, tmp_path) -> Callable[[Callable], Warehouse]:
 
 
 def test_staging(dataset, stream_lines):
-    stored = stream_lines(readings.upsert_staging).read(tables.STAGED_LINES)
+    stored = stream_lines(readings.upsert_staging).read(tables.LIVE_LINES)
     expected = best_lines(dataset.read(LINES), NEW_DETECTORS)
-    assert_same_rows(stored, tables.STAGED_LINES.conform(expected).toArrow())
+    assert_same_rows(stored, tables.LIVE_LINES.conform(expected).toArrow())
 
 
 def test_daily_indicators(spark, dataset, stream_lines):
@@ -92,6 +94,28 @@ def test_a_correction_can_empty_a_day(site, tmp_path):
         assert days == ({day} if day else set())
 
 
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        (readings.upsert_staging, [tables.LIVE_LINES]),
+        (readings.update_daily_indicators, [tables.LIVE_KPI_LINES, tables.LIVE_KPI_DAILY]),
+    ],
+)
+def test_a_late_line_rewrites_only_its_day_and_can_be_the_repeated_hour(
+    site, tmp_path, job, stored
+):
+    def feed(*lines: dict) -> set[str]:
+        write_table(tmp_path / "feed", LINES, lines, f"batch{len(lines)}")
+        settings = Settings(keep_repeated_hour=True)
+        job(Feed(f"{tmp_path}/feed"), site.warehouse, settings).awaitTermination()
+        return {file for table in stored for file in site.warehouse.read(table).inputFiles()}
+
+    before = feed(*(line(NEW_DETECTORS, day, "A", f"2023-10-{day}", 2) for day in (28, 29, 30)))
+    after = feed(line(NEW_DETECTORS, 99, "A", "2023-10-29", 2, utc=utc("2023-10-29 00:00")))
+    assert {Path(file).parent.name for file in before ^ after} == {"part=2023-10-29"}
+    assert site.stored(stored[0], "line_id") == [(28,), (29,), (30,), (99,)]
+
+
 def test_month_sizes(dataset, stream_lines):
     sizes = readings.month_sizes(stream_lines(readings.track_month_sizes), TINY_NETWORK.thresholds)
     valid = is_valid(NEW_DETECTORS)
@@ -115,7 +139,10 @@ def test_alerts_are_raised_once(spark, dataset, warehouse, tmp_path):
     rows, folder = read_table(dataset.folder, tables.QA_HISTORY), tmp_path / "feed"
     for part in range(2):
         write_table(folder, tables.QA_HISTORY, rows[part::2], f"part{part}")
-        alerts.raise_alerts(Feed(str(folder)), warehouse, baselines).awaitTermination()
+        start = partial(alerts.raise_alerts, Feed(str(folder)), warehouse, baselines)
+        if part:
+            crash_after_first_batch(start)
+        start().awaitTermination()
     expected = alerts.alerts(dataset.read(tables.QA_HISTORY), baselines).toArrow()
     assert set(expected["baseline_month"].to_pylist()) >= {"2022_12", "2023_01", "2023_02"}
     assert_same_rows(alerts.read_alerts(warehouse), expected)
@@ -143,3 +170,14 @@ def test_files_in_any_order(site):
     ]
     assert site.counts(tables.RAW_ROWS, "payload.qkfz") == [("5", 4)]
     assert site.warehouse.months(tables.KPI_VALUES) == ["2024_01", "2024_02"]
+
+
+def test_files_that_spark_does_not_stream_come_in_too(site):
+    site.drop_in(new_file(1, "2024_01", name="_A"))
+    site.drop_in(new_file(2, "2024_02") | {"content": b""})
+    for _ in range(2):
+        files.catch_up(*site.folders)
+    assert tuples(files.source_states(site.warehouse), "month_key", "n_deliveries", "status") == [
+        ("2024_01", 1, "loaded"),
+        ("2024_02", 1, "failed"),
+    ]
