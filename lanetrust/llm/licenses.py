@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lanetrust.llm.frames import with_fields
-from lanetrust.llm.license_terms import Licensing, Terms, evaluate, leading_tokens
+from lanetrust.llm.license_terms import Licensing, Terms, evaluate, leading_expression
 from lanetrust.llm.tokens import BARE_WORDS, per_text
 
 TAG = "spdx license identifier"
