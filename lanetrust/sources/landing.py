@@ -130,7 +130,7 @@ def _receipts(folder: Folder) -> DataFrame:
 
 
 def for_reading(deliveries: DataFrame) -> DataFrame:
-    """Deal paths out over all tasks. Left to itself, Spark would give such small rows to just one."""
+    """Deal paths out over all tasks. Left to itself, Spark gives such small rows to just one."""
     if "path" not in deliveries.columns:
         return deliveries
     tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
