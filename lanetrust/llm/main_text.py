@@ -148,15 +148,25 @@ class Article:
         return list(filter(is_furniture, self.elements))
 
     def link_lists(self) -> list[Element]:
-        """Boxes outside any marked article that are nearly all links: menus without a name."""
-        linked = dict.fromkeys(self.page.elements, 0)
+        """Boxes outside any marked article that are nearly all links: menus without a name.
+
+        Inner boxes are judged first, and one that goes does not count against those around it.
+        """
+        linked, gone, found = Counter(), Counter(), []
         for element in reversed(self.elements):
+            if element.tag == "h1" or element in self._in_article:
+                continue
+            left = self.size(element) - gone[element]
             if element.tag == "a":
-                linked[element] = self.size(element)
-            if element.tag != "h1" and element not in self._in_article:
+                linked[element] = left
+            is_box = element.tag not in INLINE and element.tag not in PROSE
+            if is_box and 4 * linked[element] > 3 * left:
+                found.append(element)
+                gone[element.parent] += self.size(element)
+            else:
+                gone[element.parent] += gone[element]
                 linked[element.parent] += linked[element]
-        boxes = (box for box in self.elements if box.tag not in INLINE and box.tag not in PROSE)
-        return [box for box in boxes if 4 * linked[box] > 3 * self.size(box)]
+        return found[::-1]
 
     def _marked_parts(self) -> list[Element]:
         """The outermost articles, or the main element where those are only teasers inside it."""

@@ -52,6 +52,7 @@ def texts(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
             "t\n\nlong text",
         ),
         ("<section><h1>t</h1>long text</section><section>more</section>", "t\n\nlong text\n\nmore"),
+        ("<body><div><a>a menu that is far longer than the text</a></div><p>x</body>", "x"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
