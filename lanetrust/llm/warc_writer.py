@@ -148,4 +148,6 @@ def write_archives(
             yield pa.RecordBatch.from_pylist([written])
 
     planned = _with_originals(pages, options.min_revisit_bytes)
-    return materialize(planned.mapInArrow(write, "path string, records long, bytes long"))
+    # In a fixed order, a task that is run again cuts its files at the same records.
+    ordered = planned.sortWithinPartitions("page_id", "digest", "url")
+    return materialize(ordered.mapInArrow(write, "path string, records long, bytes long"))
