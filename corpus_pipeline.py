@@ -5,6 +5,7 @@ tables. All but the last return a subset of their rows, with every column as it
 name and whether or not it is null. An empty table passes through all of them. No text is cut.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanetrust.llm import decontamination, language, mixing, near_duplicates
 from lanetrust.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, judged_against_labels, read_table
-from lanetrust.session import materialize
+from lanetrust.session import build_session, materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -84,3 +85,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("inputs", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
