@@ -13,9 +13,10 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import numpy as np
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanetrust.llm.frames import broadcast_if_small
+from lanetrust.session import materialize
+
 START, END = "<|im_start|>", "<|im_end|>"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of the GPT-2 kind split a text before merging.
@@ -47,6 +51,14 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(?=\\*\|)", "<", text)
 
 
+class Decoded(NamedTuple):
+    turns: list[tuple[str, str]]
+    """The role and the original text of each turn."""
+    loss_text: str
+    """The original text of everything under the mask."""
+    formatted: str
+
+
 @dataclass(frozen=True)
 class ChatTemplate:
     ranks: dict[bytes, int]
@@ -95,23 +107,33 @@ class ChatTemplate:
         steps = np.zeros(starts[-1], np.int8)
         steps[starts[trained + _TEXT_SEGMENT]] += 1
         steps[starts[trained + _TEXT_SEGMENT + 1 + self.train_on_end]] -= 1
-        ids = np.fromiter((token for segment in segments for token in segment), np.int32)
+        ids = np.fromiter(chain.from_iterable(segments), np.int32, starts[-1])
         return ids, np.cumsum(steps) > 0
 
-    def render(self, ids: np.ndarray) -> str:
-        return self.encoding.decode(ids.tolist())
-
-    def turns(self, ids: np.ndarray) -> Iterator[tuple[str, str]]:
-        """The role and the original text of each turn."""
-        starts, ends = (np.flatnonzero(ids == marker) for marker in (self.start_id, self.end_id))
-        for start, end in zip(starts, ends, strict=True):
-            role, _, text = self.render(ids[start + 1 : end]).partition("\n")
-            yield unquote(role), unescape(text)
-
-    def trained_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
-        """The original text of everything under the mask."""
-        edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-        return "".join(unescape(self.render(ids[start:end])) for start, end in batched(edges, 2))
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        sizes = np.zeros(self.end_id + 1, np.int64)
+        sizes[list(self.ranks.values())] = list(map(len, self.ranks))
+        sizes[self.start_id :] = len(START), len(END)
+        return sizes
+
+    def decode(self, ids: np.ndarray, mask: np.ndarray) -> Decoded:
+        """Read ids back. Turns are found by the reserved ids, not by searching any text."""
+        rendered = self.encoding.decode_bytes(ids.tolist())
+        offsets = np.concatenate([[0], self._token_sizes[ids].cumsum()])
+
+        def between(starts: np.ndarray, ends: np.ndarray) -> Iterator[str]:
+            spans = zip(offsets[starts], offsets[ends], strict=True)
+            return (rendered[start:end].decode() for start, end in spans)
+
+        opens, closes = (np.flatnonzero(ids == marker) for marker in (self.start_id, self.end_id))
+        turns = (turn.split("\n", 1) for turn in between(opens + 1, closes))
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]])))
+        return Decoded(
+            [(unquote(role), unescape(text)) for role, text in turns],
+            "".join(map(unescape, between(edges[::2], edges[1::2]))),
+            rendered.decode(),
+        )
 
 
 def _stream(rows: DataFrame, transform, columns: str) -> DataFrame:
@@ -135,14 +157,26 @@ def _stream(rows: DataFrame, transform, columns: str) -> DataFrame:
     return rows.mapInArrow(apply, schema)
 
 
+def _with_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """Add each turn's ``section``, and whether that is its conversation's ``only_section``."""
+    section = F.coalesce(F.expr(f"turn div {section_turns:d}"), F.lit(np.iinfo(np.int64).max))
+    spans = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
+        (F.min(section) < F.max(section)).alias("is_long")
+    )
+    long_ones = broadcast_if_small(materialize(spans.where("is_long")))
+    marked = turns.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    return marked.withColumns({"section": section, "only_section": F.isnull("is_long")})
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, section_turns: int = 256, part_tokens: int = 1 << 16
 ) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text`` make ``input_ids`` and ``loss_mask``.
 
-    An ordinary conversation gives one row. A long one continues in more, ordered by ``section`` and
-    ``part``: each ``section_turns`` turn numbers are assembled by a task of their own, which begins
-    a new part after the turn that reaches ``part_tokens``. No text is cut.
+    An ordinary conversation gives one row, which is marked ``whole``. A long one continues in more,
+    ordered by ``section`` and ``part``: each ``section_turns`` turn numbers are assembled by a task
+    of their own, which begins a new part after the turn that reaches ``part_tokens``. No text is
+    cut.
 
     A null role or text is empty, a null turn comes last, and null is a conversation of its own.
     Rows with equal turns go by role and then text, and repeated rows are repeated turns. An empty
@@ -151,26 +185,28 @@ def format_conversations(
     shared = turns.sparkSession.sparkContext.broadcast(template)
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for place, section in groupby(rows, itemgetter(0, 1)):
+        for (*place, only_section), section in groupby(rows, itemgetter(0, 1, 2)):
             part, roles, segments, size = 0, [], [], 0
             for *_, role, text in section:
                 if size >= part_tokens:
-                    yield *place, part, *shared.value.assemble(roles, segments)
+                    yield *place, part, False, *shared.value.assemble(roles, segments)
                     part, roles, segments, size = part + 1, [], [], 0
                 roles.append(role)
                 segments += shared.value.segments(role, text)
                 size += sum(map(len, segments[-_SEGMENTS:]))
-            yield *place, part, *shared.value.assemble(roles, segments)
+            yield *place, part, only_section and not part, *shared.value.assemble(roles, segments)
 
-    section = F.coalesce(F.expr(f"turn div {section_turns:d}"), F.lit(np.iinfo(np.int64).max))
     said = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     ordered = (
-        turns.select("conv_id", section.alias("section"), "turn", *said)
+        _with_sections(turns.select("conv_id", "turn", *said), section_turns)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
-    columns = "section long, part long, input_ids array<int>, loss_mask array<boolean>"
-    return _stream(ordered, assemble, columns)
+    return _stream(
+        ordered.select("conv_id", "section", "only_section", "role", "text"),
+        assemble,
+        "section long, part long, whole boolean, input_ids array<int>, loss_mask array<boolean>",
+    )
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -178,48 +214,49 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     shared = formatted.sparkSession.sparkContext.broadcast(template)
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *place, ids, mask in rows:
-            used = shared.value
-            yield *place, list(used.turns(ids)), used.trained_text(ids, mask), used.render(ids)
+        return ((*place, *shared.value.decode(ids, mask)) for *place, ids, mask in rows)
 
     return _stream(
-        formatted.select("conv_id", "section", "part", "input_ids", "loss_mask"),
+        formatted.select("conv_id", "section", "part", "whole", "input_ids", "loss_mask"),
         decode,
-        "section long, part long, turns array<struct<role: string, text: string>>,"
+        "section long, part long, whole boolean, turns array<struct<role: string, text: string>>,"
         " loss_text string, formatted string",
     )
 
 
+def _running_digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, parts in groupby(rows, itemgetter(0)):
+        running, sizes = (hashlib.sha256(), hashlib.sha256()), np.zeros(3, np.int64)
+        for _, whole, texts, own_sizes in parts:
+            for digest, text in zip(running, texts, strict=True):
+                digest.update(text.encode())
+            sizes += own_sizes
+        yield conv_id, *(texts if whole else (digest.hexdigest() for digest in running)), *sizes
+
+
 def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Per conversation, sizes and SHA-256 digests of what its ids and its mask really hold.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line break, and
-    ``loss_sha256`` the text under the mask. A digest cannot be split, so the parts of a
-    conversation stream through one task, which holds none of them for long.
+    ``loss_sha256`` the text under the mask. A whole conversation is hashed where it is decoded, and
+    sends digests in the place of its texts. A digest cannot be split, so the parts of a long one
+    stream through a single task, which holds none of them for long.
     """
-
-    def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            said, trained, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(3, np.int64)
-            for _, _, _, transcript, loss_text, n_turns, formatted_chars in parts:
-                said.update(transcript.encode())
-                trained.update(loss_text.encode())
-                totals += n_turns, len(loss_text), formatted_chars
-            yield conv_id, totals[0], said.hexdigest(), totals[1], trained.hexdigest(), totals[2]
-
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    texts = F.array(F.array_join(lines, ""), "loss_text")
+    hashed = F.transform(texts, lambda text: F.sha2(text, 256))
     parts = read_back(formatted, template).select(
         "conv_id",
         "section",
         "part",
-        F.array_join(lines, "").alias("transcript"),
-        "loss_text",
-        F.size("turns").alias("n_turns"),
-        F.length("formatted").alias("formatted_chars"),
+        "whole",
+        F.when(F.col("whole"), hashed).otherwise(texts).alias("texts"),
+        F.array(F.size("turns"), F.length("loss_text"), F.length("formatted")).alias("sizes"),
     )
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     return _stream(
-        parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part"),
-        digest,
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+        ordered.drop("section", "part"),
+        _running_digests,
+        "turns_sha256 string, loss_sha256 string, n_turns long, loss_chars long,"
         " formatted_chars long",
-    )
+    ).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")

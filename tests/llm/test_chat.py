@@ -70,7 +70,7 @@ def test_the_mask_can_cover_the_end_of_a_turn(template):
     turns = [("assistant", ""), ("user", "a"), ("assistant", "\nb")]
     segments = [segment for turn in turns for segment in stopping.segments(*turn)]
     ids, mask = stopping.assemble([role for role, _ in turns], segments)
-    assert stopping.render(ids[mask]) == f"{END}\nb{END}"
+    assert stopping.decode(ids, mask).loss_text == f"{END}\nb{END}"
 
 
 def test_a_long_text_gets_the_ids_that_it_would_get_in_one_piece(template):
@@ -95,6 +95,7 @@ def test_odd_rows_and_the_sample_are_read_back_as_they_were(spark, sample, templ
 
 def test_a_long_conversation_is_split_into_bounded_parts(spark, template):
     rows = [(1, min(n, 700), ("user", "assistant")[n % 2], f"turn {n}") for n in range(1000)]
+    rows += [(2, 0, "assistant", f"a tie {n}") for n in range(200)]
     formatted = format_conversations(literal_rows(spark, rows, TURNS), template, 100, 500)
     parts = tuples(formatted.selectExpr("section", "size(input_ids) AS size"), "section", "size")
     assert len({section for section, _ in parts}) == 8 and np.max(parts) < 510
