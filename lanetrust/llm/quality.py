@@ -73,13 +73,14 @@ def ngram_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = 10_000) -> np.ndarray:
     """Per bucket, the log of its probability in trusted texts over that in the whole corpus.
 
-    Counts cover every ``text`` of both tables and are smoothed by adding one. If either table has
-    no words there is nothing to compare, and all ratios are 0.
+    Counts cover every ``text`` of both tables. The trusted distribution is smoothed towards the
+    corpus: one is added both to a bucket's count and to the count that the corpus would predict.
+    So a few trusted texts give mild ratios, and without any words all ratios are 0.
     """
     target, raw = ngram_counts(trusted, buckets), ngram_counts(corpus, buckets)
-    if not (target.any() and raw.any()):
-        return np.zeros(buckets)
-    return np.log((target + 1) / (target + 1).sum()) - np.log((raw + 1) / (raw + 1).sum())
+    raw_shares = (raw + 1) / (raw + 1).sum()
+    ratios = (target + 1) / (target.sum() * raw_shares + 1)
+    return np.log(ratios / np.average(ratios, weights=raw_shares))
 
 
 def _repeated_lines(text: bytes) -> int:

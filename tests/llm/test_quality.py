@@ -1,4 +1,3 @@
-import math
 import re
 from collections import Counter
 
@@ -62,20 +61,23 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     texts, buckets = ["a b, a b", "a!! c!! b", "c"], 1 << 16
     target, raw = Counter(grams(texts[0])), Counter(gram for text in texts for gram in grams(text))
 
-    def log_ratio(gram) -> float:
-        return math.log((target[gram] + 1) / (target.total() + buckets)) - math.log(
-            (raw[gram] + 1) / (raw.total() + buckets)
-        )
+    def share(gram) -> float:
+        return (raw[gram] + 1) / (raw.total() + buckets)
 
+    def ratio(gram) -> float:
+        return (target[gram] + 1) / (target.total() * share(gram) + 1)
+
+    whole = sum(share(gram) * ratio(gram) for gram in [*raw, *range(buckets - len(raw))])
     docs = documents(spark, texts)
     judged = judge_quality(docs, fit_log_ratios(docs.where("doc_id = 0"), docs, buckets))
-    expected = [np.mean([log_ratio(gram) for gram in grams(text)]) for text in texts]
+    expected = [np.log([ratio(gram) / whole for gram in grams(text)]).mean() for text in texts]
     assert [score for _, score in tuples(judged, "doc_id", "score")] == pytest.approx(expected)
 
 
-def test_documents_that_were_not_trusted_are_judged_as_labelled(spark, sample):
+@pytest.mark.parametrize("every", [2, 20])
+def test_documents_that_were_not_trusted_are_judged_as_labelled(spark, sample, every):
     docs, labels = (queries.read_table(spark, sample, name) for name in ("documents", "labels"))
-    judged = queries.judged_against_labels(docs, labels.where("doc_id % 2 = 0"))
+    judged = queries.judged_against_labels(docs, labels.where(f"doc_id % {every} = 0"))
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed")
     outcomes = Counter(tuples(held_out, "quality", "kept"))
     assert outcomes[1, False] == 0 and outcomes[0, False] >= 10 > 9 * outcomes[0, True]
