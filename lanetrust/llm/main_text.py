@@ -30,6 +30,10 @@ QUALIFIERS = frozenset("category has is no tag with without".split())
 PROSE = HEADINGS | frozenset("blockquote dd dt figcaption li p pre td th thead tr".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(reader )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -45,6 +49,15 @@ def _is_main(element: Element) -> bool:
     )
 
 
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 class Article:
     """What is left of a page while parts of it are deleted."""
 
@@ -77,14 +90,11 @@ class Article:
         if done:
             self._measure()
 
-    def _around(self, elements: Iterable[Element]) -> set[Element]:
-        """The elements with all their ancestors."""
-        found = set()
-        for element in elements:
-            while element and element not in found:
-                found.add(element)
-                element = element.parent
-        return found
+    def _tagged(self, *tags: str) -> list[Element]:
+        return [element for element in self.elements if element.tag in tags]
+
+    def _blocks(self) -> list[Element]:
+        return [element for element in self.elements if element.tag not in INLINE]
 
     def template(self, site_wide: Collection[int], recurring: Collection[int]) -> list[Element]:
         """The subtrees that belong to the site and not to this page.
@@ -94,15 +104,14 @@ class Article:
         advert, may also be a sentence that articles share. So it stays if it is part of the marked
         article, holds the headline, or is one paragraph among others.
         """
-        blocks = [element for element in self.elements if element.tag not in INLINE]
-        headlines = (block for block in blocks if block.tag == "h1")
-        own = self._around([*self._in_article, *filter(_is_main, blocks), *headlines])
+        blocks = self._blocks()
+        own = _with_ancestors([*self._in_article, *filter(_is_main, blocks), *self._tagged("h1")])
         leaves = set(blocks) - {block.parent for block in blocks}
         paragraphs = {leaf.kind for leaf in leaves if leaf.subtree not in recurring}
         prose = [leaf for leaf in leaves & self._in_article if leaf.tag in PROSE]
         repeated = (leaf for leaf in prose if leaf.subtree in site_wide and not leaf.markup)
         is_copy = 2 * sum(map(self.size, repeated)) > sum(map(self.size, prose))
-        spared = self._around(prose) if is_copy else ()
+        spared = _with_ancestors(prose) if is_copy else ()
 
         def is_template(block: Element) -> bool:
             if block.subtree in site_wide:
@@ -118,8 +127,8 @@ class Article:
         Class names and forms are not believed of an element that wraps the article itself.
         """
         whole = self.size(self.page.root)
-        titled = self._around(element for element in self.elements if element.tag == "h1")
-        wrappers = self._around(
+        titled = _with_ancestors(self._tagged("h1"))
+        wrappers = _with_ancestors(
             element
             for element in self.elements
             if element.tag == "body"
@@ -147,6 +156,18 @@ class Article:
 
         return list(filter(is_furniture, self.elements))
 
+    def comment_boxes(self) -> list[Element]:
+        """Boxes outside any marked article that open with a heading such as "3 comments"."""
+        titled = _with_ancestors(self._tagged("h1", "article", "body"))
+        return [
+            heading.parent
+            for heading in self._tagged(*HEADINGS)
+            if heading not in self._in_article
+            and heading.parent not in titled
+            and self._sizes[heading.first] == self._sizes[heading.parent.first]
+            and _COMMENTS_HEADING.fullmatch(self.runs[heading.first] or "")
+        ]
+
     def link_lists(self) -> list[Element]:
         """Boxes outside any marked article that are nearly all links: menus without a name.
 
@@ -170,29 +191,40 @@ class Article:
 
     def _marked_parts(self) -> list[Element]:
         """The outermost articles, or the main element where those are only teasers inside it."""
-        articles = [
-            element
-            for element in self.elements
-            if element.tag == "article" and element.parent not in self._in_article
-        ]
-        titled = self._around(element for element in self.elements if element.tag == "h1")
+        articles = [each for each in self._tagged("article") if each.parent not in self._in_article]
+        titled = _with_ancestors(self._tagged("h1"))
         if headed := [article for article in articles if article in titled]:
             return headed
         main = next(filter(_is_main, self.elements), None)
         if 2 * sum(map(self.size, articles)) > self.size(main or self.page.root):
-            headlines = (element for element in self.elements if element.tag == "h1")
-            above = [headline for headline in headlines if headline.last <= articles[0].first]
+            above = [each for each in self._tagged("h1") if each.last <= articles[0].first]
             return above[-1:] + articles
         return [main] if main else []
 
     def _headline_part(self) -> Element:
-        """The smallest box with a headline, most of the text, and no sibling of its own kind."""
-        alike = Counter(element.kind for element in self.elements)
-        titled = self._around(element.parent for element in self.elements if element.tag == "h1")
-        whole = self.size(self.page.root)
-        boxes = (box for box in self.elements if box in titled and alike[box.kind] == 1)
-        large = (box for box in boxes if 2 * self.size(box) > whole)
-        return min(large, key=self.size, default=self.page.root)
+        """The smallest box with the largest group of paragraphs and the headline above them.
+
+        A box that has siblings of its own kind is only a section, so the search goes on upwards.
+        A bare ``div`` says too little for that, unless it holds blocks too.
+        """
+        root = self.page.root
+        containers = _with_ancestors(block.parent for block in self._blocks())
+        paragraphs = {
+            each: self.size(each) for each in (root, *self.elements) if each in containers
+        }
+        for container in containers - {root}:
+            paragraphs[container.parent] -= self.size(container)
+        box = max(paragraphs, key=paragraphs.get, default=root)
+
+        headlines = self._tagged("h1") or self._tagged("h2")[:1]
+        above = [headline for headline in headlines if headline.first < box.last]
+        titled = _with_ancestors(above[-1:] or [root])
+        alike = Counter(
+            each.kind for each in self.elements if each in containers or each.markup or each.tag != "div"
+        )
+        while box not in titled or alike[box.kind] > 1:
+            box = box.parent
+        return box
 
     def text(self) -> str:
         """The blocks of the main part, parted by empty lines."""
@@ -211,6 +243,7 @@ def main_text(
 ) -> tuple[str, int]:
     """A page's article, and how many characters were deleted as the site's template."""
     article = Article(page)
+    article.delete(article.comment_boxes())  # Their headings would go with the template.
     before = article.size(page.root)
     if recurring:
         article.delete(article.template(site_wide, recurring))

@@ -53,6 +53,9 @@ def texts(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
         ),
         ("<section><h1>t</h1>long text</section><section>more</section>", "t\n\nlong text\n\nmore"),
         ("<body><div><a>a menu that is far longer than the text</a></div><p>x</body>", "x"),
+        ("<div id=a><h1>t</h1></div><div id=b><p>text</div>", "t\n\ntext"),
+        ("<div id=a><h2>t</h2><p>text</div><div id=b>" + "<div><p>wow</div>" * 9, "t\n\ntext"),
+        ("<h1>t</h1><p>x<div><h3>2 Comments</h3><p>a long comment</div>", "t\n\nx"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
