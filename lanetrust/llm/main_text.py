@@ -219,9 +219,8 @@ class Article:
         headlines = self._tagged("h1") or self._tagged("h2")[:1]
         above = [headline for headline in headlines if headline.first < box.last]
         titled = _with_ancestors(above[-1:] or [root])
-        alike = Counter(
-            each.kind for each in self.elements if each in containers or each.markup or each.tag != "div"
-        )
+        bare = {each for each in self._tagged("div") if not each.markup} - containers
+        alike = Counter(each.kind for each in self.elements if each not in bare)
         while box not in titled or alike[box.kind] > 1:
             box = box.parent
         return box
