@@ -1,4 +1,7 @@
-"""Ready-made corpus queries. Each takes a session and a folder of Parquet tables."""
+"""Ready-made corpus queries. Each takes a session and a folder of Parquet tables.
+
+A constant ending in ``_SQL`` states the result of the query before it in DuckDB's dialect.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +84,19 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+PAGE_ARCHIVE_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, first_id, NULL) AS refers_to
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id,
+        strlen(payload) >= 100 AND first_id < page_id AS is_revisit
+    FROM pages
+)
+"""
+
+
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document names, and the terms that they add up to."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -97,3 +113,34 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by the pairs of words that they share."""
     docs = read_table(spark, sf_dir, "documents")
     return near_duplicates.group_near_duplicates(docs, MinHash(shingle_words=2))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, successor) AS shingle
+    FROM (SELECT doc_id, len(words) n, unnest(words) word, unnest(words[2:]) successor FROM worded)
+    WHERE successor IS NOT NULL OR n = 1
+),
+sized AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized AS a JOIN sized AS b USING (shingle)
+    WHERE 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id,
+    doc_id = min(other) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+GROUP BY doc_id, size
+"""

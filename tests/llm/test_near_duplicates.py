@@ -8,8 +8,8 @@ from lanetrust.llm import queries
 from lanetrust.llm.minhash import MinHash, shingle_sets, signatures
 from lanetrust.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, star_edges
 from lanetrust.session import literal_rows
-from tests.llm.corpus import DOCUMENTS, documents, prose, sample_rows, with_clashes, words
-from tests.support.compare import tuples
+from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashes, words
+from tests.support.compare import assert_same_rows, run_sql, tuples
 
 
 def plain_groups(texts: list[str | None], width: int) -> list[tuple]:
@@ -34,10 +34,6 @@ def plain_groups(texts: list[str | None], width: int) -> list[tuple]:
     return [(n, len(sets[n]), group, n == group) for n, group in enumerate(groups)]
 
 
-def grouped(result) -> list[tuple]:
-    return tuples(result, "doc_id", "n_shingles", "component_id", "kept")
-
-
 @pytest.mark.parametrize(("shared", "own"), [(1, 1), (8, 1), (100, 50), (4000, 500)])
 def test_bins_agree_as_often_as_the_sets_overlap(shared, own):
     def agreement(seed: int) -> float:
@@ -100,13 +96,12 @@ def test_chains_clouds_and_odd_texts_are_grouped_as_by_all_pairs(spark):
     ]
     dice.shuffle(texts)
     found = group_near_duplicates(documents(spark, texts), MinHash(shingle_words=2))
-    assert grouped(found) == plain_groups(texts, 2)
+    assert tuples(found, *found.columns) == plain_groups(texts, 2)
 
 
-def test_the_sample_is_grouped_as_by_all_pairs(spark, sample):
-    rows = sorted(sample_rows(sample, "documents"), key=lambda row: row["doc_id"])
-    expected = plain_groups([row["text"] for row in rows], 2)
-    assert grouped(queries.near_duplicate_groups(spark, sample)) == expected
+def test_the_sample_is_grouped_as_its_sql_says(spark, sample):
+    expected = run_sql(queries.NEAR_DUPLICATE_GROUPS_SQL, sample)
+    assert_same_rows(queries.near_duplicate_groups(spark, sample), expected)
 
 
 def test_one_of_a_group_stays_despite_null_ids_repeated_rows_and_clashing_columns(spark):

@@ -15,7 +15,7 @@ from lanetrust.llm.warc import read_archives, resolve_revisits, scan_archive
 from lanetrust.llm.warc_writer import Archiving, page_id, write_archives
 from lanetrust.session import literal_rows
 from tests.llm.corpus import prose, sample_rows, with_clashes
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, run_sql, tuples
 
 PAGES = "page_id long, url string, html string"
 COMPRESS = zstandard.ZstdCompressor(write_checksum=True).compress
@@ -149,6 +149,10 @@ def test_revisits_nulls_repeated_rows_and_clashing_columns(spark, tmp_path):
     ]
 
 
+def test_the_sample_is_indexed_as_its_sql_says(spark, sample):
+    assert_same_rows(queries.page_archive(spark, sample), run_sql(queries.PAGE_ARCHIVE_SQL, sample))
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_archives(literal_rows(spark, [], PAGES), f"{tmp_path}/new").isEmpty()
     assert read_archives(spark, f"{tmp_path}/new").isEmpty()
