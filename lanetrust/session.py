@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -45,6 +45,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='lanetrust-')}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -55,8 +60,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lanetrust-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
