@@ -51,20 +51,31 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _join_ids(docs, ids, "left_anti")
 
 
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a ``salt`` that splits the rows of any one key by another column."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+
+
+def salts_used() -> Column:
+    """Aggregate: the salts of a group's rows, as the bit mask ``salts``."""
+    return F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+
+
+def once_per_salt(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every ``salt`` in its mask: 64 for a hot key, one for a rare one."""
+    every = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    used = F.filter(every, lambda salt: F.getbit("salts", salt) == 1)
+    return rows.withColumn("salt", F.explode(used))
+
+
 def with_group_totals(
     rows: DataFrame, key: str, *totals: Column, spread_by: str, having: Column | bool = True
 ) -> DataFrame:
     """Put aggregates of each group beside its rows, as a window would, but split large groups.
 
     The aggregates are combined in the map tasks and joined back under a salt that ``spread_by``
-    decides. Each group notes in a bit mask which salts it uses, so that the totals of a small group
-    are not copied to all of them. Groups that fail ``having`` are left out.
+    decides. Groups that fail ``having`` are left out.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
-    mask = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
-    used = F.filter(
-        F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1
-    )
-    groups = salted.groupBy(key).agg(*totals, mask).where(F.lit(having))
-    per_salt = groups.withColumn("salt", F.explode(used)).drop("salts")
-    return salted.join(per_salt, [key, "salt"]).drop("salt")
+    salted = with_salt(rows, spread_by)
+    groups = salted.groupBy(key).agg(*totals, salts_used()).where(F.lit(having))
+    return salted.join(once_per_salt(groups), [key, "salt"]).drop("salt", "salts")

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanetrust.llm.components import connected_components, with_component
-from lanetrust.llm.frames import only_ids, with_fields, with_group_totals, without_ids
+from lanetrust.llm.frames import (
+    once_per_salt,
+    only_ids,
+    salts_used,
+    with_fields,
+    with_group_totals,
+    with_salt,
+    without_ids,
+)
 from lanetrust.llm.minhash import MinHash
 from lanetrust.session import materialize
 
@@ -72,15 +80,16 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
-    """The rows of those keys that several components have, with each key's number of rows."""
+    """The rows of keys that several components have, with their number and the lowest component."""
     return with_group_totals(
         rows,
         key,
         F.count("*").alias("holders"),
-        (F.min("component_id") < F.max("component_id")).alias("spans"),
+        F.min("component_id").alias("lowest"),
+        F.max("component_id").alias("highest"),
         spread_by="doc_id",
-        having=F.col("spans"),
-    ).drop("spans")
+        having=F.col("lowest") < F.col("highest"),
+    )
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -89,17 +98,21 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     Two sets share at most their rarest common shingle and those that are more frequent; ``reach``
     counts these. This is the positional filter of Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection" (2008). A text that merely quotes a popular passage keeps no shingle.
+
+    Shingles are counted and matched within each ``circle`` alone.
     """
     shingles = sets.select(
         "doc_id",
         "component_id",
-        F.xxhash64("fingerprint").alias("version"),
+        "circle",
+        F.xxhash64("fingerprint", "circle").alias("version"),
         F.size("shingles").alias("size"),
         F.explode("shingles").alias("shingle"),
     )
+    in_circle = shingles.withColumn("shingle", F.xxhash64("circle", "shingle")).drop("circle")
     common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "shingle")
     return (
-        _spanning(shingles, "shingle")
+        _spanning(in_circle, "shingle")
         .withColumn("reach", F.row_number().over(common_first))
         .where(_similar(F.col("reach"), F.col("size"), F.col("reach"), percent))
         .select("shingle", "doc_id", "component_id", "size", "reach")
@@ -111,22 +124,25 @@ def _missed_candidates(rare: DataFrame, percent: int) -> DataFrame:
 
     The largest component of a shingle provides no hubs, so its members never meet each other.
     """
-    parties = rare.groupBy("shingle", "component_id").agg(
-        F.count("*").alias("members"), F.min("size").alias("size")
+    spokes = with_salt(rare, "doc_id")
+    parties = spokes.groupBy("shingle", "component_id").agg(
+        F.count("*").alias("members"), F.min("size").alias("size"), salts_used()
     )
     contested = parties.groupBy("shingle").agg(
         F.max_by("component_id", F.struct("members", "component_id")).alias("largest"),
         F.min("size").alias("least_size"),
+        F.bit_or("salts").alias("salts"),
     )
-    hubs = rare.join(contested, "shingle").where(
+    hubs = spokes.join(once_per_salt(contested), ["shingle", "salt"]).where(
         (F.col("component_id") != F.col("largest"))
         & _similar(F.col("reach"), F.col("size"), F.col("least_size"), percent)
     )
     own, other = F.col("hub.component_id"), F.col("spoke.component_id")
     reach = F.least("hub.reach", "spoke.reach")
     return (
-        hubs.alias("hub")
-        .join(rare.alias("spoke"), "shingle")
+        once_per_salt(hubs)
+        .alias("hub")
+        .join(spokes.alias("spoke"), ["shingle", "salt"])
         .where((other == F.col("largest")) | (other < own))
         .where(_similar(reach, F.col("hub.size"), F.col("spoke.size"), percent))
         .select("spoke.doc_id", F.col("hub.doc_id").alias("hub"))
@@ -135,13 +151,17 @@ def _missed_candidates(rare: DataFrame, percent: int) -> DataFrame:
 
 
 def _bridges(buckets: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Edges between those ``groups`` that have a link which no star proposed."""
+    """Edges between those ``groups`` that have a link which no star proposed.
+
+    Buckets with the same lowest component form a circle. A pair that shares many buckets is thus
+    looked at about once, and documents that merely share a rare shingle never meet.
+    """
     members = with_component(buckets.where(F.col("members") > 2), "doc_id", groups)
-    divided = _spanning(members, "bucket")
-    unsettled = materialize(divided.select("doc_id", "component_id").distinct())
+    divided = _spanning(members, "bucket").withColumnRenamed("lowest", "circle")
+    unsettled = materialize(divided.select("doc_id", "component_id", "circle").distinct())
     rare = materialize(_rare_shingles(sets.join(unsettled, "doc_id"), percent))
     links = _confirmed(_missed_candidates(rare, percent), only_ids(sets, unsettled), percent)
-    hubs = unsettled.toDF("hub", "hub_component")
+    hubs = unsettled.drop("circle").toDF("hub", "hub_component")
     return links.join(unsettled, "doc_id").join(hubs, "hub").select("component_id", "hub_component")
 
 
