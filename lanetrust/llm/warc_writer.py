@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain, count, islice
 from string import punctuation
 from urllib.parse import quote
 
@@ -25,6 +25,7 @@ from lanetrust.sources.streams import create_file
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _PAGE_URN = "urn:x-page"
+_MIN_SAMPLES = 16
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,9 @@ def _compression(
     samples: list[bytes], options: Archiving
 ) -> tuple[bytes, zstandard.ZstdCompressor]:
     """The frame that opens each file, and the compressor that goes with it."""
+    heads = [sample[: options.dictionary_bytes] for sample in samples]
     try:
-        dictionary = zstandard.train_dictionary(options.dictionary_bytes, samples, k=1024, d=8)
+        dictionary = zstandard.train_dictionary(options.dictionary_bytes, heads, k=1024, d=8)
     except zstandard.ZstdError:  # Too few records to learn from; the format allows going without.
         return b"", zstandard.ZstdCompressor(options.level, write_checksum=True)
     packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
@@ -89,7 +91,7 @@ def _compression(
 
 
 def _write_files(records: Iterator[bytes], stem: str, options: Archiving) -> Iterator[dict]:
-    samples = list(_up_to(32 * options.dictionary_bytes, records))
+    samples = [*islice(records, _MIN_SAMPLES), *_up_to(32 * options.dictionary_bytes, records)]
     opening, compressor = _compression(samples, options)
     frames = map(compressor.compress, chain(samples, records))
     for number, first in zip(count(), frames):
