@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lanetrust.llm.frames import broadcast_if_small
+from lanetrust.llm.frames import broadcast_if_small, share
 from lanetrust.session import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -182,7 +182,7 @@ def format_conversations(
     Rows with equal turns go by role and then text, and repeated rows are repeated turns. An empty
     table gives an empty one. Other columns are not read.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(template)
+    shared = share(turns.sparkSession, template)
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (*place, only_section), section in groupby(rows, itemgetter(0, 1, 2)):
@@ -211,7 +211,7 @@ def format_conversations(
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Decode each row into its ``turns``, its ``loss_text`` and its ``formatted`` string."""
-    shared = formatted.sparkSession.sparkContext.broadcast(template)
+    shared = share(formatted.sparkSession, template)
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((*place, *shared.value.decode(ids, mask)) for *place, ids, mask in rows)

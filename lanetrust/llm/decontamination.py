@@ -20,7 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanetrust.llm.frames import broadcast_if_small, with_fields, with_group_totals, without_ids
+from lanetrust.llm.frames import (
+    broadcast_if_small,
+    share,
+    with_fields,
+    with_group_totals,
+    without_ids,
+)
 from lanetrust.llm.tokens import BARE_WORDS, Tokens, hash_lists, per_text, struct_of
 from lanetrust.session import materialize
 
@@ -196,7 +202,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     """
     whole = partial(_excerpts, tiling.min_tile, None)
     items = _seeded(benchmark.select("item_id", "text"), "item", whole)
-    bitmap = docs.sparkSession.sparkContext.broadcast(_seed_bitmap(items, tiling.filter_bits))
+    bitmap = share(docs.sparkSession, _seed_bitmap(items, tiling.filter_bits))
     excerpts = _seeded(
         docs.select("doc_id", "text"),
         "excerpt",

@@ -1,6 +1,10 @@
 """DataFrame idioms that the operators share: safe column names, and joins that survive skew."""
 
-from pyspark.sql import Column, DataFrame
+import pickle
+from dataclasses import dataclass
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
@@ -26,6 +30,21 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    """Unpickles as the value itself, even where its class cannot be imported."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size to executors that need not have this library installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def broadcast_if_small(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     """Measure a join side, and broadcast it if it fits; otherwise Spark shuffles the join.
 

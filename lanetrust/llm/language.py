@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanetrust.llm.frames import with_fields
+from lanetrust.llm.frames import share, with_fields
 from lanetrust.llm.tokens import per_text, struct_of
 from lanetrust.session import literal_rows
 
@@ -157,11 +157,11 @@ def _examples(labelled: DataFrame, sizes: Mapping[str, int], training: Training)
     A draw thins each language to about twice the sample before anything is shuffled or ranked.
     """
     shares = [(lang, 2 * training.max_examples / size) for lang, size in sizes.items()]
-    share = literal_rows(labelled.sparkSession, shares, "lang string, share double")
+    per_language = literal_rows(labelled.sparkSession, shares, "lang string, share double")
     draw = F.xxhash64("text", F.lit(training.seed)) / 2.0**64 + 0.5
     features = per_text(partial(_packed_features, training.dimensions), "binary", F.col("text"))
     return (
-        labelled.join(F.broadcast(share), "lang")
+        labelled.join(F.broadcast(per_language), "lang")
         .where(draw <= F.col("share"))
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
@@ -235,7 +235,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated rows get equal results and an empty table stays empty. Other columns pass through,
     unless they have one of the two names; then they are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     prediction = per_text(
         lambda texts: shared.value.predict(texts),
         "lang_pred string, score double",
