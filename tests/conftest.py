@@ -28,6 +28,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # As on a cluster, tasks cannot import the library from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from both UTC and Berlin, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
