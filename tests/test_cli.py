@@ -2,7 +2,7 @@ import pytest
 
 from lanetrust import tables
 from lanetrust.cli import FAILURE, OK, STOPPED, main
-from lanetrust.layouts import Cutover
+from lanetrust.layouts import NEW_DETECTORS, Cutover
 from lanetrust.months import previous_month
 from lanetrust.settings import Settings
 from tests.support.site import cut_off, new_file
@@ -49,6 +49,10 @@ def test_the_steps_one_by_one(site, settings_file):
     assert main(["recover", *place]) == OK
     assert site.stored(tables.ANOMALY_SUMMARY, "month_key", "n_total") == [("2024_01", 3)]
 
+    site.warehouse.clear(tables.STAGED[NEW_DETECTORS])
+    assert main(["rebuild", *tiny, "--months", "2024_01", "--database", "reports"]) == OK
+    assert site.spark.table("reports.anomaly_summary").isEmpty()
+
 
 def test_the_scheduled_job_takes_the_previous_month(site, settings_file):
     site.deliver(new_file(1, previous_month()), new_file(2, "2024_01"))
