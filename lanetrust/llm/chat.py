@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lanetrust.llm.frames import broadcast_if_small, share
+from lanetrust.llm.frames import join_lookup, share
 from lanetrust.session import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -160,11 +160,9 @@ def _stream(rows: DataFrame, transform, columns: str) -> DataFrame:
 def _with_sections(turns: DataFrame, section_turns: int) -> DataFrame:
     """Add each turn's ``section``, and whether that is its conversation's ``only_section``."""
     section = F.coalesce(F.expr(f"turn div {section_turns:d}"), F.lit(np.iinfo(np.int64).max))
-    spans = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
-        (F.min(section) < F.max(section)).alias("is_long")
-    )
-    long_ones = broadcast_if_small(materialize(spans.where("is_long")))
-    marked = turns.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    spans = turns.groupBy("conv_id").agg((F.min(section) < F.max(section)).alias("is_long"))
+    long_ones = materialize(spans.where("is_long"))
+    marked = join_lookup(turns, long_ones, F.col("conv_id"), "left", spread_by=["turn"])
     return marked.withColumns({"section": section, "only_section": F.isnull("is_long")})
 
 

@@ -20,13 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanetrust.llm.frames import (
-    broadcast_if_small,
-    share,
-    with_fields,
-    with_group_totals,
-    without_ids,
-)
+from lanetrust.llm.frames import join_lookup, share, with_fields, with_group_totals, without_ids
 from lanetrust.llm.tokens import BARE_WORDS, Tokens, hash_lists, per_text, struct_of
 from lanetrust.session import materialize
 
@@ -209,16 +203,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
         lambda texts: _excerpts(tiling.min_tile, bitmap.value, texts),
     )
 
-    item_seeds = broadcast_if_small(materialize(_telling_seeds(items, tiling)))
+    item_seeds = materialize(_telling_seeds(items, tiling))
     doc_seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = doc_seeds.join(item_seeds, "seed").select("excerpt", "item").distinct()
+    met = join_lookup(doc_seeds, item_seeds, F.col("seed"), spread_by=["excerpt"])
+    pairs = met.select("excerpt", "item").distinct().join(excerpts, "excerpt")
 
     item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
     size = F.size("item_words").cast("long")
     covered = F.expr("aggregate(tiles.length, 0L, (total, length) -> total + length)")
     return (
-        pairs.join(excerpts, "excerpt")
-        .join(broadcast_if_small(item_words, 8 * size), "item")
+        join_lookup(pairs, item_words, F.col("item"), spread_by=["excerpt"], payload_bytes=8 * size)
         .where(100 * F.size("words").cast("long") >= tiling.min_percent * size)
         .withColumn("tiles", _tiles(tiling.min_tile))
         .where(100 * covered >= tiling.min_percent * size)
@@ -253,5 +247,4 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` calls clean, with all their columns as they are."""
-    leaky = find_leaks(docs, benchmark, tiling).select("doc_id").distinct()
-    return without_ids(docs, materialize(leaky))
+    return without_ids(docs, find_leaks(docs, benchmark, tiling))

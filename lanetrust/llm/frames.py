@@ -1,15 +1,21 @@
 """DataFrame idioms that the operators share: safe column names, and joins that survive skew."""
 
 import pickle
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from lanetrust.session import materialize
 
 BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 64
 """What a row of a few numbers takes in a broadcast hash table."""
+MAX_HOT_KEYS = 1 << 18
+MIN_SLICE_ROWS = 256
 
 _SALTS = 64
 
@@ -45,29 +51,87 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
-def broadcast_if_small(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Measure a join side, and broadcast it if it fits; otherwise Spark shuffles the join.
-
-    ``payload_bytes`` is the size of a row's strings and arrays. Pass rows that are cheap to scan.
-    """
+def fits_broadcast(rows: DataFrame, payload_bytes: Column | int = 0) -> bool:
+    """Measure a join side. ``payload_bytes`` is the size of a row's strings and arrays."""
     size = rows.agg(F.sum(F.lit(ROW_BYTES).cast("long") + payload_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return size <= BROADCAST_BYTES
 
 
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = spare_name(docs, "listed_id")
-    side = broadcast_if_small(ids.select(F.col("doc_id").alias(listed)))
-    return docs.join(side, F.col("doc_id").eqNullSafe(F.col(listed)), how)
+def join_in_slices(
+    rows: DataFrame, lookup: DataFrame, key: Column, how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add the other columns of ``lookup`` where its first equals ``key``. Null equals null.
+
+    The keys are counted first. The rows of a hot one are cut into slices by the columns
+    ``spread_by``, and each slice gets a copy of the key's lookup rows. A slice grows with the
+    table, so that at most ``MAX_HOT_KEYS`` keys exceed one; only their hashes are broadcast.
+    """
+    listed, hot_key, slices, own, served = (
+        spare_name(rows, name) for name in ("listed", "hot_key", "slices", "slice", "served")
+    )
+
+    def hashed(column: Column) -> Column:
+        return F.xxhash64(column.cast("string"))
+
+    counts = materialize(rows.groupBy(hashed(key).alias(hot_key)).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    needed = F.ceil(F.col("count") / max(total / MAX_HOT_KEYS, MIN_SLICE_ROWS))
+    hot = F.broadcast(counts.where(needed > 1).select(hot_key, needed.alias(slices)))
+
+    def sliced(side: DataFrame, column: Column, name: str, part: Column) -> DataFrame:
+        counted = side.join(hot, hashed(column) == F.col(hot_key), "left")
+        return counted.withColumn(name, part).drop(hot_key, slices)
+
+    number = F.coalesce(slices, F.lit(1))
+    lookup = lookup.toDF(listed, *lookup.columns[1:])
+    left = sliced(rows, key, own, F.pmod(F.xxhash64(*spread_by), number))
+    right = sliced(lookup, F.col(listed), served, F.explode(F.sequence(F.lit(0), number - 1)))
+    matches = key.eqNullSafe(F.col(listed)) & (F.col(own) == F.col(served))
+    return left.join(right, matches, how).drop(listed, own, served)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Column,
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    payload_bytes: Column | int = 0,
+) -> DataFrame:
+    """The rows of ``join_in_slices``, but by a broadcast if ``lookup`` is measured to fit.
+
+    Pass a lookup that is cheap to scan.
+    """
+    if not fits_broadcast(lookup, payload_bytes):
+        return join_in_slices(rows, lookup, key, how, spread_by=spread_by)
+    listed = spare_name(rows, "listed")
+    side = F.broadcast(lookup.toDF(listed, *lookup.columns[1:]))
+    return rows.join(side, key.eqNullSafe(F.col(listed)), how).drop(listed)
+
+
+def _by_ids(docs: DataFrame, ids: DataFrame, listed: bool) -> DataFrame:
+    """Integer ids are packed into bit masks of 64 neighbours, so far more fit into a broadcast."""
+    block, place = F.col("doc_id"), F.lit(0)
+    if all(isinstance(side.select(block).schema[0].dataType, IntegralType) for side in (docs, ids)):
+        block, place = F.shiftright(block, 6), F.coalesce(F.pmod(block, 64).cast("int"), place)
+    mask = spare_name(docs, "mask")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    masks = materialize(ids.groupBy(block.alias("block")).agg(F.bit_or(bit).alias(mask)))
+    identity = [name for name in ("doc_id", "text") if name in docs.columns]
+    width = F.coalesce(F.octet_length(F.col("block").cast("string")), F.lit(0))
+    marked = join_lookup(docs, masks, block, "left", spread_by=identity, payload_bytes=width)
+    return marked.where(F.getbit(mask, place).eqNullSafe(1) == listed).drop(mask)
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids``. Null is an id like any other."""
-    return _join_ids(docs, ids, "left_semi")
+    return _by_ids(docs, ids, listed=True)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``. Null is an id like any other."""
-    return _join_ids(docs, ids, "left_anti")
+    return _by_ids(docs, ids, listed=False)
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lanetrust.llm.components import connected_components, with_component
 from lanetrust.llm.frames import (
+    join_in_slices,
     once_per_salt,
     only_ids,
     salts_used,
@@ -71,9 +72,15 @@ def star_edges(buckets: DataFrame) -> DataFrame:
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates whose full sets are similar. A hub's set is joined last, to move only once."""
-    hubs = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    pairs = candidates.join(sets, "doc_id").join(hubs, "hub")
+    """The candidates whose full sets are similar. Many tasks share the spokes of a large star."""
+    candidates = materialize(candidates)
+    hubs = only_ids(sets, candidates.select(F.col("hub").alias("doc_id")))
+    pairs = join_in_slices(
+        candidates.join(sets, "doc_id"),
+        hubs.select("doc_id", F.col("shingles").alias("hub_shingles")),
+        F.col("hub"),
+        spread_by=["doc_id"],
+    )
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     similar = _similar(shared, F.size("shingles"), F.size("hub_shingles"), percent)
     return pairs.where(similar).select("doc_id", "hub")
@@ -183,7 +190,7 @@ def group_near_duplicates(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     buckets = materialize(_shared_buckets(linkable))
 
-    candidates = only_ids(texts, buckets.select("doc_id").distinct()).distinct()
+    candidates = only_ids(texts, buckets).distinct()
     sets = materialize(with_fields(candidates, minhash.full_set(F.col("text"))).drop("text"))
     stars = _confirmed(star_edges(buckets), sets, min_percent)
     groups = connected_components(stars.unionByName(_copy_links(linkable)))

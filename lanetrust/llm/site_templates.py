@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from lanetrust.llm.frames import broadcast_if_small, spare_name, with_fields, with_group_totals
+from lanetrust.llm.frames import join_lookup, spare_name, with_fields, with_group_totals
 from lanetrust.llm.html_tree import INLINE, Page
 from lanetrust.llm.main_text import main_text
 from lanetrust.llm.tokens import per_text, struct_of
@@ -108,13 +108,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     site = spare_name(pages, "site")
     stored = materialize(find_templates(pages)) if templates is None else templates
-    side = broadcast_if_small(stored, 8 * (F.size("site_wide") + F.size("recurring")))
-    joined = pages.join(
-        side.select(F.struct("host", "site_wide", "recurring").alias(site)),
-        url_host(F.col("url")) == F.col(site)["host"],
+    site_wide, recurring = F.col(site)["site_wide"], F.col(site)["recurring"]
+    joined = join_lookup(
+        pages,
+        stored.select("host", F.struct("site_wide", "recurring").alias(site)),
+        url_host(F.col("url")),
         "left",
+        spread_by=["url"],
+        payload_bytes=F.octet_length("host") + 8 * (F.size(site_wide) + F.size(recurring)),
     )
     extract = F.arrow_udf(_extract, "text string, template_chars long").asNondeterministic()
-    found = extract("html", F.col(site)["site_wide"], F.col(site)["recurring"])
-    extracted = with_fields(joined, found).drop(site)
+    extracted = with_fields(joined, extract("html", site_wide, recurring)).drop(site)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lanetrust.llm.frames import join_in_slices
 from lanetrust.sources.streams import open_file
 
 # Magic numbers of a Zstandard frame and dictionary, of all skippable frames, and of the one among
@@ -240,12 +241,9 @@ def read_archives(spark: SparkSession, *paths: str, strict: bool = True) -> Data
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload of the record it refers to; null if that is not among them."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    originals = records.where(~is_revisit).select(F.col("record_id").alias("original"), "payload")
+    named = records.where(~is_revisit & F.col("record_id").isNotNull())
+    originals = named.select("record_id", "payload").dropDuplicates(["record_id"])
     revisits = records.where(is_revisit).drop("payload")
-    resolved = revisits.join(
-        # Rebalanced so that Spark may split the join where one page is revisited very often.
-        originals.dropDuplicates(["original"]).hint("rebalance"),
-        F.col("headers")["warc-refers-to"] == F.col("original"),
-        "left",
-    )
-    return records.where(~is_revisit).unionByName(resolved.drop("original"))
+    original = F.col("headers")["warc-refers-to"]
+    resolved = join_in_slices(revisits, originals, original, "left", spread_by=["record_id"])
+    return records.where(~is_revisit).unionByName(resolved)

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetrust.llm.frames import broadcast_if_small
+from lanetrust.llm.frames import join_lookup
 from lanetrust.llm.warc import BLANK_LINE, DICTIONARY_FRAME_MAGIC
 from lanetrust.session import materialize
 from lanetrust.sources.folders import Folder
@@ -117,7 +117,10 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
         .drop("pages")
     )
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    joined = hashed.join(broadcast_if_small(repeated, F.length("digest")), "digest", "left")
+    digest = F.col("digest")
+    joined = join_lookup(
+        hashed, repeated, digest, "left", spread_by=["page_id"], payload_bytes=F.length(digest)
+    )
     return joined.withColumn("payload", F.when(~is_revisit, F.col("payload")))
 
 

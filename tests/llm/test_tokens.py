@@ -41,9 +41,9 @@ def test_chunks_are_bounded_and_hold_whole_texts():
 
 def test_a_side_that_is_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch):
     docs, ids = documents(spark, "abc"), literal_rows(spark, [(1,), (1,), (None,)], "doc_id long")
-    assert frames.broadcast_if_small(ids) is not ids
+    assert frames.fits_broadcast(ids)
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 100)
-    assert frames.broadcast_if_small(ids) is ids
+    assert not frames.fits_broadcast(ids)
     assert tuples(frames.only_ids(docs, ids), "text") == [("b",)]
     assert tuples(frames.without_ids(docs, ids), "text") == [("a",), ("c",)]
 
