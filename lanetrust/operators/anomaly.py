@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lanetrust.functions import calendar
 from lanetrust.functions.numbers import six_places
 from lanetrust.months import LOCAL_ZONE
-from lanetrust.operators.quantiles import continuous_quantile, discrete_median_and_mad
+from lanetrust.operators.quantiles import continuous_quantile, median_and_mad
 from lanetrust.session import materialize, union_all
 
 FEATURES = ("row_count", "missing_rate", "duplicate_rate", "freshness_lag_h")
@@ -141,7 +141,7 @@ def _with_detector_fit(history: DataFrame, level: str, model: AnomalyModel) -> D
 def _global_fit(history: DataFrame, model: AnomalyModel) -> DataFrame:
     """The network's ``baseline`` per month and feature that has values."""
     values = history.selectExpr("month_key", per_feature(value="x_{}"))
-    return discrete_median_and_mad(values, ["month_key", "feature"], "value").selectExpr(
+    return median_and_mad(values, ["month_key", "feature"], "value").selectExpr(
         "month_key", "feature", f"{_baseline('global', 'median', 'mad', model)} AS baseline"
     )
 

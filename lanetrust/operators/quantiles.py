@@ -18,6 +18,13 @@ def _frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return counted.selectExpr(*keys, f"CAST({value} AS DOUBLE) AS value", "n")
 
 
+def _bucketed_frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Frequencies with a logarithmic ``bucket``, about a thousandth of its magnitude wide."""
+    return _frequencies(rows, keys, value).selectExpr(
+        "*", f"floor(sign(value) * ln(1 + abs(value)) * {_BUCKETS_PER_LOG_UNIT}) AS bucket"
+    )
+
+
 def _ranked(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add the group's size, and how many of its values come up to and including each entry."""
     frame = f"PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
@@ -70,11 +77,9 @@ def continuous_quantile(
     """As ``discrete_quantile``, for values that may all differ.
 
     A histogram with logarithmic buckets locates the quantile. Only the one or two buckets around
-    it, each about a thousandth of its magnitude wide, are sorted.
+    it are sorted.
     """
-    counts = _frequencies(rows, keys, value).selectExpr(
-        "*", f"floor(sign(value) * ln(1 + abs(value)) * {_BUCKETS_PER_LOG_UNIT}) AS bucket"
-    )
+    counts = _bucketed_frequencies(rows, keys, value)
     histogram = counts.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
     position = _position(quantile)
     around = (
@@ -89,17 +94,57 @@ def continuous_quantile(
     return _interpolate(ranked, keys, quantile, name)
 
 
-def discrete_median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _with_middle(counts: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """Add the group's two middle values of each column: ``<column>_below``, ``<column>_above``."""
+    group = Window.partitionBy(*keys)
+    for column in columns:
+        below, above = _neighbours(0.5, column)
+        middle = {f"{column}_below": below.over(group), f"{column}_above": above.over(group)}
+        counts = _ranked(counts, keys, column).withColumns(middle)
+    return counts
+
+
+def deciding_frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A short frequency table per group that has the same median and MAD as its rows.
+
+    A histogram bounds the median, hence each bucket's distance from it, and hence the MAD. A bucket
+    that can hold neither matters only by its size, so its lowest value stands for all.
+    """
+    counts = _bucketed_frequencies(rows, keys, value)
+    histogram = counts.groupBy(*keys, "bucket").agg(
+        F.sum("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    least, most = "(low_below + low_above) / 2", "(high_below + high_above) / 2"
+    distances = _with_middle(histogram, keys, "low", "high").selectExpr(
+        "*",
+        f"greatest(low - {most}, {least} - high, 0D) AS near",
+        f"greatest(high - {least}, {most} - low) AS far",
+    )
+    # Joined on a struct, which is never null: no filter is inferred that would force a second scan.
+    cell = F.struct(*keys, "bucket").alias("cell")
+    settled = (
+        _with_middle(distances, keys, "near", "far")
+        .where("low < high AND low NOT IN (low_below, low_above)")
+        .where("far < near_below OR near > far_above")
+        .select(cell, "low")
+    )
+    return (
+        counts.select("*", cell)
+        .join(settled, "cell", "left")
+        .groupBy(*keys, F.coalesce("low", "value").alias("value"))
+        .agg(F.sum("n").alias("n"))
+    )
+
+
+def median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``median`` and the median absolute distance from it (``mad``), from one pass over the rows.
 
-    Both come from the same frequency table, so this suits the values that
-    ``discrete_quantile`` suits.
+    Both are exact, and the values may all differ: a task sorts one group's histogram and the
+    distinct values of the few buckets that decide.
     """
-    group = Window.partitionBy(*keys)
-    below, above = _neighbours(0.5)
     distances = (
-        _ranked(_frequencies(rows, keys, value), keys, "value")
-        .withColumn("median", (below.over(group) + above.over(group)) / 2)
+        _with_middle(deciding_frequencies(rows, keys, value), keys, "value")
+        .selectExpr("*", "(value_below + value_above) / 2 AS median")
         .selectExpr("*", "abs(value - median) AS distance")
     )
     nearer, farther = _neighbours(0.5, "distance")

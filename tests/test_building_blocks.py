@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from lanetrust.operators import quantiles, ranking
@@ -116,7 +117,24 @@ def test_median_and_mad_equal_numpys(numbers, groups):
         {"grp": name, "median": np.median(x), "mad": np.median(np.abs(x - np.median(x)))}
         for name, x in groups.items()
     )
-    assert_same_rows(quantiles.discrete_median_and_mad(numbers, ["grp"], "x"), expected)
+    assert_same_rows(quantiles.median_and_mad(numbers, ["grp"], "x"), expected)
+
+
+def test_median_and_mad_of_all_different_values_are_exact_and_sort_few_of_them(spark):
+    rng = np.random.default_rng(8)
+    groups = {
+        "rates": rng.random(100_001),
+        "skewed": -rng.exponential(size=100_000),
+        "median in a gap": np.concatenate([rng.random(50_000), 3 + 2 * rng.random(50_000)]),
+        "mostly zero": np.concatenate([np.zeros(60_000), rng.random(50_000)]),
+    }
+    table = pd.concat(pd.DataFrame({"grp": name, "x": x}) for name, x in groups.items())
+    rows = spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
+    assert tuples(quantiles.median_and_mad(rows, ["grp"], "x"), "grp", "median", "mad") == sorted(
+        (name, np.median(x), np.median(np.abs(x - np.median(x)))) for name, x in groups.items()
+    )
+    entries = quantiles.deciding_frequencies(rows, ["grp"], "x").groupBy("grp").count()
+    assert max(tuples(entries, "count")) < (4000,)
 
 
 def test_correlations_equal_pandas_with_gaps_constants_and_large_offsets(spark):
