@@ -1,6 +1,8 @@
 """Words and hashed n-grams of many texts at once, as flat NumPy arrays, for use inside tasks."""
 
+import ctypes
 import string
+import sys
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -41,6 +43,13 @@ def hash_rows(table: np.ndarray) -> np.ndarray:
     return scramble(combined)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """Whole texts in UTF-8, about a megabyte at a time, which bounds a task's working memory.
 
@@ -54,6 +63,7 @@ def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
         chunk.append(text.as_py() or b"")
         size += len(chunk[-1])
     yield chunk
+    _release_memory()
 
 
 def per_text(
