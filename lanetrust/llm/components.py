@@ -7,7 +7,7 @@ and Beyond" (2014). Neither adds edges, and together they halve long chains, so
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetrust.llm.frames import with_group_totals
+from lanetrust.llm.frames import id_bytes, join_lookup, with_group_totals
 from lanetrust.session import materialize
 
 
@@ -65,3 +65,14 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
         .withColumn("component_id", F.coalesce("component", node))
         .drop(*components.columns)
     )
+
+
+def merge_components(rows: DataFrame, merged: DataFrame, *, spread_by: str) -> DataFrame:
+    """Move each ``component_id`` on to the component that it has in ``merged``, if any.
+
+    One component may hold most of the rows; the column ``spread_by`` then splits them.
+    """
+    own = F.col("component_id")
+    width = id_bytes(F.col("node")) + id_bytes(F.col("component"))
+    joined = join_lookup(rows, merged, own, "left", spread_by=[spread_by], payload_bytes=width)
+    return joined.withColumn("component_id", F.coalesce("component", own)).drop("component")

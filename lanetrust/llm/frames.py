@@ -51,6 +51,11 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def id_bytes(column: Column) -> Column:
+    """What an id of any type adds to the size of its row."""
+    return F.coalesce(F.octet_length(column.cast("string")), F.lit(0))
+
+
 def fits_broadcast(rows: DataFrame, payload_bytes: Column | int = 0) -> bool:
     """Measure a join side. ``payload_bytes`` is the size of a row's strings and arrays."""
     size = rows.agg(F.sum(F.lit(ROW_BYTES).cast("long") + payload_bytes)).first()[0] or 0
@@ -119,7 +124,7 @@ def _by_ids(docs: DataFrame, ids: DataFrame, listed: bool) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     masks = materialize(ids.groupBy(block.alias("block")).agg(F.bit_or(bit).alias(mask)))
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
-    width = F.coalesce(F.octet_length(F.col("block").cast("string")), F.lit(0))
+    width = id_bytes(F.col("block"))
     marked = join_lookup(docs, masks, block, "left", spread_by=identity, payload_bytes=width)
     return marked.where(F.getbit(mask, place).eqNullSafe(1) == listed).drop(mask)
 

@@ -13,7 +13,7 @@ Only candidates are shingled a second time; of other documents nothing but a ske
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanetrust.llm.components import connected_components, with_component
+from lanetrust.llm.components import connected_components, merge_components, with_component
 from lanetrust.llm.frames import (
     join_in_slices,
     once_per_salt,
@@ -83,7 +83,7 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     similar = _similar(shared, F.size("shingles"), F.size("hub_shingles"), percent)
-    return pairs.where(similar).select("doc_id", "hub")
+    return pairs.where(similar).select(candidates.columns)
 
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
@@ -152,7 +152,7 @@ def _missed_candidates(rare: DataFrame, percent: int) -> DataFrame:
         .join(spokes.alias("spoke"), ["shingle", "salt"])
         .where((other == F.col("largest")) | (other < own))
         .where(_similar(reach, F.col("hub.size"), F.col("spoke.size"), percent))
-        .select("spoke.doc_id", F.col("hub.doc_id").alias("hub"))
+        .select("spoke.doc_id", other, F.col("hub.doc_id").alias("hub"), own.alias("hub_component"))
         .distinct()
     )
 
@@ -168,8 +168,7 @@ def _bridges(buckets: DataFrame, sets: DataFrame, groups: DataFrame, percent: in
     unsettled = materialize(divided.select("doc_id", "component_id", "circle").distinct())
     rare = materialize(_rare_shingles(sets.join(unsettled, "doc_id"), percent))
     links = _confirmed(_missed_candidates(rare, percent), only_ids(sets, unsettled), percent)
-    hubs = unsettled.drop("circle").toDF("hub", "hub_component")
-    return links.join(unsettled, "doc_id").join(hubs, "hub").select("component_id", "hub_component")
+    return links.select("component_id", "hub_component")
 
 
 def group_near_duplicates(
@@ -197,7 +196,7 @@ def group_near_duplicates(
     merged = connected_components(_bridges(buckets, sets, groups, min_percent))
 
     grouped = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", groups)
-    return with_component(grouped, "component_id", merged).withColumn(
+    return merge_components(grouped, merged, spread_by="doc_id").withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 

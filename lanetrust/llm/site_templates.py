@@ -114,7 +114,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         stored.select("host", F.struct("site_wide", "recurring").alias(site)),
         url_host(F.col("url")),
         "left",
-        spread_by=["url"],
+        spread_by=["url", "html"],
         payload_bytes=F.octet_length("host") + 8 * (F.size(site_wide) + F.size(recurring)),
     )
     extract = F.arrow_udf(_extract, "text string, template_chars long").asNondeterministic()

@@ -1,10 +1,12 @@
 """Joins with hot keys, and what the operators give once no lookup fits into a broadcast."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from lanetrust.llm import chat, frames, queries, warc, warc_writer
+from lanetrust.llm import chat, components, frames, queries, site_templates, warc, warc_writer
 from lanetrust.session import literal_rows
 from tests.llm.corpus import with_clashes
 from tests.support.compare import tuples
@@ -43,6 +45,28 @@ def test_slices_grow_so_that_the_hot_keys_stay_few(unaided, monkeypatch):
     assert tuples(joined.groupBy(F.spark_partition_id(), "name").count(), "count") == [(2000,)] * 4
 
 
+def test_a_huge_component_is_merged_by_many_tasks(unaided, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    rows = unaided.range(24_000).selectExpr("id AS doc_id", "least(id, 2) AS component_id")
+    merged = literal_rows(unaided, [(2, 1)], "node long, component long")
+    moved = components.merge_components(rows, merged, spread_by="doc_id")
+    assert dict(moved.groupBy("component_id").count().collect()) == {0: 1, 1: 23_999}
+    per_task = moved.groupBy(F.spark_partition_id(), "component_id").count()
+    assert max(tuples(per_task, "count")) < (6000,)
+
+
+def test_pages_without_an_address_are_extracted_by_many_tasks(unaided, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "MIN_SLICE_ROWS", 16)
+    pages = unaided.range(2000).selectExpr("string(NULL) AS url", "concat('<p>', id) AS html")
+    columns = "host string, site_wide array<long>, recurring array<long>"
+    templates = literal_rows(unaided, [("a.test", [], [1])], columns)
+    extracted = site_templates.extract_main_text(pages, templates)
+    tasks, texts = zip(*extracted.select(F.spark_partition_id(), "text").collect())
+    assert sorted(map(int, texts)) == list(range(2000))
+    assert max(Counter(tasks).values()) < 500
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
 @pytest.mark.parametrize("kind", ["long", "string"])
 def test_ids_are_told_from_their_neighbours(spark, monkeypatch, kind, broadcast_bytes):
