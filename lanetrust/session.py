@@ -1,5 +1,6 @@
 """Session set-up, and the ways in which jobs keep and share intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -45,6 +46,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in this JVM. Those of a ``local-cluster`` do not."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 @cache
 def _local_folder() -> str:
     return f"file:{tempfile.mkdtemp(prefix='lanetrust-')}"
@@ -58,7 +64,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = _local_folder()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -1,6 +1,5 @@
 """Bulk loads into, and range reads from, a relational database over JDBC."""
 
-import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanetrust.functions import calendar
 from lanetrust.months import first_day, shift
-from lanetrust.session import scratch_folder
+from lanetrust.session import is_one_process, scratch_folder
 from lanetrust.sources.folders import Folder
 from lanetrust.tables import Table
 
@@ -50,7 +49,7 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         home = Folder(spark, scratch_folder(spark, "database"))
         address = urlparse(home.uri)

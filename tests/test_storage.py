@@ -136,9 +136,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder_and_database():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,3000]"])
+def test_a_cluster_must_name_its_shared_folder_and_database(master):
     cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "test")
