@@ -1,19 +1,25 @@
 """Session set-up, and the ways in which jobs keep and share intermediate results."""
 
+import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanetrust.sources.folders import Folder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -35,6 +41,9 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.min": 8,
 }
 
+_intermediates: ContextVar[list[Folder] | None] = ContextVar("intermediates", default=None)
+_log = logging.getLogger(__name__)
+
 
 def build_session(
     master: str | None = None, conf: Mapping[str, str] | None = None
@@ -70,17 +79,50 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """A block, or as a decorator a function, whose ``materialize`` tables end with it.
+
+    They are removed whether it succeeds or fails, so no frame that reads them may leave it. Only
+    the folders that were made up and written inside the block are touched.
+    """
+    made = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            try:
+                folder.remove()
+            except (Py4JError, OSError):
+                _log.warning("could not remove the intermediate table %s", folder.path)
+
+
 def materialize(rows: DataFrame, *partitioned_by: str) -> DataFrame:
-    """Cut the lineage with a table in the shared folder, which outlives any executor."""
+    """Cut the lineage with a table in the shared folder, which outlives any executor.
+
+    It lasts as long as the innermost block of ``intermediates``; outside any, it stays.
+    """
     path = scratch_folder(rows.sparkSession, "step")
+    if (made := _intermediates.get()) is not None:
+        made.append(Folder(rows.sparkSession, path))
     rows.write.options(**_SMALL_ROW_GROUPS).partitionBy(*partitioned_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def result_of(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function returns, and remove the tables that it made on the way."""
+    outside = copy_context()
+    with intermediates():
+        return outside.run(materialize, compute())
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

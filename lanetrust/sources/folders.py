@@ -34,6 +34,10 @@ class Folder:
     def make(self, name: str = ".") -> None:
         self._files.mkdirs(self._child(name))
 
+    def remove(self) -> None:
+        """Delete the folder with its content. This is only for one that the caller has made."""
+        self._files.delete(self._path_class(self.path), True)
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern, which may span several levels."""
         matches = self._files.globStatus(self._child(pattern)) or []
