@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetrust.llm import (
+    collocations,
     decontamination,
     language,
     licenses,
     mixing,
     near_duplicates,
     quality,
+    quality_classifier,
     site_templates,
     warc,
     warc_writer,
@@ -35,9 +37,9 @@ def judged_against_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.judge_quality(docs, quality.fit_log_ratios(trusted, docs))
 
 
-def held_out() -> Column:
-    """A fixed quarter of the documents, kept from training to measure a model on."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def held_out(folds: int = 4, fold: int = 2) -> Column:
+    """A fixed part of the documents, kept from training to measure a model on."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -144,3 +146,59 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id,
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
 GROUP BY doc_id, size
 """
+
+
+def quality_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that has not seen the held-out labels."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    unseen = held_out(folds=5, fold=0)
+    model = quality_classifier.fit_quality_model(docs, labels.where(~unseen))
+    classified = quality_classifier.classify_quality(docs, model, threshold=0.3)
+    return classified.select("doc_id", unseen.alias("held_out"), "score", "predicted")
+
+
+def strongest_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that hold together most."""
+    found = collocations.find_collocations(read_table(spark, sf_dir, "documents"))
+    return collocations.strongest(found, 2000)
+
+
+STRONGEST_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)
+),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([w, w || x, w || x || y, w || x || y || z]) AS phrase
+        FROM (
+            SELECT lang, unnest(words) AS w, ' ' || unnest(words[2:]) AS x,
+                ' ' || unnest(words[3:]) AS y, ' ' || unnest(words[4:]) AS z
+            FROM pieces))
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase
+),
+candidates AS MATERIALIZED (FROM counts WHERE len(words) > 1 AND f >= 30),
+inner_parts AS (
+    SELECT lang, array_to_string(words[first:last], ' ') AS phrase, max(f) AS outer_f
+    FROM candidates, range(1, 4) AS firsts(first), range(2, 5) AS lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words) GROUP BY ALL
+),
+scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r,
+        (2000000 * c.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) AS c
+    JOIN counts AS head ON (head.lang, head.phrase) = (c.lang, array_to_string(c.words[:k], ' '))
+    JOIN counts AS tail ON (tail.lang, tail.phrase) = (c.lang, array_to_string(c.words[k+1:], ' '))
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored LEFT JOIN inner_parts USING (lang, phrase)
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+WHERE 100 * coalesce(outer_f, 0) < 80 * a QUALIFY rank <= 2000
+"""

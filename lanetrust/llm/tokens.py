@@ -43,7 +43,7 @@ def hash_rows(table: np.ndarray) -> np.ndarray:
     return scramble(combined)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and each would keep its peak."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
@@ -63,7 +63,7 @@ def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
         chunk.append(text.as_py() or b"")
         size += len(chunk[-1])
     yield chunk
-    _release_memory()
+    release_memory()
 
 
 def per_text(
@@ -107,14 +107,18 @@ class Tokens:
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each token. Only the distinct ones pass through Python."""
+    def spellings(self) -> pa.Array:
+        """The bytes of each token."""
         if not self.offsets[-1]:
-            return np.empty(0, np.uint64)
+            return pa.array([], pa.large_binary())
         buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self._data)]
         runs = pa.Array.from_buffers(pa.large_binary(), len(self._is_token), buffers)
-        coded = runs.filter(self._is_token).dictionary_encode()
+        return runs.filter(self._is_token)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each token. Only the distinct ones pass through Python."""
+        coded = self.spellings().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return hashes[coded.indices.to_numpy()]
