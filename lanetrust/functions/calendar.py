@@ -26,8 +26,12 @@ def _from_clock(clock_time: str, zone: str) -> str:
     return f"to_utc_timestamp({clock_time}, '{ZoneInfo(zone)}')"
 
 
+def utc_date_sql(instant: str) -> str:
+    return _UTC_DATE.format(instant)
+
+
 def utc_date(instant: str) -> Column:
-    return F.expr(_UTC_DATE.format(instant))
+    return F.expr(utc_date_sql(instant))
 
 
 def utc_hour(instant: str) -> Column:

@@ -84,23 +84,31 @@ def _on_utc_hours(staged: DataFrame, kind: Kind, zone: str) -> DataFrame:
     )
 
 
-def one_per_hour(readings: DataFrame) -> DataFrame:
+def one_per_hour(readings: DataFrame, by_day: bool = False) -> DataFrame:
     """Where several local hours of a layout meet in one instant, keep the most complete, latest.
 
     After staging an entity has at most 24 rows a day, so it is safe to partition by entity here.
-    Every later aggregate or window per entity reuses that partitioning.
+    Every later aggregate or window per entity reuses that partitioning. Hours that are to be stored
+    go ``by_day`` instead: the same shuffle then gives each task a range of UTC days and ids.
     """
-    return first_per_group(
-        readings.repartition("entity_id"),
-        [*HOUR_KEY, "source_layout"],
-        ["n_measures DESC", "clock_hour DESC"],
-    ).drop("n_measures", "clock_hour")
+    if by_day:
+        dated = readings.withColumn("d_utc", calendar.utc_date("ts_utc"))
+        spread = dated.repartitionByRange("d_utc", "entity_id")
+    else:
+        spread = readings.repartition("entity_id")
+    key, order = [*_hour_key(spread), "source_layout"], ["n_measures DESC", "clock_hour DESC"]
+    return first_per_group(spread, key, order).drop("n_measures", "clock_hour")
+
+
+def _hour_key(hours: DataFrame) -> tuple[str, ...]:
+    """With the day, where there is one, so that Spark sees that the rows need not move again."""
+    return ("d_utc", *HOUR_KEY) if "d_utc" in hours.columns else HOUR_KEY
 
 
 def merge_layouts(hours: DataFrame) -> DataFrame:
     """Unite the hours that both layouts have: the new one's traffic, and the quality of both."""
     is_new = F.col("source_layout") == NEW
-    return hours.groupBy(*HOUR_KEY).agg(
+    return hours.groupBy(*_hour_key(hours)).agg(
         F.when(F.bool_or(is_new), NEW).otherwise(OLD).alias("source_layout"),
         (F.count("*") > 1).alias("in_both"),
         *(F.max_by(name, is_new).alias(name) for name in TRAFFIC),
@@ -124,6 +132,17 @@ def class_facts(hours: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def hours_of(facts: DataFrame, id_column: str, entity_type: str) -> DataFrame:
+    """The wide hours that ``class_facts`` were made from, without the source's quality figures."""
+    traffic = (
+        F.expr(f"max(if(vehicle_class_id = {number}, {column}, NULL)) AS {metric}{code}")
+        for number, code in VEHICLE_CLASSES.items()
+        for metric, column in (("q", "flow_q"), ("v", "speed_v"))
+    )
+    hours = facts.groupBy(F.col(id_column).alias("entity_id"), "ts_utc", "month_key")
+    return hours.agg(F.lit(entity_type).alias("entity_type"), *traffic)
+
+
 def quality_facts(detector_hours: DataFrame) -> DataFrame:
     """The quality figures that the source itself supplies, unchanged."""
     return detector_hours.selectExpr(

@@ -74,7 +74,7 @@ def fingerprints(deliveries: DataFrame) -> DataFrame:
 def current_fingerprints(deliveries: DataFrame) -> DataFrame:
     """The fingerprint of each source's newest delivery. Superseded files are not even opened."""
     if "path" in deliveries.columns:
-        return fingerprints(newest(deliveries))
+        return fingerprints(materialize(newest(deliveries)))
     return newest(fingerprints(deliveries))
 
 

@@ -9,7 +9,7 @@ from lanetrust.functions.numbers import mean_score, rate
 from lanetrust.layouts import DETECTOR
 from lanetrust.operators.anomaly import NO_SPREAD_SCORE
 from lanetrust.operators.confidence import COMPONENTS
-from lanetrust.tables import ANOMALY_MONTHLY, ANOMALY_SUMMARY, KPI_DAILY_MART, KPI_VALUES
+from lanetrust.tables import ANOMALY_MONTHLY, ANOMALY_SUMMARY, KPI_DAILY_MART, lineage_columns
 
 GLOBAL, GLOBAL_ID = "global", 0
 
@@ -25,20 +25,8 @@ def kpi_names(definitions: DataFrame) -> DataFrame:
     )
 
 
-def lineage_columns(part: str) -> dict[str, str]:
-    """What the hourly mart calls the run and the time of a ``value`` or of its ``confidence``."""
-    return {name: f"{part}_{name}" for name in ("run_id", "calculated_at")}
-
-
-def with_stored_confidence(values: DataFrame, confidence: DataFrame) -> DataFrame:
-    """Put stored values and confidence together, each with its run; a value may lack confidence."""
-    scores = confidence.drop("month_key").withColumnsRenamed(lineage_columns("confidence"))
-    traced = values.withColumnsRenamed(lineage_columns("value"))
-    return traced.join(scores.hint("merge"), list(KPI_VALUES.key), "left")
-
-
 def with_common_lineage(scored: DataFrame) -> DataFrame:
-    """The hourly mart's lineage for values that were computed together with their confidence."""
+    """Both runs and both times for values that were computed together with their confidence."""
     names = (*lineage_columns("value").items(), *lineage_columns("confidence").items())
     return scored.withColumns({traced: F.col(own) for own, traced in names})
 

@@ -5,21 +5,23 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetrust import tables
 from lanetrust.layouts import DETECTOR
 from lanetrust.months import LOCAL_ZONE
-from lanetrust.operators import confidence, facts, indicators, timeline
+from lanetrust.operators import confidence, facts, indicators, marts, timeline
 from lanetrust.operators.indicators import Indicator
-from lanetrust.operators.merge import Rule
+from lanetrust.operators.merge import INSERTED, KEPT, UPDATED, Rule
 from lanetrust.plans import storing
 from lanetrust.plans.network import Network
 from lanetrust.plans.runs import Run, month_runs
-from lanetrust.session import concurrently, literal_rows, materialize, union_all
+from lanetrust.session import concurrently, intermediates, literal_rows, materialize, union_all
 from lanetrust.settings import Settings
 from lanetrust.sources.warehouse import Warehouse
+from lanetrust.steps import measured
+from lanetrust.tables import Table
 
 CONTROL_COLUMNS = {
     tables.FACT_DETECTOR: "flow_q",
@@ -34,46 +36,86 @@ CONTROL_COLUMNS = {
 
 def build_months(warehouse: Warehouse, network: Network, months: Sequence[str]) -> None:
     """Replace the months in the star schema, each under a run of its own."""
-    with month_runs(warehouse, months, network.settings.fact_policy) as runs:
+    with month_runs(warehouse, months, network.settings.fact_policy, job="build") as runs:
         write_star_schema(warehouse, network, runs)
 
 
+@intermediates()
 def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str, Run]) -> None:
-    """Replace the months of the runs in all six tables at once, and clear their anomaly scores.
+    """Replace the months of the runs in all tables at once, and clear their anomaly scores.
 
-    The wide hours are computed once and written down. Every table is a projection of them, so the
-    six writes run side by side and shuffle no rows.
+    The wide hours are computed once and written down in the order of their days. Every table is a
+    projection of them, so the writes run side by side, shuffle no rows and make few files. The
+    network's dimensions are stored too, unless the warehouse has its own.
     """
-    spark, months = warehouse.spark, list(runs)
+    spark, months, settings = warehouse.spark, list(runs), network.settings
+
+    def wide_hours() -> DataFrame:
+        with measured("hours", network.in_months(months).hours(by_day=True)) as hours:
+            return materialize(hours)
+
     with warehouse.together() as draft:
+        absent = (table for table in (tables.DIM_DETECTOR, tables.DIM_MQ) if not draft.has(table))
         hours, active, *_ = concurrently(
             spark,
-            lambda: materialize(network.in_months(months).hours()),
-            lambda: seed_indicators(draft, network.settings),
-            lambda: storing.insert_new(
-                draft, tables.DIM_VEHICLE_CLASS, indicators.vehicle_classes(spark)
-            ),
-            lambda: extend_time(draft, timeline.month_rows(spark, months), network.settings.zone),
+            wide_hours,
+            partial(prepare_dimensions, draft, months, settings),
+            *(partial(draft.replace, table, network.read(table)) for table in absent),
         )
-        hours = with_runs(hours, runs)
-        is_detector = F.col("entity_type") == DETECTOR
-        detectors = hours.where(is_detector)
-        scored = confidence.scored_values(hours, active)
-        contents = {
-            tables.FACT_DETECTOR: facts.class_facts(detectors, "det_id15"),
-            tables.FACT_MQ: facts.class_facts(hours.where(~is_detector), "mq_id15"),
-            tables.FACT_QUALITY: facts.quality_facts(detectors),
-            tables.QA_FEATURES: detectors.withColumnRenamed("entity_id", "det_id15"),
-            tables.KPI_VALUES: scored,
-            tables.CONFIDENCE_SCORES: scored,
-        }
         now = datetime.now(UTC)
-        writes = (
-            partial(draft.replace, network.settings.typed(table), stamped(rows, now), months)
-            for table, rows in contents.items()
+        concurrently(
+            spark,
+            partial(write_indicators, draft, hours, runs, active, now),
+            *(
+                partial(draft.replace, settings.typed(table), stamped(rows, now), months)
+                for table, rows in fact_rows(hours).items()
+            ),
         )
-        concurrently(spark, *writes)
-        draft.clear(tables.ANOMALY_SCORES, months)
+
+
+def prepare_dimensions(
+    warehouse: Warehouse, months: Sequence[str], settings: Settings
+) -> list[Indicator]:
+    """Add the indicators, classes and hours that are missing; return the indicators to compute."""
+    spark = warehouse.spark
+    active, *_ = concurrently(
+        spark,
+        lambda: seed_indicators(warehouse, settings),
+        lambda: storing.insert_new(
+            warehouse, tables.DIM_VEHICLE_CLASS, indicators.vehicle_classes(spark)
+        ),
+        lambda: extend_time(warehouse, timeline.month_rows(spark, months), settings.zone),
+    )
+    return active
+
+
+def fact_rows(hours: DataFrame) -> dict[Table, DataFrame]:
+    """What wide hours give in each of the three fact tables."""
+    is_detector = F.col("entity_type") == DETECTOR
+    return {
+        tables.FACT_DETECTOR: facts.class_facts(hours.where(is_detector), "det_id15"),
+        tables.FACT_MQ: facts.class_facts(hours.where(~is_detector), "mq_id15"),
+        tables.FACT_QUALITY: facts.quality_facts(hours.where(is_detector)),
+    }
+
+
+def write_indicators(
+    warehouse: Warehouse,
+    hours: DataFrame,
+    runs: Mapping[str, Run],
+    active: Sequence[Indicator],
+    time: datetime,
+) -> None:
+    """From all stored hours of the runs' months, replace their features, values and confidence."""
+    hours, months = stamped(with_runs(hours, runs), time), list(runs)
+    features = hours.where(F.col("entity_type") == DETECTOR)
+    contents = {
+        tables.SCORED_VALUES: marts.with_common_lineage(confidence.scored_values(hours, active)),
+        tables.QA_FEATURES: features.withColumnRenamed("entity_id", "det_id15"),
+    }
+    writes = (partial(warehouse.replace, table, rows, months) for table, rows in contents.items())
+    concurrently(warehouse.spark, *writes)
+    warehouse.clear(tables.ANOMALY_SCORES, months)
 
 
 def with_runs(rows: DataFrame, runs: Mapping[str, Run]) -> DataFrame:
@@ -105,16 +147,22 @@ def extend_time(warehouse: Warehouse, months: DataFrame, zone: str = LOCAL_ZONE)
     storing.insert_new(warehouse, tables.DIM_TIME, timeline.month_hours(months, zone))
 
 
-def merge_facts(
-    warehouse: Warehouse, detector_hours: DataFrame, time: datetime, settings: Settings = Settings()
-) -> None:
-    """Upsert late or corrected hours into the stored detector facts, marking them with ``time``.
+def merge_facts(warehouse: Warehouse, table: Table, updates: DataFrame, time: datetime) -> None:
+    """Upsert late or corrected rows into a fact table, marking them with ``time``.
 
-    Of each month, only the buckets of the detectors concerned are rewritten.
+    Only the files that hold the day of an entity concerned are rewritten.
     """
-    updates = stamped(facts.class_facts(detector_hours, "det_id15"), time)
-    table = settings.typed(tables.FACT_DETECTOR)
-    storing.upsert(warehouse, table, updates, {"created_at": Rule.KEEP})
+    rules = {"created_at": Rule.KEEP} if "created_at" in table.columns else {}
+    storing.upsert(warehouse, table, table.conform(stamped(updates, time)), rules)
+
+
+def change_at(time: datetime) -> Column:
+    """What the merge with this time did to a stored flow and speed."""
+    return (
+        F.when(F.col("created_at") == time, INSERTED)
+        .when(F.col("updated_at") == time, UPDATED)
+        .otherwise(KEPT)
+    )
 
 
 def star_schema_report(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:

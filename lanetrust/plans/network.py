@@ -1,6 +1,6 @@
 """Everything that follows from a network's readings, as lazy plans."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -28,7 +28,7 @@ from lanetrust.operators import (
     selection,
     timeline,
 )
-from lanetrust.session import union_all
+from lanetrust.session import literal_rows, union_all
 from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
@@ -78,6 +78,19 @@ class Network:
 
         return cls(staged, warehouse.read, settings)
 
+    @classmethod
+    def from_lines(
+        cls, warehouse: Warehouse, lines: Mapping[Kind, DataFrame], settings: Settings = Settings()
+    ) -> "Network":
+        """Over a warehouse's dimensions and some delivered lines. A kind may be left out."""
+
+        def staged(kind: Kind) -> DataFrame:
+            none = literal_rows(warehouse.spark, [], READINGS[kind].schema)
+            options = {"keep_repeated_hour": settings.keep_repeated_hour, "zone": settings.zone}
+            return readings.best_lines(lines.get(kind, none), kind, **options)
+
+        return cls(staged, warehouse.read, settings)
+
     def months(self) -> list[str]:
         """The months for which lines of any kind were delivered."""
         return timeline.months_in(*map(self.read, READINGS.values()))
@@ -103,9 +116,12 @@ class Network:
             return facts.cross_section_readings(staged, self.dimension(kind), self.settings.zone)
         return facts.old_detector_readings(staged, self.settings.zone)
 
-    def hours(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-        """One wide row per entity and UTC hour, with its quality features."""
-        hours = facts.one_per_hour(union_all(self._readings(kind) for kind in kinds))
+    def hours(self, kinds: Sequence[Kind] = KINDS, by_day: bool = False) -> DataFrame:
+        """One wide row per entity and UTC hour, with its quality features.
+
+        They are partitioned by entity, which suits reports, or ``by_day``, as facts are stored.
+        """
+        hours = facts.one_per_hour(union_all(self._readings(kind) for kind in kinds), by_day)
         layouts_may_overlap = not isinstance(self.settings.fact_policy, Cutover)
         if layouts_may_overlap and set(DETECTORS) <= set(kinds):
             hours = facts.merge_layouts(hours)

@@ -1,4 +1,7 @@
-"""Log each run as running before its work, and with its true status afterwards."""
+"""Log each run as running before its work, and with its true status and its steps afterwards.
+
+Each of the two entries is appended, so logging a run rewrites no other.
+"""
 
 import json
 import uuid
@@ -14,9 +17,10 @@ from lanetrust.layouts import NEW, OLD, Policy
 from lanetrust.operators import lineage
 from lanetrust.operators.lineage import NOTE_LENGTH, RUNNING
 from lanetrust.operators.manifest import FAILED, SUCCESS
-from lanetrust.session import literal_rows
+from lanetrust.session import literal_rows, union_all
 from lanetrust.sources.warehouse import Warehouse
-from lanetrust.tables import INGESTION_RUNS, MONTH_RUNS, RUN_FILES, Table
+from lanetrust.steps import STEPS_SCHEMA, StepLog
+from lanetrust.tables import INGESTION_RUNS, MEASURED_RUNS, RUN_FILES
 
 _RUN_SCHEMA = "run_id string, status string, started_at timestamp, ended_at timestamp, notes string"
 
@@ -36,17 +40,12 @@ class Run:
             self.notes = notes and notes[:NOTE_LENGTH]
 
 
-def _log(warehouse: Warehouse, table: Table, runs: Collection[Run], entries: DataFrame) -> None:
-    others = warehouse.read(table).where(~F.col("run_id").isin([run.run_id for run in runs]))
-    # The log has one row per run, however large the data is.
-    warehouse.replace(table, others.unionByName(table.conform(entries)).coalesce(1))
-
-
 @contextmanager
-def _logged(runs: Collection[Run], log: Callable[[], None]) -> Iterator[None]:
+def _logged(runs: Collection[Run], steps: StepLog, log: Callable[[], None]) -> Iterator[None]:
     log()
     try:
-        yield
+        with steps.recording():
+            yield
     except BaseException as error:
         for run in runs:
             run.end(FAILED, f"{type(error).__name__}: {error}")
@@ -60,14 +59,14 @@ def _logged(runs: Collection[Run], log: Callable[[], None]) -> Iterator[None]:
 @contextmanager
 def ingestion_run(warehouse: Warehouse, triggered_by: str, **payload) -> Iterator[Run]:
     """One run over source files, logged in the ingestion runs."""
-    run = Run()
+    run, steps = Run(), StepLog()
 
     def log() -> None:
-        row = (*astuple(run), triggered_by, json.dumps(payload))
+        row = (*astuple(run), triggered_by, json.dumps(payload | {"steps": steps.entries()}))
         schema = f"{_RUN_SCHEMA}, triggered_by string, payload string"
-        _log(warehouse, INGESTION_RUNS, [run], literal_rows(warehouse.spark, [row], schema))
+        warehouse.append(INGESTION_RUNS, literal_rows(warehouse.spark, [row], schema))
 
-    with _logged([run], log):
+    with _logged([run], steps, log):
         yield run
 
 
@@ -77,9 +76,12 @@ def month_runs(
     months: Collection[str],
     policy: Policy,
     asked_by: Mapping[str, str] | None = None,
+    *,
+    job: str,
 ) -> Iterator[dict[str, Run]]:
     """One run for each month, logged in the month runs with the ingestion run that asked for it."""
     runs = {month: Run() for month in months}
+    steps = StepLog(list(runs))
     old, new = policy.allows(OLD), policy.allows(NEW)
     details = {
         "finished_at": F.col("ended_at"),
@@ -88,21 +90,37 @@ def month_runs(
         "source_layout": F.when(old & new, "mixed").when(old, OLD).when(new, NEW),
     }
 
+    def entry(month: str) -> tuple:
+        payload = json.dumps({"job": job, "steps": steps.entries(month)})
+        return *astuple(runs[month]), month, (asked_by or {}).get(month), payload
+
     def log() -> None:
-        rows = [
-            (*astuple(run), month, (asked_by or {}).get(month)) for month, run in runs.items()
-        ]
-        schema = f"{_RUN_SCHEMA}, month_key string, ingestion_run_id string"
-        entries = literal_rows(warehouse.spark, rows, schema).withColumns(details)
-        _log(warehouse, MONTH_RUNS, runs.values(), entries)
-
-    with _logged(runs.values(), log):
+        schema = f"{_RUN_SCHEMA}, month_key string, ingestion_run_id string, payload string"
+        entries = literal_rows(warehouse.spark, map(entry, runs), schema)
+        # A row per month: one small file is enough.
+        warehouse.append(MEASURED_RUNS, entries.withColumns(details).coalesce(1))
+
+    with _logged(runs.values(), steps, log):
         yield runs
 
 
+def step_report(warehouse: Warehouse) -> DataFrame:
+    """The ``rows`` that each logged run wrote in each ``step``, and the ``seconds`` that it took.
+
+    A step is named after what it writes. Steps run side by side, so their seconds do not add up. A
+    failed run has those that it finished, and a run over source files has no month.
+    """
+    month = F.format_string("%04d_%02d", "source_year", "source_month")
+    monthly = warehouse.read(MEASURED_RUNS).withColumn("month_key", month)
+    return (
+        union_all([monthly, warehouse.read(INGESTION_RUNS)])
+        .withColumn("told", F.from_json("payload", f"job string, {STEPS_SCHEMA}"))
+        .selectExpr("started_at", "month_key", "run_id", "told.job", "status", "inline(told.steps)")
+    )
+
+
 def close_open_runs(warehouse: Warehouse) -> DataFrame:
     """Close the ingestion runs that a hard stop left running; return the log with ``closed``."""
     runs = lineage.close_open_runs(warehouse.read(INGESTION_RUNS), warehouse.read(RUN_FILES))
-    with_closed = INGESTION_RUNS.plus("closed boolean")
-    warehouse.replace(with_closed, runs)
-    return warehouse.read(with_closed)
+    warehouse.append(INGESTION_RUNS, runs.where("closed"))
+    return warehouse.read(INGESTION_RUNS).join(runs.select("run_id", "closed"), "run_id")

@@ -1,8 +1,10 @@
 """Ways to bring a stored table up to date. Each is safe to repeat after a stop."""
 
 from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 from lanetrust.functions import calendar
 from lanetrust.months import LOCAL_ZONE, month_of, select_months, utc_days
 from lanetrust.operators.merge import Rule, merge
-from lanetrust.session import materialize
+from lanetrust.session import intermediates, materialize
 from lanetrust.sources.warehouse import WHOLE_TABLE, Slice, Warehouse
-from lanetrust.tables import Table
+from lanetrust.tables import LOGS, Table
 
 
 def reload_months(
@@ -25,18 +27,64 @@ def reload_months(
 
 
 def slices_of(table: Table, rows: DataFrame) -> list[Slice]:
-    """The smallest slices that rows fall in. The calendar and the buckets bound their number."""
+    """The smallest slices that rows fall in. The calendar bounds their number."""
     places = rows.selectExpr(*table.partitioning.values()).distinct()
     return [tuple(place) for place in places.collect()]
 
 
-def _touched(table: Table, updates: DataFrame) -> tuple[DataFrame, Collection[Slice]]:
+def _with_slices(table: Table, updates: DataFrame) -> tuple[DataFrame, Collection[Slice]]:
     if not table.sliced_by:
         return updates, WHOLE_TABLE
     updates = materialize(updates)
     return updates, slices_of(table, updates)
 
 
+def clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Deal rows out so that a small slice makes one file, and a large one a file per range."""
+    if not table.clustered_by:
+        return rows
+    return rows.repartitionByRange(*map(F.expr, table.partitioning.values()), table.clustered_by)
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """The stored ``rows`` that an update must write again, and the files that it spares."""
+
+    warehouse: Warehouse
+    table: Table
+    slices: Collection[Slice]
+    rows: DataFrame
+    spared: Collection[str] = ()
+
+    def replace_by(self, rows: DataFrame) -> None:
+        self.warehouse.replace(self.table, clustered(self.table, rows), self.slices, self.spared)
+
+
+def plan_rewrite(
+    warehouse: Warehouse, table: Table, updates: DataFrame, slices: Collection[Slice]
+) -> Rewrite:
+    """Narrow slices down to the files that have an updated entity in the update's own slice.
+
+    Only the column that the table is clustered by is read for that, and nothing if each slice is
+    one file. ``updates`` need that column and those that give the slice.
+    """
+    stored = warehouse.read(table, slices)
+
+    def name(address: str) -> str:
+        return "/".join(unquote(address).split("/")[-3 - len(table.partitioning) :])
+
+    files = set(map(name, stored.inputFiles())) if table.clustered_by else set()
+    if len(files) == len({tuple(file.split("/")[2:-1]) for file in files}):
+        return Rewrite(warehouse, table, slices, stored)
+    place = [f"{sql} AS {column}" for column, sql in table.partitioning.items()]
+    keys = updates.selectExpr(*place, table.clustered_by).distinct()
+    located = stored.selectExpr(*place, table.clustered_by, "input_file_name() AS file").distinct()
+    hits = located.join(keys, keys.columns, "semi").select("file").distinct().collect()
+    touched = {name(hit.file) for hit in hits}
+    return Rewrite(warehouse, table, slices, warehouse.read_files(table, touched), files - touched)
+
+
+@intermediates()
 def upsert(
     warehouse: Warehouse,
     table: Table,
@@ -44,20 +92,39 @@ def upsert(
     rules: Mapping[str, Rule] | None = None,
     default: Rule = Rule.OVERWRITE,
 ) -> None:
-    """Merge updates by the table's key. Only the slices that they fall in are rewritten."""
-    updates, slices = _touched(table, updates)
-    merged = merge(warehouse.read(table, slices), updates, table.key, rules, default)
-    warehouse.replace(table, merged, slices)
+    """Merge updates by the table's key. Only what ``plan_rewrite`` finds is written again."""
+    updates, slices = _with_slices(table, updates)
+    rewrite = plan_rewrite(warehouse, table, updates, slices)
+    rewrite.replace_by(merge(rewrite.rows, updates, table.key, rules, default))
 
 
+@intermediates()
 def insert_new(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append the rows whose key the table lacks. No stored file is rewritten."""
-    rows, slices = _touched(table, rows)
+    rows, slices = _with_slices(table, rows)
     missing = rows.join(warehouse.read(table, slices), list(table.key), "anti")
     if not warehouse.loads(table) or not missing.isEmpty():
         warehouse.append(table, missing)
 
 
+def current_entries(warehouse: Warehouse, log: Table, keys: DataFrame) -> DataFrame:
+    """A log's newest rows of some keys. The others are dropped at the scan, before any ranking."""
+    entries = warehouse.read(log.stored).join(keys, list(log.key), "semi")
+    return log.shown(entries)
+
+
+def compact_logs(warehouse: Warehouse, max_writes: int = 100) -> list[str]:
+    """Fold each log that is made of too many writes into its current rows, and name those logs.
+
+    Readers see the same rows afterwards. Jobs that run again and again call this, so that the cost
+    of a read stays bounded, and that of the rewrite is shared by many runs.
+    """
+    long_ones = [log for log in LOGS if len(warehouse.loads(log)) > max_writes]
+    for log in long_ones:
+        warehouse.replace(log, warehouse.read(log).hint("rebalance"))
+    return [log.name for log in long_ones]
+
+
 def on_days_of(months: Collection[str], zone: str = LOCAL_ZONE) -> Column:
     """Whether ``d_utc`` overlaps one of the local months."""
     spans = (F.col("d_utc").between(*utc_days(month, zone)) for month in months)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lanetrust.layouts import BOTH_LAYOUTS, TRAFFIC
 from lanetrust.operators import facts, readings, timeline
 from lanetrust.operators.anomaly import FEATURES
-from lanetrust.operators.merge import INSERTED, KEPT, UPDATED
 from lanetrust.plans import build
 from lanetrust.plans.network import CROSS_SECTIONS, DETECTORS, Network
 from lanetrust.queries.dimensions import DETECTOR_MONTHS_SQL, LATEST_MASTER_ROWS_SQL
@@ -118,21 +117,16 @@ FROM ({FACT_DETECTOR_HOURLY_SQL}) GROUP BY det_id15, ts_utc, month_key
 def upsert_late_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts of the punctual lines, then merge in those of the late ones by key."""
     punctual, late = (
-        Network.from_folder(spark, folder, lines=lines).hours(DETECTORS)
+        Network.from_folder(spark, folder, lines=lines).hours(DETECTORS, by_day=True)
         for lines in (~readings.is_late(), readings.is_late())
     )
     warehouse = Warehouse.scratch(Dataset(spark, folder))
     first_facts = facts.class_facts(punctual, "det_id15")
     warehouse.replace(FACT_DETECTOR, build.stamped(first_facts, datetime.now(UTC)))
     merged_at = datetime.now(UTC)
-    build.merge_facts(warehouse, late, merged_at)
-    change = (
-        F.when(F.col("created_at") == merged_at, INSERTED)
-        .when(F.col("updated_at") == merged_at, UPDATED)
-        .otherwise(KEPT)
-    )
+    build.merge_facts(warehouse, FACT_DETECTOR, facts.class_facts(late, "det_id15"), merged_at)
     stored = warehouse.read(FACT_DETECTOR)
-    return stored.withColumn("change", change).drop("created_at", "updated_at")
+    return stored.withColumn("change", build.change_at(merged_at)).drop("created_at", "updated_at")
 
 
 IS_LATE_SQL = """

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -28,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # An update rewrites whole files, so even a day of a very large network is kept in several.
+    "spark.sql.files.maxRecordsPerFile": "5000000",
     # The jobs share most of their stages; compile each only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -42,6 +45,7 @@ _SMALL_ROW_GROUPS = {
 }
 
 _intermediates: ContextVar[list[Folder] | None] = ContextVar("intermediates", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 _log = logging.getLogger(__name__)
 
 
@@ -104,11 +108,20 @@ def materialize(rows: DataFrame, *partitioned_by: str) -> DataFrame:
 
     It lasts as long as the innermost block of ``intermediates``; outside any, it stays.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
     if (made := _intermediates.get()) is not None:
-        made.append(Folder(rows.sparkSession, path))
-    rows.write.options(**_SMALL_ROW_GROUPS).partitionBy(*partitioned_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        made.append(folder)
+    rows.write.options(**_SMALL_ROW_GROUPS).partitionBy(*partitioned_by).parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table before its time. Only a frame that ``materialize`` returned is accepted."""
+    if stored not in _folder_of:
+        raise ValueError("this frame is no intermediate table")
+    _folder_of.pop(stored).remove()
 
 
 def result_of(compute: Callable[[], DataFrame]) -> DataFrame:

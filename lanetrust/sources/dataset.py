@@ -19,7 +19,7 @@ class Dataset:
     """If given, the folder's other tables are treated as absent."""
 
     def has(self, table: Table) -> bool:
-        listed = self.only is None or table in self.only
+        listed = self.only is None or table.name in (each.name for each in self.only)
         return listed and Folder(self.spark, self.folder).exists(f"{table.name}.parquet")
 
     def read(self, table: Table) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lanetrust.session import literal_rows, scratch_folder
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.folders import Folder
+from lanetrust.steps import measured
 from lanetrust.tables import Table
 
 Slice = str | tuple[str, ...]
@@ -42,7 +43,7 @@ def _record_name(number: int) -> str:
 
 
 def _slice_of(folder: str) -> tuple[str, ...]:
-    return tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[2:])
+    return tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[2:] if "=" in part)
 
 
 def _within(folders: Iterable[str], slices: Collection[Slice]) -> list[str]:
@@ -63,7 +64,8 @@ def _after(contents: dict[str, list[str]], loads: Iterable[_Load]) -> dict[str,
     contents = dict(contents)
     for load in loads:
         stored = contents.get(load.table, [])
-        contents[load.table] = sorted({*stored, *load.folders} - {*_within(stored, load.replaces)})
+        others = {*stored} - {*_within(stored, load.replaces)}
+        contents[load.table] = sorted(others.union(load.folders))
     return contents
 
 
@@ -94,46 +96,63 @@ class Warehouse:
         """A new warehouse in the shared scratch folder, to try a job on some inputs."""
         return cls(initial.spark, scratch_folder(initial.spark, "warehouse"), initial)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written here, if only without rows."""
+        return table.stored.name in self._contents()
+
     def read(self, table: Table, slices: Collection[Slice] = WHOLE_TABLE) -> DataFrame:
         """The table as it stands now; later writes do not change the returned frame."""
-        stored = self._contents().get(table.name)
-        if stored is None and self._has_initial(table):
-            return self.initial.read(table)
-        paths = [f"{self.folder.path}/{folder}" for folder in _within(stored or [], slices)]
-        if not paths:
+        if not self.has(table) and self._has_initial(table):
+            return table.shown(self.initial.read(table.stored))
+        return self.read_files(table, _within(self._places(table), slices))
+
+    def read_files(self, table: Table, names: Collection[str]) -> DataFrame:
+        """The rows in some of a table's files or folders, named from the warehouse down."""
+        if not names:
             return literal_rows(self.spark, [], table.schema)
-        reader = self.spark.read.option("basePath", f"{self.folder.path}/{table.name}")
+        stored, paths = table.stored, [f"{self.folder.path}/{name}" for name in names]
+        reader = self.spark.read.option("basePath", f"{self.folder.path}/{stored.name}")
         hidden = "load string, part string" if table.split_by else "load string"
-        rows = reader.schema(f"{table.schema}, {hidden}").parquet(*paths)
-        return rows.selectExpr(*table.columns)
+        return table.shown(reader.schema(f"{stored.schema}, {hidden}").parquet(*paths))
 
     def loads(self, table: Table) -> dict[str, list[tuple[str, ...]]]:
         """The address of each write that the table still uses, with the slices that it uses."""
         used, root = defaultdict(list), self.folder.address
-        for folder in self._contents().get(table.name, []):
+        for folder in self._places(table):
             used["/".join([root, *folder.split("/")[:2]])].append(_slice_of(folder))
         return dict(used)
 
     def months(self, table: Table) -> list[str]:
         """The months in which a table that is sliced by month has rows."""
-        return sorted({_slice_of(folder)[0] for folder in self._contents().get(table.name, [])})
+        return sorted({_slice_of(folder)[0] for folder in self._places(table)})
 
     def replace(
-        self, table: Table, rows: DataFrame, slices: Collection[Slice] = WHOLE_TABLE
+        self,
+        table: Table,
+        rows: DataFrame,
+        slices: Collection[Slice] = WHOLE_TABLE,
+        spared: Collection[str] = (),
     ) -> None:
-        """Put ``rows`` in the place of the slices; one that gets no rows ends up empty."""
+        """Put ``rows`` in the place of the slices, of which only the ``spared`` files stay."""
+        if table.part_of:
+            raise ValueError(f"{table.name} is written as a part of {table.part_of.name}")
         load = f"{table.name}/load={uuid.uuid4().hex}"
         places = {name: F.expr(sql) for name, sql in table.partitioning.items()}
-        writer = table.conform(rows).withColumns(places).write.partitionBy(*places)
-        writer.parquet(f"{self.folder.path}/{load}")
+        with measured(table.name, table.conform(rows).withColumns(places)) as placed:
+            if table.clustered_by:
+                placed = placed.sortWithinPartitions(*places, table.clustered_by)
+            placed.write.partitionBy(*places).parquet(f"{self.folder.path}/{load}")
         folders = self.folder.glob(load + "".join(f"/{name}=*" for name in table.partitioning))
         if slices and (stray := {*folders} - {*_within(folders, slices)}):
             raise ValueError(f"rows lie outside the replaced slices: {sorted(stray)}")
-        self._publish([_Load(table.name, folders, slices)])
+        self._publish([_Load(table.name, [*folders, *spared], slices)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        if table.name not in self._contents() and self._has_initial(table):
-            rows = self.initial.read(table).unionByName(table.conform(rows))
+        """Add rows and rewrite none. In a log, they take the place of earlier ones of their key."""
+        if not self.has(table) and self._has_initial(table):
+            self.replace(table, self.initial.read(table))
+        if table.is_log:
+            table, rows = table.stored, rows.withColumn("version", F.lit(len(self._places(table))))
         self.replace(table, rows, slices=())
 
     def clear(self, table: Table, slices: Collection[Slice] = WHOLE_TABLE) -> None:
@@ -147,10 +166,16 @@ class Warehouse:
         self._publish(draft.pending)
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that the table no longer uses. Ask only while no job is running."""
-        pattern = f"{table.name}/load=*" + "".join(f"/{name}=*" for name in table.partitioning)
-        unused = {*self.folder.glob(pattern)} - {*self._contents().get(table.name, [])}
-        return [f"{self.folder.path}/{folder}" for folder in sorted(unused)]
+        """The folders and files that the table no longer uses. Ask only while no job runs."""
+        levels = "".join(f"/{name}=*" for name in table.partitioning)
+        used = {*self._places(table)}
+        in_part = {name.rpartition("/")[0] for name in used if "=" not in name.rpartition("/")[2]}
+        files = {file for folder in in_part for file in self.folder.glob(f"{folder}/*.parquet")}
+        found = files.union(self.folder.glob(f"{table.stored.name}/load=*{levels}"))
+        return [f"{self.folder.path}/{name}" for name in sorted(found - in_part - used)]
+
+    def _places(self, table: Table) -> list[str]:
+        return self._contents().get(table.stored.name, [])
 
     def _has_initial(self, table: Table) -> bool:
         return self.initial is not None and not table.sliced_by and self.initial.has(table)

@@ -2,7 +2,8 @@
 
 Taking the best line per hour is the same in any order and however often a line is seen. So the
 stored table is all the state that the first two streams need, and a batch that is replayed after a
-stop changes nothing. Their tables are stored by day, and a batch rewrites only the days it touches.
+stop changes nothing. Their tables are stored by day and by ranges of detectors, and a batch
+rewrites only the files that hold its detectors' days.
 """
 
 from datetime import date, timedelta
@@ -19,9 +20,9 @@ from lanetrust.operators import facts, indicators, marts, readings
 from lanetrust.operators.guardrail import Thresholds
 from lanetrust.plans import storing
 from lanetrust.plans.network import Network
-from lanetrust.session import concurrently, materialize
+from lanetrust.session import concurrently, intermediates, materialize
 from lanetrust.settings import Settings
-from lanetrust.sources.warehouse import Slice, Warehouse
+from lanetrust.sources.warehouse import Warehouse
 from lanetrust.streaming.runner import Feed, start
 from lanetrust.tables import Table
 
@@ -31,14 +32,13 @@ _WORDS_PER_MONTH = 12
 """The 64-bit words that hold one bit for each of a month's up to 744 hours."""
 
 
-def _merge_lines(
-    warehouse: Warehouse, table: Table, lines: DataFrame, days: list[Slice], settings: Settings
-) -> None:
-    rivals = warehouse.read(table, days).unionByName(lines)
-    best = readings.best_lines(
-        rivals, NEW_DETECTORS, keep_repeated_hour=settings.keep_repeated_hour, zone=settings.zone
-    )
-    warehouse.replace(table, best.hint("rebalance", NEW_DETECTORS.date), days)
+def _rivals(warehouse: Warehouse, table: Table, lines: DataFrame) -> storing.Rewrite:
+    return storing.plan_rewrite(warehouse, table, lines, storing.slices_of(table, lines))
+
+
+def _merge_lines(rivals: storing.Rewrite, lines: DataFrame, settings: Settings) -> None:
+    options = {"keep_repeated_hour": settings.keep_repeated_hour, "zone": settings.zone}
+    rivals.replace_by(readings.best_lines(rivals.rows.unionByName(lines), NEW_DETECTORS, **options))
 
 
 def upsert_staging(
@@ -46,9 +46,10 @@ def upsert_staging(
 ) -> StreamingQuery:
     """Keep the best line per detector and local hour in the table of live lines."""
 
+    @intermediates()
     def merge_batch(batch: DataFrame, _: int) -> None:
-        lines, table = materialize(batch), tables.LIVE_LINES
-        _merge_lines(warehouse, table, lines, storing.slices_of(table, lines), settings)
+        lines = materialize(batch)
+        _merge_lines(_rivals(warehouse, tables.LIVE_LINES, lines), lines, settings)
 
     valid = feed.rows(warehouse.spark, _LINES).where(readings.is_valid(NEW_DETECTORS))
     return start(valid.writeStream.foreachBatch(merge_batch), feed, warehouse, "staging")
@@ -68,22 +69,26 @@ def _near(first: date, last: date) -> Column:
     return by_clock | F.col("utc").between(start, end)
 
 
-def _recompute_days(
-    warehouse: Warehouse, names: DataFrame, days: list[date], settings: Settings
-) -> None:
-    """Replace the named detectors' rows on some UTC days, from their stored lines."""
+def _recompute_days(warehouse: Warehouse, name_days: DataFrame, settings: Settings) -> None:
+    """Replace the rows of some pairs of ``det_name_alt`` and ``d_utc``, from the stored lines."""
+    if not (days := [row.d_utc for row in name_days.select("d_utc").distinct().collect()]):
+        return
     months = {month_of(day + step * _DAY) for day in days for step in (-1, 0, 1)}
     stored = warehouse.read(tables.LIVE_KPI_LINES, months).where(_near(min(days), max(days)))
-    touched = stored.join(names, "det_name_alt", "semi")
-    lines = _with_utc_day(touched, settings.zone).where(F.col("d_utc").isin(days))
+    lines = _with_utc_day(stored, settings.zone).join(name_days, name_days.columns, "semi")
     values = Network(lambda _: lines, warehouse.read, settings).rated_values([NEW_DETECTORS])
     daily = marts.kpi_daily(values, indicators.definitions(warehouse.spark, settings.catalog))
 
     table, slices = tables.LIVE_KPI_DAILY, [(month_of(day), str(day)) for day in days]
-    fresh = table.conform(daily.withColumn("utc_month", calendar.month_key_of("d_utc")))
-    detectors = facts.with_entity(names, NEW_DETECTORS, warehouse.read(tables.DIM_DETECTOR))
-    kept = warehouse.read(table, slices).join(detectors, "entity_id", "anti")
-    warehouse.replace(table, kept.unionByName(fresh).hint("rebalance", "d_utc"), slices)
+    month = {"utc_month": calendar.month_key_of("d_utc")}
+    outdated = facts.with_entity(name_days, NEW_DETECTORS, warehouse.read(tables.DIM_DETECTOR))
+    fresh, rewrite = concurrently(
+        warehouse.spark,
+        lambda: materialize(table.conform(daily.withColumns(month))),
+        lambda: storing.plan_rewrite(warehouse, table, outdated.withColumns(month), slices),
+    )
+    kept = rewrite.rows.join(outdated, ["entity_id", "d_utc"], "anti")
+    rewrite.replace_by(kept.unionByName(fresh))
 
 
 def update_daily_indicators(
@@ -95,20 +100,20 @@ def update_daily_indicators(
     detectors, the UTC days of its own lines and those of the stored lines that they compete with.
     """
 
+    @intermediates()
     def update(batch: DataFrame, _: int) -> None:
-        lines, table = materialize(batch), tables.LIVE_KPI_LINES
-        local_days = storing.slices_of(table, lines)
-        slots = lines.select(*NEW_DETECTORS.slot).distinct()
-        rivals = warehouse.read(table, local_days).join(slots, slots.columns, "semi")
-        affected = _with_utc_day(rivals.unionByName(lines), settings.zone).select("d_utc")
+        lines = materialize(batch)
         with warehouse.together() as draft:
-            _, days = concurrently(
+            rivals = _rivals(draft, tables.LIVE_KPI_LINES, lines)
+            slots = lines.select(*NEW_DETECTORS.slot).distinct()
+            contested = rivals.rows.join(slots, slots.columns, "semi").unionByName(lines)
+            affected = _with_utc_day(contested, settings.zone).select("det_name_alt", "d_utc")
+            _, name_days = concurrently(
                 draft.spark,
-                lambda: _merge_lines(draft, table, lines, local_days, settings),
-                lambda: [row.d_utc for row in affected.distinct().collect()],
+                lambda: _merge_lines(rivals, lines, settings),
+                lambda: materialize(affected.distinct()),
             )
-            if days:
-                _recompute_days(draft, lines.select("det_name_alt").distinct(), days, settings)
+            _recompute_days(draft, name_days, settings)
 
     counts = readings.is_valid(NEW_DETECTORS) & settings.fact_policy.allows(NEW_DETECTORS.layout)
     lines = feed.rows(warehouse.spark, _LINES).where(counts)

@@ -5,7 +5,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from lanetrust.functions.calendar import utc_date_sql
 from lanetrust.layouts import NEW_DETECTORS, OLD_CROSS_SECTIONS, OLD_DETECTORS, Kind
+from lanetrust.operators.ranking import first_per_group
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,26 @@ class Table:
     """Partition columns. A slice is the smallest part that can be replaced on its own."""
     split_by: str | None = None
     """SQL for a last, hidden partition column, which keeps the slices of an updated table small."""
+    clustered_by: str | None = None
+    """A column of which each file in a slice holds one range, so that an update touches few."""
+    is_log: bool = False
+    """Rows are only ever added, each with a ``version``, and readers see the newest of each key."""
+    part_of: "Table | None" = None
+    """The stored table whose columns this one shows, some of them ``renamed``."""
+    renamed: tuple[tuple[str, str], ...] = ()
+
+    @property
+    def stored(self) -> "Table":
+        """The table as it lies in files."""
+        if self.is_log:
+            return replace(self, is_log=False).plus("version bigint")
+        return self.part_of or self
+
+    def shown(self, stored: DataFrame) -> DataFrame:
+        """What readers see of stored rows."""
+        if self.is_log:
+            stored = first_per_group(stored, self.key, ["version DESC NULLS LAST"])
+        return stored.withColumnsRenamed(dict(self.renamed)).selectExpr(*self.columns)
 
     @property
     def partitioning(self) -> dict[str, str]:
@@ -80,6 +102,7 @@ FILE_MANIFEST = Table(
     "first_seen_at timestamp, last_seen_at timestamp, last_ingested_at timestamp, "
     "last_ingestion_run_id string, last_status string, metadata string",
     ("source_url",),
+    is_log=True,
 )
 STAGING_MANIFEST = replace(FILE_MANIFEST, name="staging_manifest")
 RAW_ROWS = Table(
@@ -98,6 +121,7 @@ INGESTION_RUNS = Table(
     "run_id string, triggered_by string, status string, started_at timestamp, "
     "ended_at timestamp, notes string, payload string",
     ("run_id",),
+    is_log=True,
 )
 RUN_FILES = Table(
     "run_files",
@@ -105,13 +129,21 @@ RUN_FILES = Table(
     "created_at timestamp",
     ("run_id", "source_url"),
 )
-FILE_DECISIONS = RUN_FILES.plus("month_key string, kind string")
+FILE_DECISIONS = RUN_FILES.plus(
+    "month_key string, kind string, dataset_version string, source_type string, "
+    "delivery_id bigint, checksum_sha256 string, bytes bigint"
+)
 MONTH_RUNS = Table(
     "month_runs",
     "run_id string, ingestion_run_id string, started_at timestamp, finished_at timestamp, "
     "status string, source_year int, source_month int, source_layout string, notes string",
     ("run_id",),
+    is_log=True,
 )
+MEASURED_RUNS = MONTH_RUNS.plus("payload string")
+"""The month runs as the jobs log them: with the job's name, and its steps' rows and seconds."""
+LOGS = (ARRIVALS, FILE_MANIFEST, STAGING_MANIFEST, INGESTION_RUNS, FILE_DECISIONS, MEASURED_RUNS)
+"""The tables to which every run adds a few rows."""
 PENDING_MONTHS = Table(
     "pending_months", "month_key string, ingestion_run_id string", _BY_MONTH, _BY_MONTH
 )
@@ -157,6 +189,7 @@ DETECTOR_MASTER = Table(
     "inbetriebnahme date, abbaudatum date, deinstalliert string, kommentar string, "
     "source_file string, ingested_at timestamp, snapshot_date date",
 )
+STAGED_SNAPSHOTS = DETECTOR_MASTER.plus("snapshot_file string")
 DIM_DETECTOR = Table(
     "dim_detector",
     "det_id15 bigint, mq_id15 bigint, det_name_alt string, det_name_neu string, spur string, "
@@ -197,6 +230,11 @@ _CLASS_FACT = (
     "source_layout string, created_at timestamp, updated_at timestamp"
 )
 _KPI = "kpi_id int, entity_type string, entity_id bigint"
+_KPI_HOUR = f"{_KPI}, ts_utc timestamp, month_key string"
+_BOTH_RUNS = (
+    "value_run_id string, value_calculated_at timestamp, "
+    "confidence_run_id string, confidence_calculated_at timestamp"
+)
 _KPI_HOUR_KEY = ("kpi_id", "entity_type", "entity_id", "ts_utc")
 _CONFIDENCE = (
     "confidence_score decimal(12,6), confidence_label string, freshness_score double, "
@@ -207,27 +245,26 @@ _ANOMALY = (
     "top_driver string, driver_value double"
 )
 
-FACT_DETECTOR = Table(
+
+def _fact_table(name: str, schema: str, key: tuple[str, ...]) -> Table:
+    """Facts are corrected by key, so they lie by UTC day, and within a day by ranges of ids."""
+    return Table(name, schema, key, _BY_MONTH, utc_date_sql("ts_utc"), clustered_by=key[0])
+
+
+FACT_DETECTOR = _fact_table(
     "fact_detector_hourly",
     f"det_id15 bigint, {_CLASS_FACT}",
     ("det_id15", "ts_utc", "vehicle_class_id"),
-    _BY_MONTH,
-    # Spark deals hours out by this same hash, so a task's rows fall into few of the buckets.
-    split_by="pmod(hash(det_id15), 16)",
 )
-FACT_MQ = Table(
-    "fact_mq_hourly",
-    f"mq_id15 bigint, {_CLASS_FACT}",
-    ("mq_id15", "ts_utc", "vehicle_class_id"),
-    _BY_MONTH,
+FACT_MQ = _fact_table(
+    "fact_mq_hourly", f"mq_id15 bigint, {_CLASS_FACT}", ("mq_id15", "ts_utc", "vehicle_class_id")
 )
-FACT_QUALITY = Table(
+FACT_QUALITY = _fact_table(
     "fact_quality_hourly",
     f"{_DETECTOR_HOUR}, quality_old decimal(12,6), completeness_new decimal(12,6), "
     "zscore_det0 decimal(12,6), zscore_det1 decimal(12,6), zscore_det2 decimal(12,6), "
     "hist_cor decimal(12,6), source_layout string",
     ("det_id15", "ts_utc"),
-    _BY_MONTH,
 )
 QA_HISTORY = Table(
     "qa_history",
@@ -239,20 +276,28 @@ QA_HISTORY = Table(
 QA_FEATURES = Table(
     "qa_features_hourly", f"{QA_HISTORY.schema}, month_key string", QA_HISTORY.key, _BY_MONTH
 )
-KPI_VALUES = Table(
-    "kpi_values",
-    f"{_KPI}, ts_utc timestamp, month_key string, value decimal(18,6), run_id string, "
-    "calculated_at timestamp",
-    _KPI_HOUR_KEY,
-    _BY_MONTH,
-)
-CONFIDENCE_SCORES = Table(
-    "confidence_scores",
-    f"{_KPI}, ts_utc timestamp, month_key string, {_CONFIDENCE}, run_id string, "
-    "calculated_at timestamp",
+SCORED_VALUES = Table(
+    "scored_values",
+    f"{_KPI_HOUR}, value decimal(18,6), {_CONFIDENCE}, {_BOTH_RUNS}",
     _KPI_HOUR_KEY,
     _BY_MONTH,
 )
+"""Each value beside its confidence. They have the same key, so no reader has to join them."""
+
+
+def lineage_columns(part: str) -> dict[str, str]:
+    """What the run and the time of a ``value`` or of its ``confidence`` are called side by side."""
+    return {name: f"{part}_{name}" for name in ("run_id", "calculated_at")}
+
+
+def _half_of_scored_values(name: str, part: str, columns: str) -> Table:
+    renamed = tuple((stored, own) for own, stored in lineage_columns(part).items())
+    schema = f"{_KPI_HOUR}, {columns}, run_id string, calculated_at timestamp"
+    return replace(SCORED_VALUES, name=name, schema=schema, part_of=SCORED_VALUES, renamed=renamed)
+
+
+KPI_VALUES = _half_of_scored_values("kpi_values", "value", "value decimal(18,6)")
+CONFIDENCE_SCORES = _half_of_scored_values("confidence_scores", "confidence", _CONFIDENCE)
 ANOMALY_SCORES = Table(
     "anomaly_scores",
     f"{_DETECTOR_HOUR}, {_ANOMALY}, threshold_used double, created_at timestamp",
@@ -263,10 +308,7 @@ ANOMALY_SCORES = Table(
 # Reporting marts.
 
 _NAME_PARTS = "kpi_family string, vehicle_class string, grain string"
-_NAMED_HOUR = (
-    f"{_KPI}, ts_utc timestamp, month_key string, kpi_name string, kpi_name_raw string, "
-    f"{_NAME_PARTS}, {_UTC_CALENDAR}"
-)
+_NAMED_HOUR = f"{_KPI_HOUR}, kpi_name string, kpi_name_raw string, {_NAME_PARTS}, {_UTC_CALENDAR}"
 
 MART_DIM_DETECTOR = replace(DIM_DETECTOR, name="mart_dim_detector")
 MART_DIM_MQ = replace(DIM_MQ, name="mart_dim_mq")
@@ -282,10 +324,7 @@ VALUE_HOURLY_MART = Table(
 CONFIDENCE_HOURLY_MART = Table(
     "confidence_hourly_mart", f"{_NAMED_HOUR}, {_CONFIDENCE}", _KPI_HOUR_KEY, _BY_MONTH
 )
-TRACED_HOURLY_MART = KPI_HOURLY_MART.plus(
-    "value_run_id string, value_calculated_at timestamp, "
-    "confidence_run_id string, confidence_calculated_at timestamp"
-)
+TRACED_HOURLY_MART = KPI_HOURLY_MART.plus(_BOTH_RUNS)
 """The hourly mart as it is stored: with the runs that computed each value and its confidence."""
 KPI_DAILY_MART = Table(
     "kpi_daily_mart",
@@ -327,9 +366,13 @@ ANOMALY_SUMMARY = Table(
 
 # Tables that streams keep current.
 
-LIVE_LINES = replace(STAGED_LINES, name="live_lines", split_by=NEW_DETECTORS.date)
+LIVE_LINES = replace(
+    STAGED_LINES, name="live_lines", split_by=NEW_DETECTORS.date, clustered_by=NEW_DETECTORS.key
+)
 LIVE_KPI_LINES = replace(LIVE_LINES, name="live_kpi_lines")
-LIVE_KPI_DAILY = replace(KPI_DAILY_MART, name="live_kpi_daily", split_by="d_utc")
+LIVE_KPI_DAILY = replace(
+    KPI_DAILY_MART, name="live_kpi_daily", split_by="d_utc", clustered_by="entity_id"
+)
 LIVE_NAME_COUNTS = Table(
     "live_name_counts",
     "month_key string, det_name_alt string, n_received bigint, n_invalid bigint, n_hours bigint, "
