@@ -1,12 +1,13 @@
 """The landing folder, where fetched source files wait: ``<landing>/<YYYY_MM>/<kind>/<file>``.
 
 Each file is one *delivery*: a row shaped like ``tables.LANDING_FILES``, but with the file's
-``path`` in the place of ``content``. Joins and shuffles thus move no file, and the task that needs
-the bytes streams them, whatever their size.
+``path`` and ``length`` in the place of ``content``. Joins and shuffles thus move no file, and the
+task that needs the bytes streams them, whatever their size.
 
 Whoever fetches a file can describe it in a JSON receipt below ``<landing>/receipts``, written
 before the file itself. That allows several deliveries of one URL side by side. A file without a
-receipt is its own source, dated by its modification time.
+receipt is its own source, dated by its modification time. Receipts that are filed in a folder such
+as ``month_key=2024_03`` are read only for that month.
 """
 
 import re
@@ -23,21 +24,23 @@ from lanetrust.layouts import KINDS, kind_name
 from lanetrust.months import MONTH_PATTERN
 from lanetrust.session import literal_rows
 from lanetrust.sources.folders import Folder
+from lanetrust.sources.packing import packed_by_size
 from lanetrust.sources.streams import create_file, list_files, open_file
 from lanetrust.tables import LANDING_FILES
 
 Landing = str | DataFrame
 """A landing folder, or deliveries that are already a table, with a ``path`` or with ``content``."""
 
-ANY_AGE = {"maxFileAge": "36500d"}
-"""Without this option, a stream ignores files dated a week before the newest one it has seen."""
+File = tuple[str, int, int]
+"""A file's address, its time in microseconds, and its bytes."""
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint"
 
 _RECEIPTS = "receipts"
 _RECEIPT_SCHEMA = (
     "file string, delivery_id bigint, source_url string, fetched_at timestamp, etag string, "
     "last_modified string"
 )
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint"
+_UNFILED = re.compile("(?!month_key=|[._])")
 _FILE_PATTERN = f"(?s)/({MONTH_PATTERN}/(?:{'|'.join(kind.name for kind in KINDS)})/[^/]+)$"
 _MONTH_GLOB = "[0-9][0-9][0-9][0-9]_[01][0-9]"
 # The only files that are no deliveries: unfinished writes, and the checksums that Hadoop keeps.
@@ -60,57 +63,52 @@ def read_deliveries(
     """The deliveries of some months, or of all. No file is opened."""
     if isinstance(landing, DataFrame):
         return landing if months is None else landing.where(F.col("month_key").isin(*months))
-    return as_deliveries(_listing(spark, landing, months), landing)
-
-
-def _files_in(folder: str) -> pa.RecordBatch:
-    files = [file for file in list_files(folder) if not _BY_PRODUCT.fullmatch(file.base_name)]
-    # Hadoop keeps only milliseconds, and a stream must date a file just as this listing does.
-    times = [file.mtime_ns // 10**6 * 1000 for file in files]
-    return pa.record_batch(
-        {
-            "path": pa.array([f"{folder}/{file.base_name}" for file in files], pa.string()),
-            "modificationTime": pa.array(times, pa.timestamp("us", "UTC")),
-            "length": pa.array([file.size for file in files], pa.int64()),
-        }
-    )
+    root = Folder(spark, landing).address
+    found = [month for month in landed_months(spark, landing) if months is None or month in months]
+    folders = [f"{root}/{month}/{kind.name}" for month in found for kind in KINDS]
+    return as_deliveries(listed_files(spark, folders), landing, found)
+
+
+def files_in(folder: str) -> list[File]:
+    """The files of a folder, dated to the millisecond, which is all that some stores keep."""
+    files = (file for file in list_files(folder) if not _BY_PRODUCT.fullmatch(file.base_name))
+    return [
+        (f"{folder}/{file.base_name}", file.mtime_ns // 10**6 * 1000, file.size) for file in files
+    ]
+
 
+def file_batch(files: list[File]) -> pa.RecordBatch:
+    """Files in the shape of ``FILE_SCHEMA``."""
+    instant = pa.timestamp("us", "UTC")
+    fields = {"path": pa.string(), "modificationTime": instant, "length": pa.int64()}
+    return pa.RecordBatch.from_struct_array(pa.array(files, pa.struct(fields)))
 
-def _listing(spark: SparkSession, landing: str, months: Collection[str] | None) -> DataFrame:
-    """Every file of the months, listed by tasks.
+
+def listed_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    """Every file of some folders, listed by tasks.
 
     Spark's own file sources would pass over files of no bytes and names that start with ``_``.
     """
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(_files_in, batch["folder"].to_pylist())
-
-    root = Folder(spark, landing).address
-    found = (month for month in landed_months(spark, landing) if months is None or month in months)
-    folders = [(f"{root}/{month}/{kind.name}",) for month in found for kind in KINDS]
-    return literal_rows(spark, folders, "folder string").mapInArrow(list_folders, _FILE_SCHEMA)
+            yield from (file_batch(files_in(folder)) for folder in batch["folder"].to_pylist())
 
-
-def stream_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """The paths of files as they arrive. ``as_deliveries`` completes each batch of them."""
-    folder = Folder(spark, landing)
-    folder.make()
-    files = spark.readStream.format("binaryFile").schema(f"{_FILE_SCHEMA}, content binary")
-    files = files.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_AGE)
-    return files.load(f"{folder.path}/{_MONTH_GLOB}").drop("content")
+    return literal_rows(spark, zip(folders), "folder string").mapInArrow(list_folders, FILE_SCHEMA)
 
 
-def unstreamed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The files that ``stream_files`` never reports: empty ones, and those Spark deems hidden."""
-    return _listing(spark, landing, None).where("length = 0 OR path RLIKE '/[._][^/]*$'")
+def months_of(files: DataFrame) -> list[str]:
+    """The months that listed files were delivered for."""
+    months = files.select(F.split_part("path", F.lit("/"), F.lit(-3))).distinct()
+    return sorted(month for (month,) in months.collect())
 
 
-def as_deliveries(files: DataFrame, landing: str) -> DataFrame:
-    """Join listed files to the receipts as they stand now."""
+def as_deliveries(files: DataFrame, landing: str, months: Collection[str]) -> DataFrame:
+    """Join listed files of some months to those months' receipts as they stand now."""
     file = F.regexp_extract("path", _FILE_PATTERN, 1)
     placed = files.withColumn("file", file).where("file != ''")
-    return placed.join(_receipts(Folder(files.sparkSession, landing)), "file", "left").selectExpr(
+    receipts = _receipts(Folder(files.sparkSession, f"{landing}/{_RECEIPTS}"), months)
+    return placed.join(receipts, "file", "left").selectExpr(
         "coalesce(delivery_id, unix_micros(modificationTime)) AS delivery_id",
         "coalesce(source_url, path) AS source_url",
         "regexp_extract(file, '/([a-z]+)_([a-z_]+)/', 1) AS dataset_version",
@@ -120,21 +118,27 @@ def as_deliveries(files: DataFrame, landing: str) -> DataFrame:
         "etag",
         "last_modified",
         "path",
+        "length",
     )
 
 
-def _receipts(folder: Folder) -> DataFrame:
-    if not folder.exists(_RECEIPTS):
+def _receipts(folder: Folder, months: Collection[str]) -> DataFrame:
+    """The receipts that are filed under the months, and those that are filed under none."""
+    filed = {f"month_key={month}" for month in months}
+    names = [name for name in folder.glob("*") if name in filed or _UNFILED.match(name)]
+    if not names:
         return literal_rows(folder.spark, [], _RECEIPT_SCHEMA)
-    return folder.spark.read.schema(_RECEIPT_SCHEMA).json(f"{folder.path}/{_RECEIPTS}").distinct()
+    paths = [f"{folder.path}/{name}" for name in names]
+    return folder.spark.read.json(paths, _RECEIPT_SCHEMA, recursiveFileLookup=True).distinct()
 
 
 def for_reading(deliveries: DataFrame) -> DataFrame:
-    """Deal paths out over all tasks. Left to itself, Spark gives such small rows to just one."""
+    """Deal paths out over all tasks by size. Left to itself, Spark gives such small rows to one."""
     if "path" not in deliveries.columns:
         return deliveries
-    tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return deliveries.repartition(tasks, "path")
+    if "length" in deliveries.columns:
+        return packed_by_size(deliveries)
+    return packed_by_size(deliveries.withColumn("length", F.lit(0))).drop("length")
 
 
 def contents(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
@@ -164,8 +168,8 @@ def deposit(deliveries: DataFrame, landing: str) -> None:
         "file", F.when(is_placed, file).otherwise(misplaced)
     )
 
-    receipts = named.select(StructType.fromDDL(_RECEIPT_SCHEMA).names)
-    receipts.write.json(
+    receipts = named.select("month_key", *StructType.fromDDL(_RECEIPT_SCHEMA).names)
+    receipts.hint("rebalance", "month_key").write.partitionBy("month_key").json(
         f"{landing}/{_RECEIPTS}", mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     )
 

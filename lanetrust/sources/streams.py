@@ -28,11 +28,30 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(rest)}")
 
 
+def _entries(folder: str) -> list[fs.FileInfo]:
+    files, name = _locate(folder)
+    return files.get_file_info(fs.FileSelector(name, allow_not_found=True))
+
+
 def list_files(folder: str) -> list[fs.FileInfo]:
     """Every file directly in a folder, whatever its name or size; none if it does not exist."""
-    files, name = _locate(folder)
-    entries = files.get_file_info(fs.FileSelector(name, allow_not_found=True))
-    return [entry for entry in entries if entry.is_file]
+    return [entry for entry in _entries(folder) if entry.is_file]
+
+
+def list_folders(folder: str) -> list[str]:
+    """The names of the folders directly in a folder."""
+    return [entry.base_name for entry in _entries(folder) if entry.type == fs.FileType.Directory]
+
+
+def walk_files(path: str) -> Iterator[tuple[str, int]]:
+    """The address and size of every file at or below a path, which must exist."""
+    files, name = _locate(path)
+    if (own := files.get_file_info(name)).is_file:
+        yield path, own.size
+        return
+    for entry in files.get_file_info(fs.FileSelector(name)):
+        below = f"{path}/{entry.base_name}"
+        yield from [(below, entry.size)] if entry.is_file else walk_files(below)
 
 
 def open_file(path: str) -> BinaryIO:

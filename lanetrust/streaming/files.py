@@ -1,5 +1,7 @@
 """Watch the landing folder: land each new or corrected file, and refresh the months it touches."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,49 +10,61 @@ from lanetrust.operators import manifest
 from lanetrust.operators.manifest import DELIVERY_KEY, FAILED
 from lanetrust.plans.ingest import ingest_files
 from lanetrust.plans.refresh import Refresh, refresh_pending
-from lanetrust.session import materialize
+from lanetrust.plans.storing import compact_logs
+from lanetrust.session import intermediates, materialize
 from lanetrust.settings import Settings
 from lanetrust.sources import landing
+from lanetrust.sources.arrivals import stream_files
 from lanetrust.sources.warehouse import Warehouse
-from lanetrust.streaming.runner import Feed, start
+from lanetrust.streaming.runner import Feed, checkpoint_of, start
 from lanetrust.tables import ARRIVALS, FILE_MANIFEST, RAW_ROWS
 
+_NAME = "arrivals"
+_AT_ONCE = "100 milliseconds"
+
 
+@intermediates()
 def _ingest_arrivals(
     files: DataFrame, folder: str, warehouse: Warehouse, settings: Settings
 ) -> None:
     """Log the files that had not arrived before, and ingest those that no newer one supersedes."""
-    deliveries = landing.as_deliveries(files, folder)
-    arrived = materialize(deliveries.join(warehouse.read(ARRIVALS), DELIVERY_KEY, "anti"))
+    if not (months := landing.months_of(files)):
+        return
+    deliveries = materialize(landing.as_deliveries(files, folder, months))
+    earlier = warehouse.read(ARRIVALS).select(DELIVERY_KEY).join(deliveries, "source_url", "semi")
+    arrived = materialize(deliveries.join(earlier, DELIVERY_KEY, "anti"))
     if arrived.isEmpty():
         return
+    newest = manifest.newest_ids(earlier.union(arrived.select(DELIVERY_KEY)))
     with warehouse.together() as draft:
         draft.append(ARRIVALS, arrived)
-        current = arrived.join(manifest.newest_ids(draft.read(ARRIVALS)), DELIVERY_KEY, "semi")
+        current = arrived.join(newest, DELIVERY_KEY, "semi")
         ingest_files(current, draft, None, settings, "stream", keep_last_good=False)
 
 
 def watch_landing(
     feed: Feed, warehouse: Warehouse, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Ingest files as they arrive in the feed's landing folder.
+    """Ingest files as they arrive in the feed's landing folder, until the stream is stopped.
 
-    A delivery is ingested unless a newer one of its source has come before it. A batch is published
+    Any file starts a batch, whatever its name, size or date, and so does one that is overwritten. A
+    delivery is ingested unless a newer one of its source has come before it. A batch is published
     as a whole, so when it is replayed, none of its files is new.
 
-    A feed with an interval also refreshes the changed months after every batch. Before that it
-    looks for the files that Spark does not stream, which thus come in with the next batch.
+    A feed with an interval also refreshes the changed months after every batch. One without leaves
+    them pending, and starts each batch as soon as it can; ``catch_up`` ends it with the backlog.
     """
 
     def ingest_batch(files: DataFrame, _: int) -> None:
-        if feed.interval:
-            files = files.union(landing.unstreamed_files(files.sparkSession, feed.folder))
         _ingest_arrivals(files, feed.folder, warehouse, settings)
         if feed.interval:
             refresh_pending(feed.folder, warehouse, settings)
+        compact_logs(warehouse)
 
-    files = landing.stream_files(warehouse.spark, feed.folder, feed.files_per_batch)
-    return start(files.writeStream.foreachBatch(ingest_batch), feed, warehouse, "landing")
+    journal = f"{checkpoint_of(warehouse, _NAME)}/journal"
+    files = stream_files(warehouse.spark, feed.folder, journal, feed.files_per_batch)
+    paced = replace(feed, interval=feed.interval or _AT_ONCE)
+    return start(files.writeStream.foreachBatch(ingest_batch), paced, warehouse, _NAME)
 
 
 def catch_up(
@@ -60,8 +74,11 @@ def catch_up(
     files_per_batch: int = Feed.files_per_batch,
 ) -> Refresh:
     """Ingest the backlog batch by batch, then refresh each changed month just once."""
-    watch_landing(Feed(folder, files_per_batch), warehouse, settings).awaitTermination()
-    _ingest_arrivals(landing.unstreamed_files(warehouse.spark, folder), folder, warehouse, settings)
+    stream = watch_landing(Feed(folder, files_per_batch), warehouse, settings)
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
     return refresh_pending(folder, warehouse, settings)
 
 

@@ -11,6 +11,7 @@ from lanetrust.operators.guardrail import Thresholds
 from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.landing import deposit
+from lanetrust.sources.streams import create_file
 from lanetrust.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 from tests.support.rows import write_table
@@ -70,8 +71,8 @@ class Site:
         """Put a file into the landing folder under its own name, without a receipt."""
         kind = f"{file['dataset_version']}_{file['source_type']}"
         folder = Path(self.landing, file["month_key"], kind)
-        folder.mkdir(parents=True, exist_ok=True)
-        (folder / file["source_url"].rpartition("/")[2]).write_bytes(file["content"])
+        with create_file(str(folder / file["source_url"].rpartition("/")[2])) as stream:
+            stream.write(file["content"])
 
     def stored(self, table: tables.Table, *columns: str) -> list[tuple]:
         return tuples(self.warehouse.read(table), *columns)
