@@ -3,7 +3,7 @@
 import re
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 from lanetrust.layouts import KINDS, Cutover, LayoutPolicy, Policy
@@ -22,6 +22,8 @@ class Settings:
     zone: str = LOCAL_ZONE
     formats: Mapping[str, TextFormat] = field(default_factory=dict)
     """URL patterns, with the format of the sources that match."""
+    snapshot_format: TextFormat = TextFormat(";", "utf-8-sig", compressed=False, multiline=True)
+    """How snapshots of the detector list are written. One named ``*.gz`` is compressed anyway."""
     staging_policy: Policy = LayoutPolicy()
     """Which layout's files are staged in a month."""
     keep_repeated_hour: bool = False
@@ -56,6 +58,7 @@ class Settings:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         sections = {
             "formats": lambda table: {url: TextFormat(**form) for url, form in table.items()},
+            "snapshot_format": lambda table: replace(cls.snapshot_format, **table),
             "catalog": lambda entries: [Indicator(**entry) for entry in entries],
             "staging_policy": _policy,
             "fact_policy": _policy,

@@ -10,9 +10,10 @@ import gzip
 import re
 import tarfile
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
+from itertools import chain
 from typing import IO, Literal
 
 import pyarrow as pa
@@ -24,12 +25,13 @@ from lanetrust.functions.cells import CELL_PATTERN, QUOTED_PATTERN
 from lanetrust.layouts import NEW, OLD
 from lanetrust.session import materialize
 from lanetrust.sources.landing import contents, for_reading
+from lanetrust.steps import measured
 
 SOURCE_COLUMNS = ("source_url", "month_key", "dataset_version", "source_type")
 BLOCK_SCHEMA = (
     "source_url string, month_key string, dataset_version string, source_type string, "
     "error string, member string, position int, delimiter string, first_cells array<string>, "
-    "has_header boolean, first_line bigint, n_lines int, text string"
+    "has_header boolean, first_line bigint, n_lines int, text string, records array<string>"
 )
 BLOCK_KEY = ["source_url", "position", "first_line"]
 BLOCK_CHARS = 256 * 1024
@@ -52,6 +54,8 @@ class TextFormat:
     encoding: str = "utf-8"
     header: Literal["detect", "present", "absent"] = "detect"
     compressed: bool = True
+    multiline: bool = False
+    """A line break inside quotes belongs to its cell. By default every line is one record."""
 
     def __post_init__(self) -> None:
         if self.delimiter is not None and not re.fullmatch(r'[^\w"\n ]', self.delimiter):
@@ -117,21 +121,58 @@ def _texts(file: IO[bytes], layout: str, form: TextFormat) -> Iterator[tuple[str
             raise tarfile.ReadError("data follows the end of the archive")
 
 
-def _blocks(text: IO[bytes], form: TextFormat, size: int) -> Iterator[str]:
-    """Runs of whole lines, joined by LF and without a final line end."""
+def _line_runs(text: IO[bytes], form: TextFormat, size: int) -> Iterator[str]:
+    """Runs of whole lines as they are written. Only the last may lack its line end."""
     unfinished = []
     for piece in codecs.iterdecode(iter(lambda: text.read(size), b""), form.encoding, "replace"):
         lines, end, rest = piece.rpartition("\n")
         if end:
-            yield "".join([*unfinished, lines, end]).replace("\r\n", "\n")[:-1]
+            yield "".join([*unfinished, lines, end])
             unfinished = []
         unfinished.append(rest)
     if last := "".join(unfinished):
         yield last
 
 
-def _read_first_line(line: str, layout: str, form: TextFormat) -> dict:
-    delimiter = form.delimiter or max(_DELIMITERS[layout], key=line.count)
+def _line_blocks(runs: Iterable[str]) -> Iterator[tuple[str, dict]]:
+    """Each run's first line and its block, in which the lines are joined by LF."""
+    for run in runs:
+        text = run.replace("\r\n", "\n").removesuffix("\n")
+        yield text.partition("\n")[0], {"text": text, "n_lines": text.count("\n") + 1}
+
+
+def _record_blocks(runs: Iterable[str], delimiter: str) -> Iterator[tuple[str, dict]]:
+    """The same for the records that end in each run. An open quote is carried into the next.
+
+    As everywhere, only a quote at the start of a cell opens one. A line that goes on inside quotes
+    is read as if it began with one, so no line is looked at twice, however long its cell.
+    """
+    cell = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^\{delimiter}]*+'
+    ends_unquoted = re.compile(rf"{cell}(?:\{delimiter}{cell})*+").fullmatch
+    begun = []
+    for run in runs:
+        records = []
+        for line in re.findall(r"[^\n]*\n|[^\n]+", run):
+            if ends_unquoted(f'"{line}' if begun else line):
+                last = line[:-1].removesuffix("\r") if line.endswith("\n") else line
+                records.append("".join([*begun, last]))
+                begun = []
+            else:
+                begun.append(line)
+        if records:
+            yield records[0], {"records": records, "n_lines": len(records)}
+    if begun:
+        raise EOFError("the text ends inside a quoted cell")
+
+
+def _delimiter(start: str, layout: str, form: TextFormat) -> str:
+    """The one that is set, or else the most frequent in the first record."""
+    if form.multiline:
+        start = re.sub('"[^"]*"?', "", start)
+    return form.delimiter or max(_DELIMITERS[layout], key=start.partition("\n")[0].count)
+
+
+def _read_first_line(line: str, delimiter: str, form: TextFormat) -> dict:
     written = re.findall(CELL_PATTERN.format("\\" + delimiter), delimiter + line) if line else []
     cells = [
         re.sub(QUOTED_PATTERN, lambda part: part[1].replace('""', '"') + part[2], cell).strip()
@@ -143,17 +184,19 @@ def _read_first_line(line: str, layout: str, form: TextFormat) -> dict:
 
 
 def _text_rows(text: IO[bytes], layout: str, form: TextFormat, how: Unpacking) -> Iterator[dict]:
+    runs = _line_runs(text, form, how.block_chars)
+    if (start := next(runs, None)) is None:
+        yield {"n_lines": 0}
+        return
+    delimiter, runs = _delimiter(start, layout, form), chain([start], runs)
     head, first_line = {}, 1
-    for block in _blocks(text, form, how.block_chars):
-        head = head or _read_first_line(block.partition("\n")[0], layout, form)
+    for line, block in _record_blocks(runs, delimiter) if form.multiline else _line_blocks(runs):
+        head = head or _read_first_line(line, delimiter, form)
         if how.heads_only:
             yield dict(head, first_line=1)
             return
-        n_lines = block.count("\n") + 1
-        yield dict(head, first_line=first_line, n_lines=n_lines, text=block)
-        first_line += n_lines
-    if not head:
-        yield {"n_lines": 0}
+        yield dict(head, first_line=first_line, **block)
+        first_line += block["n_lines"]
 
 
 def _delivery_rows(source: dict, file: IO[bytes], how: Unpacking) -> Iterator[dict]:
@@ -181,28 +224,30 @@ def unpacking_plan(deliveries: DataFrame, how: Unpacking = Unpacking()) -> DataF
             for source, file in zip(sources, contents(batch), strict=True):
                 for row in _delivery_rows(source, file, how):
                     rows.append(row)
-                    size += len(row.get("text", ""))
+                    size += len(row.get("text", "")) + sum(map(len, row.get("records", ())))
                     if size >= _BATCH_CHARS or len(rows) == _BATCH_ROWS:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     body = "path" if "path" in deliveries.columns else "content"
-    files = deliveries.select(*SOURCE_COLUMNS, body)
-    return for_reading(files).mapInArrow(unpack_batches, schema)
+    return for_reading(deliveries).select(*SOURCE_COLUMNS, body).mapInArrow(unpack_batches, schema)
 
 
 def unpack(deliveries: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
     """Store one row per block of lines, shaped like ``BLOCK_SCHEMA``.
 
     ``position`` numbers a delivery's texts as they are stored, and ``first_line`` a block's first
-    line within its text. An empty text has one row without either lines or that number.
+    line within its text. An empty text has one row without either lines or that number. In a
+    multiline format, a block has a list of ``records`` for its ``text``, and they count as its
+    lines.
 
     A delivery that is empty or cannot be unpacked completely ends with a row that has an ``error``.
     The blocks before it must not be used; see ``readable``. The rows are stored by column, so
     questions about errors, headers and line counts read no text.
     """
-    return materialize(unpacking_plan(deliveries, how))
+    with measured("unpacked_blocks", unpacking_plan(deliveries, how)) as blocks:
+        return materialize(blocks)
 
 
 def readable(blocks: DataFrame) -> DataFrame:
@@ -213,6 +258,7 @@ def readable(blocks: DataFrame) -> DataFrame:
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:
     """One row per line: ``line``, its ``line_number`` in the text, and the block's columns."""
-    carried = [name for name in blocks.columns if name != "text"]
-    lines = blocks.selectExpr(*carried, r"posexplode(split(text, '\n')) AS (place, line)")
+    carried = [name for name in blocks.columns if name not in ("text", "records")]
+    each = r"posexplode(coalesce(records, split(text, '\n'))) AS (place, line)"
+    lines = blocks.selectExpr(*carried, each)
     return lines.selectExpr(*carried, "first_line + place AS line_number", "line")
