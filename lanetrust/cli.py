@@ -18,9 +18,23 @@ from lanetrust.months import select_months
 from lanetrust.operators import audit, guardrail
 from lanetrust.operators.lineage import COMPLETED, PARTIAL
 from lanetrust.operators.manifest import SUCCESS
-from lanetrust.plans import build, constraints, guard, ingest, publish, refresh, runs, score, stage
+from lanetrust.plans import (
+    build,
+    constraints,
+    correct,
+    guard,
+    ingest,
+    master,
+    preflight,
+    publish,
+    refresh,
+    runs,
+    score,
+    stage,
+    storing,
+)
 from lanetrust.plans.network import Network
-from lanetrust.session import build_session
+from lanetrust.session import build_session, intermediates
 from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
@@ -54,8 +68,8 @@ class _Call:
         return select_months(self.args.months) if self.args.months else None
 
 
-def _show(report: DataFrame) -> None:
-    report.orderBy(report.columns[:2]).show(_SHOWN_ROWS, truncate=80)
+def _show(report: DataFrame, width: int = 80) -> None:
+    report.orderBy(report.columns[:2]).show(_SHOWN_ROWS, truncate=width)
 
 
 def _ingested(ingestion: ingest.Ingestion) -> int:
@@ -91,6 +105,13 @@ def _stage(call: _Call) -> int:
     return FAILURE if any(load.status == stage.REFUSED for load in loads) else OK
 
 
+def _snapshots(call: _Call) -> int:
+    """Load snapshots of the detector list into the master staging table."""
+    run = master.stage_snapshots(call.args.snapshots, call.warehouse, call.settings)
+    print(run.notes or run.status)
+    return OK if run.status == SUCCESS else FAILURE
+
+
 def _guard(call: _Call) -> int:
     """Check the staged months and repair the dimensions."""
     new, old = (call.warehouse.read(tables.STAGED[kind]) for kind in (NEW_DETECTORS, OLD_DETECTORS))
@@ -99,6 +120,14 @@ def _guard(call: _Call) -> int:
     return OK if verdicts.where(verdicts.verdict == guardrail.SKIP).isEmpty() else STOPPED
 
 
+def _preflight(call: _Call) -> int:
+    """Show what a build would meet and replace, without writing anything."""
+    months = call.months or stage.staged_months(call.warehouse)
+    _show(preflight.preflight_months(call.warehouse, months, call.settings), width=200)
+    _show(preflight.stored_columns(call.warehouse, settings=call.settings))
+    return OK
+
+
 def _build(call: _Call) -> int:
     """Build the star schema from the staging tables, without the guardrail."""
     network = Network.from_warehouse(call.warehouse, call.settings)
@@ -107,6 +136,16 @@ def _build(call: _Call) -> int:
     return OK
 
 
+def _correct(call: _Call) -> int:
+    """Merge late reading lines into the stored facts, and derive their months' indicators anew."""
+    late = Dataset(call.spark, call.args.lines)
+    lines = {kind: late.read(table) for kind, table in tables.READINGS.items() if late.has(table)}
+    if not lines:
+        raise FileNotFoundError(f"there is no readings table in {late.folder}")
+    _show(correct.correct_months(call.warehouse, lines, call.settings).report())
+    return OK
+
+
 def _score(call: _Call) -> int:
     """Score the stored quality features for anomalies."""
     chosen = {name: getattr(call.args, name) for name in ("name", "threshold_mode", "min_rows")}
@@ -172,6 +211,20 @@ def _recover(call: _Call) -> int:
     return OK
 
 
+def _steps(call: _Call) -> int:
+    """Show the rows and seconds of the logged runs' steps, the latest first."""
+    steps = runs.step_report(call.warehouse)
+    chosen = steps.where(steps.month_key.isin(call.months)) if call.months else steps
+    chosen.orderBy(steps.started_at.desc(), "step").show(_SHOWN_ROWS, truncate=False)
+    return OK
+
+
+def _compact(call: _Call) -> int:
+    """Fold the manifests and the run logs into their current rows."""
+    print(*storing.compact_logs(call.warehouse, max_writes=1), sep="\n")
+    return OK
+
+
 def _list(_: _Call) -> int:
     """List the ready-made queries."""
     for name, query in sorted(queries.by_name().items()):
@@ -201,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
         if "warehouse" in folders:
             own.add_argument("--inputs", help="a folder with master data and first dimensions")
             own.add_argument("--database", help="for the marts' views; default: the folder's name")
-        if "warehouse" in folders and run not in (_audit, _recover):
+        if "warehouse" in folders and run not in (_audit, _recover, _compact):
             own.add_argument("--settings", help="a TOML file")
             if run is not _watch:
                 own.add_argument("--months", nargs="+", help="2024_03, 2024_01..2024_06 or 2024")
@@ -211,8 +264,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_register, *both)
     command(_ingest, *both)
     command(_stage, *both).add_argument("--dry-run", action="store_true", help="only show the plan")
+    command(_snapshots, "snapshots", "warehouse")
     command(_guard, "warehouse")
+    command(_preflight, "warehouse")
     command(_build, "warehouse")
+    command(_correct, "lines", "warehouse")
     scoring = command(_score, "warehouse")
     scoring.add_argument("--run-id", help="score this run instead of each month's latest")
     scoring.add_argument("--model-name", dest="name")
@@ -227,6 +283,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, "warehouse")
     command(_audit, "warehouse")
     command(_recover, "warehouse")
+    command(_steps, "warehouse")
+    command(_compact, "warehouse")
     command(_list)
     querying = command(_query)
     querying.add_argument("name", choices=sorted(queries.by_name()), metavar="name")
@@ -239,4 +297,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lanetrust").setLevel(logging.INFO)
-    return args.run(_Call(args))
+    with intermediates():
+        return args.run(_Call(args))

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from lanetrust import tables
@@ -5,6 +7,7 @@ from lanetrust.cli import FAILURE, OK, STOPPED, main
 from lanetrust.layouts import NEW_DETECTORS, Cutover
 from lanetrust.months import previous_month
 from lanetrust.settings import Settings
+from tests.support.rows import line, write_table
 from tests.support.site import cut_off, new_file
 
 SETTINGS = """
@@ -43,6 +46,7 @@ def test_the_steps_one_by_one(site, settings_file):
     assert main(["stage", site.landing, *place, "--months", "2024"]) == FAILURE
     assert main(["guard", *place]) == STOPPED
     assert main(["guard", *tiny]) == OK
+    assert main(["preflight", *tiny]) == OK
     assert main(["build", *tiny]) == OK
     assert main(["score", *tiny, "--min-rows", "1"]) == OK
     assert main(["publish", *tiny]) == OK
@@ -54,6 +58,22 @@ def test_the_steps_one_by_one(site, settings_file):
     assert site.spark.table("reports.anomaly_summary").isEmpty()
 
 
+def test_snapshots_corrections_and_their_steps(site, tmp_path, capsys):
+    place = [site.warehouse.folder.path, "--inputs", str(site.inputs)]
+    late = line(NEW_DETECTORS, 1, "A", "2024-03-01", 5)
+    write_table(tmp_path / "late", tables.READINGS[NEW_DETECTORS], [late])
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists" / "march.csv").write_text("det_id15\n3")
+
+    assert main(["snapshots", f"{tmp_path}/lists", *place]) == OK
+    assert site.stored(tables.DETECTOR_MASTER, "det_id15") == [(1,), (2,), (3,)]
+    assert main(["correct", f"{tmp_path}/late", *place]) == OK
+    assert main(["compact", *place]) == OK
+    capsys.readouterr()
+    assert main(["steps", *place, "--months", "2024"]) == OK
+    assert re.search(r"correct *\|success *\|scored_values *\|6 ", capsys.readouterr().out)
+
+
 def test_the_scheduled_job_takes_the_previous_month(site, settings_file):
     site.deliver(new_file(1, previous_month()), new_file(2, "2024_01"))
     place = [site.warehouse.folder.path, "--inputs", str(site.inputs)]

@@ -42,4 +42,4 @@ def test_query_matches_its_sql(results, folders, name, dataset):
     actual = results.pop((name, dataset)).result()
     assert actual.num_rows > 0
     expected = run_sql(STATEMENTS[name], folders[dataset])
-    assert_same_rows(actual, expected, ignore=["last_scored_at"])
+    assert_same_rows(actual, expected, ignore=["last_scored_at", "seconds"])
