@@ -3,19 +3,23 @@
 A source is taken whole as often as its target allows. The rest of the target is a subset-sum
 problem, and a small one, because documents of equal length are interchangeable: it is solved on the
 count of documents per length. A seeded draw then says which documents of each length are taken.
+Only the draws are ranked; the texts are then held against the last draw that was taken.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import cycle
+from heapq import heappop, heappush
+from itertools import accumulate, cycle
+from math import gcd, inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanetrust.llm.frames import spare_name
+from lanetrust.llm.frames import id_bytes, join_lookup, spare_name
 from lanetrust.llm.tokens import WORDS, Tokens, per_text
 from lanetrust.session import literal_rows, materialize
 
@@ -92,11 +96,69 @@ def knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
     return taken
 
 
+def exchange(lengths: list[int], taken: list[int], left: list[int], excess: int) -> np.ndarray:
+    """How many more or fewer of each length bring a total that is ``excess`` too high nearest.
+
+    This is the balanced dynamic program of Pisinger, "Linear Time Algorithms for Knapsack Problems
+    with Bounded Weights" (1999): take only when short, and give back only when over. The excess
+    then stays within the greatest length, so the result is exact however large the budget is.
+    Documents are given back in one fixed order, and each excess keeps the way to it that has passed
+    fewest.
+    """
+
+    def nearness(candidate: int) -> tuple[int, int]:
+        return abs(candidate), candidate
+
+    step, ends = gcd(*lengths), list(accumulate(taken))
+    goal = min(excess % step, excess % step - step, key=nearness)
+    ways, handled, over, short = {}, {}, [], set()
+
+    def reach(total: int, passed: int, trail: tuple | None) -> None:
+        if total not in ways or passed < ways[total][0]:
+            ways[total] = passed, trail
+            if total > 0:
+                heappush(over, -total)
+            else:
+                short.add(total)
+
+    def give_back() -> None:
+        while over and goal not in ways:
+            total = -heappop(over)
+            passed, trail = ways[total]
+            first, last = (bisect_right(ends, place) for place in (passed, handled.get(total, inf)))
+            handled[total] = passed
+            for kind in filter(taken.__getitem__, range(first, min(last + 1, len(ends)))):
+                place = max(passed, ends[kind] - taken[kind]) + 1
+                reach(total - lengths[kind], place, (kind, -1, trail))
+
+    reach(excess, 0, None)
+    give_back()
+    for kind, length in enumerate(lengths):
+        if goal in ways:
+            break
+        short.update(total for total in ways if total <= 0)
+        for _ in range(left[kind]):
+            if goal in ways or not short:
+                break
+            starts = [(total, *ways[total]) for total in short]
+            short.clear()
+            for total, passed, trail in starts:
+                reach(total + length, passed, (kind, 1, trail))
+            give_back()
+
+    changes, (_, trail) = np.zeros(len(lengths), np.int64), ways[min(ways, key=nearness)]
+    while trail:
+        kind, change, trail = trail
+        changes[kind] += change
+    return changes
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, mix: Mix) -> np.ndarray:
-    """How many documents of each positive length to take, for a budget below their total.
+    """How many documents of each positive length come nearest a budget below their total.
 
     All but the reserve is shared in proportion, from the longest down, with what is lost to
     rounding carried on. That keeps the source's distribution of lengths, and the knapsack small.
+    Where that misses, documents are exchanged, so the total does not depend on the reserve.
     """
     share = Fraction(max(budget - mix.reserve, 0), int(lengths @ counts))
     taken, owed = np.zeros_like(counts), Fraction(0)
@@ -105,7 +167,9 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, mix: Mix) -
         owed += share * length * count
         taken[kind] = number = min(owed // length, count)
         owed -= number * length
-    return taken + knapsack(lengths, counts - taken, budget - int(lengths @ taken), mix.seed)
+    taken += knapsack(lengths, counts - taken, budget - int(lengths @ taken), mix.seed)
+    stock = (each.tolist() for each in (lengths, taken, counts - taken))
+    return taken + exchange(*stock, int(lengths @ taken) - budget)
 
 
 def word_count(text: Column) -> Column:
@@ -136,10 +200,11 @@ def _matching(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return left.join(renamed, equal, "left").drop(*(f"other_{key}" for key in keys))
 
 
-def _cell_plans(cells: DataFrame, weights: Weights | Callable, mix: Mix) -> DataFrame:
-    """Give each cell its source's plan, and as ``quota`` its documents in the unfinished epoch.
+def _cut_offs(draws: DataFrame, cells: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
+    """Per source and size, the last slice and draw that the unfinished epoch takes.
 
-    A source of n words has under sqrt(2 n) different lengths, which bounds each knapsack's input.
+    If it takes only some of the rows with that very draw, ``tied`` says how many. A source of n
+    words has under sqrt(2 n) different lengths, which bounds each knapsack's input.
     """
 
     def fit(lengths: pa.Table) -> pa.Table:
@@ -148,17 +213,29 @@ def _cell_plans(cells: DataFrame, weights: Weights | Callable, mix: Mix) -> Data
         taken = fit_budget(lengths["size"].to_numpy(), lengths["count"].to_numpy(), budget, mix)
         return lengths.select(["source", "size"]).append_column("wanted", pa.array(taken))
 
-    planned = _matching(cells, F.broadcast(_source_plans(cells, weights, mix)), "source")
     wanted = (
-        planned.where((F.col("size") > 0) & (F.col("open_words") > 0))
+        _matching(cells, F.broadcast(sources), "source")
+        .where((F.col("size") > 0) & (F.col("open_words") > 0))
         .groupBy("source", "open_words", "size")
         .agg(F.sum("count").alias("count"))
         .groupBy("source")
         .applyInArrow(fit, "source string, size long, wanted long")
     )
     up_to_here = F.sum("count").over(Window.partitionBy("source", "size").orderBy("slice"))
-    quota = F.coalesce("wanted", F.lit(0)) - (up_to_here - F.col("count"))
-    return _matching(planned, wanted, "source", "size").withColumn("quota", quota)
+    last_slices = (
+        _matching(cells, wanted, "source", "size")
+        .withColumn("quota", F.col("wanted") - (up_to_here - F.col("count")))
+        .where("quota BETWEEN 1 AND count")
+    )
+    by_draw = Window.partitionBy("source", "size", "slice").orderBy("draw")
+    return (
+        _matching(draws, last_slices.hint("merge"), "source", "size", "slice")
+        .where("quota IS NOT NULL")
+        .withColumns({"before": F.rank().over(by_draw) - 1, "through": F.count("*").over(by_draw)})
+        .where("before < quota AND quota <= through")
+        .selectExpr("*", "if(quota < through, quota - before, NULL) AS tied")
+        .distinct()
+    )
 
 
 def plan_mix(
@@ -179,27 +256,43 @@ def plan_mix(
     are separate documents. An empty table stays empty. Other columns pass through, unless they have
     one of the added names; then they are replaced.
     """
-    draw, cell, plan = (spare_name(docs, name) for name in ("draw", "cell", "plan"))
+    draw, plan, cut = (spare_name(docs, name) for name in ("draw", "plan", "cut"))
     measured = word_count(F.col("text")) if size is None else F.coalesce(size, F.lit(0))
     lot = F.xxhash64("doc_id", "text", F.lit(mix.seed))
+    place = F.struct(F.pmod(lot, F.lit(mix.slices)).alias("slice"), lot.alias("draw"))
+    drawn = docs.withColumns({"size": measured.cast("long"), draw: place})
     source = F.col("source").cast("string").alias("source")
-    part = F.pmod(draw, F.lit(mix.slices)).alias("slice")
-    drawn = docs.withColumns({"size": measured.cast("long"), draw: lot})
-    drawn = drawn.withColumn(cell, F.struct(source, "size", part))
-
-    cells = materialize(drawn.select(f"{cell}.*").groupBy("source", "size", "slice").count())
-    plans = _cell_plans(cells, weights, mix).select(
-        F.struct("source", "size", "slice").alias(cell),
-        F.struct("source_size", "target", "epochs", "quota").alias(plan),
-    )
-    chosen = F.row_number().over(Window.partitionBy(cell).orderBy(draw)) <= F.col(plan)["quota"]
-    return (
-        drawn.join(plans, cell)
-        .withColumns({name: F.col(plan)[name] for name in ("source_size", "target")})
-        .withColumn("copies", F.col(plan)["epochs"] + chosen.cast("long"))
-        .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop(draw, cell, plan)
+
+    draws = materialize(drawn.select(source, "size", f"{draw}.*"))
+    cells = materialize(draws.groupBy("source", "size", "slice").count())
+    sources = _source_plans(cells, weights, mix)
+    cut_offs = materialize(
+        _cut_offs(draws, cells, sources, mix).select(
+            F.struct("source", "size").alias("cell"),
+            F.struct(F.struct("slice", "draw").alias("last"), "tied").alias(cut),
+        )
     )
+    plans = sources.select("source", F.struct("source_size", "target", "epochs").alias(plan))
+    for lookup, key in ((plans, source), (cut_offs, F.struct(source, "size"))):
+        width = id_bytes(lookup[0])
+        drawn = join_lookup(drawn, lookup, key, "left", spread_by=[draw], payload_bytes=width)
+
+    def decided(rows: DataFrame, chosen: Column) -> DataFrame:
+        return (
+            rows.withColumns({name: F.col(plan)[name] for name in ("source_size", "target")})
+            .withColumn("copies", F.col(plan)["epochs"] + chosen.eqNullSafe(True).cast("long"))
+            .withColumn("taken", F.col("copies") * F.col("size"))
+            .drop(draw, plan, cut)
+        )
+
+    last, tied = F.col(cut)["last"], F.col(cut)["tied"]
+    if cut_offs.where(tied.isNotNull()).isEmpty():
+        return decided(drawn, F.col(draw) <= last)
+    # Repeated rows draw alike, so where a cut-off falls among them, they have to be counted out.
+    in_tie = tied.isNotNull() & (F.col(draw) == last)
+    turn = F.row_number().over(Window.partitionBy("source", "size").orderBy(draw))
+    others = decided(drawn.where(~in_tie), F.col(draw) <= last)
+    return others.union(decided(drawn.where(in_tie), turn <= tied))
 
 
 def take_mix(planned: DataFrame) -> DataFrame:

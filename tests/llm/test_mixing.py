@@ -4,7 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -27,6 +27,39 @@ def test_the_knapsack_finds_the_nearest_total(stock, budget):
     assert lengths @ taken == min(totals, key=lambda total: (abs(total - budget), total))
 
 
+@given(
+    st.dictionaries(st.integers(1, 90), st.integers(1, 7), min_size=1, max_size=4),
+    st.floats(0, 1),
+    st.integers(0, 60),
+)
+@settings(max_examples=1000, deadline=None)
+def test_the_total_is_nearest_with_lengths_on_both_sides_of_the_reserve(stock, share, reserve):
+    lengths, counts = np.array(list(stock)), np.array(list(stock.values()))
+    budget = int(share * (lengths @ counts))
+    totals = np.array(list(product(*(range(count + 1) for count in counts)))) @ lengths
+    taken = fit_budget(lengths, counts, budget, Mix(reserve=reserve))
+    assert ((0 <= taken) & (taken <= counts)).all()
+    assert lengths @ taken == min(totals, key=lambda total: (abs(total - budget), total))
+
+
+@pytest.mark.parametrize(
+    ("stock", "budget", "total"),
+    [
+        ({60_000: 3, 200_000: 1}, 200_000, 200_000),
+        ({60_001: 10**6, 200_000: 10**6}, 10**11 + 12_345, 10**11 + 12_345),
+        ({1: 1, 200_000: 10**9}, 10**13 + 77, 10**13 + 1),
+    ],
+)
+def test_books_are_exchanged_for_a_budget_of_any_size(stock, budget, total):
+    lengths, counts = np.array(list(stock)), np.array(list(stock.values()))
+    assert lengths @ fit_budget(lengths, counts, budget, Mix()) == total
+
+
+def test_no_text_is_shuffled(spark, sample):
+    planned = plan_mix(queries.read_table(spark, sample, "documents"), queries.SOURCE_WEIGHTS)
+    assert "- Exchange" not in take_mix(planned)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_distribution_of_lengths():
     lengths = np.arange(3, 20_000)
     counts = 10**10 // lengths
