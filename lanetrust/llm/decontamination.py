@@ -6,17 +6,21 @@ word twice. A document is contaminated if its tiles cover enough of any item.
 
 Tiling is dear, so it sees only pairs that a join on seeds brings together; a seed is a run of words
 as long as the shortest tile. A bitmap of fixed size keeps nearly all of the corpus's seeds out of
-that join, and of a document only the words inside its remaining seeds move on.
+that join, and of a document only the places of its remaining seeds move on. Each pair is then tiled
+on the seeds of its own item alone, so a page that quotes a whole benchmark costs what it quotes.
 """
 
+import re
+import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +30,11 @@ from lanetrust.session import materialize
 
 _BASE, _PRIME = 1_000_003, (1 << 61) - 1
 _TILES = "array<struct<item_start: long, doc_start: long, length: long>>"
+_BEYOND_LATIN = re.compile("[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
+_INVISIBLE = regex.compile(r"\p{Cf}+")
+_NO_WORD = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
+# Scripts that are written without spaces between their words.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]")
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,8 @@ class Tiling:
     """The share of an item's words that tiles must cover."""
     filter_bits: int = 1 << 26
     """The size of the bitmap. A full one lets more seeds into the join but changes no result."""
+    min_quotation: int = 3
+    """An item of fewer words stands in many texts by chance, so it must be a whole document."""
 
 
 class Tile(NamedTuple):
@@ -102,27 +113,56 @@ def greedy_tiles(item: Sequence[int], doc: Sequence[int | None], min_tile: int)
     return tiles
 
 
-def _excerpts(width: int, bitmap: np.ndarray | None, texts: list[bytes]) -> pa.Array:
-    """Each text's seeds that pass the bitmap, and the words inside them with their places."""
-    lowered = [text.decode(errors="replace").lower().encode() for text in texts]
-    words = Tokens(lowered, BARE_WORDS)
-    starts, seeds = words.ngrams(width)
-    if bitmap is not None:
-        passed = (bitmap[(seeds >> 6) % len(bitmap)] >> (seeds & 63) & 1).astype(bool)
-        starts, seeds = starts[passed], seeds[passed]
-    inside = words.covered(starts, width)
+def _plain(text: bytes) -> bytes:
+    """A text in lower case and compatibility form, in which only ASCII characters part words."""
+    decoded = text.decode(errors="replace")
+    if _BEYOND_LATIN.search(decoded):
+        composed = unicodedata.normalize("NFKC", _INVISIBLE.sub("", decoded))
+        decoded = _UNSPACED.sub(r" \g<0> ", _NO_WORD.sub(" ", composed))
+    return decoded.lower().encode()
+
+
+def _seeds(words: Tokens, widths: Collection[int], min_part: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts, in order, and hashes of all runs. One below ``min_part`` is a whole text."""
+    found = []
+    for width in widths:
+        starts, seeds = words.ngrams(width)
+        whole = slice(None) if width >= min_part else words.counts[words.owners[starts]] == width
+        found.append((starts[whole], seeds[whole]))
+    starts, seeds = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(starts, kind="stable")
+    return starts[order], seeds[order]
+
+
+def _items(min_tile: int, texts: list[bytes]) -> pa.Array:
+    """Each text's words and seeds. One that is shorter than a tile is its own only seed."""
+    words = Tokens(list(map(_plain, texts)), BARE_WORDS)
+    starts, seeds = _seeds(words, range(1, min_tile + 1), min_tile)
+    return struct_of(
+        seeds=hash_lists(seeds, words.tally(starts)), words=hash_lists(words.hashes, words.counts)
+    )
+
+
+def _excerpts(
+    widths: Collection[int], min_part: int, bitmap: np.ndarray, texts: list[bytes]
+) -> pa.Array:
+    """Each text's seeds that pass the bitmap, where they start, and how many words they cover."""
+    words = Tokens(list(map(_plain, texts)), BARE_WORDS)
+    starts, seeds = _seeds(words, widths, min_part)
+    passed = (bitmap[(seeds >> 6) % len(bitmap)] >> (seeds & 63) & 1).astype(bool)
+    starts, seeds = starts[passed], seeds[passed]
+    reaches = np.minimum(np.diff(starts, append=words.offsets[-1]), max(widths))
     return struct_of(
         seeds=hash_lists(seeds, words.tally(starts)),
-        words=hash_lists(words.hashes[inside], words.tally(inside)),
-        places=hash_lists(inside - words.offsets[words.owners[inside]], words.tally(inside)),
+        places=hash_lists(starts - words.offsets[words.owners[starts]], words.tally(starts)),
+        most_covered=words.tally(starts, reaches).astype(np.int64),
     )
 
 
-def _seeded(rows: DataFrame, key: str, excerpts) -> DataFrame:
-    """Store the distinct excerpts that have a seed, each under a number of its own."""
-    schema = "seeds array<long>, words array<long>, places array<long>"
-    found = with_fields(rows, per_text(excerpts, schema, F.col("text"))).drop("text")
-    distinct = found.where(F.size("seeds") > 0).distinct()
+def _seeded(rows: DataFrame, key: str, describe, columns: str) -> DataFrame:
+    """Store the distinct descriptions that have a seed, each under a number of its own."""
+    description = per_text(describe, f"seeds array<long>, {columns}", F.col("text"))
+    distinct = with_fields(rows, description).drop("text").where(F.size("seeds") > 0).distinct()
     return materialize(distinct.withColumn(key, F.monotonically_increasing_id()))
 
 
@@ -165,55 +205,81 @@ def _telling_seeds(items: DataFrame, tiling: Tiling) -> DataFrame:
 
 
 def _tiles(min_tile: int) -> Column:
-    """The tiles of ``item_words`` in the excerpt that ``words`` and ``places`` hold."""
-
-    def tile_excerpt(item: list[int], words: list[int], places: list[int]) -> list[Tile]:
-        doc, origin = [], []
-        for word, place in zip(words, places, strict=True):
-            if origin and place > origin[-1] + 1:
-                doc.append(None)
-                origin.append(place - 1)
-            doc.append(word)
-            origin.append(place)
-        tiles = greedy_tiles(item, doc, min_tile)
-        return sorted(tile._replace(doc_start=origin[tile.doc_start]) for tile in tiles)
-
-    def tile_pairs(items: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:
-        pairs = ([cell.as_py() for cell in row] for row in zip(items, words, places))
+    """The tiles of ``item_words`` in a document, of which ``matches`` give the shared seeds."""
+
+    def tile_pair(item: list[int], matches: list[dict]) -> list[Tile]:
+        width = min(min_tile, len(item))
+        words = {
+            match["place"] + step: item[match["start"] + step]
+            for match in matches
+            for step in range(width)
+        }
+        places = sorted({*words, *(place + 1 for place in words)})
+        tiles = greedy_tiles(item, list(map(words.get, places)), width)
+        return sorted(tile._replace(doc_start=places[tile.doc_start]) for tile in tiles)
+
+    def tile_pairs(items: pa.Array, matches: pa.Array) -> pa.Array:
+        pairs = ([cell.as_py() for cell in row] for row in zip(items, matches, strict=True))
         kind = pa.list_(pa.struct([(field, pa.int64()) for field in Tile._fields]))
-        return pa.array([tile_excerpt(*pair) for pair in pairs], kind)
-
-    return F.arrow_udf(tile_pairs, _TILES).asNondeterministic()("item_words", "words", "places")
+        return pa.array([tile_pair(*pair) for pair in pairs], kind)
+
+    return F.arrow_udf(tile_pairs, _TILES).asNondeterministic()("item_words", "matches")
+
+
+def _matches(excerpts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+    """For each pair that could be a leak, where each shared seed stands in the two texts."""
+    size = F.size("seeds").cast("long")
+    telling = materialize(_telling_seeds(items, tiling))
+    own = F.explode(F.array_distinct("seeds")).alias("seed")
+    asking = excerpts.select("excerpt", "doc_id", "most_covered", own)
+    met = join_lookup(asking, telling, F.col("seed"), spread_by=["excerpt"]).drop("seed").distinct()
+
+    item_seeds = items.select("item", "seeds", F.size("words").cast("long").alias("size"))
+    wanted = (
+        join_lookup(met, item_seeds, F.col("item"), spread_by=["excerpt"], payload_bytes=8 * size)
+        .where(100 * F.col("most_covered") >= tiling.min_percent * F.col("size"))
+        .select("excerpt", "doc_id", "item", F.posexplode("seeds").alias("start", "seed"))
+        .groupBy("excerpt", "doc_id", "item", "seed")
+        .agg(F.min("start").alias("start"))
+    )
+    placed = excerpts.selectExpr("excerpt", "inline(arrays_zip(seeds, places)) AS (seed, place)")
+    return (
+        wanted.join(placed.hint("merge"), ["excerpt", "seed"])
+        .groupBy("excerpt", "doc_id", "item")
+        .agg(F.collect_list(F.struct("start", "place")).alias("matches"))
+    )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` whose ``tiles`` give enough ``coverage`` of the item.
 
-    Words are runs of letters, digits and non-ASCII characters, in lower case, counted from 0. Whole
-    texts are searched. A text that is null or has fewer words than a tile matches nothing, and an
-    empty table on either side gives no rows. Ids only label the result, so they may be null or
-    repeated; repeated rows count once. No columns but the two ids and ``text`` are read.
+    Words are runs of letters and digits of any script, counted from 0; case, punctuation and
+    Unicode form make no difference. In scripts without spaces, each character is a word. An item
+    that is shorter than a tile must be matched as one.
+
+    Whole texts are searched. A text that is null or has no words matches nothing, and an empty
+    table on either side gives no rows. Ids only label the result, so they may be null or repeated;
+    repeated rows count once. No columns but the two ids and ``text`` are read.
     """
-    whole = partial(_excerpts, tiling.min_tile, None)
-    items = _seeded(benchmark.select("item_id", "text"), "item", whole)
+    listed = benchmark.select("item_id", "text")
+    items = _seeded(listed, "item", partial(_items, tiling.min_tile), "words array<long>")
     bitmap = share(docs.sparkSession, _seed_bitmap(items, tiling.filter_bits))
+    short = items.where(F.size("words") < tiling.min_tile).select(F.size("words")).distinct()
+    widths = [tiling.min_tile, *(width for (width,) in short.collect())]
+    min_part = min(tiling.min_quotation, tiling.min_tile)
     excerpts = _seeded(
         docs.select("doc_id", "text"),
         "excerpt",
-        lambda texts: _excerpts(tiling.min_tile, bitmap.value, texts),
+        lambda texts: _excerpts(widths, min_part, bitmap.value, texts),
+        "places array<long>, most_covered long",
     )
 
-    item_seeds = materialize(_telling_seeds(items, tiling))
-    doc_seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-    met = join_lookup(doc_seeds, item_seeds, F.col("seed"), spread_by=["excerpt"])
-    pairs = met.select("excerpt", "item").distinct().join(excerpts, "excerpt")
-
+    pairs = _matches(excerpts, items, tiling)
     item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
     size = F.size("item_words").cast("long")
     covered = F.expr("aggregate(tiles.length, 0L, (total, length) -> total + length)")
     return (
         join_lookup(pairs, item_words, F.col("item"), spread_by=["excerpt"], payload_bytes=8 * size)
-        .where(100 * F.size("words").cast("long") >= tiling.min_percent * size)
         .withColumn("tiles", _tiles(tiling.min_tile))
         .where(100 * covered >= tiling.min_percent * size)
         .select("doc_id", "item_id", (covered / size).alias("coverage"), "tiles")

@@ -2,13 +2,14 @@
 
 import random
 import re
+import unicodedata
 from itertools import product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lanetrust.llm import queries
+from lanetrust.llm import decontamination, queries
 from lanetrust.llm.decontamination import (
     Tiling,
     drop_contaminated,
@@ -55,7 +56,7 @@ def test_the_join_loses_no_pair_however_full_the_bitmap(spark, filter_bits):
     docs = [dice.choices("abcde", k=dice.randrange(30)) for _ in range(40)]
     expected = {}
     for (doc_id, doc), (item_id, item) in product(enumerate(docs), enumerate(items)):
-        tiles = plain_tiles(item, doc, 3)
+        tiles = [(0, 0, len(item))] if doc == item else plain_tiles(item, doc, 3)
         if 10 * sum(length for *_, length in tiles) >= 6 * len(item):
             expected[doc_id, item_id] = sorted(tiles)
     tables = documents(spark, map(" ".join, docs)), benchmark(spark, map(" ".join, items))
@@ -85,6 +86,39 @@ def test_reordered_and_restyled_passages_are_caught_but_a_stock_phrase_is_not(sp
     assert flagged[4]["tiles"] == [{"item_start": 8, "doc_start": 200_000, "length": 16}]
 
 
+def test_short_items_other_scripts_and_typography(spark):
+    chinese = "小明有五个苹果，他吃了两个，又买了三个，请问现在还有几个苹果？"
+    quoted = "it's Tom's dog that won't eat Ann's café cake, so who'll find it? I don't"
+    items = ["who wrote this play", chinese, quoted, "Yes."]
+    restyled = quoted.replace("'", "’").replace(", ", "—").replace("fi", "ﬁ")
+    texts = [
+        f"{prose(9, 1)} Who wrote this play? {prose(9, 2)}",
+        f"题目{chinese.replace('，', ' ')}答案是六个",
+        unicodedata.normalize("NFD", restyled).replace("dog", "d\N{SOFT HYPHEN}og"),
+        "yes",
+        "Yes, who wrote this fine play",
+    ]
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark, items))
+    assert tuples(flagged, "doc_id", "item_id", "coverage") == [
+        *((number, number, 1) for number in range(4)),
+        (4, None, 0),
+    ]
+
+
+def test_a_dump_of_a_whole_benchmark_is_tiled_item_by_item(spark, monkeypatch):
+    def short_only(item, doc, min_tile, tile=greedy_tiles):
+        if len(doc) > len(item) + 1:
+            raise AssertionError("a pair was given words of other items")
+        return tile(item, doc, min_tile)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", short_only)
+    items = [prose(30, number) for number in range(5000)]
+    leaks = find_leaks(documents(spark, [" ".join(items)]), benchmark(spark, items)).collect()
+    assert sorted((leak.item_id, *map(tuple, leak.tiles)) for leak in leaks) == [
+        (number, (0, 30 * number, 30)) for number in range(5000)
+    ]
+
+
 def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample):
     def bare(text: str) -> str:
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
@@ -107,8 +141,8 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
         (None, item),
         (2, None),
         (3, ""),
-        (4, "too short"),
-        (4, "too short"),
+        (4, "far too short"),
+        (4, "far too short"),
     ]
     docs = literal_rows(spark, [(*row, None, None) for row in rows], DOCUMENTS)
     docs = with_clashes(docs, "words", "item_id", "coverage")
