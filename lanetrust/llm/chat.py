@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain, groupby
+from math import inf
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -21,13 +22,14 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lanetrust.llm.frames import join_lookup, share
+from lanetrust.llm.frames import join_lookup, numbered, share
 from lanetrust.session import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -38,8 +40,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SEGMENTS = 5
 _TEXT_SEGMENT = 2
 _ROWS_AT_ONCE = 64
-# The splitter's stack overflows on very long runs of one kind, so texts are fed to it in stretches.
-_STRETCH = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?= \S))|.{1,20000}", re.DOTALL)
+_LONG_TEXT = 100_000
+"""The tokenizer's own splitter can overflow its stack on a text of many more characters."""
 
 
 def escape(text: str) -> str:
@@ -70,6 +72,8 @@ class ChatTemplate:
     @classmethod
     def from_file(cls, path: str | None = None, **options) -> "ChatTemplate":
         """Read a tiktoken rank file, by default from the folder that ``TOKENIZER_DIR`` names."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"pass a path, or set TOKENIZER_DIR to where {DEFAULT_VOCABULARY} is")
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         entries = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, **options)
@@ -89,9 +93,18 @@ class ChatTemplate:
             "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=markers
         )
 
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "piece", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={}
+        )
+
     def _encode(self, text: str) -> list[int]:
-        stretches = _STRETCH.findall(text)
-        return [token for stretch in stretches for token in self.encoding.encode_ordinary(stretch)]
+        """A long text is split here, by the same pattern, so it gets the same ids."""
+        if len(text) <= _LONG_TEXT:
+            return self.encoding.encode_ordinary(text)
+        pieces = (piece[0] for piece in regex.finditer(SPLIT_PATTERN, text))
+        return list(chain.from_iterable(map(self._unsplit.encode_ordinary, pieces)))
 
     def segments(self, role: str, text: str) -> list[list[int]]:
         """One turn's start marker, role line, text, end marker and line break."""
@@ -157,36 +170,72 @@ def _stream(rows: DataFrame, transform, columns: str) -> DataFrame:
     return rows.mapInArrow(apply, schema)
 
 
-def _with_sections(turns: DataFrame, section_turns: int) -> DataFrame:
-    """Add each turn's ``section``, and whether that is its conversation's ``only_section``."""
-    section = F.coalesce(F.expr(f"turn div {section_turns:d}"), F.lit(np.iinfo(np.int64).max))
-    spans = turns.groupBy("conv_id").agg((F.min(section) < F.max(section)).alias("is_long"))
-    long_ones = materialize(spans.where("is_long"))
-    marked = join_lookup(turns, long_ones, F.col("conv_id"), "left", spread_by=["turn"])
-    return marked.withColumns({"section": section, "only_section": F.isnull("is_long")})
+@dataclass(frozen=True)
+class Splitting:
+    """When a long conversation goes on in another row, which begins with a prompt after an answer.
+
+    So a prompt stays with its answer, unless the two with all that is between exceed ``turns``.
+    """
+
+    turns: int = 1024
+    """A longer conversation is cut into sections of about so many turns, each for its own task."""
+    tokens: int = 1 << 16
+    """A part of a section ends at the first chance after so many tokens."""
+
+
+def _in_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _with_sections(turns: DataFrame, section_turns: int, answering: str) -> DataFrame:
+    """Add each turn's ``section``, and whether that is its conversation's ``only_section``.
+
+    The turns of long conversations are ranked by many tasks and cut into equal stretches. Each
+    hands its last prompt, with all that follows, over to the next.
+    """
+
+    def by_conversation(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        lookup, spread_by = materialize(facts), ["turn", "text"]
+        return join_lookup(rows, lookup, F.col("conv_id"), "left", spread_by=spread_by)
+
+    counts = turns.groupBy("conv_id").count().where(F.col("count") > section_turns)
+    marked = by_conversation(turns, counts).withColumn("only_section", F.isnull("count"))
+    ranked, _ = numbered(marked.where("NOT only_section"), "rank", "conv_id", *_in_order())
+    placed = by_conversation(ranked, ranked.groupBy("conv_id").agg(F.min("rank").alias("first")))
+
+    stretch = Window.partitionBy("conv_id", "stretch")
+    is_answer = F.col("role") == answering
+    opens = F.when(F.lag(is_answer).over(stretch.orderBy("rank")) & ~is_answer, F.col("rank"))
+    moves_on = (F.col("rank") >= F.max("opens").over(stretch)).eqNullSafe(True)
+    long = (
+        placed.withColumn("stretch", F.expr(f"(rank - first) DIV {section_turns:d}"))
+        .withColumn("opens", opens)
+        .withColumn("section", F.col("stretch") + moves_on.cast("long"))
+    )
+    return marked.where("only_section").unionByName(long.select(marked.columns))
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate, section_turns: int = 256, part_tokens: int = 1 << 16
+    turns: DataFrame, template: ChatTemplate, splitting: Splitting | None = None
 ) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text`` make ``input_ids`` and ``loss_mask``.
 
-    An ordinary conversation gives one row, which is marked ``whole``. A long one continues in more,
-    ordered by ``section`` and ``part``: each ``section_turns`` turn numbers are assembled by a task
-    of their own, which begins a new part after the turn that reaches ``part_tokens``. No text is
-    cut.
+    Each conversation gives one row, which is marked ``whole``. Where one may be too long for a task
+    or a model, pass ``splitting``: it then continues in more rows, ordered by ``section`` and
+    ``part``. No text is ever cut, and turn numbers only give the order.
 
     A null role or text is empty, a null turn comes last, and null is a conversation of its own.
     Rows with equal turns go by role and then text, and repeated rows are repeated turns. An empty
     table gives an empty one. Other columns are not read.
     """
-    shared = share(turns.sparkSession, template)
+    shared, answering = share(turns.sparkSession, template), template.trained_role
+    part_tokens = splitting.tokens if splitting else inf
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (*place, only_section), section in groupby(rows, itemgetter(0, 1, 2)):
             part, roles, segments, size = 0, [], [], 0
             for *_, role, text in section:
-                if size >= part_tokens:
+                if size >= part_tokens and roles[-1] == answering != role:
                     yield *place, part, False, *shared.value.assemble(roles, segments)
                     part, roles, segments, size = part + 1, [], [], 0
                 roles.append(role)
@@ -195,11 +244,11 @@ def format_conversations(
             yield *place, part, only_section and not part, *shared.value.assemble(roles, segments)
 
     said = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    ordered = (
-        _with_sections(turns.select("conv_id", "turn", *said), section_turns)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-    )
+    rows = turns.select("conv_id", "turn", *said).selectExpr("*", "0L section", "TRUE only_section")
+    if splitting:
+        rows = _with_sections(rows, splitting.turns, answering)
+    section = ("conv_id", "section")
+    ordered = rows.repartition(*section).sortWithinPartitions(*section, *_in_order())
     return _stream(
         ordered.select("conv_id", "section", "only_section", "role", "text"),
         assemble,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lanetrust.session import materialize
+from lanetrust.session import literal_rows, materialize
 
 BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 64
@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 1 << 18
 MIN_SLICE_ROWS = 256
 
 _SALTS = 64
+_ROW_BITS = 33
+"""The low bits in which ``monotonically_increasing_id`` numbers the rows of a partition."""
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -167,3 +169,20 @@ def with_group_totals(
     salted = with_salt(rows, spread_by)
     groups = salted.groupBy(key).agg(*totals, salts_used()).where(F.lit(having))
     return salted.join(once_per_salt(groups), [key, "salt"]).drop("salt", "salts")
+
+
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
+    """Store rows with their place in an order, from 0, and say how many there are.
+
+    Each task numbers its range of the order. Only the size of each range is collected.
+    """
+    ordered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    part, shift = (spare_name(ordered, each) for each in ("part", "shift"))
+    ranged = materialize(ordered).withColumn(part, F.shiftright(name, _ROW_BITS))
+    shifts, total = [], 0
+    for number, size in sorted(ranged.groupBy(part).count().collect()):
+        shifts.append((number, total - (number << _ROW_BITS)))
+        total += size
+    by_part = F.broadcast(literal_rows(rows.sparkSession, shifts, f"{part} long, {shift} long"))
+    placed = ranged.join(by_part, part).withColumn(name, F.col(name) + F.col(shift))
+    return placed.drop(part, shift), total

@@ -12,13 +12,14 @@ from lanetrust.llm.chat import (
     END,
     START,
     ChatTemplate,
+    Splitting,
     conversation_digests,
     escape,
     format_conversations,
     read_back,
     unescape,
 )
-from lanetrust.session import literal_rows
+from lanetrust.session import literal_rows, materialize
 from tests.llm.corpus import prose, sample_rows, with_clashes
 from tests.support.compare import records, tuples
 
@@ -73,8 +74,9 @@ def test_the_mask_can_cover_the_end_of_a_turn(template):
     assert stopping.decode(ids, mask).loss_text == f"{END}\nb{END}"
 
 
-def test_a_long_text_gets_the_ids_that_it_would_get_in_one_piece(template):
-    text = prose(20_000, 1).replace("a", "  \n")
+@pytest.mark.parametrize("change", [("a", "  \n"), (" ", "\n"), (" ", "'s\x1c中。1\xa0")])
+def test_a_long_text_gets_the_ids_that_it_would_get_in_one_piece(template, change):
+    text = prose(20_000, 1).replace(*change)
     assert template.segments("user", text)[2] == template.encoding.encode_ordinary(text)
 
 
@@ -93,16 +95,42 @@ def test_odd_rows_and_the_sample_are_read_back_as_they_were(spark, sample, templ
     assert {row[0]: row[1:5] for row in digests.collect()} == plain_digests(rows)
 
 
-def test_a_long_conversation_is_split_into_bounded_parts(spark, template):
-    rows = [(1, min(n, 700), ("user", "assistant")[n % 2], f"turn {n}") for n in range(1000)]
-    rows += [(2, 0, "assistant", f"a tie {n}") for n in range(200)]
-    formatted = format_conversations(literal_rows(spark, rows, TURNS), template, 100, 500)
-    parts = tuples(formatted.selectExpr("section", "size(input_ids) AS size"), "section", "size")
-    assert len({section for section, _ in parts}) == 8 and np.max(parts) < 510
+@pytest.mark.parametrize("splitting", [None, Splitting(turns=256)])
+def test_a_conversation_is_one_row_whatever_its_turn_numbers(spark, template, splitting):
+    numbers = {1: (255, 256), 2: (1000, 2000), 3: (-1, None)}
+    rows = [
+        (conv_id, turn, role, "long " * 70_000)
+        for conv_id, turns in numbers.items()
+        for turn, role in zip(turns, ("user", "assistant"), strict=True)
+    ]
+    formatted = format_conversations(literal_rows(spark, rows, TURNS), template, splitting)
+    assert tuples(formatted, "conv_id", "whole") == [(1, True), (2, True), (3, True)]
+
+
+def test_a_long_conversation_is_split_into_bounded_parts_between_exchanges(spark, template):
+    exchange = ("system", "user", "assistant", "assistant", "user", "assistant", "user")
+    rows = [(1, n**2, exchange[n % 7], f"turn {n}") for n in range(1000)]
+    rows += [(2, None, "assistant", f"a tie {n}") for n in range(300)]
+    turns = literal_rows(spark, rows, TURNS)
+    assert tuples(format_conversations(turns, template), "whole") == [(True,)] * 2
+
+    formatted = materialize(format_conversations(turns, template, Splitting(100, 500)))
+    first = formatted.where("conv_id = 1")
+    parts = tuples(first.selectExpr("section", "size(input_ids) AS size"), "section", "size")
+    assert len({section for section, _ in parts}) == 11 and np.max(parts) < 540
+    for row in read_back(first, template).collect():
+        assert row.turns[0].role != "assistant" == row.turns[-1].role
+    assert tuples(formatted.where("conv_id = 2"), "section") == [(0,), (1,), (2,)]
     digests = conversation_digests(formatted, template)
     assert {row[0]: row[1:5] for row in digests.collect()} == plain_digests(rows)
 
 
+def test_an_unnamed_vocabulary_is_asked_for(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        ChatTemplate.from_file()
+
+
 def test_an_empty_table(spark, template):
     formatted = format_conversations(literal_rows(spark, [], TURNS), template)
     assert conversation_digests(formatted, template).isEmpty()

@@ -95,7 +95,7 @@ def test_millions_of_dense_ids_are_dropped_without_shuffling_the_documents(unaid
 def chat_digests(spark: SparkSession, folder: str):
     template = chat.ChatTemplate.from_file()
     turns = queries.read_table(spark, folder, "conversations")
-    formatted = chat.format_conversations(turns, template, section_turns=3)
+    formatted = chat.format_conversations(turns, template, chat.Splitting(turns=3))
     return chat.conversation_digests(formatted, template)
 
 
