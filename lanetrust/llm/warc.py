@@ -10,6 +10,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lanetrust.llm.frames import join_in_slices
-from lanetrust.sources.streams import open_file
+from lanetrust.session import literal_rows, materialize
+from lanetrust.sources.folders import Folder
+from lanetrust.sources.packing import packed_by_size
+from lanetrust.sources.streams import open_file, walk_files
 
 # Magic numbers of a Zstandard frame and dictionary, of all skippable frames, and of the one among
 # them that web archives keep their dictionary in.
@@ -54,7 +58,12 @@ RECORD_SCHEMA = pa.schema(
     }
 )
 
+MAX_RECORD_BYTES = 1 << 28
+"""A few kilobytes can inflate to gigabytes, so by default a larger record counts as damage."""
+
 _BATCH_BYTES = 1 << 22
+_FEED_BYTES = 1024
+"""So much of a frame inflates to 32 MB at most."""
 _BATCH_ROWS = 4096
 _RUN_BLOCK = 1
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
@@ -102,18 +111,23 @@ def _next_frame(stream: BinaryIO) -> bytes:
     return b"".join([*parts, _exactly(stream, 4 if has_checksum else 0)])
 
 
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
-    try:
-        return decompressor.decompressobj().decompress(frame)
-    except zstandard.ZstdError as error:
-        raise DamagedArchive(str(error)) from error
+def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
+    inflating, data = decompressor.decompressobj(), bytearray()
+    for start in range(0, len(frame), _FEED_BYTES):
+        try:
+            data += inflating.decompress(frame[start : start + _FEED_BYTES])
+        except zstandard.ZstdError as error:
+            raise DamagedArchive(str(error)) from error
+        if len(data) > max_bytes:
+            raise DamagedArchive(f"the frame inflates to more than {max_bytes} bytes")
+    return bytes(data)
 
 
 def _with_dictionary(frame: bytes) -> zstandard.ZstdDecompressor:
     """A decompressor for the dictionary in a skippable frame, which may be compressed itself."""
     data = frame[8:]
     if _magic(data) == FRAME_MAGIC:
-        data = _decompress(zstandard.ZstdDecompressor(), data)
+        data = _decompress(zstandard.ZstdDecompressor(), data, MAX_RECORD_BYTES)
     if _magic(data) != DICTIONARY_MAGIC:
         raise DamagedArchive("the leading frame holds no dictionary")
     try:
@@ -188,7 +202,7 @@ def parse_record(data: bytes) -> dict:
     }
 
 
-def scan_archive(stream: BinaryIO) -> Iterator[dict]:
+def scan_archive(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[dict]:
     """Each record with the ``offset`` of its frame, or else the ``problem`` found there.
 
     A bad record costs only itself. Where the frames themselves are broken, the scan ends.
@@ -200,7 +214,8 @@ def scan_archive(stream: BinaryIO) -> Iterator[dict]:
                 decompressor = _with_dictionary(frame)
             elif _magic(frame) == FRAME_MAGIC:
                 try:
-                    yield {"offset": offset, **parse_record(_decompress(decompressor, frame))}
+                    record = _decompress(decompressor, frame, max_record_bytes)
+                    yield {"offset": offset, **parse_record(record)}
                 except DamagedArchive as damage:
                     yield {"offset": offset, "problem": str(damage)}
             offset += len(frame)
@@ -208,19 +223,29 @@ def scan_archive(stream: BinaryIO) -> Iterator[dict]:
         yield {"offset": offset, "problem": f"{damage}; the rest of the file is unread"}
 
 
-def read_archives(spark: SparkSession, *paths: str, strict: bool = True) -> DataFrame:
+def _list_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    paths = (path for batch in batches for path in batch["path"].to_pylist())
+    found = (file for path in paths for file in walk_files(path) if file[0].endswith(".warc.zst"))
+    for files in batched(found, _BATCH_ROWS):
+        yield pa.record_batch(list(map(list, zip(*files, strict=True))), ["path", "length"])
+
+
+def read_archives(
+    spark: SparkSession, *paths: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One row per record of all ``.warc.zst`` files at or below the paths; see ``RECORD_SCHEMA``.
 
     Header names are in lower case. ``payload`` is the body of an HTTP message or else the whole
-    block, at any length, and null for a revisit. Repeated records stay. An empty file or folder
-    gives no rows. Damage fails the job, or with ``strict=False`` gives a row with a ``problem``.
+    block, and null for a revisit. Repeated records stay. An empty file or folder gives no rows.
+    Damage fails the job, or with ``strict=False`` gives a row with a ``problem``; so does a record
+    beyond ``max_record_bytes``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             with open_file(path) as stream:
-                for record in scan_archive(stream):
+                for record in scan_archive(stream, max_record_bytes):
                     if strict and (problem := record.get("problem")):
                         raise DamagedArchive(f"{path}, byte {record['offset']}: {problem}")
                     rows.append({"archive": path, **record})
@@ -230,12 +255,10 @@ def read_archives(spark: SparkSession, *paths: str, strict: bool = True) -> Data
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
-    # Without its content column this source opens no file, but still packs tasks by file size.
-    listing = spark.read.format("binaryFile").options(
-        pathGlobFilter="*.warc.zst", recursiveFileLookup=True
-    )
-    files = listing.load(list(paths)).select("path")
-    return files.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
+    # Spark's own file sources would pass over names that start with an underscore or a dot.
+    roots = literal_rows(spark, ([Folder(spark, path).address] for path in paths), "path string")
+    files = materialize(roots.mapInArrow(_list_archives, "path string, length long"))
+    return packed_by_size(files).mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

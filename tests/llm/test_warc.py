@@ -108,6 +108,21 @@ def test_damage_fails_the_job_unless_rows_are_asked_for(spark, tmp_path):
     ]
 
 
+def test_files_and_folders_of_any_name_are_read(spark, tmp_path):
+    (tmp_path / "_more").mkdir()
+    names = [".c.warc.zst", "_b.warc.zst", "_more/d.warc.zst", "a.warc.zst"]
+    for name in [*names, "notes.txt"]:
+        (tmp_path / name).write_bytes(COMPRESS(record(name.encode())))
+    assert tuples(read_archives(spark, str(tmp_path)), "payload") == [*zip(map(str.encode, names))]
+    assert read_archives(spark, f"{tmp_path}/_b.warc.zst").count() == 1
+
+
+def test_a_frame_that_inflates_beyond_the_bound_costs_only_itself():
+    frames = COMPRESS(record(bytes(10**6))) + COMPRESS(record())
+    bomb, sound = scan_archive(io.BytesIO(frames), max_record_bytes=10**5)
+    assert "inflates" in bomb["problem"] and sound["payload"] == b"hello"
+
+
 def test_pages_come_back_from_many_files_with_dictionaries(spark, sample, tmp_path):
     rows = [tuple(row.values()) for row in sample_rows(sample, "pages")]
     rows += [(-5, "http://a.test/é \r\nWARC-Type: x", rows[0][2]), (-4, None, "é" * 3_000_000)]
