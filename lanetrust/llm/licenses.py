@@ -62,8 +62,24 @@ MORE_PHRASES = {
 }
 TAG_SCORE, NOTICE_SCORE, UNREADABLE_SCORE = 1.0, 0.8, 0.4
 
-_CHOICE_WORDS = 6
-"""Two notices are alternatives if so few words part them, and one of these is "or"."""
+RESERVATION = "all-rights-reserved"
+# The openings of licence texts, and the words that lead from a copyright line to a licence's name.
+GRANTS = (
+    "permission is hereby granted free of charge to any person",
+    "redistribution and use in source and binary forms",
+)
+_GRANTED_UNDER = re.compile(
+    rb"(this \w+ (code )?is )?(licen[cs]ed|released|distributed|available)"
+    rb"( under( the terms of)?( the| a)?)?"
+)
+# What may stand beside the "or" that joins two names, apart from version numbers.
+_JOINING_WORDS = frozenset(
+    b"a alternatively an at choice either else if licence license like of only option or prefer"
+    b" terms the under v version you your".split()
+)
+_OR_LATER = re.compile(rb"\bor (at your option )?(any )?(later|newer|higher|above)\b")
+_VERSION = re.compile(rb"v?\d+")
+_SENTENCE_END = re.compile(rb"[.!?]\s+(?![\sa-z0-9])|\n\s*\n")
 _ONLY_WORDS = bytes(byte if BARE_WORDS[byte] else 32 for byte in range(256)).lower()
 _FINDINGS = pa.struct(
     {
@@ -79,6 +95,8 @@ _FINDINGS = pa.struct(
     }
 )
 
+Span = tuple[int, int]
+
 
 class Hit(NamedTuple):
     start: int
@@ -90,9 +108,21 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_ONLY_WORDS).split()
 
 
-def _tagged_lines(text: bytes, tags: list[Hit]) -> Iterator[tuple[Hit, str]]:
+def _offers_choice(between: bytes) -> bool:
+    """Whether "or" joins two names within a sentence. That of "or later" joins nothing."""
+    words = _OR_LATER.sub(b"", b" ".join(_words(between))).split()
+    only_joins = all(word in _JOINING_WORDS or _VERSION.fullmatch(word) for word in words)
+    return b"or" in words and only_joins and not _SENTENCE_END.search(between)
+
+
+def _grants(between: bytes, phrase: str) -> bool:
+    """Whether a licence is granted right after a reservation, which is then only its header."""
+    words = b" ".join(_words(between))
+    return bool(_GRANTED_UNDER.fullmatch(words)) if words else phrase in GRANTS
+
+
+def _tagged_lines(text: bytes, words: list[Span], tags: list[Hit]) -> Iterator[tuple[Hit, str]]:
     """Each tag that has a colon, with what follows up to the end of the line or the next tag."""
-    words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_ONLY_WORDS))]
     limits = [*(words[tag.start][0] for tag in tags[1:]), len(text)]
     for tag, limit in zip(tags, limits, strict=True):
         rest = text[words[tag.end - 1][1] : limit]
@@ -123,24 +153,28 @@ class _Scanner:
             hits.append(Hit(passed - phrase.count(" ") - 1, passed, phrase))
         return sorted(hits)
 
-    def notices(self, words: list[bytes], hits: list[Hit]) -> Iterator[Licensing]:
+    def notices(self, text: bytes, words: list[Span], hits: list[Hit]) -> Iterator[Licensing]:
         """One licensing for each notice, or for each run of notices that offer a choice."""
         choice = set()
         for hit, following in pairwise([*hits, None]):
-            choice.add(self.phrases[hit.phrase])
-            gap = following.start - hit.end if following else len(words) + _CHOICE_WORDS
-            offered = gap <= _CHOICE_WORDS and b"or" in words[hit.end : hit.end + gap]
-            if not (offered or gap < 0):
-                yield evaluate(" or ".join(sorted(choice)))
-                choice = set()
-
-    def licensings(
-        self, text: bytes, words: list[bytes], hits: list[Hit]
-    ) -> dict[Licensing, float]:
+            choice.add(label := self.phrases[hit.phrase])
+            if following:
+                between = text[words[hit.end - 1][1] : words[following.start][0]]
+                if label == RESERVATION and _grants(between, following.phrase):
+                    choice.remove(label)
+                    continue
+                reserves = RESERVATION in (label, self.phrases[following.phrase])
+                if following.start < hit.end or (not reserves and _offers_choice(between)):
+                    continue
+            yield evaluate(" or ".join(sorted(choice)))
+            choice = set()
+
+    def licensings(self, text: bytes, hits: list[Hit]) -> dict[Licensing, float]:
         """What tags and notices say, each with its score. A phrase inside a tag is no notice."""
         found, in_tags = {}, set()
+        words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_ONLY_WORDS))]
         tags = [hit for hit in hits if hit.phrase == TAG]
-        for tag, line in _tagged_lines(text, tags) if tags else ():
+        for tag, line in _tagged_lines(text, words, tags) if tags else ():
             expression = leading_expression(line)
             try:
                 found[evaluate(expression)] = TAG_SCORE
@@ -149,12 +183,12 @@ class _Scanner:
             else:
                 in_tags.update(range(tag.end, tag.end + len(_words(expression.encode()))))
         phrases = [hit for hit in hits if hit.phrase != TAG and hit.start not in in_tags]
-        return dict.fromkeys(self.notices(words, phrases), NOTICE_SCORE) | found
+        return dict.fromkeys(self.notices(text, words, phrases), NOTICE_SCORE) | found
 
     def scan(self, text: bytes) -> dict:
         words = _words(text)
         hits = self.hits(words)
-        found = self.licensings(text, words, hits)
+        found = self.licensings(text, hits) if hits else {}
         base = [hit for hit in hits if hit.phrase in self.base_phrases]
         base_labels = {self.base_phrases[hit.phrase] for hit in base}
         clauses = sorted(licensing.expression for licensing in found)

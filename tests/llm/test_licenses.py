@@ -96,6 +96,26 @@ def test_tags_and_notices_add_up_to_one_expression(spark):
     ] == [*cases.values()]
 
 
+def test_only_a_joining_or_is_a_choice_and_a_header_reserves_nothing(spark):
+    reserved = "Copyright (c) 2020 A. Made-Up.\n * All rights reserved.\n *\n * "
+    cases = {
+        "GNU General Public License version 2 or later. MIT License applies to docs.": "copyleft",
+        "GNU General Public License v2 or (at your option) any later, MIT License": "copyleft",
+        "GNU General Public License for code or data, MIT License for docs": "copyleft",
+        "GNU General Public License. Or the MIT License? No.": "copyleft",
+        "GNU General Public License v. 2.0 or later, or the MIT License": "permissive",
+        "All rights reserved. Do not copy or share. BSD license for the logo.": "restricted",
+        "All rights reserved or MIT license": "restricted",
+        f"{reserved}The logo is licensed under the MIT license": "restricted",
+        f"{reserved}Redistribution and use in source and binary forms, with or": "permissive",
+        f"{reserved}Licensed under the Apache License, Version 2.0": "permissive",
+        f"{reserved}This source code is licensed under the MIT license": "permissive",
+    }
+    found = scan_licenses(documents(spark, [*cases, "MIT license or Apache License 2.0"]))
+    *terms, choice = tuples(found, "doc_id", "terms", "expression")
+    assert [row[1] for row in terms] == [*cases.values()] and choice[2] == "apache-2 OR mit"
+
+
 def combined(parts: st.SearchStrategy) -> st.SearchStrategy:
     """Expressions as text and value: a choice among conjunctions, in brackets."""
 
