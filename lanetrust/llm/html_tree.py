@@ -54,7 +54,14 @@ class Element:
     """With ``first``, the half-open range of the page's runs that lie inside."""
     subtree: int = 0
     """A hash of the tag names and words inside. Attributes and white space do not count."""
+    pattern: int = 0
+    """A looser hash, for menus and stock lines whose details change from page to page.
+
+    It covers the parent's tag, the distinct patterns inside, and two words of each text outside
+    links.
+    """
     content: list[bytes] = field(default_factory=list)
+    outline: dict[bytes, None] = field(default_factory=dict)
 
     @property
     def attributes(self) -> dict[str, str]:
@@ -94,9 +101,11 @@ class Page:
     def _text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
-        words = " ".join(text.split())
+        words = " ".join(split := text.split())
         if words:
             self._current.content.append(words.encode())
+            if not self._open["a"]:
+                self._current.outline[" ".join(split[:2]).encode()] = None
             self._after_break = False
         before, after = (" " * edge.isspace() for edge in (text[:1], text[-1:]))
         self.runs.append(f"{before}{words}{after}")
@@ -127,10 +136,15 @@ class Page:
         element, self._current = self._current, self._current.parent
         digest = xxh3_64_digest(b"\0".join([element.tag.encode(), *element.content]))
         element.subtree, element.last = int.from_bytes(digest, signed=True), len(self.runs)
+        place = f"{self._current and self._current.tag}>{element.tag}".encode()
+        pattern = xxh3_64_digest(b"\0".join([place, *element.outline]))
+        element.pattern = int.from_bytes(pattern, signed=True)
         element.content.clear()
+        element.outline.clear()
         self._open[element.tag] -= 1
         if self._current:
             self._current.content.append(digest)
+            self._current.outline[pattern] = None
         if element is self._blocks[-1]:
             self._blocks.pop()
             self.runs.append(None)

@@ -1,12 +1,14 @@
 """Cutting one page down to its article, given the subtrees that recur on its site.
 
 Recurrence cannot reveal what differs from page to page, such as reader comments, nor anything on a
-site with a single page. For that, the page's own markup is taken at its word.
+site with a single page. For that, the page's own markup is taken at its word, though never so far
+as to delete what holds the main text.
 """
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from copy import copy
 from itertools import accumulate, groupby
 
 from lanetrust.llm.html_tree import HEADINGS, INLINE, Element, Page
@@ -25,22 +27,33 @@ FURNITURE_WORDS = frozenset(
     " notice pagination popup promo related replies reply share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+# Words that only say where a part stands or what it is made of, as in "sidebar-left".
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons container form global icons inner item"
+    " items left link links list main outer page panel posts primary right secondary section site"
+    " slot top wrap wrapper".split()
+)
 # First words of class names that describe a page rather than name a part, as in "has-sidebar".
 QUALIFIERS = frozenset("category has is no tag with without".split())
 PROSE = HEADINGS | frozenset("blockquote dd dt figcaption li p pre td th thead tr".split())
+# What articles of one kind have in common: "Ingredients", "Serves", "a pinch of salt".
+LABELS = HEADINGS | frozenset("caption dd dl dt li ol table tbody td th thead tr ul".split())
 
+_AROUND_WORDS = PROSE | INLINE
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _COMMENTS_HEADING = re.compile(
     r"[\W\d]*(reader )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*",
     re.IGNORECASE,
 )
+_A_COUNT = re.compile(r"^\s*\d+\s+\w|\(\d+\)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
+def _names(attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class name and of the id."""
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in split if QUALIFIERS.isdisjoint(words[:-1]) for word in words}
+    return [set(words) for words in split if QUALIFIERS.isdisjoint(words[:-1])]
 
 
 def _is_main(element: Element) -> bool:
@@ -49,6 +62,12 @@ def _is_main(element: Element) -> bool:
     )
 
 
+def _is_wording(element: Element) -> bool:
+    """Whether an element is a heading, a cell, or a piece of a sentence."""
+    in_sentence = element.tag in INLINE and element.parent.tag in _AROUND_WORDS
+    return in_sentence or element.tag in HEADINGS or element.tag in ("td", "th")
+
+
 def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     found = set()
     for element in elements:
@@ -58,6 +77,14 @@ def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
+def _with_descendants(elements: Iterable[Element], among: Iterable[Element]) -> set[Element]:
+    found = set(elements)
+    for element in among if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 class Article:
     """What is left of a page while parts of it are deleted."""
 
@@ -96,13 +123,23 @@ class Article:
     def _blocks(self) -> list[Element]:
         return [element for element in self.elements if element.tag not in INLINE]
 
+    def _opens(self, element: Element, box: Element) -> bool:
+        return self._sizes[element.first] == self._sizes[box.first]
+
+    def _mostly_links(self) -> set[Element]:
+        linked = Counter()
+        for element in reversed(self.elements):
+            linked[element.parent] += self.size(element) if element.tag == "a" else linked[element]
+        return {element for element, size in linked.items() if 2 * size > self.size(element)}
+
     def template(self, site_wide: Collection[int], recurring: Collection[int]) -> list[Element]:
         """The subtrees that belong to the site and not to this page.
 
         What is on nearly all pages goes wherever it stands, unless it is most of the marked
         article: then the site is full of near copies. What is merely on many pages, like a rotating
-        advert, may also be a sentence that articles share. So it stays if it is part of the marked
-        article, holds the headline, or is one paragraph among others.
+        advert, or on nearly all in its pattern alone, like a changing menu, may also be a sentence
+        that articles share. So it stays if it is part of the marked article, holds the headline, or
+        is one paragraph among others. The article's own headings, lists and cells always stay.
         """
         blocks = self._blocks()
         own = _with_ancestors([*self._in_article, *filter(_is_main, blocks), *self._tagged("h1")])
@@ -113,59 +150,125 @@ class Article:
         is_copy = 2 * sum(map(self.size, repeated)) > sum(map(self.size, prose))
         spared = _with_ancestors(prose) if is_copy else ()
 
+        menus = self._mostly_links()
+        unique = [each for each in blocks if each in leaves and each.subtree not in recurring]
+        written = [leaf for leaf in unique if leaf not in menus]
+        longest = max(written, key=self.size, default=self.page.root)
+        fresh = (leaf for leaf in written if leaf.tag in PROSE or leaf.kind == longest.kind)
+        changing = (leaves | menus) - _with_ancestors(fresh)
+
         def is_template(block: Element) -> bool:
             if block.subtree in site_wide:
                 return block not in spared
-            among_others = block.tag in PROSE or (block in leaves and block.kind in paragraphs)
-            return block.subtree in recurring and block not in own and not among_others
-
-        return list(filter(is_template, blocks))
+            if block in own or block.tag in PROSE:
+                return False
+            if block.subtree in recurring:
+                return not (block in leaves and block.kind in paragraphs)
+            return block.pattern in site_wide and block in changing
+
+        return self._without_labels(list(filter(is_template, blocks)), menus)
+
+    def _without_labels(self, template: list[Element], menus: set[Element]) -> list[Element]:
+        """Spare the labels that stand inside the article, and boxes that hold nothing but one."""
+        labels = {each for each in template if each.tag in LABELS and each not in menus}
+        labels -= set(self._tagged("h1")) - self._in_article
+        if not labels:
+            return template
+        for element in reversed(template):
+            if element in labels and self.size(element) == self.size(element.parent):
+                labels.add(element.parent)
+        trial = copy(self)
+        trial.runs = list(self.runs)
+        trial.delete(template)
+        inside = _with_descendants(trial.main_parts(), self.elements)
+        spared = _with_descendants(labels & inside, self.elements)
+        return [element for element in template if element not in spared]
+
+    def _frames(self) -> list[Element]:
+        return [element for element in self.elements if element.tag == "body" or _is_main(element)]
+
+    def _described(self) -> Iterator[tuple[Element, dict[str, str]]]:
+        return ((each, each.attributes if each.markup else {}) for each in self.elements)
 
     def furniture(self) -> list[Element]:
-        """The elements whose markup says that they are not the article.
+        """The elements whose markup plainly says that they are not the article.
 
-        Class names and forms are not believed of an element that wraps the article itself.
+        A name or a style is not believed of an element that wraps the article itself.
         """
         whole = self.size(self.page.root)
-        titled = _with_ancestors(self._tagged("h1"))
-        wrappers = _with_ancestors(
-            element
-            for element in self.elements
-            if element.tag == "body"
-            or _is_main(element)
-            or (element in titled and (element.tag == "article" or 2 * self.size(element) > whole))
-        )
+        titled, headed = (_with_ancestors(self._tagged(*tags)) for tags in (["h1"], HEADINGS))
+
+        def is_article(element: Element) -> bool:
+            marked, large = element.tag == "article", 2 * self.size(element) > whole
+            return marked or large if element in titled else marked and large and element in headed
 
-        def is_furniture(element: Element) -> bool:
+        wrappers = _with_ancestors([*self._frames(), *filter(is_article, self.elements)])
+        in_code = _with_descendants(self._tagged("code", "pre"), self.elements)
+
+        def is_furniture(element: Element, attributes: dict[str, str]) -> bool:
             if element.tag in FURNITURE_TAGS:
                 return True
-            attributes = element.attributes if element.markup else {}
             if "hidden" in attributes or attributes.get("role") in FURNITURE_ROLES:
                 return True
-            if element in wrappers:
+            if element in wrappers or element in in_code:
                 return False
-            words = _name_words(attributes) if attributes else set()
+            if _INVISIBLE.search(attributes.get("style", "")):
+                return True
             inside = element in self._in_article or element in self._in_main
-            heads_article = inside or not words.isdisjoint(("article", "entry", "post"))
-            return (
-                element.tag == "form"
-                or ((element.tag == "header" or "header" in words) and not heads_article)
-                or not FURNITURE_WORDS.isdisjoint(words)
-                or bool(_INVISIBLE.search(attributes.get("style", "")))
-            )
+            if inside and _is_wording(element):
+                return False
+            names = _names(attributes)
+            words = {element.tag}.union(*names)
+            if "header" in words and not inside and words.isdisjoint(("article", "entry", "post")):
+                return True
+            return any(set() < name - LAYOUT_WORDS <= FURNITURE_WORDS for name in names)
+
+        return [element for element, markup in self._described() if is_furniture(element, markup)]
 
-        return list(filter(is_furniture, self.elements))
+    def suspects(self) -> list[Element]:
+        """Forms, and elements whose name only hints at furniture, such as "user-comment-body".
+
+        "content-sidebar-wrap" and "social-impact" hint at it too. So whatever holds the main text
+        stays, and within the marked article, whatever is or holds its wording.
+        """
+        suspected = [
+            element
+            for element, attributes in self._described()
+            if element.tag == "form" or any(name & FURNITURE_WORDS for name in _names(attributes))
+        ]
+        if not suspected:
+            return []
+        whole, headed = self.size(self.page.root), _with_ancestors(self._tagged(*HEADINGS))
+        holding = _with_ancestors([self._core(self._containers())])
+        large = (box for box in holding if self.size(box) > (0.5 if box in headed else 0.8) * whole)
+        titles = _with_ancestors(self._tagged("h1"))
+        marked = (each for each in self._tagged("article") if each in titles)
+        wrappers = _with_ancestors([*large, *marked, *self._frames()])
+
+        in_code = _with_descendants(self._tagged("code", "pre"), self.elements)
+        inside = (self._in_article | self._in_main) - self._mostly_links()
+
+        def is_own(element: Element) -> bool:
+            is_chapter = element.tag == "section" and element in headed
+            return element in inside and (is_chapter or _is_wording(element))
+
+        spared = wrappers | in_code
+        return [element for element in suspected if element not in spared and not is_own(element)]
 
     def comment_boxes(self) -> list[Element]:
-        """Boxes outside any marked article that open with a heading such as "3 comments"."""
-        titled = _with_ancestors(self._tagged("h1", "article", "body"))
+        """Boxes that open with a heading such as "3 comments".
+
+        Within the marked article it must give a number, since "Responses" may head a chapter.
+        """
+        articles = (each for each in self._tagged("article") if each.parent not in self._in_article)
+        titled = _with_ancestors([*self._tagged("h1", "body"), *articles])
         return [
             heading.parent
             for heading in self._tagged(*HEADINGS)
-            if heading not in self._in_article
-            and heading.parent not in titled
-            and self._sizes[heading.first] == self._sizes[heading.parent.first]
-            and _COMMENTS_HEADING.fullmatch(self.runs[heading.first] or "")
+            if heading.parent not in titled
+            and self._opens(heading, heading.parent)
+            and _COMMENTS_HEADING.fullmatch(title := self.runs[heading.first] or "")
+            and (heading not in self._in_article or _A_COUNT.search(title))
         ]
 
     def link_lists(self) -> list[Element]:
@@ -198,24 +301,31 @@ class Article:
         main = next(filter(_is_main, self.elements), None)
         if 2 * sum(map(self.size, articles)) > self.size(main or self.page.root):
             above = [each for each in self._tagged("h1") if each.last <= articles[0].first]
-            return above[-1:] + articles
+            has_title = any(self._opens(each, articles[0]) for each in self._tagged(*HEADINGS))
+            return articles if has_title else above[-1:] + articles
         return [main] if main else []
 
-    def _headline_part(self) -> Element:
-        """The smallest box with the largest group of paragraphs and the headline above them.
+    def _containers(self) -> set[Element]:
+        return _with_ancestors(block.parent for block in self._blocks())
 
-        A box that has siblings of its own kind is only a section, so the search goes on upwards.
-        A bare ``div`` says too little for that, unless it holds blocks too.
-        """
+    def _core(self, containers: set[Element]) -> Element:
+        """The box with the largest group of paragraphs."""
         root = self.page.root
-        containers = _with_ancestors(block.parent for block in self._blocks())
         paragraphs = {
             each: self.size(each) for each in (root, *self.elements) if each in containers
         }
         for container in containers - {root}:
             paragraphs[container.parent] -= self.size(container)
-        box = max(paragraphs, key=paragraphs.get, default=root)
+        return max(paragraphs, key=paragraphs.get, default=root)
+
+    def _headline_part(self) -> Element:
+        """The smallest box with the largest group of paragraphs and the headline above them.
 
+        A box that has siblings of its own kind is only a section, so the search goes on upwards.
+        A bare ``div`` says too little for that, unless it holds blocks too.
+        """
+        root, containers = self.page.root, self._containers()
+        box = self._core(containers)
         headlines = self._tagged("h1") or self._tagged("h2")[:1]
         above = [headline for headline in headlines if headline.first < box.last]
         titled = _with_ancestors(above[-1:] or [root])
@@ -225,9 +335,11 @@ class Article:
             box = box.parent
         return box
 
-    def text(self) -> str:
-        """The blocks of the main part, parted by empty lines."""
-        parts = self._marked_parts() or [self._headline_part()]
+    def main_parts(self) -> list[Element]:
+        return self._marked_parts() or [self._headline_part()]
+
+    def text(self, parts: Iterable[Element]) -> str:
+        """The blocks that are left in some parts, parted by empty lines."""
         runs = (run for part in parts for run in (*self.runs[part.first : part.last], None))
         blocks = ("".join(block) for ended, block in groupby(runs, _is_border) if not ended)
         return "\n\n".join(filter(None, (re.sub("  +", " ", block).strip() for block in blocks)))
@@ -238,15 +350,22 @@ def _is_border(run: str | None) -> bool:
 
 
 def main_text(
-    page: Page, site_wide: Collection[int] = (), recurring: Collection[int] = ()
+    page: Page,
+    site_wide: Collection[int] = (),
+    recurring: Collection[int] = (),
+    by_markup: bool = True,
 ) -> tuple[str, int]:
     """A page's article, and how many characters were deleted as the site's template."""
     article = Article(page)
-    article.delete(article.comment_boxes())  # Their headings would go with the template.
+    if by_markup:
+        article.delete(article.comment_boxes())  # Their headings would go with the template.
     before = article.size(page.root)
     if recurring:
         article.delete(article.template(site_wide, recurring))
     template_chars = before - article.size(page.root)
+    if not by_markup:
+        return article.text([page.root]), template_chars
     article.delete(article.furniture())
+    article.delete(article.suspects())
     article.delete(article.link_lists())
-    return article.text(), template_chars
+    return article.text(article.main_parts()), template_chars

@@ -40,12 +40,13 @@ def _read(html: bytes | None) -> Page:
 
 
 def _outlines(htmls: list[bytes]) -> pa.Array:
-    """Per page, a hash of its apparent article and those of its distinct blocks."""
+    """Per page, a hash of its apparent article and both hashes of each of its blocks."""
     articles, subtrees = [], []
     for page in map(_read, htmls):
         articles.append(xxh3_64_digest(main_text(page)[0].encode()))
         blocks = (element for element in page.elements[1:] if element.tag not in INLINE)
-        subtrees.append(sorted({block.subtree for block in blocks}))
+        hashes = {each for block in blocks for each in (block.subtree, block.pattern)}
+        subtrees.append(sorted(hashes))
     return struct_of(
         article=pa.array(articles, pa.binary()), subtrees=pa.array(subtrees, pa.list_(pa.int64()))
     )
@@ -82,7 +83,9 @@ def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     )
 
 
-def _extract(htmls: pa.Array, site_wide: pa.Array, recurring: pa.Array) -> pa.Array:
+def _extract(
+    htmls: pa.Array, site_wide: pa.Array, recurring: pa.Array, by_markup: bool
+) -> pa.Array:
     @lru_cache(256)
     def as_set(packed: bytes) -> frozenset[int]:
         return frozenset(np.frombuffer(packed, np.int64).tolist())
@@ -91,21 +94,30 @@ def _extract(htmls: pa.Array, site_wide: pa.Array, recurring: pa.Array) -> pa.Ar
         return as_set(listed.values.to_numpy().tobytes() if listed.is_valid else b"")
 
     rows = zip(htmls.cast(pa.large_binary()), site_wide, recurring, strict=True)
-    found = [main_text(_read(html.as_py()), *map(hashes, lists)) for html, *lists in rows]
+    found = [main_text(_read(html.as_py()), *map(hashes, site), by_markup) for html, *site in rows]
     return pa.array(found, pa.struct({"text": pa.string(), "template_chars": pa.int64()}))
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, templates: DataFrame | None = None, by_markup: bool = True
+) -> DataFrame:
     """Add each page's article as ``text``, its ``n_chars``, and the ``template_chars`` deleted.
 
     ``templates`` come from ``find_templates``, by default of these pages. Character references are
     decoded, white space inside a block becomes one space, and an empty line parts the blocks.
 
+    After the template, what the markup gives away is deleted too: reader comments never recur, nor
+    does anything on a host with few pages. ``by_markup=False`` leaves that step out.
+
     The whole ``html`` is read, however long, deep or broken; a null or empty one gives an empty
     text. A page whose ``url`` is null is judged by its markup alone. Repeated rows get equal
     results, and an empty table stays empty. Other columns pass through, unless they have one of the
     added names; then they are replaced.
     """
+
+    def articles(htmls: pa.Array, site_wide: pa.Array, recurring: pa.Array) -> pa.Array:
+        return _extract(htmls, site_wide, recurring, by_markup)
+
     site = spare_name(pages, "site")
     stored = materialize(find_templates(pages)) if templates is None else templates
     site_wide, recurring = F.col(site)["site_wide"], F.col(site)["recurring"]
@@ -117,6 +129,6 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         spread_by=["url", "html"],
         payload_bytes=F.octet_length("host") + 8 * (F.size(site_wide) + F.size(recurring)),
     )
-    extract = F.arrow_udf(_extract, "text string, template_chars long").asNondeterministic()
+    extract = F.arrow_udf(articles, "text string, template_chars long").asNondeterministic()
     extracted = with_fields(joined, extract("html", site_wide, recurring)).drop(site)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

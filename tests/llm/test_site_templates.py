@@ -2,15 +2,16 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lanetrust.llm import frames, queries
-from lanetrust.llm.html_tree import Page
+from lanetrust.llm.html_tree import INLINE, Page
 from lanetrust.llm.main_text import main_text
-from lanetrust.llm.site_templates import extract_main_text
+from lanetrust.llm.site_templates import extract_main_text, find_templates
 from lanetrust.session import literal_rows
 from tests.llm.corpus import prose, sample_rows, with_clashes
 from tests.support.compare import records, tuples
@@ -57,6 +58,22 @@ def texts(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
         ("<div id=a><h2>t</h2><p>text</div><div id=b>" + "<div><p>wow</div>" * 9, "t\n\ntext"),
         ("<h1>t</h1><p>x<div><h3>2 Comments</h3><p>a long comment</div>", "t\n\nx"),
         ("<nav>only a menu</nav>", ""),
+        ("<div class=content-sidebar-wrap><article><h2>t</h2><p>x</article></div>", "t\n\nx"),
+        ("<div class=sidebar-wrap><article><h2>t</h2><p>x</article></div>", "t\n\nx"),
+        ("<form><nav>menu</nav><h2>t</h2><p>x</p></form>", "t\n\nx"),
+        ("<h1>Site</h1><article class='post comments-open'><h2>t</h2><p>a text", "t\n\na text"),
+        (
+            "<article><h1>t</h1><p>a long text</p><h2 id=related-work>r</h2>"
+            "<section id=social-impact><h2>s</h2><p>x</section><p class=share-this>no</article>",
+            "t\n\na long text\n\nr\n\ns\n\nx",
+        ),
+        ("<pre>x <span class=hljs-comment># a</span> <i class=comment># b</i></pre>", "x # a # b"),
+        (
+            "<article><h1>t</h1><section><h2>4. Responses</h2><p>x</section>"
+            "<section><h3>3 comments</h3><article>a long comment</article></section></article>",
+            "t\n\n4. Responses\n\nx",
+        ),
+        ("<h1>title</h1><p>a text</p><div class=user-comment><p>a long comment", "title\n\na text"),
     ],
 )
 def test_one_page_by_its_markup(page, expected):
@@ -98,6 +115,49 @@ def test_a_template_without_any_telling_markup_is_removed_on_its_own_host_only(s
     assert foreign == f"Welcome to our site\n\nOffer 1\n\n{prose(3, 1)}\n\nTell a friend!"
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_the_headings_and_cells_that_all_articles_have_are_no_template(spark, box):
+    def recipe(n: int) -> str:
+        facts = f"<table><tr><td>Serves</td><td>{n}</td></table><div><h2>Ingredients</h2></div>"
+        story = f"<h1>Dish {n}</h1>{facts}<ul><li>salt<li>{prose(1, n)}</ul><p>{prose(9, n)}</p>"
+        return f"<div id=top><h2>Our kitchen</h2></div><{box}>{story}</{box}>"
+
+    assert texts(spark, [(f"http://a.test/{n}", recipe(n)) for n in range(6)]) == [
+        "\n\n".join([f"Dish {n}", "Serves", str(n), "Ingredients", "salt", prose(1, n)])
+        + f"\n\n{prose(9, n)}"
+        for n in range(6)
+    ]
+
+
+def test_hosts_templates_equal_a_plain_count(spark, sample):
+    hosts = defaultdict(dict)
+    for row in sample_rows(sample, "pages"):
+        page, articles = Page(row["html"]), hosts[row["url"].split("/")[2].lower()]
+        blocks = [element for element in page.elements[1:] if element.tag not in INLINE]
+        hashes = sorted({block.subtree for block in blocks} | {block.pattern for block in blocks})
+        articles[main_text(page)] = min(hashes, articles.get(main_text(page), hashes))
+    expected = {}
+    for host, articles in hosts.items():
+        counts = Counter(each for hashes in articles.values() for each in hashes)
+        if recurring := {each for each, pages in counts.items() if pages >= 3}:
+            enough = max(4, 0.8 * len(articles))
+            expected[host] = {each for each in recurring if counts[each] >= enough}, recurring
+    found = find_templates(queries.read_table(spark, sample, "pages")).collect()
+    assert {row.host: ({*row.site_wide}, {*row.recurring}) for row in found} == expected
+
+
+def test_recurrence_alone_removes_the_menus_and_footers_of_the_larger_hosts(spark, sample):
+    pages = queries.read_table(spark, sample, "pages")
+    rows = records(extract_main_text(pages, by_markup=False))
+    sizes = Counter(row["url"].split("/")[2].lower() for row in rows)
+    larger = [row for row in rows if sizes[row["url"].split("/")[2].lower()] >= 9]
+    assert len(larger) > 50
+    for row in larger:
+        menu = re.findall(r"<li><a [^>]*>([^<]*)</a>", row["html"])
+        assert main_text(Page(row["html"]))[0] in row["text"]
+        assert "©" not in row["text"] and "\n\n".join(menu) not in row["text"]
+
+
 def test_an_article_that_was_fetched_often_is_no_template(spark):
     copies = [("http://a.test/", f"<nav>{n}</nav><div><p>The story</p></div>") for n in range(30)]
     near_copies = [
