@@ -1,11 +1,13 @@
 """Groups of near-duplicate documents, found with MinHash and confirmed on full shingle sets.
 
-1. Documents with equal sets are linked to the first of them, which stands for all.
-2. Each MinHash bucket proposes a star: its most central member against each of the others. A bucket
-   of n members costs n - 1 comparisons, however large it is.
-3. A star misses two members that resemble each other but not its hub. So the members of buckets
-   that still span several groups go through an exact filter, which proposes only pairs from
-   different groups that could yet reach the threshold.
+1. Documents with equal sets are linked to the first of them, which stands for all. 2. Each MinHash
+bucket proposes a star: its most central member against each of the others. A bucket of n members
+costs n - 1 comparisons, however large it is. 3. A star misses two members that resemble each other
+but not its hub. So in buckets that still span several groups, members of different groups are
+compared on sketches that miss no link. 4. A bucket that is too large for that goes through an exact
+filter on its rare shingles, which pairs a document with a bounded number of others per shingle. 5.
+Members of such a bucket whose rarest shingles are still common are a crowd. Those are split by
+further hashes and compared as in step 3, so that no bucket costs the square of its size.
 
 Only candidates are shingled a second time; of other documents nothing but a sketch is stored.
 """
@@ -13,6 +15,7 @@ Only candidates are shingled a second time; of other documents nothing but a ske
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanetrust.llm import crowds
 from lanetrust.llm.components import connected_components, merge_components, with_component
 from lanetrust.llm.frames import (
     join_in_slices,
@@ -25,7 +28,10 @@ from lanetrust.llm.frames import (
     without_ids,
 )
 from lanetrust.llm.minhash import MinHash
-from lanetrust.session import materialize
+from lanetrust.session import materialize, union_all
+
+MAX_HUBS = 32
+"""A shingle that more documents than this hold outside its largest group marks a crowd."""
 
 
 def _similar(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -126,21 +132,28 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _missed_candidates(rare: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different components that its rare shingles do not rule out.
-
-    The largest component of a shingle provides no hubs, so its members never meet each other.
-    """
+def _with_contest(rare: DataFrame) -> DataFrame:
+    """Add each shingle's ``largest`` component, its smallest set, and whether it is ``crowded``."""
     spokes = with_salt(rare, "doc_id")
     parties = spokes.groupBy("shingle", "component_id").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), salts_used()
     )
     contested = parties.groupBy("shingle").agg(
         F.max_by("component_id", F.struct("members", "component_id")).alias("largest"),
+        (F.sum("members") - F.max("members")).alias("hubs"),
         F.min("size").alias("least_size"),
         F.bit_or("salts").alias("salts"),
     )
-    hubs = spokes.join(once_per_salt(contested), ["shingle", "salt"]).where(
+    joined = spokes.join(once_per_salt(contested.where("hubs > 0")), ["shingle", "salt"])
+    return joined.withColumn("crowded", F.col("hubs") > MAX_HUBS)
+
+
+def _missed_candidates(spokes: DataFrame, percent: int) -> DataFrame:
+    """Every pair from different components that its rare shingles do not rule out.
+
+    The largest component of a shingle provides no hubs, so its members never meet each other.
+    """
+    hubs = spokes.where(
         (F.col("component_id") != F.col("largest"))
         & _similar(F.col("reach"), F.col("size"), F.col("least_size"), percent)
     )
@@ -150,24 +163,40 @@ def _missed_candidates(rare: DataFrame, percent: int) -> DataFrame:
         once_per_salt(hubs)
         .alias("hub")
         .join(spokes.alias("spoke"), ["shingle", "salt"])
-        .where((other == F.col("largest")) | (other < own))
+        .where((other == F.col("hub.largest")) | (other < own))
         .where(_similar(reach, F.col("hub.size"), F.col("spoke.size"), percent))
         .select("spoke.doc_id", other, F.col("hub.doc_id").alias("hub"), own.alias("hub_component"))
-        .distinct()
     )
 
 
+def _each_once(candidates: DataFrame) -> DataFrame:
+    """One row per pair, in one of the directions in which it was proposed."""
+    pairs = candidates.distinct().groupBy(F.least("doc_id", "hub"), F.greatest("doc_id", "hub"))
+    return pairs.agg(F.min(F.struct(*candidates.columns)).alias("pair")).select("pair.*")
+
+
 def _bridges(buckets: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Edges between those ``groups`` that have a link which no star proposed.
 
-    Buckets with the same lowest component form a circle. A pair that shares many buckets is thus
-    looked at about once, and documents that merely share a rare shingle never meet.
+    Large buckets with the same lowest component form a circle. A pair that shares many of them is
+    thus looked at about once, and documents that merely share a rare shingle never meet.
     """
     members = with_component(buckets.where(F.col("members") > 2), "doc_id", groups)
-    divided = _spanning(members, "bucket").withColumnRenamed("lowest", "circle")
-    unsettled = materialize(divided.select("doc_id", "component_id", "circle").distinct())
-    rare = materialize(_rare_shingles(sets.join(unsettled, "doc_id"), percent))
-    links = _confirmed(_missed_candidates(rare, percent), only_ids(sets, unsettled), percent)
+    member = ["doc_id", "component_id", "bucket"]
+    divided = materialize(_spanning(members, "bucket").select(*member, "holders", "lowest"))
+    fits = F.col("holders") <= crowds.CELL_MEMBERS
+    small, large, candidates = divided.where(fits).select(member), divided.where(~fits), []
+    if not large.isEmpty():
+        circles = large.selectExpr("doc_id", "component_id", "lowest AS circle").distinct()
+        rare = materialize(_rare_shingles(sets.join(circles, "doc_id"), percent))
+        rare = materialize(_with_contest(rare))
+        candidates.append(_missed_candidates(rare.where("NOT crowded"), percent))
+        if not (crowd := rare.where("crowded")).isEmpty():
+            in_crowd = only_ids(large.select(member), crowd), only_ids(sets, crowd)
+            small = small.union(crowds.cut_into_cells(*in_crowd))
+    unsettled = only_ids(sets, divided)
+    candidates.append(crowds.cell_candidates(small, unsettled, percent))
+    links = _confirmed(_each_once(union_all(candidates)), unsettled, percent)
     return links.select("component_id", "hub_component")
 
 

@@ -3,11 +3,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from lanetrust.llm import queries
+from lanetrust.llm import crowds, near_duplicates, queries
 from lanetrust.llm.minhash import MinHash, shingle_sets, signatures
 from lanetrust.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, star_edges
-from lanetrust.session import literal_rows
+from lanetrust.llm.tokens import scramble
+from lanetrust.session import literal_rows, materialize
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashes, words
 from tests.support.compare import assert_same_rows, run_sql, tuples
 
@@ -60,7 +63,10 @@ def test_a_bucket_proposes_one_star(spark):
     assert tuples(edges, "doc_id", "hub") == [(n, 5) for n in range(500) if n != 5]
 
 
-def test_chains_clouds_and_odd_texts_are_grouped_as_by_all_pairs(spark):
+@pytest.mark.parametrize("cell_members", [2, crowds.CELL_MEMBERS])
+def test_chains_clouds_and_odd_texts_are_grouped_as_by_all_pairs(spark, monkeypatch, cell_members):
+    monkeypatch.setattr(crowds, "CELL_MEMBERS", cell_members)
+    monkeypatch.setattr(near_duplicates, "MAX_HUBS", 1000)
     dice = random.Random(3)
 
     def edited(base: list[str], edits: int) -> list[str]:
@@ -99,6 +105,54 @@ def test_chains_clouds_and_odd_texts_are_grouped_as_by_all_pairs(spark):
     assert tuples(found, *found.columns) == plain_groups(texts, 2)
 
 
+def filled_forms(count: int) -> tuple[list[str], list[int]]:
+    """Made-up forms of 120 ticks, about 0.71 alike, and the group that all pairs give each."""
+    ticks = np.random.default_rng(count).integers(2, size=(count, 120))
+    texts = [
+        " ".join(f"s{k}_{tick} a{k} b{k} c{k} d{k} e{k}" for k, tick in enumerate(row))
+        for row in ticks
+    ]
+    groups, signs = np.arange(count), 2.0 * ticks - 1
+    # With at most 40 other ticks, 640 of 720 shingles are shared: a similarity of 0.8.
+    for pair in np.argwhere(np.triu(signs @ signs.T >= 120 - 2 * 40, 1)):
+        groups[groups == groups[pair].max()] = groups[pair].min()
+    return [f"form {text}" for text in texts], groups.tolist()
+
+
+def test_candidates_among_filled_forms_grow_no_faster_than_the_forms(spark, monkeypatch):
+    def counted(candidates, *more, confirm=near_duplicates._confirmed):
+        candidates = materialize(candidates)
+        proposed.append(candidates.count())
+        return confirm(candidates, *more)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    for count in (1000, 4000):
+        proposed, (texts, expected) = [], filled_forms(count)
+        found = group_near_duplicates(documents(spark, texts), MinHash(shingle_words=2))
+        assert tuples(found, "doc_id", "component_id") == list(enumerate(expected))
+        stars, bridges = proposed
+        assert stars < MinHash.bands * count and bridges < 2 * count
+
+
+def test_a_crowd_that_is_cut_into_small_cells_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "CELL_MEMBERS", 16)
+    monkeypatch.setattr(near_duplicates, "MAX_HUBS", 0)
+    texts, expected = filled_forms(500)
+    found = group_near_duplicates(documents(spark, texts), MinHash(shingle_words=2))
+    dropped = {doc_id for (doc_id,) in tuples(found.where("NOT kept"), "doc_id")}
+    copies = {doc_id for doc_id, group in enumerate(expected) if group != doc_id}
+    assert dropped <= copies and len(dropped) >= 0.9 * len(copies) > 10
+
+
+@given(*[st.sets(st.integers(0, 200), min_size=1)] * 2, st.integers(0, 400), st.integers(1, 100))
+def test_parity_sketches_rule_out_no_similar_pair(own, other, n_shared, percent):
+    sets = [members | {*range(1000, 1000 + n_shared)} for members in (own, other)]
+    sketches = [crowds.parity_sketch(scramble(np.array([*each], np.uint64))) for each in sets]
+    sizes = np.array([*map(len, sets)])
+    possible = crowds.possible_pairs(np.arange(2), sizes, sketches, percent).tolist()
+    assert possible == [[0, 1]] or 100 * len(sets[0] & sets[1]) < percent * len(sets[0] | sets[1])
+
+
 def test_the_sample_is_grouped_as_its_sql_says(spark, sample):
     expected = run_sql(queries.NEAR_DUPLICATE_GROUPS_SQL, sample)
     assert_same_rows(queries.near_duplicate_groups(spark, sample), expected)
