@@ -206,6 +206,10 @@ def fit_languages(
 
     No other column is read. Rows without a language or without a letter teach nothing, and a text
     counts once however often it is repeated. An empty table gives a model without languages.
+
+    Every two families, and every two languages of a family, need a machine, and ``MAX_WEIGHTS``
+    holds 8192 of the default size. That is enough for 128 families, or 128 languages that no family
+    lists. More, or more than ``MAX_LANGUAGES`` in all, raise a ValueError.
     """
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & has_letter())
     distinct_texts = usable.groupBy("lang").agg(F.approx_count_distinct("text"))

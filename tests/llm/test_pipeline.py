@@ -1,5 +1,7 @@
 """The documents that are planted in the sample are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +29,12 @@ def test_each_stage_drops_what_it_is_for_and_keeps_every_column(spark, sample, c
         "near_duplicates": [second, f"{second} indeed"],
         "decontamination": [f"{third}\n{sample_rows(sample, 'benchmark')[2]['text']}"],
     }
-    fates = [(second, None), (" ".join(more), None)]
+    book = " ".join(random.Random(1).choices(" ".join(more).split(), k=200_000))
+    dropped_by["quality"].append(f"{book} {book}")
+    dropped_by["near_duplicates"].append(f"{book} indeed")
+    quotation = sample_rows(sample, "benchmark")[3]["text"]
+    dropped_by["decontamination"].append(" ".join([*reversed(book.split()), quotation]))
+    fates = [(second, None), (" ".join(more), None), (book, None)]
     fates += [(text, stage) for stage, texts in dropped_by.items() for text in texts]
     planted = [(number - 100, text, None, None, None) for number, (text, _) in enumerate(fates)]
     given = read_table(spark, sample, "documents")
