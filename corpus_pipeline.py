@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanetrust.llm import decontamination, language, mixing, near_duplicates
 from lanetrust.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, judged_against_labels, read_table
-from lanetrust.session import build_session, materialize
+from lanetrust.session import build_session, intermediates, result_of
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -80,11 +80,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each result is written to the shared folder and reread.
+
+    Once it is written, the result before it is removed, with all that the stage stored on its way.
+    """
+
+    def after(stages: list[tuple[str, Callable]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return result_of(lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def main() -> None:
@@ -92,7 +99,8 @@ def main() -> None:
     parser.add_argument("inputs", help="a folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new Parquet folder for the mix")
     args = parser.parse_args()
-    run(build_session(), args.inputs).write.parquet(args.output)
+    with intermediates():
+        run(build_session(), args.inputs).write.parquet(args.output)
 
 
 if __name__ == "__main__":
