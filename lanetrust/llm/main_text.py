@@ -27,6 +27,7 @@ FURNITURE_WORDS = frozenset(
     " notice pagination popup promo related replies reply share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+COMMENT_WORDS = frozenset("comment comments replies reply".split())
 # Words that only say where a part stands or what it is made of, as in "sidebar-left".
 LAYOUT_WORDS = frozenset(
     "area articles bar block bottom box btn button buttons container form global icons inner item"
@@ -139,7 +140,8 @@ class Article:
         article: then the site is full of near copies. What is merely on many pages, like a rotating
         advert, or on nearly all in its pattern alone, like a changing menu, may also be a sentence
         that articles share. So it stays if it is part of the marked article, holds the headline, or
-        is one paragraph among others. The article's own headings, lists and cells always stay.
+        is one paragraph among others. The article's own headings, lists, cells and filled-in lines
+        always stay.
         """
         blocks = self._blocks()
         own = _with_ancestors([*self._in_article, *filter(_is_main, blocks), *self._tagged("h1")])
@@ -166,12 +168,13 @@ class Article:
                 return not (block in leaves and block.kind in paragraphs)
             return block.pattern in site_wide and block in changing
 
-        return self._without_labels(list(filter(is_template, blocks)), menus)
+        template = list(filter(is_template, blocks))
+        labels = {each for each in template if each.tag in LABELS or each.subtree not in recurring}
+        site_names = set(self._tagged("h1")) - self._in_article
+        return self._without_labels(template, labels - menus - site_names)
 
-    def _without_labels(self, template: list[Element], menus: set[Element]) -> list[Element]:
+    def _without_labels(self, template: list[Element], labels: set[Element]) -> list[Element]:
         """Spare the labels that stand inside the article, and boxes that hold nothing but one."""
-        labels = {each for each in template if each.tag in LABELS and each not in menus}
-        labels -= set(self._tagged("h1")) - self._in_article
         if not labels:
             return template
         for element in reversed(template):
@@ -228,32 +231,41 @@ class Article:
     def suspects(self) -> list[Element]:
         """Forms, and elements whose name only hints at furniture, such as "user-comment-body".
 
-        "content-sidebar-wrap" and "social-impact" hint at it too. So whatever holds the main text
-        stays, and within the marked article, whatever is or holds its wording.
+        "content-sidebar-wrap" and "social-impact" hint at it too. So whatever holds the marked
+        article or most of the main text stays, and so do the article's chapters and wording.
+        Comments can be longer than any article, so a hint at them is doubted only if nothing else
+        is left.
         """
-        suspected = [
-            element
-            for element, attributes in self._described()
-            if element.tag == "form" or any(name & FURNITURE_WORDS for name in _names(attributes))
-        ]
-        if not suspected:
+        hints = {}
+        for element, attributes in self._described():
+            words = FURNITURE_WORDS & set().union(*_names(attributes))
+            if words or element.tag == "form":
+                hints[element] = words
+        if not hints:
             return []
-        whole, headed = self.size(self.page.root), _with_ancestors(self._tagged(*HEADINGS))
-        holding = _with_ancestors([self._core(self._containers())])
-        large = (box for box in holding if self.size(box) > (0.5 if box in headed else 0.8) * whole)
-        titles = _with_ancestors(self._tagged("h1"))
-        marked = (each for each in self._tagged("article") if each in titles)
-        wrappers = _with_ancestors([*large, *marked, *self._frames()])
+        marked, titles = self._marked_parts(), Counter()
+        for element in reversed(self.elements):
+            titles[element] = self.size(element) if element.tag in HEADINGS else titles[element]
+            titles[element.parent] += titles[element]
+        whole = sum(self.size(part) - titles[part] for part in marked or [self.page.root])
+        within = _with_descendants(marked or [self.page.root], self.elements)
+
+        def holds_the_text(element: Element) -> bool:
+            size = self.size(element) - titles[element]
+            return size == whole if hints[element] & COMMENT_WORDS else 2 * size > whole
 
+        holders = filter(holds_the_text, hints.keys() & within)
+        wrappers = _with_ancestors([*marked, *holders, *self._frames()])
         in_code = _with_descendants(self._tagged("code", "pre"), self.elements)
         inside = (self._in_article | self._in_main) - self._mostly_links()
+        headed = _with_ancestors(self._tagged(*HEADINGS))
 
         def is_own(element: Element) -> bool:
             is_chapter = element.tag == "section" and element in headed
             return element in inside and (is_chapter or _is_wording(element))
 
         spared = wrappers | in_code
-        return [element for element in suspected if element not in spared and not is_own(element)]
+        return [element for element in hints if element not in spared and not is_own(element)]
 
     def comment_boxes(self) -> list[Element]:
         """Boxes that open with a heading such as "3 comments".

@@ -1,6 +1,8 @@
 """The small languages here are made up, and only borrow the codes of real ones."""
 
 import random
+import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -99,3 +101,34 @@ def test_a_model_that_would_outgrow_its_bound_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 5)
     with pytest.raises(ValueError, match="too many languages"):
         fit_languages(corpus(spark, range(1)))
+
+
+def plain_features(text: str, dimensions: int) -> np.ndarray:
+    spelt = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} ".encode()
+    counts = np.zeros(dimensions)
+    for size in (2, 3, 4):
+        for start in range(len(spelt) - size + 1):
+            hashed = int.from_bytes(spelt[start : start + size]) * 0x9E3779B1 % 2**32
+            counts[hashed * dimensions // 2**32] += 1
+    return np.sqrt(counts / counts.sum())
+
+
+def plain_vote(vote: Vote, features: np.ndarray) -> tuple[str, float]:
+    margins = {choice: [np.inf] for choice in vote.choices}
+    for (first, second), weights in zip(combinations(vote.choices, 2), vote.weights, strict=True):
+        margins[first].append(weights @ features)
+        margins[second].append(-weights @ features)
+    records = {choice: (sum(each > 0 for each in own), min(own)) for choice, own in margins.items()}
+    winner = max(records, key=records.get)
+    return winner, 1 / (1 + np.exp(-4 * records[winner][1]))
+
+
+def test_predictions_equal_plain_features_and_two_plain_votes(spark, model):
+    mixtures = combinations(SYLLABLES, 2)
+    texts = [f"{text_in(main, 3, 1).upper()}, 12 {text_in(more, 2, 2)}!" for main, more in mixtures]
+    found = tuples(identify_languages(documents(spark, texts), model), "text", "lang_pred", "score")
+    for text, predicted, score in found:
+        features = plain_features(text, Training.dimensions)
+        family, sure_of_family = plain_vote(model.families, features)
+        lang, sure = plain_vote(model.languages[model.families.choices.index(family)], features)
+        assert (predicted, score) == (lang, pytest.approx(sure_of_family * sure, abs=1e-4))

@@ -67,6 +67,7 @@ def texts(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
             "<section id=social-impact><h2>s</h2><p>x</section><p class=share-this>no</article>",
             "t\n\na long text\n\nr\n\ns\n\nx",
         ),
+        ("<article><h1>a title</h1><div class=social-on><p>x</div></article>o", "a title\n\nx"),
         ("<pre>x <span class=hljs-comment># a</span> <i class=comment># b</i></pre>", "x # a # b"),
         (
             "<article><h1>t</h1><section><h2>4. Responses</h2><p>x</section>"
@@ -119,12 +120,13 @@ def test_a_template_without_any_telling_markup_is_removed_on_its_own_host_only(s
 def test_the_headings_and_cells_that_all_articles_have_are_no_template(spark, box):
     def recipe(n: int) -> str:
         facts = f"<table><tr><td>Serves</td><td>{n}</td></table><div><h2>Ingredients</h2></div>"
+        facts += f"<div class=time>Ready in {n} hours</div>"
         story = f"<h1>Dish {n}</h1>{facts}<ul><li>salt<li>{prose(1, n)}</ul><p>{prose(9, n)}</p>"
         return f"<div id=top><h2>Our kitchen</h2></div><{box}>{story}</{box}>"
 
     assert texts(spark, [(f"http://a.test/{n}", recipe(n)) for n in range(6)]) == [
-        "\n\n".join([f"Dish {n}", "Serves", str(n), "Ingredients", "salt", prose(1, n)])
-        + f"\n\n{prose(9, n)}"
+        f"Dish {n}\n\nServes\n\n{n}\n\nIngredients\n\nReady in {n} hours\n\n"
+        f"salt\n\n{prose(1, n)}\n\n{prose(9, n)}"
         for n in range(6)
     ]
 

@@ -1,5 +1,6 @@
 """All addresses here are made up."""
 
+import math
 from itertools import product
 
 import pytest
@@ -87,3 +88,25 @@ def test_judging_needs_no_python_and_no_shuffle(spark, model, sample, capsys):
     judge_urls(spark.read.parquet(f"{sample}/pages.parquet"), model).drop("html").explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange", "html"))
+
+
+def test_probabilities_equal_a_plain_sum_over_distinct_n_grams(spark, model):
+    parts = {
+        "https://WIN.casino-casino.test/Pills/é?q=news": ("win.casino-casino.test", "/pills/é"),
+        "ftp://a": ("a", ""),
+        "no address": ("", ""),
+    }
+    expected = {}
+    for url, (host, path) in parts.items():
+        grams = [
+            (part, text[start : start + size])
+            for part, text in (("host", f"^{host}$"), ("path", f"^{path}$"))
+            for size in (3, 4, 5)
+            for start in range(len(text) - size + 1)
+        ]
+        hashes = literal_rows(spark, grams, "part string, gram string").selectExpr("hash(*)")
+        buckets = list({value % len(model.weights) for (value,) in hashes.collect()})
+        margin = model.bias + model.weights[buckets].sum() / math.sqrt(len(buckets) or 1)
+        expected[url] = 1 / (1 + math.exp(-margin))
+    judged = judge_urls(pages(spark, parts), model)
+    assert dict(tuples(judged, "url", "block_probability")) == pytest.approx(expected)
