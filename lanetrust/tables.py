@@ -20,7 +20,7 @@ class Table:
     split_by: str | None = None
     """SQL for a last, hidden partition column, which keeps the slices of an updated table small."""
     clustered_by: str | None = None
-    """A column of which each file in a slice holds one range, so that an update touches few."""
+    """The column by which files are sorted, and by which an update finds those that it touches."""
     is_log: bool = False
     """Rows are only ever added, each with a ``version``, and readers see the newest of each key."""
     part_of: "Table | None" = None
@@ -112,6 +112,7 @@ RAW_ROWS = Table(
     "payload map<string,string>, loaded_at timestamp",
     ("source_url", "row_number"),
     ("month_key", "dataset_version", "source_type"),
+    clustered_by="source_url",
 )
 
 # Run logs.
