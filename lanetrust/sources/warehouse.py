@@ -5,10 +5,10 @@ moment loses rows, and it cannot cover two tables. Here each write goes to a new
 
     <warehouse>/<table>/load=<id>/month_key=2023_01/part-….parquet
 
-and a small numbered JSON file in ``<warehouse>/_published`` then names the folders that make up
-each table. Readers see a write completely or not at all, a job may read the slice it replaces, and
-nothing is ever deleted; ``superseded`` lists what a retention job can remove. One job writes to a
-warehouse at a time.
+and a small numbered JSON file in ``<warehouse>/_published`` then names the folders, or the files of
+one that an update has spared, that make up each table. Readers see a write completely or not at
+all, a job may read the slice it replaces, and nothing is ever deleted; ``superseded`` lists what a
+retention job can remove. One job writes to a warehouse at a time.
 """
 
 import json
