@@ -22,9 +22,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanetrust.llm.frames import numbered
 from lanetrust.llm.pair_tiles import GAP, Grid, Pairs
-from lanetrust.llm.tokens import Tokens, chunks, release_memory, scramble
-from lanetrust.session import literal_rows, materialize
+from lanetrust.llm.tokens import Tokens, chunks, hash_lists, release_memory, scramble
+from lanetrust.session import discard, materialize
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
@@ -33,8 +34,6 @@ _STOP = b"."
 _NORMAL_FORM = bytes(_STOP[0] if byte in STOPS else byte for byte in range(256)).lower()
 _WORDS_AND_STOPS = bytes(0 if byte in BLANKS else 1 + (byte in _STOP) for byte in range(256))
 _BLOCK_SCHEMA = "block long, stream binary, n_pairs long"
-_ROW_BITS = 33
-"""The low bits in which ``monotonically_increasing_id`` numbers the rows of a partition."""
 
 
 @dataclass(frozen=True)
@@ -98,24 +97,8 @@ def _word_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield _word_block(tokens, owners, list(langs))
 
 
-def _ranked(counts: DataFrame, *key: str) -> tuple[DataFrame, int]:
-    """Number rows from 0 as ``id``, the greatest ``n`` first, and say how many there are.
-
-    Each task numbers its range of the order. Only the size of each range is collected.
-    """
-    ordered = counts.orderBy(F.desc("n"), *key).withColumn("id", F.monotonically_increasing_id())
-    ranged = materialize(ordered).withColumn("range", F.shiftright("id", _ROW_BITS))
-    shifts, total = [], 0
-    for number, size in sorted(ranged.groupBy("range").count().collect()):
-        shifts.append((number, total - (number << _ROW_BITS)))
-        total += size
-    shift = F.broadcast(literal_rows(counts.sparkSession, shifts, "range long, shift long"))
-    numbered = ranged.join(shift, "range").withColumn("id", F.col("id") + F.col("shift"))
-    return numbered.drop("range", "shift"), total
-
-
 def _rewritten(blocks: DataFrame, ranks: DataFrame, translate) -> DataFrame:
-    """Bring each block together with its ranks, and store the stream that they turn its own into.
+    """Bring each block together with its ranks, and replace the stored blocks by the result.
 
     An id without a neighbour is left out, one gap stands for many, and a block without pairs ends.
     """
@@ -131,7 +114,9 @@ def _rewritten(blocks: DataFrame, ranks: DataFrame, translate) -> DataFrame:
     # A column of its own, or Spark takes the two sides' keys for one.
     theirs = ranks.withColumnRenamed("block", "asked_by").groupBy("asked_by")
     together = blocks.select("block", "stream").groupBy("block").cogroup(theirs)
-    return materialize(together.applyInArrow(rewrite, _BLOCK_SCHEMA).where("n_pairs > 0"))
+    rewritten = materialize(together.applyInArrow(rewrite, _BLOCK_SCHEMA).where("n_pairs > 0"))
+    discard(blocks)
+    return rewritten
 
 
 def _word_ids(stream: np.ndarray, ranks: pa.Table) -> np.ndarray:
@@ -152,7 +137,7 @@ def _pair_ids(grid: Grid, stream: np.ndarray, ranks: pa.Table) -> np.ndarray:
 
 
 def _frequent_pairs(blocks: DataFrame, grid: Grid, counting: Counting) -> DataFrame:
-    """Each frequent pair's ``tile``, ``cell`` and total ``n``, once per ``block`` that has it.
+    """Each frequent pair's ``tile``, ``cell`` and total ``n``, and the ``blocks`` that have it.
 
     The first tiles hold much of every block, so the counts are dealt out by cell and not by tile.
     """
@@ -178,16 +163,19 @@ def _frequent_pairs(blocks: DataFrame, grid: Grid, counting: Counting) -> DataFr
         pairs = _addresses(entries)
         (tiles, cells), sums = grid.count(pairs, entries["n"].to_numpy())
         often = sums >= counting.min_count
-        totals = grid.look_up(pairs, Pairs(tiles[often], cells[often]), sums[often])
+        frequent = Pairs(tiles[often], cells[often])
+        which = grid.look_up(pairs, frequent, np.arange(often.sum()))
         senders = np.repeat(shard["block"].to_numpy(), pc.list_value_length(shard["n"]).to_numpy())
-        answers = pa.table([senders, *pairs, totals], ["block", "tile", "cell", "n"])
+        which, senders = which[which != GAP], senders[which != GAP]
+        askers = hash_lists(senders[np.argsort(which, kind="stable")], np.bincount(which))
         release_memory()
-        return answers.filter(totals != GAP)
+        return pa.table([*frequent, sums[often], askers], ["tile", "cell", "n", "blocks"])
 
     dealt = blocks.select("block", "stream").mapInArrow(
         deal, "shard long, block long, tile array<long>, cell array<int>, n array<int>"
     )
-    return dealt.groupBy("shard").applyInArrow(add_up, "block long, tile long, cell int, n long")
+    shards = dealt.groupBy("shard")
+    return shards.applyInArrow(add_up, "tile long, cell int, n long, blocks array<long>")
 
 
 def count_phrases(
@@ -209,16 +197,17 @@ def count_phrases(
         "block", "place", "lang[place] AS lang", "CAST(spelt AS STRING) AS word", "n[place] AS n"
     )
     summed = F.sum("n").alias("n")
-    frequent = listed.groupBy("lang", "word").agg(summed).where(F.col("n") >= counting.min_count)
-    phrases, n_ids = _ranked(materialize(frequent), "lang", "word")
+    counted = materialize(listed.groupBy("lang", "word").agg(summed))
+    frequent = counted.where(F.col("n") >= counting.min_count)
+    phrases, n_ids = numbered(frequent, "id", F.desc("n"), "lang", "word")
     ranks = listed.join(phrases.hint("merge"), ["lang", "word"]).select("block", "place", "id")
     levels, translate = [phrases], _word_ids
 
     while n_ids and len(levels) < counting.max_words:
         blocks, grid = _rewritten(blocks, ranks, translate), Grid(n_ids, counting.tile_side)
         found = materialize(_frequent_pairs(blocks, grid, counting))
-        phrases, n_ids = _ranked(found.drop("block").distinct(), "tile", "cell")
-        ranks = found.drop("n").join(phrases.drop("n").hint("merge"), ["tile", "cell"])
-        levels.append(phrases.withColumns(grid.ids()).drop("tile", "cell"))
+        phrases, n_ids = numbered(found, "id", F.desc("n"), "tile", "cell")
+        ranks = phrases.select(F.explode("blocks").alias("block"), "tile", "cell", "id")
+        levels.append(phrases.withColumns(grid.ids()).drop("tile", "cell", "blocks"))
         translate = partial(_pair_ids, grid)
-    return listed.groupBy("lang").agg(summed), levels
+    return counted.groupBy("lang").agg(summed), levels
