@@ -1,30 +1,32 @@
 """Exact counts of all frequent phrases, by counting pairs of ranked ids again and again.
 
-The corpus is read once and stored as blocks: streams of numbers, a few megabytes of text each. The
-frequent words are ranked by count, and the pairs of neighbouring ranks are counted in tiles. The
-frequent pairs are ranked in turn and take the words' place in the streams. Two of them side by side
-overlap in a phrase of three words, and so on. Whatever is rare becomes a gap, as no phrase is more
-frequent than its parts, so the streams shrink with every word.
-
-No dictionary is broadcast, since those grow with the corpus. A block sends each of its distinct
-words or pairs once, with its count, and gets the ranks of the frequent ones back. So however common
-a word or a passage is, it makes one entry per block.
+The corpus is read once and stored as streams of numbers, a few megabytes of text each. The frequent
+words are ranked by count, and the pairs of neighbouring ranks are counted in tiles. The frequent
+pairs are ranked in turn and take the words' place in the streams. Two of them side by side overlap
+in a phrase of three words, and so on. Whatever is rare becomes a gap, as no phrase is more frequent
+than its parts, so the streams shrink with every word.
+
+No dictionary is broadcast, since those grow with the corpus. Several streams form a block, which
+sends its distinct words or pairs with their counts, and gets the ranks of the frequent ones back.
+So however common a word or a passage is, it makes at most one entry per stream.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetrust.llm.frames import numbered
 from lanetrust.llm.pair_tiles import GAP, Grid, Pairs
-from lanetrust.llm.tokens import Tokens, chunks, hash_lists, release_memory, scramble
+from lanetrust.llm.tokens import Tokens, chunks, hash_lists, scramble
 from lanetrust.session import discard, materialize
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -33,7 +35,6 @@ BLANKS = b" \t"
 _STOP = b"."
 _NORMAL_FORM = bytes(_STOP[0] if byte in STOPS else byte for byte in range(256)).lower()
 _WORDS_AND_STOPS = bytes(0 if byte in BLANKS else 1 + (byte in _STOP) for byte in range(256))
-_BLOCK_SCHEMA = "block long, stream binary, n_pairs long"
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,9 @@ class Counting:
 
     min_count: int = 30
     max_words: int = 4
-    block_tokens: int = 1 << 20
-    shard_pairs: int = 1 << 21
+    stream_tokens: int = 1 << 20
+    block_tokens: int = 1 << 23
+    shard_pairs: int = 1 << 20
     tile_side: int = 256
 
 
@@ -58,70 +60,102 @@ def _unpack(packed: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i8").ravel() + GAP
 
 
-def _word_block(
-    tokens: list[pa.Array], owners: list[np.ndarray], langs: list[str]
-) -> pa.RecordBatch:
-    """A block that lists its distinct words. Its stream holds their places in that list."""
-    spelt = pa.concat_arrays(tokens).dictionary_encode()
-    spellings = spelt.indices.to_numpy()
-    is_word = ~pc.starts_with(spelt.dictionary, _STOP).to_numpy(zero_copy_only=False)[spellings]
-    keys = spellings[is_word].astype(np.int64) * len(langs) + np.concatenate(owners)[is_word]
-    coded = pa.array(keys).dictionary_encode()
-    stream = np.full(len(spellings), GAP)
-    stream[is_word] = coded.indices.to_numpy()
-    spelling, lang = np.divmod(coded.dictionary.to_numpy(), len(langs))
-    listed = {
-        "lang": pa.array(langs, pa.string()).take(lang),
-        "word": spelt.dictionary.take(spelling).cast(pa.binary()),
-        "n": pa.array(np.bincount(coded.indices.to_numpy())),
-    }
-    lists = {name: pa.ListArray.from_arrays([0, len(all_)], all_) for name, all_ in listed.items()}
-    return pa.record_batch({"stream": [_pack(stream)], **lists})
-
-
-def _word_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a partition into blocks of whole texts, each ending once it has ``size`` tokens."""
-    tokens, owners, langs = [], [], {}
+class _Block:
+    """Streams that are being read, each with the distinct tokens and languages of its own."""
+
+    def __init__(self) -> None:
+        self.langs: dict[str, int] = {}
+        self.size = 0
+        self._streams, self._spellings, self._owners = [], [], []
+
+    def add(self, tokens: pa.Array, owners: np.ndarray) -> None:
+        stream, spellings, owners = _distinct(tokens, owners)
+        self._streams.append(stream)
+        self._spellings.append(spellings)
+        self._owners.append(owners)
+        self.size += len(stream)
+
+    def rows(self, number: int) -> pa.RecordBatch:
+        """A row per stream, which holds places in the list of words that the first row has."""
+        places, words, owners = _distinct(
+            pa.concat_arrays(self._spellings), np.concatenate(self._owners)
+        )
+        is_word = ~pc.starts_with(words, _STOP).to_numpy(zero_copy_only=False)
+        places = np.where(is_word, np.cumsum(is_word) - 1, GAP)[places]
+        packed, counts = [], np.zeros(is_word.sum(), np.int64)
+        for stream, own in zip(self._streams, self._owners, strict=True):
+            stream, places = places[stream], places[len(own) :]
+            counts += np.bincount(stream[stream != GAP], minlength=len(counts))
+            packed.append(_pack(stream))
+        listed = {
+            "lang": pa.array(list(self.langs), pa.string()).take(owners[is_word]),
+            "word": words.filter(is_word).cast(pa.binary()),
+            "n": counts,
+        }
+        borders = [0] + [len(counts)] * len(packed)
+        lists = {name: pa.ListArray.from_arrays(borders, all_) for name, all_ in listed.items()}
+        return pa.record_batch({"block": [number] * len(packed), "stream": packed, **lists})
+
+
+def _distinct(tokens: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each token's place among the distinct pairs of spelling and language, and those pairs."""
+    spelt = tokens.dictionary_encode()
+    coded = pa.array(spelt.indices.to_numpy().astype(np.int64) << 32 | owners).dictionary_encode()
+    pairs = coded.dictionary.to_numpy()
+    return coded.indices.to_numpy(), spelt.dictionary.take(pairs >> 32), pairs.astype(np.int32)
+
+
+def _word_blocks(counting: Counting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a partition into streams of whole texts, and group those into numbered blocks."""
+    numbers = count(TaskContext.get().partitionId() << 32)
+    block, tokens, owners = _Block(), [], []
     for batch in batches:
         of_texts = iter(batch["lang"].to_pylist())
         for texts in chunks(batch["text"]):
             normal = [text.translate(_NORMAL_FORM) + _STOP for text in texts]
             found = Tokens(normal, _WORDS_AND_STOPS)
-            numbers = [langs.setdefault(next(of_texts), len(langs)) for _ in texts]
+            langs = [block.langs.setdefault(next(of_texts), len(block.langs)) for _ in texts]
             tokens.append(found.spellings())
-            owners.append(np.repeat(np.array(numbers, np.int32), found.counts))
-            if sum(map(len, tokens)) >= size:
-                yield _word_block(tokens, owners, list(langs))
-                tokens, owners, langs = [], [], {}
-    if langs:
-        yield _word_block(tokens, owners, list(langs))
+            owners.append(np.repeat(np.array(langs, np.int32), found.counts))
+            if sum(map(len, tokens)) >= counting.stream_tokens:
+                block.add(pa.concat_arrays(tokens), np.concatenate(owners))
+                tokens, owners = [], []
+            if block.size >= counting.block_tokens:
+                yield block.rows(next(numbers))
+                block = _Block()
+    if tokens:
+        block.add(pa.concat_arrays(tokens), np.concatenate(owners))
+    if block.size:
+        yield block.rows(next(numbers))
 
 
 def _rewritten(blocks: DataFrame, ranks: DataFrame, translate) -> DataFrame:
-    """Bring each block together with its ranks, and replace the stored blocks by the result.
+    """Bring each block together with its ranks, and store the streams that they turn it into.
 
-    An id without a neighbour is left out, one gap stands for many, and a block without pairs ends.
+    An id without a neighbour is left out, one gap stands for many, and a stream without pairs ends.
     """
 
     def rewrite(block: pa.Table, own_ranks: pa.Table) -> pa.Table:
-        ids = np.pad(translate(_unpack(block["stream"][0]), own_ranks), 1, constant_values=GAP)
-        paired = (ids[:-1] != GAP) & (ids[1:] != GAP)
-        needed = np.append(paired, False) | np.append(False, paired)
-        stream = _pack(ids[needed | np.roll(needed, 1)])
-        release_memory()
-        return pa.table({"block": block["block"], "stream": [stream], "n_pairs": [paired.sum()]})
+        streams, sizes = [], []
+        for stream in block["stream"]:
+            ids = np.pad(translate(_unpack(stream), own_ranks), 1, constant_values=GAP)
+            paired = (ids[:-1] != GAP) & (ids[1:] != GAP)
+            needed = np.append(paired, False) | np.append(False, paired)
+            streams.append(_pack(ids[needed | np.roll(needed, 1)]))
+            sizes.append(paired.sum())
+        return pa.table({"stream": streams, "n_pairs": sizes})
 
     # A column of its own, or Spark takes the two sides' keys for one.
     theirs = ranks.withColumnRenamed("block", "asked_by").groupBy("asked_by")
     together = blocks.select("block", "stream").groupBy("block").cogroup(theirs)
-    rewritten = materialize(together.applyInArrow(rewrite, _BLOCK_SCHEMA).where("n_pairs > 0"))
-    discard(blocks)
-    return rewritten
+    streams = together.applyInArrow(rewrite, "stream binary, n_pairs long").where("n_pairs > 0")
+    return materialize(streams.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _word_ids(stream: np.ndarray, ranks: pa.Table) -> np.ndarray:
-    ids = np.full(stream.max(initial=0) + 2, GAP)
-    ids[ranks["place"].to_numpy()] = ranks["id"].to_numpy()
+    places = ranks["place"].to_numpy()
+    ids = np.full(places.max(initial=stream.max()) + 2, GAP)  # A gap finds the last entry.
+    ids[places] = ranks["id"].to_numpy()
     return ids[stream]
 
 
@@ -136,39 +170,38 @@ def _pair_ids(grid: Grid, stream: np.ndarray, ranks: pa.Table) -> np.ndarray:
     return ids
 
 
-def _frequent_pairs(blocks: DataFrame, grid: Grid, counting: Counting) -> DataFrame:
+def _frequent_pairs(blocks: DataFrame, grid: Grid, n_shards: int, min_count: int) -> DataFrame:
     """Each frequent pair's ``tile``, ``cell`` and total ``n``, and the ``blocks`` that have it.
 
-    The first tiles hold much of every block, so the counts are dealt out by cell and not by tile.
+    The first tiles hold much of every stream, so the counts are dealt out by cell and not by tile.
     """
-    n_shards = (blocks.agg(F.sum("n_pairs")).first()[0] or 0) // counting.shard_pairs + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, stream in zip(batch["block"].to_numpy(), batch["stream"], strict=True):
                 (tiles, cells), counts = grid.count(grid.neighbours(_unpack(stream))[1])
                 lots = scramble(scramble(tiles.view(np.uint64)) + cells.astype(np.uint64))
-                order = np.argsort(lots % n_shards, kind="stable")
-                shards, sizes = np.unique((lots % n_shards).view(np.int64), return_counts=True)
+                lots = (lots % n_shards).astype(np.min_scalar_type(n_shards))
+                order = np.argsort(lots, kind="stable")
+                shards, sizes = np.unique(lots.astype(np.int64), return_counts=True)
                 borders = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
                 entries = {"tile": tiles, "cell": cells, "n": counts.astype(np.int32)}
                 yield pa.record_batch(
                     {"shard": shards, "block": np.full(len(shards), block)}
                     | {k: pa.ListArray.from_arrays(borders, v[order]) for k, v in entries.items()}
                 )
-            release_memory()
 
     def add_up(shard: pa.Table) -> pa.Table:
         entries = pa.table({name: pc.list_flatten(shard[name]) for name in ("tile", "cell", "n")})
         pairs = _addresses(entries)
         (tiles, cells), sums = grid.count(pairs, entries["n"].to_numpy())
-        often = sums >= counting.min_count
+        often = sums >= min_count
         frequent = Pairs(tiles[often], cells[often])
         which = grid.look_up(pairs, frequent, np.arange(often.sum()))
         senders = np.repeat(shard["block"].to_numpy(), pc.list_value_length(shard["n"]).to_numpy())
-        which, senders = which[which != GAP], senders[which != GAP]
-        askers = hash_lists(senders[np.argsort(which, kind="stable")], np.bincount(which))
-        release_memory()
+        asked = np.sort((which << 32 | senders)[which != GAP])
+        which, senders = np.divmod(asked[np.diff(asked, prepend=-1) > 0], 1 << 32)
+        askers = hash_lists(senders, np.bincount(which))
         return pa.table([*frequent, sums[often], askers], ["tile", "cell", "n", "blocks"])
 
     dealt = blocks.select("block", "stream").mapInArrow(
@@ -189,10 +222,10 @@ def count_phrases(
     first as ``right``.
     """
     cut = docs.select("lang", "text").mapInArrow(
-        partial(_word_blocks, counting.block_tokens),
-        "stream binary, lang array<string>, word array<binary>, n array<long>",
+        partial(_word_blocks, counting),
+        "block long, stream binary, lang array<string>, word array<binary>, n array<long>",
     )
-    blocks = materialize(cut.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stored = materialize(cut)
     listed = blocks.select("*", F.posexplode("word").alias("place", "spelt")).selectExpr(
         "block", "place", "lang[place] AS lang", "CAST(spelt AS STRING) AS word", "n[place] AS n"
     )
@@ -204,8 +237,14 @@ def count_phrases(
     levels, translate = [phrases], _word_ids
 
     while n_ids and len(levels) < counting.max_words:
-        blocks, grid = _rewritten(blocks, ranks, translate), Grid(n_ids, counting.tile_side)
-        found = materialize(_frequent_pairs(blocks, grid, counting))
+        outdated, stored = stored, _rewritten(blocks, ranks, translate)
+        discard(outdated)
+        n_pairs = stored.agg(F.sum("n_pairs")).first()[0] or 0
+        n_blocks = n_pairs // counting.block_tokens + 1
+        n_shards = n_pairs // counting.shard_pairs + 1
+        blocks = stored.withColumn("block", F.pmod(F.xxhash64("number"), n_blocks))
+        grid = Grid(n_ids, counting.tile_side)
+        found = materialize(_frequent_pairs(blocks, grid, n_shards, counting.min_count))
         phrases, n_ids = numbered(found, "id", F.desc("n"), "tile", "cell")
         ranks = phrases.select(F.explode("blocks").alias("block"), "tile", "cell", "id")
         levels.append(phrases.withColumns(grid.ids()).drop("tile", "cell", "blocks"))

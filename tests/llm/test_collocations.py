@@ -17,6 +17,8 @@ from lanetrust.session import literal_rows
 from tests.llm.corpus import documents, with_clashes
 from tests.support.compare import assert_same_rows, run_sql, tuples
 
+IN_SMALL_PARTS = Counting(5, 5, stream_tokens=1, block_tokens=9000, shard_pairs=900, tile_side=4)
+
 
 def by_counting_all(texts: list[tuple], min_count: int, max_words: int) -> list[dict]:
     f, n = Counter(), Counter()
@@ -63,9 +65,7 @@ def test_ids_beyond_32_bits_keep_their_address(spark):
     assert tuples(rows, "left", "right") == [(5, 2**33 + 7), (10**11 - 1, 5)]
 
 
-@pytest.mark.parametrize(
-    "counting", [Counting(5, 5, block_tokens=1, shard_pairs=900, tile_side=4), Counting(3, 2)]
-)
+@pytest.mark.parametrize("counting", [IN_SMALL_PARTS, Counting(3, 2, stream_tokens=1)])
 def test_collocations_equal_a_plain_count(spark, counting):
     draw = random.Random(3)
     parts = [*"a a a a b b B c Ä ä e f".split(" "), "New York City", "new york", "ad hoc"]
