@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # An update rewrites whole files, so even a day of a very large network is kept in several.
     "spark.sql.files.maxRecordsPerFile": "5000000",
+    # A task that meets only a month or two then writes them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # The jobs share most of their stages; compile each only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
