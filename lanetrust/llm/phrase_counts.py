@@ -6,9 +6,10 @@ pairs are ranked in turn and take the words' place in the streams. Two of them s
 in a phrase of three words, and so on. Whatever is rare becomes a gap, as no phrase is more frequent
 than its parts, so the streams shrink with every word.
 
-No dictionary is broadcast, since those grow with the corpus. Several streams form a block, which
-sends its distinct words or pairs with their counts, and gets the ranks of the frequent ones back.
-So however common a word or a passage is, it makes at most one entry per stream.
+No whole dictionary is broadcast, since those grow with the corpus. Several streams form a block,
+which sends its distinct words or pairs with their counts, and gets the ranks of the frequent ones
+back. So however common a word or a passage is, it makes at most one entry per stream. Only a fixed
+number of the first pairs, which nearly every block would ask for, go to all at once.
 """
 
 from collections.abc import Iterator
@@ -20,11 +21,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetrust.llm.frames import numbered
+from lanetrust.llm.frames import MAX_HOT_KEYS, numbered, share
 from lanetrust.llm.pair_tiles import GAP, Grid, Pairs
 from lanetrust.llm.tokens import Tokens, chunks, hash_lists, scramble
 from lanetrust.session import discard, materialize
@@ -35,17 +36,19 @@ BLANKS = b" \t"
 _STOP = b"."
 _NORMAL_FORM = bytes(_STOP[0] if byte in STOPS else byte for byte in range(256)).lower()
 _WORDS_AND_STOPS = bytes(0 if byte in BLANKS else 1 + (byte in _STOP) for byte in range(256))
+_RANK = ["tile", "cell", "id"]
 
 
 @dataclass(frozen=True)
 class Counting:
-    """Only the first two settings change the result; the others bound a task's memory."""
+    """Only the first two settings change the result; the others bound memory."""
 
     min_count: int = 30
     max_words: int = 4
     stream_tokens: int = 1 << 20
     block_tokens: int = 1 << 23
     shard_pairs: int = 1 << 20
+    broadcast_pairs: int = MAX_HOT_KEYS
     tile_side: int = 256
 
 
@@ -163,7 +166,8 @@ def _addresses(rows: pa.Table) -> Pairs:
     return Pairs(rows["tile"].to_numpy(), rows["cell"].to_numpy())
 
 
-def _pair_ids(grid: Grid, stream: np.ndarray, ranks: pa.Table) -> np.ndarray:
+def _pair_ids(grid: Grid, first: Broadcast, stream: np.ndarray, others: pa.Table) -> np.ndarray:
+    ranks = pa.concat_tables([first.value, others.select(_RANK)], promote_options="default")
     starts, pairs = grid.neighbours(stream)
     ids = np.full(len(stream), GAP)
     ids[starts] = grid.look_up(pairs, _addresses(ranks), ranks["id"].to_numpy())
@@ -246,7 +250,10 @@ def count_phrases(
         grid = Grid(n_ids, counting.tile_side)
         found = materialize(_frequent_pairs(blocks, grid, n_shards, counting.min_count))
         phrases, n_ids = numbered(found, "id", F.desc("n"), "tile", "cell")
-        ranks = phrases.select(F.explode("blocks").alias("block"), "tile", "cell", "id")
         levels.append(phrases.withColumns(grid.ids()).drop("tile", "cell", "blocks"))
-        translate = partial(_pair_ids, grid)
+        if len(levels) < counting.max_words:
+            is_first = F.col("id") < counting.broadcast_pairs
+            first = share(docs.sparkSession, phrases.where(is_first).select(_RANK).toArrow())
+            ranks = phrases.where(~is_first).select(F.explode("blocks").alias("block"), *_RANK)
+            translate = partial(_pair_ids, grid, first)
     return counted.groupBy("lang").agg(summed), levels

@@ -17,7 +17,9 @@ from lanetrust.session import literal_rows
 from tests.llm.corpus import documents, with_clashes
 from tests.support.compare import assert_same_rows, run_sql, tuples
 
-IN_SMALL_PARTS = Counting(5, 5, stream_tokens=1, block_tokens=9000, shard_pairs=900, tile_side=4)
+IN_SMALL_PARTS = Counting(
+    5, 5, stream_tokens=1, block_tokens=9000, shard_pairs=900, broadcast_pairs=50, tile_side=4
+)
 
 
 def by_counting_all(texts: list[tuple], min_count: int, max_words: int) -> list[dict]:
