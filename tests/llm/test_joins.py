@@ -105,6 +105,7 @@ def chat_digests(spark: SparkSession, folder: str):
         queries.document_quality,
         queries.benchmark_contamination,
         queries.page_texts,
+        queries.source_mix,
         queries.near_duplicate_groups,
         chat_digests,
     ],
