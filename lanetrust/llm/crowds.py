@@ -3,9 +3,9 @@
 The members of a cell, which has a bounded size, are compared on small parity sketches. These rule
 out no similar pair and few others pass them, so candidates are not many more than links.
 
-A MinHash bucket that fits into a cell thus loses nothing. A larger one can be sorted by further
-hashes and cut into cells. The more similar two members are, the longer these hashes agree, and
-every band gives them another chance to share a cell.
+A MinHash bucket that fits into a cell thus loses nothing. A larger one is first sorted by further
+hashes and cut into cells, which finds most links at a cost that grows like the bucket. The groups
+that are still apart then meet block by block, which finds all others.
 """
 
 from collections.abc import Callable
@@ -20,7 +20,7 @@ from lanetrust.llm.minhash import signatures
 from lanetrust.llm.tokens import scramble, struct_of
 
 CELL_MEMBERS = 2048
-"""With ``MAX_SKETCH_BITS``, the bound on a cell's memory, and on a member's work per band."""
+"""With ``MAX_SKETCH_BITS``, the bound on a cell's memory. Neither changes a result."""
 MAX_SKETCH_BITS = 1 << 16
 
 _FURTHER_BINS = 256
@@ -83,6 +83,32 @@ def cut_into_cells(members: DataFrame, sets: DataFrame) -> DataFrame:
     return placed.withColumn("bucket", cell).select(members.columns)
 
 
+def covering_cells(members: DataFrame) -> DataFrame:
+    """Copy rows into cells so that any two of one ``bucket`` and different components share one.
+
+    A bucket is sorted by ``component_id`` and cut into blocks of half a cell. A member meets only
+    the blocks that hold another component, so a group of any size is never held against itself.
+    """
+
+    def with_ends(rows: DataFrame, key: str) -> DataFrame:
+        ends = F.min("rank").alias(f"{key}_first"), F.max("rank").alias(f"{key}_last")
+        return with_group_totals(rows, key, *ends, spread_by="doc_id")
+
+    def block(rank: str) -> str:
+        return f"({rank} - bucket_first) DIV {CELL_MEMBERS // 2}"
+
+    def blocks(first: str, last: str) -> Column:
+        return F.expr(f"if({first} <= {last}, sequence({block(first)}, {block(last)}), array())")
+
+    ranked, _ = numbered(members, "rank", "bucket", "component_id", "doc_id")
+    placed = ranked.withColumn("party", F.struct("bucket", "component_id"))
+    placed = with_ends(with_ends(placed, "party"), "bucket")
+    others = blocks("bucket_first", "party_first - 1"), blocks("party_last + 1", "bucket_last")
+    met = placed.withColumn("other", F.explode(F.array_union(*others)))
+    cell = F.xxhash64("bucket", F.sort_array(F.array(F.expr(block("rank")), "other")))
+    return met.withColumn("bucket", cell).select(members.columns)
+
+
 def cell_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs across components, from each ``doc_id`` with ``component_id`` and small ``bucket``."""
 

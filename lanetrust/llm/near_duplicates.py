@@ -7,7 +7,8 @@ but not its hub. So in buckets that still span several groups, members of differ
 compared on sketches that miss no link. 4. A bucket that is too large for that goes through an exact
 filter on its rare shingles, which pairs a document with a bounded number of others per shingle. 5.
 Members of such a bucket whose rarest shingles are still common are a crowd. Those are split by
-further hashes and compared as in step 3, so that no bucket costs the square of its size.
+further hashes and compared as in step 3. 6. The sketches of those that are still in different groups
+meet in blocks, so that the split loses no link.
 
 Only candidates are shingled a second time; of other documents nothing but a sketch is stored.
 """
@@ -175,6 +176,18 @@ def _each_once(candidates: DataFrame) -> DataFrame:
     return pairs.agg(F.min(F.struct(*candidates.columns)).alias("pair")).select("pair.*")
 
 
+def _group_edges(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return _confirmed(_each_once(candidates), sets, percent).select("component_id", "hub_component")
+
+
+def _completed(edges: DataFrame, crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add every link between members of a bucket's crowd that the ``edges`` leave apart."""
+    edges = materialize(edges)
+    regrouped = merge_components(crowd, connected_components(edges), spread_by="doc_id")
+    candidates = crowds.cell_candidates(crowds.covering_cells(regrouped), sets, percent)
+    return edges.union(_group_edges(candidates, sets, percent))
+
+
 def _bridges(buckets: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Edges between those ``groups`` that have a link which no star proposed.
 
@@ -185,19 +198,20 @@ def _bridges(buckets: DataFrame, sets: DataFrame, groups: DataFrame, percent: in
     member = ["doc_id", "component_id", "bucket"]
     divided = materialize(_spanning(members, "bucket").select(*member, "holders", "lowest"))
     fits = F.col("holders") <= crowds.CELL_MEMBERS
-    small, large, candidates = divided.where(fits).select(member), divided.where(~fits), []
+    small, large = divided.where(fits).select(member), divided.where(~fits)
+    candidates, crowd = [], None
     if not large.isEmpty():
         circles = large.selectExpr("doc_id", "component_id", "lowest AS circle").distinct()
         rare = materialize(_rare_shingles(sets.join(circles, "doc_id"), percent))
         rare = materialize(_with_contest(rare))
         candidates.append(_missed_candidates(rare.where("NOT crowded"), percent))
-        if not (crowd := rare.where("crowded")).isEmpty():
-            in_crowd = only_ids(large.select(member), crowd), only_ids(sets, crowd)
-            small = small.union(crowds.cut_into_cells(*in_crowd))
+        if not (crowded := rare.where("crowded")).isEmpty():
+            crowd = only_ids(large.select(member), crowded), only_ids(sets, crowded)
+            small = small.union(crowds.cut_into_cells(*crowd))
     unsettled = only_ids(sets, divided)
     candidates.append(crowds.cell_candidates(small, unsettled, percent))
-    links = _confirmed(_each_once(union_all(candidates)), unsettled, percent)
-    return links.select("component_id", "hub_component")
+    edges = _group_edges(union_all(candidates), unsettled, percent)
+    return _completed(edges, *crowd, percent) if crowd else edges
 
 
 def group_near_duplicates(

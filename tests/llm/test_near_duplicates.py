@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -134,14 +135,31 @@ def test_candidates_among_filled_forms_grow_no_faster_than_the_forms(spark, monk
         assert stars < MinHash.bands * count and bridges < 2 * count
 
 
-def test_a_crowd_that_is_cut_into_small_cells_keeps_its_links(spark, monkeypatch):
+def test_a_crowd_that_is_cut_into_small_cells_keeps_all_its_links(spark, monkeypatch):
     monkeypatch.setattr(crowds, "CELL_MEMBERS", 16)
     monkeypatch.setattr(near_duplicates, "MAX_HUBS", 0)
+    # Further hashes that tell nothing, so that the first cut parts similar forms.
+    monkeypatch.setattr(crowds, "_ORDER_BINS", 0)
     texts, expected = filled_forms(500)
     found = group_near_duplicates(documents(spark, texts), MinHash(shingle_words=2))
-    dropped = {doc_id for (doc_id,) in tuples(found.where("NOT kept"), "doc_id")}
-    copies = {doc_id for doc_id, group in enumerate(expected) if group != doc_id}
-    assert dropped <= copies and len(dropped) >= 0.9 * len(copies) > 10
+    assert len(set(expected)) < 490
+    assert tuples(found, "doc_id", "component_id") == list(enumerate(expected))
+
+
+def test_covering_cells_part_no_two_components_and_hardly_copy_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "CELL_MEMBERS", 8)
+    components = {1: [0, 1, 1, *[2] * 400, 3, 4], 2: list(range(21)), 3: [5] * 30}
+    rows = [(n, part, bucket) for bucket, own in components.items() for n, part in enumerate(own)]
+    members = literal_rows(spark, rows, "doc_id long, component_id long, bucket long")
+    copied = crowds.covering_cells(members.selectExpr("*", "bucket AS origin"))
+    cells = defaultdict(list)
+    for cell, *member in tuples(copied, "bucket", "doc_id", "component_id", "origin"):
+        cells[cell].append(tuple(member))
+    met = {pair for cell in cells.values() for pair in combinations(sorted(cell), 2)}
+    assert met >= {(a, b) for a, b in combinations(rows, 2) if a[2] == b[2] and a[1] != b[1]}
+    assert max(map(len, cells.values())) == 8
+    copies = Counter(member[2] for cell in cells.values() for member in cell)
+    assert copies[1] < 5 * len(components[1]) and not copies[3]
 
 
 @given(*[st.sets(st.integers(0, 200), min_size=1)] * 2, st.integers(0, 400), st.integers(1, 100))
