@@ -24,6 +24,7 @@ from lanetrust.plans import (
     correct,
     guard,
     ingest,
+    late_lines,
     master,
     preflight,
     publish,
@@ -38,7 +39,7 @@ from lanetrust.session import build_session, intermediates
 from lanetrust.settings import Settings
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
-from lanetrust.streaming import files
+from lanetrust.streaming import corrections, files
 from lanetrust.streaming.runner import Feed
 
 OK, FAILURE, STOPPED = 0, 1, 3
@@ -146,6 +147,21 @@ def _correct(call: _Call) -> int:
     return OK
 
 
+def _follow(call: _Call) -> int:
+    """Apply late reading lines as a stream, so that each hour keeps the best one so far."""
+    feed = Feed(call.args.lines, interval=call.args.interval)
+    corrections.follow_late_lines(feed, call.warehouse, call.settings).awaitTermination()
+    corrected = late_lines.corrected_facts(call.warehouse, call.settings)
+    _show(corrected.groupBy("month_key", "entity_type", "change").count())
+    return OK
+
+
+def _undo(call: _Call) -> int:
+    """Take back what the followed late lines did to some months."""
+    print(*late_lines.undo_late_lines(call.warehouse, call.months, call.settings), sep="\n")
+    return OK
+
+
 def _score(call: _Call) -> int:
     """Score the stored quality features for anomalies."""
     chosen = {name: getattr(call.args, name) for name in ("name", "threshold_mode", "min_rows")}
@@ -256,8 +272,11 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--database", help="for the marts' views; default: the folder's name")
         if "warehouse" in folders and run not in (_audit, _recover, _compact):
             own.add_argument("--settings", help="a TOML file")
-            if run is not _watch:
-                own.add_argument("--months", nargs="+", help="2024_03, 2024_01..2024_06 or 2024")
+            if run in (_watch, _follow):
+                own.add_argument("--interval", help="keep watching, such as '10 minutes'")
+            else:
+                forms = "2024_03, 2024_01..2024_06 or 2024"
+                own.add_argument("--months", nargs="+", required=run is _undo, help=forms)
         return own
 
     both = ("landing", "warehouse")
@@ -269,6 +288,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_preflight, "warehouse")
     command(_build, "warehouse")
     command(_correct, "lines", "warehouse")
+    command(_follow, "lines", "warehouse")
+    command(_undo, "warehouse")
     scoring = command(_score, "warehouse")
     scoring.add_argument("--run-id", help="score this run instead of each month's latest")
     scoring.add_argument("--model-name", dest="name")
@@ -279,7 +300,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_rebuild, "warehouse")
     command(_update, *both)
-    command(_watch, *both).add_argument("--interval", help="keep watching, such as '10 minutes'")
+    command(_watch, *both)
     command(_publish, "warehouse")
     command(_audit, "warehouse")
     command(_recover, "warehouse")

@@ -46,7 +46,8 @@ def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str,
 
     The wide hours are computed once and written down in the order of their days. Every table is a
     projection of them, so the writes run side by side, shuffle no rows and make few files. The
-    network's dimensions are stored too, unless the warehouse has its own.
+    network's dimensions are stored too, unless the warehouse has its own. Late lines that were
+    applied to these months are forgotten with the facts that they corrected.
     """
     spark, months, settings = warehouse.spark, list(runs), network.settings
 
@@ -62,6 +63,9 @@ def write_star_schema(warehouse: Warehouse, network: Network, runs: Mapping[str,
             partial(prepare_dimensions, draft, months, settings),
             *(partial(draft.replace, table, network.read(table)) for table in absent),
         )
+        for table in (*tables.LATE_LINES.values(), *map(tables.journal_of, tables.FACTS)):
+            if draft.has(table):
+                draft.clear(table, months)
         now = datetime.now(UTC)
         concurrently(
             spark,
@@ -125,7 +129,7 @@ def with_runs(rows: DataFrame, runs: Mapping[str, Run]) -> DataFrame:
     return rows.join(F.broadcast(run_of_month), "month_key")
 
 
-def stamped(rows: DataFrame, time: datetime) -> DataFrame:
+def stamped(rows: DataFrame, time: datetime | None) -> DataFrame:
     """Set whichever audit times a table has."""
     audit_times = ("created_at", "updated_at", "calculated_at")
     return rows.withColumns(dict.fromkeys(audit_times, F.lit(time)))

@@ -267,6 +267,20 @@ FACT_QUALITY = _fact_table(
     "hist_cor decimal(12,6), source_layout string",
     ("det_id15", "ts_utc"),
 )
+FACTS = (FACT_DETECTOR, FACT_MQ, FACT_QUALITY)
+LATE_LINES = {
+    kind: Table(f"late_{table.name}", table.schema, kind.slot, _BY_MONTH, kind.date, kind.key)
+    for kind, table in READINGS.items()
+}
+"""The best line of each local hour among those that came after its month was built."""
+
+
+def journal_of(facts: Table) -> Table:
+    """The table that keeps the facts which late lines have replaced. It lies like the facts."""
+    named = replace(facts, name=f"{facts.name}_journal")
+    return named.plus("was_stored boolean, applied string")
+
+
 QA_HISTORY = Table(
     "qa_history",
     "det_id15 bigint, ts_utc timestamp, run_id string, row_count int, "
