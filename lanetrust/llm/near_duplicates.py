@@ -7,8 +7,8 @@ but not its hub. So in buckets that still span several groups, members of differ
 compared on sketches that miss no link. 4. A bucket that is too large for that goes through an exact
 filter on its rare shingles, which pairs a document with a bounded number of others per shingle. 5.
 Members of such a bucket whose rarest shingles are still common are a crowd. Those are split by
-further hashes and compared as in step 3. 6. The sketches of those that are still in different groups
-meet in blocks, so that the split loses no link.
+further hashes and compared as in step 3. 6. The sketches of those that are still in different
+groups meet in blocks, so that the split loses no link.
 
 Only candidates are shingled a second time; of other documents nothing but a sketch is stored.
 """
