@@ -150,12 +150,22 @@ def _correct(call: _Call) -> int:
 def _follow(call: _Call) -> int:
     """Apply late reading lines as a stream, so that each hour keeps the best one so far."""
     feed = Feed(call.args.lines, interval=call.args.interval)
-    corrections.follow_late_lines(feed, call.warehouse, call.settings).awaitTermination()
+    if feed.interval:
+        every = call.args.derive_every
+        corrections.follow_late_lines(feed, call.warehouse, call.settings, every).awaitTermination()
+    else:
+        corrections.catch_up(feed, call.warehouse, call.settings)
     corrected = late_lines.corrected_facts(call.warehouse, call.settings)
     _show(corrected.groupBy("month_key", "entity_type", "change").count())
     return OK
 
 
+def _derive(call: _Call) -> int:
+    """Derive the values and marts of the months whose facts a stream has left ahead of them."""
+    print(*correct.derive_stale(call.warehouse, call.months, call.settings), sep="\n")
+    return OK
+
+
 def _undo(call: _Call) -> int:
     """Take back what the followed late lines did to some months."""
     print(*late_lines.undo_late_lines(call.warehouse, call.months, call.settings), sep="\n")
@@ -288,7 +298,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_preflight, "warehouse")
     command(_build, "warehouse")
     command(_correct, "lines", "warehouse")
-    command(_follow, "lines", "warehouse")
+    command(_follow, "lines", "warehouse").add_argument(
+        "--derive-every", type=int, default=1, help="with an interval: batches to one derivation"
+    )
+    command(_derive, "warehouse")
     command(_undo, "warehouse")
     scoring = command(_score, "warehouse")
     scoring.add_argument("--run-id", help="score this run instead of each month's latest")

@@ -120,6 +120,8 @@ def write_indicators(
     writes = (partial(warehouse.replace, table, rows, months) for table, rows in contents.items())
     concurrently(warehouse.spark, *writes)
     warehouse.clear(tables.ANOMALY_SCORES, months)
+    if warehouse.has(tables.STALE_MONTHS):
+        warehouse.clear(tables.STALE_MONTHS, months)
 
 
 def with_runs(rows: DataFrame, runs: Mapping[str, Run]) -> DataFrame:

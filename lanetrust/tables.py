@@ -273,6 +273,8 @@ LATE_LINES = {
     for kind, table in READINGS.items()
 }
 """The best line of each local hour among those that came after its month was built."""
+STALE_MONTHS = Table("stale_months", "month_key string, changed_at timestamp", _BY_MONTH, _BY_MONTH)
+"""The months whose facts are ahead of their features, values and marts."""
 
 
 def journal_of(facts: Table) -> Table:
