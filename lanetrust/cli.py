@@ -210,8 +210,8 @@ def _watch(call: _Call) -> int:
     """Ingest files as a stream and refresh the months that they touch."""
     if not call.args.interval:
         return _refreshed(files.catch_up(call.args.landing, call.warehouse, call.settings))
-    feed = Feed(call.args.landing, interval=call.args.interval)
-    files.watch_landing(feed, call.warehouse, call.settings).awaitTermination()
+    feed, recent = Feed(call.args.landing, interval=call.args.interval), call.args.recent_months
+    files.watch_landing(feed, call.warehouse, call.settings, recent).awaitTermination()
     return OK
 
 
@@ -313,7 +313,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_rebuild, "warehouse")
     command(_update, *both)
-    command(_watch, *both)
+    command(_watch, *both).add_argument(
+        "--recent-months", type=int, help="with an interval: list older months only in turn"
+    )
     command(_publish, "warehouse")
     command(_audit, "warehouse")
     command(_recover, "warehouse")

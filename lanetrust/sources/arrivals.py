@@ -6,6 +6,10 @@ in a month becomes that month's next entry in a journal, and an offset says how
 month has. So a batch that is replayed has the same files, and no clock has to be trusted.
 
 The driver holds the names of one month at a time, and of the other months only a digest.
+
+With ``recent_months``, the listings of a trigger no longer grow with the history. It takes that
+many of the latest months, as many older ones in turn, and any month that is new or has a backlog. A
+file for an old month is then found some triggers later, but it is never missed.
 """
 
 import hashlib
@@ -32,8 +36,12 @@ _ENTRY_NAME = re.compile(rf"({MONTH_PATTERN})\.\d+\.json")
 
 
 class ArrivalReader(DataSourceStreamReader):
-    def __init__(self, landing: str, journal: str, files_per_batch: int):
+    def __init__(
+        self, landing: str, journal: str, files_per_batch: int, recent_months: int | None = None
+    ):
         self._landing, self._journal, self._files_per_batch = landing, journal, files_per_batch
+        self._recent_months = recent_months
+        # The digests of the months without a backlog, the one that was listed longest ago first.
         self._settled: dict[str, bytes] = {}
 
     @cached_property
@@ -54,7 +62,8 @@ class ArrivalReader(DataSourceStreamReader):
         folders = (f"{self._landing}/{month}/{kind}" for kind in _KIND_NAMES)
         listed = sorted(file for folder in folders for file in files_in(folder))
         digest = hashlib.sha256(json.dumps(listed).encode()).digest()
-        if self._settled.get(month) == digest:
+        if self._settled.pop(month, None) == digest:
+            self._settled[month] = digest
             return 0
         news = sorted({*listed}.difference(self._reported(month, 0, self._entries[month])))
         if news:
@@ -65,14 +74,23 @@ class ArrivalReader(DataSourceStreamReader):
             self._settled[month] = digest
         return min(len(news), room)
 
+    def _due_months(self) -> list[str]:
+        names = list_folders(self._landing)
+        months = sorted(name for name in names if re.fullmatch(MONTH_PATTERN, name))
+        if self._recent_months is None:
+            return months
+        older = {*months[: -self._recent_months]}
+        in_turn = [month for month in self._settled if month in older]
+        return sorted({*months}.difference(in_turn[self._recent_months :]))
+
     def initialOffset(self) -> Offset:
         return {}
 
     def latestOffset(self) -> Offset:
         room = self._files_per_batch
-        for name in sorted(list_folders(self._landing)):
-            if room and re.fullmatch(MONTH_PATTERN, name):
-                room -= self._report_news(name, room)
+        for month in self._due_months():
+            if room:
+                room -= self._report_news(month, room)
         return dict(sorted(self._entries.items()))
 
     def partitions(self, start: Offset, end: Offset) -> list[InputPartition]:
@@ -94,11 +112,17 @@ class LandingSource(DataSource):
 
     def streamReader(self, schema) -> ArrivalReader:
         options = self.options
-        return ArrivalReader(options["path"], options["journal"], int(options["filesPerBatch"]))
+        files = int(options["filesPerBatch"])
+        recent = int(options["recentMonths"]) if "recentMonths" in options else None
+        return ArrivalReader(options["path"], options["journal"], files, recent)
 
 
 def stream_files(
-    spark: SparkSession, landing: str, journal: str, files_per_batch: int
+    spark: SparkSession,
+    landing: str,
+    journal: str,
+    files_per_batch: int,
+    recent_months: int | None = None,
 ) -> DataFrame:
     """The files as they arrive. ``landing.as_deliveries`` completes each batch of them.
 
@@ -106,10 +130,13 @@ def stream_files(
     """
     if files_per_batch < 1:
         raise ValueError("a batch needs room for a file")
+    if recent_months is not None and recent_months < 1:
+        raise ValueError("a trigger must list at least the latest month")
     spark.dataSource.register(LandingSource)
     return spark.readStream.load(
         Folder(spark, landing).address,
         LandingSource.name(),
         journal=Folder(spark, journal).address,
         filesPerBatch=files_per_batch,
+        **({"recentMonths": recent_months} if recent_months else {}),
     )

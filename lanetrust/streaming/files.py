@@ -43,7 +43,10 @@ def _ingest_arrivals(
 
 
 def watch_landing(
-    feed: Feed, warehouse: Warehouse, settings: Settings = Settings()
+    feed: Feed,
+    warehouse: Warehouse,
+    settings: Settings = Settings(),
+    recent_months: int | None = None,
 ) -> StreamingQuery:
     """Ingest files as they arrive in the feed's landing folder, until the stream is stopped.
 
@@ -53,6 +56,8 @@ def watch_landing(
 
     A feed with an interval also refreshes the changed months after every batch. One without leaves
     them pending, and starts each batch as soon as it can; ``catch_up`` ends it with the backlog.
+
+    Each trigger lists all months, or only the latest ``recent_months`` and the others in turn.
     """
 
     def ingest_batch(files: DataFrame, _: int) -> None:
@@ -62,7 +67,7 @@ def watch_landing(
         compact_logs(warehouse)
 
     journal = f"{checkpoint_of(warehouse, _NAME)}/journal"
-    files = stream_files(warehouse.spark, feed.folder, journal, feed.files_per_batch)
+    files = stream_files(warehouse.spark, feed.folder, journal, feed.files_per_batch, recent_months)
     paced = replace(feed, interval=feed.interval or _AT_ONCE)
     return start(files.writeStream.foreachBatch(ingest_batch), paced, warehouse, _NAME)
 
