@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from lanetrust import tables
 from lanetrust.operators import journal
-from lanetrust.plans import build
+from lanetrust.operators.sieve import sieve
+from lanetrust.plans import build, correct
 from lanetrust.session import materialize
 from tests.support.compare import tuples
-from tests.support.rows import utc
+from tests.support.rows import frame, utc
 
 FACTS = tables.FACT_DETECTOR
 
@@ -45,3 +46,22 @@ def test_revising_facts_broadcasts_none_of_them(spark, warehouse, plan_of):
     rows, recorded = journal.revised(stored, entries, changes, FACTS.key, utc("2024-05-01"))
     assert "Broadcast" not in plan_of(rows) + plan_of(recorded)
     assert tuples(rows.groupBy("flow_q").count(), "flow_q", "count") == [(1, 192), (2, 48)]
+
+
+@pytest.mark.parametrize(("words", "at_most"), [(1, 5002), (64, 400), (1 << 20, 110)])
+def test_a_sieve_loses_no_match_however_full_it_is(spark, words, at_most):
+    rows = spark.range(-2, 5000).selectExpr("nullif(greatest(id, -1), -1) AS key")
+    keys = rows.where("key IS NULL OR key % 50 = 0").selectExpr("CAST(key AS INT) AS key")
+    possible, others = ([row.key for row in part.collect()] for part in sieve(rows, keys, words))
+    assert {None, *range(0, 5000, 50)} <= {*possible} and len(possible) <= at_most
+    assert len(possible) + len(others) == 5002 and not {*possible} & {*others}
+
+
+def test_changed_hours_are_not_broadcast_to_their_values(spark, warehouse, plan_of):
+    hour = {"entity_type": "detector", "ts_utc": utc("2024-03-02"), "month_key": "2024_03"}
+    values = frame(spark, tables.SCORED_VALUES, [hour | {"entity_id": n} for n in (1, 2, None)])
+    warehouse.replace(tables.SCORED_VALUES, values)
+    change = values.where("entity_id = 1").selectExpr("*", "'updated' AS change")
+    report = correct.values_by_change(warehouse, materialize(change.union(change)))
+    assert not re.search(r"BroadcastHashJoin .*entity_id", plan_of(report))
+    assert tuples(report, "change", "n_rows") == [("kept", 2), ("updated", 1)]
