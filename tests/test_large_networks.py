@@ -3,19 +3,44 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lanetrust import tables
+from lanetrust.layouts import OLD_DETECTORS
 from lanetrust.operators import journal
 from lanetrust.operators.sieve import sieve
 from lanetrust.plans import build, correct
 from lanetrust.session import materialize
+from lanetrust.sources.dataset import Dataset
+from lanetrust.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 from tests.support.rows import frame, utc
 
 FACTS = tables.FACT_DETECTOR
 
 
+@pytest.fixture
+def plain(spark):
+    """A session that sorts before it writes, and has no idle cores to split small inputs for."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The frame of each Parquet write, by its path."""
+
+    def noted(self, path, parquet=DataFrameWriter.parquet):
+        frames[path] = self._df
+        parquet(self, path)
+
+    frames = {}
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return frames
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows: DataFrame) -> str:
@@ -65,3 +90,24 @@ def test_changed_hours_are_not_broadcast_to_their_values(spark, warehouse, plan_
     report = correct.values_by_change(warehouse, materialize(change.union(change)))
     assert not re.search(r"BroadcastHashJoin .*entity_id", plan_of(report))
     assert tuples(report, "change", "n_rows") == [("kept", 2), ("updated", 1)]
+
+
+def test_readings_are_split_finely_and_the_callers_session_stays_as_it_is(plain, tmp_path):
+    table, settings = tables.READINGS[OLD_DETECTORS], plain.conf.getAll
+    ids = plain.range(1_500_000, numPartitions=4).selectExpr("xxhash64(id) AS line_id")
+    ids.write.parquet(f"{tmp_path}/{table.name}.parquet")
+    lines = Dataset(plain, str(tmp_path)).read(table)
+    assert lines.rdd.getNumPartitions() == 4 and lines.count() == 1_500_000
+    assert lines.sparkSession is plain and plain.conf.getAll == settings
+
+
+def test_months_of_values_are_written_side_by_side_in_any_session(plain, tmp_path, written):
+    warehouse, table = Warehouse(plain, str(tmp_path)), tables.SCORED_VALUES
+    months = [f"2024_{n:02d}" for n in range(1, 13)]
+    for zone in ("Asia/Tokyo", "UTC"):
+        plain.conf.set("spark.sql.session.timeZone", zone)
+        warehouse.replace(table, frame(plain, table, [{"month_key": month} for month in months]))
+        used = written.popitem()[1].sparkSession.conf
+        assert int(used.get("spark.sql.maxConcurrentOutputFileWriters")) >= len(months)
+        assert used.get("spark.sql.session.timeZone") == zone
+    assert warehouse.months(table) == months
