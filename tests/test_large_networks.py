@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from lanetrust import tables
+from lanetrust import tables, tasks
 from lanetrust.layouts import OLD_DETECTORS
 from lanetrust.operators import journal
 from lanetrust.operators.sieve import sieve
-from lanetrust.plans import build, correct
+from lanetrust.plans import build, correct, storing
 from lanetrust.session import materialize
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
@@ -111,3 +111,34 @@ def test_months_of_values_are_written_side_by_side_in_any_session(plain, tmp_pat
         assert int(used.get("spark.sql.maxConcurrentOutputFileWriters")) >= len(months)
         assert used.get("spark.sql.session.timeZone") == zone
     assert warehouse.months(table) == months
+
+
+def test_a_large_merge_shuffles_only_the_hours_that_it_may_change(spark, warehouse, monkeypatch):
+    def counted(stored, *more, merge=storing.merge):
+        merged.append(stored.count())
+        return merge(stored, *more)
+
+    merged, files = [], []
+    warehouse.replace(FACTS, flows(spark, range(1000), 0))
+    monkeypatch.setattr(storing, "merge", counted)
+    monkeypatch.setattr(storing, "tasks_for", lambda _: 2)
+    monkeypatch.setattr(storing, "_MAX_SCATTER", 0.5)
+    for flow in (999, 998):
+        late = flows(spark, range(flow, 1001), flow)
+        build.merge_facts(warehouse, FACTS, late, utc("2024-05-01"))
+        stored = warehouse.read(FACTS)
+        counts = stored.groupBy("flow_q").count()
+        assert tuples(counts, "flow_q", "count") == [(0, 24 * flow), (flow, 24 * (1001 - flow))]
+        files.append(len(stored.inputFiles()))
+    assert merged == [24, 72] and files == [2, 1]
+
+
+def test_tasks_are_counted_by_the_files_that_a_frame_reads(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "50% of a+b"
+    spark.range(2, numPartitions=2).write.parquet(str(folder))
+    first, second = folder.glob("*.parquet")
+    monkeypatch.setattr(tasks, "TASK_BYTES", 1)
+    assert tasks.tasks_for(spark.read.parquet(str(first))) == first.stat().st_size
+    both = first.stat().st_size + second.stat().st_size
+    assert tasks.tasks_for(spark.read.parquet(str(folder))) == both
+    assert tasks.tasks_for(spark.range(2)) == 0
