@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from lanetrust.functions import calendar
 from lanetrust.months import first_day
+from lanetrust.operators.sieve import sieve
 from lanetrust.session import literal_rows, union_all
 from lanetrust.tables import Table
 
+_HOUR_MICROS = 3_600_000_000
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -41,35 +44,88 @@ def _all_set(columns: Sequence[str]) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 
+def _time_in(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """The instant in a key that has one beside other columns."""
+    types = dict(rows.dtypes)
+    return next((name for name in key if len(key) > 1 and types[name] == "timestamp"), None)
+
+
+def _in_spans(rows: DataFrame, time: str) -> DataFrame:
+    """Split an instant into one of 64 hours, as the bit ``_hour``, and a span that takes its name.
+
+    The span keeps any fraction of an hour, so different instants never come out the same.
+    """
+    micros = f"unix_micros({time})"
+    hour = f"(pmod({micros}, {64 * _HOUR_MICROS}) DIV {_HOUR_MICROS})"
+    parts = {"_hour": f"shiftleft(1L, int({hour}))", time: f"{micros} - {hour} * {_HOUR_MICROS}"}
+    return rows.withColumns({name: F.expr(sql) for name, sql in parts.items()})
+
+
+def _hourly_orphans(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
+    """A foreign key into another hourly table. Only spans that lack an hour there move as rows."""
+    columns, time = list(key.columns), _time_in(rows, key.columns)
+    own = _in_spans(rows.select(columns).where(_all_set(columns)), time)
+    known = _in_spans(parent.select(*(key.parent_columns or columns)).toDF(*columns), time)
+    wanted, found = (
+        side.groupBy(columns).agg(F.bit_or("_hour").alias(name))
+        for side, name in ((own, "_wanted"), (known, "_found"))
+    )
+    gaps = (
+        wanted.join(found.hint("merge"), columns, "left")
+        .selectExpr(*columns, "_wanted & ~coalesce(_found, 0L) AS _absent")
+        .where("_absent != 0")
+    )
+    suspects, _ = sieve(own, gaps.select(columns))
+    orphans = suspects.join(gaps.hint("merge"), columns).where("(_hour & _absent) != 0")
+    both = [rows.selectExpr("count(*) AS n_rows"), orphans.selectExpr("count(*) AS violations")]
+    return union_all(both).select(
+        F.sum("n_rows").alias("n_rows"),
+        F.lit(key.rule).alias("rule"),
+        F.sum("violations").alias("violations"),
+    )
+
+
 def _table_violations(
     rows: DataFrame, rules: Constraints, read: Callable[[Table], DataFrame]
 ) -> DataFrame:
     """A table's rules from one scan, if it has one key and that holds all its foreign keys.
 
-    Rows are counted per key before any join, so a frequent key is joined once.
+    Rows are counted per key before any join, so a frequent key is joined once. The hours of a key
+    are gathered as bits where they are read, so one row stands for up to 64 in the shuffle. Foreign
+    keys on the hour itself then take a scan of their own.
     """
     key = rules.primary_key or rules.unique
-    beyond_key = {each.rule for each in rules.foreign_keys if not set(each.columns) <= set(key)}
+    time = _time_in(rows, key)
+    beyond_key = {each.rule for each in rules.foreign_keys if {*each.columns} - ({*key} - {time})}
     outside = [foreign for foreign in rules.foreign_keys if key and foreign.rule in beyond_key]
     second_key = rules.unique if rules.primary_key else ()
     if outside or second_key:
         inside = [foreign for foreign in rules.foreign_keys if foreign not in outside]
         first = replace(rules, foreign_keys=inside, unique=() if second_key else rules.unique)
-        rest = Constraints(unique=second_key, foreign_keys=outside)
-        return union_all(_table_violations(rows, part, read) for part in (first, rest))
+        parts, named = [_table_violations(rows, first, read)], [each.rule for each in outside]
+        for each in [alone for alone in outside if named.count(alone.rule) == 1]:
+            if each.parent.sliced_by and _time_in(rows, each.columns):
+                parts.append(_hourly_orphans(rows, each, read(each.parent)))
+                outside.remove(each)
+        if outside or second_key:
+            rest = Constraints(unique=second_key, foreign_keys=outside)
+            parts.append(_table_violations(rows, rest, read))
+        return union_all(parts)
 
     checks = dict(rules.checks)
     if rules.not_null:
         checks["not_null"] = _all_set(rules.not_null)
     pointing = sorted({column for foreign in rules.foreign_keys for column in foreign.columns})
-    counts = rows.groupBy(*(key or pointing)).agg(
+    counts = (_in_spans(rows, time) if time else rows).groupBy(*(key or pointing)).agg(
         F.count("*").alias("_n_rows"),
+        F.expr("bit_count(bit_or(_hour))" if time else "1").alias("_n_keys"),
         *(F.expr(f"count_if(NOT ({condition})) AS _{name}") for name, condition in checks.items()),
     )
     names = list(checks)
     if key:
         names.append("primary_key" if rules.primary_key else "unique")
-        surplus = f"if({_all_set(key)}, _n_rows - 1, {'_n_rows' if rules.primary_key else 0})"
+        with_nulls = "_n_rows" if rules.primary_key else 0
+        surplus = f"if({_all_set(key)}, _n_rows - _n_keys, {with_nulls})"
         counts = counts.selectExpr("*", f"{surplus} AS _{names[-1]}")
     if key and pointing:
         sums = (F.expr(f"sum(_{name}) AS _{name}") for name in ("n_rows", *names))

@@ -1,16 +1,18 @@
 """What must not grow with the network: broadcasts, the rows of one task, and needless shuffles."""
 
+import random
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from lanetrust import tables, tasks
 from lanetrust.layouts import OLD_DETECTORS
-from lanetrust.operators import journal
+from lanetrust.operators import audit, journal
 from lanetrust.operators.sieve import sieve
 from lanetrust.plans import build, correct, storing
-from lanetrust.session import materialize
+from lanetrust.session import literal_rows, materialize
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
 from tests.support.compare import tuples
@@ -142,3 +144,24 @@ def test_tasks_are_counted_by_the_files_that_a_frame_reads(spark, tmp_path, monk
     both = first.stat().st_size + second.stat().st_size
     assert tasks.tasks_for(spark.read.parquet(str(folder))) == both
     assert tasks.tasks_for(spark.range(2)) == 0
+
+
+def test_an_audit_shuffles_spans_of_hours_and_still_counts_every_instant(spark, plan_of):
+    parent = tables.Table("parent", "id bigint, ts timestamp", ("id", "ts"), ("id",))
+    child, chance = tables.Table("child", parent.schema), random.Random(1)
+    steps = (timedelta(hours=n, microseconds=m) for n in range(-70, 70) for m in (-1, 0, 1))
+    instants = [None, *(utc("1970-01-01") + step for step in steps)]
+    keys = {
+        table: [(chance.choice([1, 2, None]), chance.choice(instants)) for _ in range(1500)]
+        for table in (parent, child)
+    }
+    reference = audit.ForeignKey(parent.key, parent)
+    rules = {child: audit.Constraints(primary_key=parent.key, foreign_keys=[reference])}
+    found = audit.violations(rules, lambda table: literal_rows(spark, keys[table], table.schema))
+
+    assert "partial_bit_or" in plan_of(found)
+    whole, known = [key for key in keys[child] if None not in key], {*keys[parent]}
+    assert tuples(found, "rule", "n_rows", "violations") == [
+        ("foreign_key", 1500, sum(key not in known for key in whole)),
+        ("primary_key", 1500, 1500 - len({*whole})),
+    ]
