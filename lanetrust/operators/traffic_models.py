@@ -13,6 +13,7 @@ from lanetrust.months import LOCAL_ZONE
 from lanetrust.operators.anomaly import MAD_TO_SIGMA
 from lanetrust.operators.quantiles import discrete_quantile
 from lanetrust.session import concurrently, materialize
+from lanetrust.tasks import spread
 
 # Ever finer groups that correct the expected flow, each with the number of training hours at
 # which its correction is believed by half.
@@ -117,18 +118,18 @@ def daily_drift(
     step = F.abs(F.col("level") - F.lag("level").over(in_time))
     # The difference of two days varies by the square root of 2 more than one day does.
     noise = MAD_TO_SIGMA * F.median("step").over(detector) / 2**0.5
-    spread = F.greatest(noise, F.lit(model.min_spread))
+    usual_spread = F.greatest(noise, F.lit(model.min_spread))
 
     n_days = model.trend_days
     recent = F.collect_list("departure").over(in_time.rangeBetween(1 - n_days, 0))
     padded = F.slice(F.concat(recent, F.array_repeat(F.lit(0.0), n_days)), 1, n_days)
     score = clamp(f"({model.certain_z} - drift_z) / {model.certain_z - model.harmless_z}")
     return (
-        _daily_levels(detector_hours, zone)
+        spread(_daily_levels(detector_hours, zone), "entity_id")
         .withColumns({"crowd": crowd, "step": step})
         .withColumn("departure", F.col("level") - F.max("crowd").over(detector)["level"])
         .withColumn("trend", F.sort_array(padded)[n_days // 2])
-        .withColumn("drift_z", F.abs("trend") / spread)
+        .withColumn("drift_z", F.abs("trend") / usual_spread)
         .withColumnRenamed("entity_id", "det_id15")
         .select("det_id15", "d_utc", "is_outage", "n_hours", "departure", "trend", "drift_z")
         .withColumn("drift_score", score)

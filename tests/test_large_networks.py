@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from lanetrust import tables, tasks
+from lanetrust import queries, tables, tasks
 from lanetrust.layouts import OLD_DETECTORS
 from lanetrust.operators import audit, journal
 from lanetrust.operators.sieve import sieve
@@ -15,7 +15,7 @@ from lanetrust.plans import build, correct, storing
 from lanetrust.session import literal_rows, materialize
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.rows import frame, utc
 
 FACTS = tables.FACT_DETECTOR
@@ -165,3 +165,23 @@ def test_an_audit_shuffles_spans_of_hours_and_still_counts_every_instant(spark,
         ("foreign_key", 1500, sum(key not in known for key in whole)),
         ("primary_key", 1500, 1500 - len({*whole})),
     ]
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("learned_drift_score", "entity_id"),
+    ],
+)
+def test_more_input_gives_windows_more_tasks_and_the_same_rows(
+    spark, hostile, written, plan_of, monkeypatch, name, keys
+):
+    query, many = queries.by_name()[name], spark.sparkContext.defaultParallelism + 9
+    expected = query(spark, hostile).toArrow()
+    written.clear()
+    monkeypatch.setattr(tasks, "tasks_for", lambda _: many)
+    result = query(spark, hostile)
+    plans = [plan_of(rows) for rows in (*written.values(), result)]
+    with_medians = [plan for plan in plans if re.search(rf"Window .*percentile.*\({keys},", plan)]
+    assert with_medians and all(f"partitioning({keys}, {many})" in plan for plan in with_medians)
+    assert_same_rows(result.toArrow(), expected, ignore=["last_scored_at"])
