@@ -171,6 +171,7 @@ def test_an_audit_shuffles_spans_of_hours_and_still_counts_every_instant(spark,
     ("name", "keys"),
     [
         ("learned_drift_score", "entity_id"),
+        ("robust_zscores", "det_id15, month_key"),
     ],
 )
 def test_more_input_gives_windows_more_tasks_and_the_same_rows(
