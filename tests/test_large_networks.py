@@ -186,3 +186,8 @@ def test_more_input_gives_windows_more_tasks_and_the_same_rows(
     with_medians = [plan for plan in plans if re.search(rf"Window .*percentile.*\({keys},", plan)]
     assert with_medians and all(f"partitioning({keys}, {many})" in plan for plan in with_medians)
     assert_same_rows(result.toArrow(), expected, ignore=["last_scored_at"])
+
+
+def test_publishing_a_network_goes_through_its_readings_once(spark, hostile, written):
+    queries.by_name()["publish_report_marts"](spark, hostile)
+    assert sum("readings_new" in "".join(rows.inputFiles()) for rows in written.values()) == 1
