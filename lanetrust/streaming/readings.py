@@ -25,6 +25,7 @@ from lanetrust.settings import Settings
 from lanetrust.sources.warehouse import Warehouse
 from lanetrust.streaming.runner import Feed, start
 from lanetrust.tables import Table
+from lanetrust.tasks import in_small_tasks
 
 _LINES = tables.READINGS[NEW_DETECTORS]
 _DAY = timedelta(1)
@@ -48,7 +49,7 @@ def upsert_staging(
 
     @intermediates()
     def merge_batch(batch: DataFrame, _: int) -> None:
-        lines = materialize(batch)
+        lines = materialize(in_small_tasks(batch))
         _merge_lines(_rivals(warehouse, tables.LIVE_LINES, lines), lines, settings)
 
     valid = feed.rows(warehouse.spark, _LINES).where(readings.is_valid(NEW_DETECTORS))
@@ -84,7 +85,7 @@ def _recompute_days(warehouse: Warehouse, name_days: DataFrame, settings: Settin
     outdated = facts.with_entity(name_days, NEW_DETECTORS, warehouse.read(tables.DIM_DETECTOR))
     fresh, rewrite = concurrently(
         warehouse.spark,
-        lambda: materialize(table.conform(daily.withColumns(month))),
+        lambda: materialize(in_small_tasks(table.conform(daily.withColumns(month)))),
         lambda: storing.plan_rewrite(warehouse, table, outdated.withColumns(month), slices),
     )
     kept = rewrite.rows.join(outdated, ["entity_id", "d_utc"], "anti")
@@ -102,7 +103,7 @@ def update_daily_indicators(
 
     @intermediates()
     def update(batch: DataFrame, _: int) -> None:
-        lines = materialize(batch)
+        lines = materialize(in_small_tasks(batch))
         with warehouse.together() as draft:
             rivals = _rivals(draft, tables.LIVE_KPI_LINES, lines)
             slots = lines.select(*NEW_DETECTORS.slot).distinct()
@@ -111,7 +112,7 @@ def update_daily_indicators(
             _, name_days = concurrently(
                 draft.spark,
                 lambda: _merge_lines(rivals, lines, settings),
-                lambda: materialize(affected.distinct()),
+                lambda: materialize(in_small_tasks(affected.distinct())),
             )
             _recompute_days(draft, name_days, settings)
 

@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from lanetrust import queries, tables, tasks
-from lanetrust.layouts import OLD_DETECTORS
+from lanetrust.layouts import NEW_DETECTORS, OLD_DETECTORS
 from lanetrust.operators import audit, journal
 from lanetrust.operators.sieve import sieve
 from lanetrust.plans import build, correct, storing
 from lanetrust.session import literal_rows, materialize
 from lanetrust.sources.dataset import Dataset
 from lanetrust.sources.warehouse import Warehouse
+from lanetrust.streaming.readings import update_daily_indicators
+from lanetrust.streaming.runner import Feed
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.rows import frame, utc
+from tests.support.rows import frame, line, utc, write_table
 
 FACTS = tables.FACT_DETECTOR
 
@@ -191,3 +193,12 @@ def test_more_input_gives_windows_more_tasks_and_the_same_rows(
 def test_publishing_a_network_goes_through_its_readings_once(spark, hostile, written):
     queries.by_name()["publish_report_marts"](spark, hostile)
     assert sum("readings_new" in "".join(rows.inputFiles()) for rows in written.values()) == 1
+
+
+def test_every_write_of_a_streamed_batch_runs_in_small_tasks(site, tmp_path, written):
+    reading = line(NEW_DETECTORS, 1, "A", "2024-03-02", 5)
+    write_table(tmp_path / "feed", tables.READINGS[NEW_DETECTORS], [reading])
+    update_daily_indicators(Feed(f"{tmp_path}/feed"), site.warehouse).awaitTermination()
+    split = "spark.sql.files.maxPartitionBytes"
+    assert {rows.sparkSession.conf.get(split) for rows in written.values()} == {str(4 << 20)}
+    assert site.stored(tables.LIVE_KPI_DAILY, "kpi_id", "value_avg")[:2] == [(1, 100), (2, 50)]
