@@ -10,6 +10,7 @@ from lanetrust.queries.facts import DETECTOR_HOURS_SQL
 from lanetrust.queries.indicators import CONFIDENCE_SCORES_SQL, KPI_HOURLY_MART_SQL
 from lanetrust.session import materialize
 from lanetrust.tables import KPI_HOURLY_MART
+from lanetrust.tasks import spread
 
 _VALUE_KEY = ("kpi_id", "entity_id", "ts_utc")
 
@@ -75,7 +76,8 @@ LEFT JOIN ({ANOMALY_SCORES_SQL}) USING (det_id15, ts_utc)
 def weighted_confidence_with_drift(spark: SparkSession, folder: str) -> DataFrame:
     """``weighted_confidence`` with its last constant component, drift, learned from the counts."""
     hours, scores = _hours_and_scores(spark, folder)
-    drifted = traffic_models.with_drift(hours, materialize(traffic_models.daily_drift(hours)))
+    drift = materialize(traffic_models.daily_drift(spread(hours, "entity_id")))
+    drifted = traffic_models.with_drift(hours, drift)
     weighted = confidence.with_weighted_confidence(signals.scored_with_signals(drifted, scores))
     return weighted.select(*_VALUE_KEY, "drift_score", "weighted_score", "weighted_label")
 

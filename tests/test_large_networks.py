@@ -202,3 +202,17 @@ def test_every_write_of_a_streamed_batch_runs_in_small_tasks(site, tmp_path, wri
     split = "spark.sql.files.maxPartitionBytes"
     assert {rows.sparkSession.conf.get(split) for rows in written.values()} == {str(4 << 20)}
     assert site.stored(tables.LIVE_KPI_DAILY, "kpi_id", "value_avg")[:2] == [(1, 100), (2, 50)]
+
+
+def test_drift_is_learned_from_stored_hours_in_as_many_tasks_as_they_fill(
+    spark, hostile, plan_of, monkeypatch
+):
+    def noted(hours):
+        assert f"partitioning(entity_id, {many})" in plan_of(hours)
+        raise KeyboardInterrupt
+
+    many = spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr(tasks, "tasks_for", lambda _: many)
+    monkeypatch.setattr("lanetrust.operators.traffic_models.daily_drift", noted)
+    with pytest.raises(KeyboardInterrupt):
+        queries.by_name()["weighted_confidence_with_drift"](spark, hostile)
