@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from lanetrust import queries, tables, tasks
 from lanetrust.layouts import BOTH_LAYOUTS, NEW_DETECTORS
 from lanetrust.operators import readings
+from lanetrust.operators.facts import hours_in_place, hours_of
 from lanetrust.plans.network import Network
 from lanetrust.settings import Settings
 from tests.support.compare import assert_same_rows, tuples
@@ -77,8 +78,32 @@ def test_sifted_lines_give_the_same_hours(spark, any_dataset, grow, settings):
     assert_same_rows(network.hours(by_day=True).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", ["hourly_mart_lineage"])
+@pytest.mark.parametrize("name", ["hourly_mart_lineage", "correction_footprint"])
 def test_a_large_build_sifts_the_lines_of_every_kind(grow, first_write, plan_of, name):
     grow()
     plan = plan_of(first_write(name))
     assert all(f"xxhash64({', '.join(kind.slot)}," in plan for kind in tables.READINGS)
+
+
+@pytest.mark.parametrize("speed", ["int", "double", "decimal(12,6)"])
+def test_facts_fold_into_the_same_hours_wherever_batches_end(spark, speed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    stored = session.range(1, 400, numPartitions=4).selectExpr(
+        "nullif(id DIV 72, 0) AS det_id15",
+        "timestamp_seconds(1709337600 + id DIV 3 % 24 * 3600) AS ts_utc",
+        "smallint(id % 3 + 1) AS vehicle_class_id",
+        "'2024_03' AS month_key",
+        "int(nullif(id % 5, 0)) AS flow_q",
+        f"CAST(nullif(id % 11, 0) / -4 AS {speed}) AS speed_v",
+    )
+    expected = hours_of(stored, "det_id15", "detector").toArrow()
+    assert_same_rows(hours_in_place(stored, "det_id15", "detector"), expected)
+
+
+def test_a_large_correction_folds_its_facts_where_they_lie(spark, hostile, monkeypatch):
+    query = queries.by_name()["correct_kpi_warehouse"]
+    expected = query(spark, hostile).toArrow()
+    monkeypatch.setattr("lanetrust.plans.correct.tasks_for", lambda _: 2)
+    monkeypatch.delattr("lanetrust.operators.facts.hours_of")
+    assert_same_rows(query(spark, hostile), expected)
