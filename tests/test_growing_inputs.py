@@ -107,3 +107,32 @@ def test_a_large_correction_folds_its_facts_where_they_lie(spark, hostile, monke
     monkeypatch.setattr("lanetrust.plans.correct.tasks_for", lambda _: 2)
     monkeypatch.delattr("lanetrust.operators.facts.hours_of")
     assert_same_rows(query(spark, hostile), expected)
+
+
+def partition_counts(plan: str) -> set[int]:
+    return {int(n) for n in re.findall(r"Exchange \w+partitioning\(.*, (\d+)\)", plan)}
+
+
+@pytest.mark.parametrize(
+    "setting",
+    ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"],
+)
+def test_partitions_are_raised_for_a_write_and_never_lowered(spark, grow, many, plan_of, setting):
+    session = spark.newSession()
+    grow()
+    for own, expected in ((2, many), (many + 1, many + 1)):
+        session.conf.set(setting, own)
+        rows = session.range(9).selectExpr("id % 3").distinct()
+        assert partition_counts(plan_of(tasks.in_small_tasks(rows))) == {expected}
+        assert session.conf.get(setting) == str(own)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_steps",
+    ],
+)
+def test_every_shuffle_of_readings_grows_with_them(grow, many, first_write, plan_of, name):
+    grow()
+    assert partition_counts(plan_of(first_write(name))) == {many}
