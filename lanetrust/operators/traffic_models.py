@@ -13,7 +13,7 @@ from lanetrust.months import LOCAL_ZONE
 from lanetrust.operators.anomaly import MAD_TO_SIGMA
 from lanetrust.operators.quantiles import discrete_quantile
 from lanetrust.session import concurrently, materialize
-from lanetrust.tasks import spread
+from lanetrust.tasks import spread, written_down
 
 # Ever finer groups that correct the expected flow, each with the number of training hours at
 # which its correction is believed by half.
@@ -84,7 +84,7 @@ def _daily_levels(detector_hours: DataFrame, zone: str) -> DataFrame:
     )
     # Five vehicles on both sides keep the ratios of quiet hours tame.
     ratio = "if(is_outage, NULL, ln((qkfz + 5D) / (expected_flow + 5)))"
-    days = materialize(
+    days = written_down(
         with_expected_flow(hours, ~F.col("is_outage"), zone)
         .groupBy("entity_id", "d_utc", "is_outage")
         .agg(F.count("*").alias("n_hours"), F.expr(f"round(median({ratio}), 3) AS log_ratio"))

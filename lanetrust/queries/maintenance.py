@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanetrust import tasks
 from lanetrust.functions import calendar
 from lanetrust.operators import confidence, maintenance, readings, traffic_models
 from lanetrust.plans.network import CROSS_SECTIONS, DETECTORS, Network
@@ -108,12 +109,13 @@ def expected_flow_model(spark: SparkSession, folder: str, test_every: int = 5) -
     role = F.when(F.isnull("qkfz"), "missing").when(is_test_day, "test").otherwise("training")
     is_training = F.col("role") == "training"
     hours = Network.from_folder(spark, folder).hours(DETECTORS).withColumn("role", role)
-    return (
+    expected = (
         traffic_models.with_expected_flow(hours, is_training)
         .withColumn("is_trained", F.bool_or(is_training).over(Window.partitionBy("entity_id")))
         .where(F.col("is_trained") & ~is_training)
         .selectExpr("entity_id AS det_id15", "ts_utc", "role", "qkfz AS flow_q", "expected_flow")
     )
+    return tasks.written_down(expected) if tasks.is_large(hours) else expected
 
 
 def learned_drift_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,8 +131,25 @@ def test_partitions_are_raised_for_a_write_and_never_lowered(spark, grow, many,
     "name",
     [
         "build_steps",
+        "expected_flow_model",
+        "learned_drift_score",
     ],
 )
 def test_every_shuffle_of_readings_grows_with_them(grow, many, first_write, plan_of, name):
     grow()
     assert partition_counts(plan_of(first_write(name))) == {many}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "expected_flow_model",
+    ],
+)
+def test_large_inputs_give_the_same_rows_in_the_callers_session(spark, hostile, grow, name):
+    query = queries.by_name()[name]
+    expected = query(spark, hostile).toArrow()
+    grow()
+    result = query(spark, hostile)
+    assert result.sparkSession is spark
+    assert_same_rows(result.toArrow(), expected, ignore=["last_scored_at"])
