@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from lanetrust import queries, tables, tasks
 from lanetrust.layouts import BOTH_LAYOUTS, NEW_DETECTORS
-from lanetrust.operators import readings
+from lanetrust.operators import anomaly, readings
 from lanetrust.operators.facts import hours_in_place, hours_of
 from lanetrust.plans.network import Network
 from lanetrust.settings import Settings
@@ -147,6 +147,7 @@ def test_every_shuffle_of_readings_grows_with_them(grow, many, first_write, plan
     "name",
     [
         "expected_flow_model",
+        "anomaly_scores_quantile",
     ],
 )
 def test_large_inputs_give_the_same_rows_in_the_callers_session(spark, hostile, grow, name):
@@ -156,3 +157,19 @@ def test_large_inputs_give_the_same_rows_in_the_callers_session(spark, hostile,
     result = query(spark, hostile)
     assert result.sparkSession is spark
     assert_same_rows(result.toArrow(), expected, ignore=["last_scored_at"])
+
+
+def test_scores_are_counted_for_their_quantile_in_as_many_tasks_as_they_fill(
+    spark, grow, many, plan_of, monkeypatch
+):
+    def noted(self, path, parquet=DataFrameWriter.parquet):
+        plans.append(plan_of(self._df))
+        parquet(self, path)
+
+    plans, model = [], anomaly.AnomalyModel(threshold_mode="quantile")
+    scores = spark.range(101).selectExpr("'2024_03' AS month_key", "double(id) AS anomaly_score")
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    grow()
+    flagged = anomaly.with_flags(scores, model).where("is_anomaly")
+    assert partition_counts("".join([*plans, plan_of(flagged)])) == {many}
+    assert {*tuples(flagged, "anomaly_score", "threshold_used")} == {(99, 99), (100, 99)}
