@@ -10,7 +10,7 @@ from lanetrust.queries.facts import DETECTOR_HOURS_SQL
 from lanetrust.queries.indicators import CONFIDENCE_SCORES_SQL, KPI_HOURLY_MART_SQL
 from lanetrust.session import materialize
 from lanetrust.tables import KPI_HOURLY_MART
-from lanetrust.tasks import spread
+from lanetrust.tasks import spread, written_down
 
 _VALUE_KEY = ("kpi_id", "entity_id", "ts_utc")
 
@@ -49,7 +49,7 @@ FROM (
 def _hours_and_scores(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The detectors' hours and their anomaly scores, from one pass over the readings."""
     network = Network.from_folder(spark, folder)
-    hours = materialize(network.hours(DETECTORS).drop(*facts.SOURCE_QUALITY))
+    hours = written_down(network.hours(DETECTORS).drop(*facts.SOURCE_QUALITY))
     return hours, network.anomaly_scores(hours)
 
 

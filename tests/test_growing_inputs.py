@@ -138,6 +138,7 @@ def test_partitions_are_raised_for_a_write_and_never_lowered(spark, grow, many,
         "anomaly_scores",
         "anomaly_monthly",
         "anomaly_summary",
+        "confidence_drivers",
     ],
 )
 def test_every_shuffle_of_readings_grows_with_them(grow, many, first_write, plan_of, name):
