@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanetrust import tasks
 from lanetrust.functions import calendar, labels
 from lanetrust.operators.confidence import volume_p95, with_components, with_confidence
 from lanetrust.operators.correlation import pairwise_correlations
@@ -20,10 +21,15 @@ def with_signals(detector_rows: DataFrame, signals: DataFrame, *columns: str) ->
     """Take ``columns`` from the signals of each row's detector and hour, null if there are none.
 
     Joining hours before they are expanded into indicator values shuffles a sixth of the rows. Both
-    sides grow alike, so neither is broadcast, however small its compressed files look.
+    sides grow alike, so neither is broadcast, however small its compressed files look, and they
+    meet in as many tasks as the larger one fills.
     """
-    wanted = signals.selectExpr("det_id15 AS entity_id", "ts_utc", *columns).hint("merge")
-    return detector_rows.drop(*columns).join(wanted, ["entity_id", "ts_utc"], "left")
+    key = ["entity_id", "ts_utc"]
+    wanted = signals.selectExpr("det_id15 AS entity_id", "ts_utc", *columns)
+    sides = detector_rows.drop(*columns), wanted
+    n_tasks = max(map(tasks.tasks_for, sides))
+    rows, wanted = (tasks.spread(side, *key, tasks=n_tasks) for side in sides)
+    return rows.join(wanted.hint("merge"), key, "left")
 
 
 def scored_with_signals(detector_hours: DataFrame, scores: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from lanetrust import queries, tables, tasks
 from lanetrust.layouts import BOTH_LAYOUTS, NEW_DETECTORS
-from lanetrust.operators import anomaly, readings
+from lanetrust.operators import anomaly, readings, signals
 from lanetrust.operators.facts import hours_in_place, hours_of
 from lanetrust.plans.network import Network
 from lanetrust.settings import Settings
@@ -139,6 +139,7 @@ def test_partitions_are_raised_for_a_write_and_never_lowered(spark, grow, many,
         "anomaly_monthly",
         "anomaly_summary",
         "confidence_drivers",
+        "weighted_confidence",
     ],
 )
 def test_every_shuffle_of_readings_grows_with_them(grow, many, first_write, plan_of, name):
@@ -151,6 +152,7 @@ def test_every_shuffle_of_readings_grows_with_them(grow, many, first_write, plan
     [
         "expected_flow_model",
         "anomaly_scores_quantile",
+        "weighted_confidence",
     ],
 )
 def test_large_inputs_give_the_same_rows_in_the_callers_session(spark, hostile, grow, name):
@@ -176,3 +178,13 @@ def test_scores_are_counted_for_their_quantile_in_as_many_tasks_as_they_fill(
     flagged = anomaly.with_flags(scores, model).where("is_anomaly")
     assert partition_counts("".join([*plans, plan_of(flagged)])) == {many}
     assert {*tuples(flagged, "anomaly_score", "threshold_used")} == {(99, 99), (100, 99)}
+
+
+def test_hours_meet_their_signals_in_as_many_tasks_as_they_fill(spark, grow, many, plan_of):
+    hours = spark.range(3).selectExpr("id AS entity_id", "timestamp_seconds(id) AS ts_utc")
+    scores = hours.where("entity_id > 0").selectExpr("entity_id AS det_id15", "ts_utc", "7 AS z")
+    grow()
+    joined = signals.with_signals(hours, scores, "z")
+    plan = plan_of(joined)
+    assert partition_counts(plan) == {many} and plan.count("- Exchange") == 2
+    assert tuples(joined, "entity_id", "z") == [(0, None), (1, 7), (2, 7)]
