@@ -1,10 +1,13 @@
 """What a task sorts or holds is bounded in rows, however few bytes they take in a file."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lanetrust import queries, tables, tasks
+from lanetrust.sources.dataset import Dataset
 from tests.support.compare import assert_same_rows
 
 
@@ -44,3 +47,19 @@ def test_a_task_sorts_the_facts_of_one_portion(spark, hostile, facts_per_task, m
     monkeypatch.setattr(tasks, "TASK_ROWS", portion)
     assert_same_rows(query(spark, hostile), expected)
     assert sum(facts_per_task) == n_facts and max(facts_per_task) <= 3 * portion
+
+
+def test_hours_are_ordered_in_a_range_for_every_portion_of_lines(
+    spark, hostile, capsys, monkeypatch
+):
+    def explained(hours):
+        hours.explain()
+        raise KeyboardInterrupt
+
+    n_lines = sum(Dataset(spark, hostile).read(table).count() for table in tables.READINGS.values())
+    monkeypatch.setattr(tasks, "TASK_ROWS", 2)
+    monkeypatch.setattr("lanetrust.plans.build.in_small_tasks", explained)
+    with pytest.raises(KeyboardInterrupt):
+        queries.by_name()["preflight_months"](spark, hostile)
+    ranges = re.findall(r"rangepartitioning\(d_utc.*, (\d+)\)", capsys.readouterr().out)
+    assert ranges == [str(-(-n_lines // 2))]
