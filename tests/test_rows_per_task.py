@@ -63,3 +63,12 @@ def test_hours_are_ordered_in_a_range_for_every_portion_of_lines(
         queries.by_name()["preflight_months"](spark, hostile)
     ranges = re.findall(r"rangepartitioning\(d_utc.*, (\d+)\)", capsys.readouterr().out)
     assert ranges == [str(-(-n_lines // 2))]
+
+
+@pytest.mark.parametrize("name", ["anomaly_monthly", "anomaly_summary"])
+def test_names_are_not_broadcast_to_the_tasks_that_score(spark, hostile, capsys, name):
+    report = queries.by_name()[name](spark, hostile)
+    assert report.collect()
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "BroadcastHashJoin [det_id15" not in plan
