@@ -72,3 +72,17 @@ def test_names_are_not_broadcast_to_the_tasks_that_score(spark, hostile, capsys,
     report.explain()
     plan = capsys.readouterr().out
     assert "isFinalPlan=true" in plan and "BroadcastHashJoin [det_id15" not in plan
+
+
+def test_scoring_gets_a_task_for_every_portion_of_hours(spark, hostile, capsys, monkeypatch):
+    query = queries.by_name()["anomaly_summary"]
+    expected, by_bytes = query(spark, hostile).toArrow(), spark.sparkContext.defaultParallelism + 1
+    n_hours = queries.by_name()["fact_quality_hourly"](spark, hostile).count()
+    portion = max(n_hours // (3 * by_bytes), 1)
+    monkeypatch.setattr(tasks, "tasks_for", lambda _: by_bytes)
+    monkeypatch.setattr(tasks, "TASK_ROWS", portion)
+    summary = query(spark, hostile)
+    summary.explain()
+    counts = re.findall(r"partitioning\(det_id15\S+ month_key\S+ (\d+)\)", capsys.readouterr().out)
+    assert {*map(int, counts)} == {-(-n_hours // portion)}
+    assert_same_rows(summary.toArrow(), expected, ignore=["last_scored_at"])
